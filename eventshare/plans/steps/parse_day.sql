@@ -1,0 +1 @@
+SELECT sqldate, count(*) AS row_count, reported_day FROM feed GROUP BY ALL

@@ -1,32 +1,58 @@
-"""A logistic regression that recognises meetings from an event's fields other than its code."""
+"""A logistic regression that recognises meetings from an event's fields other than its code.
+
+Each category, such as the outlet or the kind of actor, enters as one number: how far the log odds
+of a meeting under its value lie from those of all rows. That leaves about a dozen dense features,
+which Newton's method fits in a handful of passes and to the same digits on every run.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventshare.functions.numbers import parse_count, parse_plain_decimal
 from eventshare.functions.urls import host
-from eventshare.runtime import local_frame
-from eventshare.sources.revisions import Revisions
+from eventshare.operators.prevalence import count_rows
+from eventshare.runtime import checkpoint, local_frame
+from eventshare.sources.results import Results
+
+_CATEGORIES = ("type1", "type2", "country1", "country2", "named", "weekday", "outlet")
+_FEATURES = (*_CATEGORIES, "tone", "mentions", "sources")
+
+# All category values are hashed into this many keys, which bounds the broadcast evidence table.
+_HASH_KEYS = 2**18
 
-_CATEGORIES = ("type1", "type2", "types", "country1", "country2", "named", "weekday", "outlet")
-_NUMBERS = ("tone", "mentions", "sources")
-_HASH_BUCKETS = 2**15
+# A value's meeting share is drawn towards the overall one as if by this many rows.
+_PRIOR_ROWS = 100
 
-# Precision of the Gaussian prior on each coefficient. It stays fixed as the data grows, so rare
-# outlets and countries keep near zero while well-covered ones get their full effect.
-_PRIOR_PRECISION = 20.0
+# A training row is given the evidence of the other folds only, so that it cannot see its own label.
+_FOLDS = 5
+_FOLD = f"int(pmod(xxhash64(globaleventid), {_FOLDS}))"
 
-_SMALLEST_PROBABILITY = 1e-6
+_MAX_LOG_ODDS = 15
+
+
+def _categories() -> dict[str, Column]:
+    return {
+        "type1": F.col("actor1type1code"),
+        "type2": F.col("actor2type1code"),
+        "country1": F.col("actor1countrycode"),
+        "country2": F.col("actor2countrycode"),
+        "named": F.expr("if(actor1name != '', 1, 0) + if(actor2name != '', 2, 0)"),
+        "weekday": F.expr("weekday(date(segment_ts))"),
+        "outlet": host("sourceurl"),
+    }
 
 
 def describe_events(events: DataFrame, codes: Sequence[str]) -> DataFrame:
     """One row per delivery with its predictors and ``is_meeting``, null if it has no code."""
+    keys = [
+        F.pmod(F.xxhash64(F.lit(name), value), F.lit(_HASH_KEYS)).alias(name)
+        for name, value in _categories().items()
+    ]
     tone = F.coalesce(parse_plain_decimal(F.col("avgtone")), F.lit(0.0))
     mentions, sources = (
         F.log1p(F.coalesce(parse_count(F.col(name), max_digits=9), F.lit(1)))
@@ -36,70 +62,88 @@ def describe_events(events: DataFrame, codes: Sequence[str]) -> DataFrame:
         "globaleventid",
         "segment_ts",
         F.when(F.isnotnull("eventcode"), F.col("eventcode").isin(*codes)).alias("is_meeting"),
-        F.expr("nvl(actor1type1code, '') AS type1"),
-        F.expr("nvl(actor2type1code, '') AS type2"),
-        F.expr("nvl(actor1type1code, '') || '>' || nvl(actor2type1code, '') AS types"),
-        F.expr("nvl(actor1countrycode, '') AS country1"),
-        F.expr("nvl(actor2countrycode, '') AS country2"),
-        F.expr("if(actor1name != '', '1', '') || if(actor2name != '', '2', '') AS named"),
-        F.expr("string(weekday(date(segment_ts))) AS weekday"),
-        host("sourceurl").alias("outlet"),
-        F.tanh(tone / 20).alias("tone"),
+        *keys,
+        (5 * F.tanh(tone / 20)).alias("tone"),
         mentions.alias("mentions"),
         sources.alias("sources"),
     ).distinct()
 
 
-def _with_features(described: DataFrame) -> DataFrame:
-    hasher = FeatureHasher(
-        numFeatures=_HASH_BUCKETS, inputCols=[*_CATEGORIES, *_NUMBERS], outputCol="features"
+def _learn_evidence(labelled: DataFrame, overall: float) -> DataFrame:
+    """Per key, its ``log_odds`` without each fold in turn and, last, from all folds."""
+    keys = labelled.selectExpr(
+        "is_meeting", f"{_FOLD} AS fold", f"explode(array({', '.join(_CATEGORIES)})) AS key"
     )
-    # Tone is squashed into (-1, 1) against outliers; widening it lightens the prior's pull.
-    return hasher.transform(described.withColumn("tone", F.col("tone") * 5))
+
+    def log_odds(left_out: int) -> Column:
+        meetings, others = (
+            F.expr(f"sum(if(fold = {left_out}, 0, {count}))")
+            for count in ("meetings", "events - meetings")
+        )
+        return F.log((meetings / overall + _PRIOR_ROWS) / (others / (1 - overall) + _PRIOR_ROWS))
+
+    folds = count_rows(keys, "key", "fold")
+    return folds.groupBy("key").agg(F.array(*map(log_odds, range(_FOLDS + 1))).alias("log_odds"))
+
+
+def _encode(described: DataFrame, evidence: DataFrame, fold: str) -> DataFrame:
+    """Replace each category's key by its log odds, or by 0 if the key was never seen."""
+    for name in _CATEGORIES:
+        described = (
+            described.join(F.broadcast(evidence.toDF(name, "log_odds")), name, "left")
+            .withColumn(name, F.expr(f"coalesce(log_odds[{fold}], 0)"))
+            .drop("log_odds")
+        )
+    return described
 
 
 @dataclass(frozen=True)
 class MeetingClassifier:
-    """Scores rows of :func:`describe_events`. Categories are hashed, so new values need no care."""
+    """Learns from, and scores, rows of :func:`describe_events`."""
 
-    model: LogisticRegressionModel
+    evidence: DataFrame
+    weights: dict[str, float]
 
     @classmethod
     def fit(cls, described: DataFrame) -> "MeetingClassifier":
         """Learn from the labelled rows."""
-        # One featureless row of each class keeps the fit defined when a class has no examples.
-        anchors = local_frame(described.sparkSession, [(True,), (False,)], "is_meeting boolean")
         labelled = described.where("is_meeting IS NOT NULL")
-        rows = labelled.unionByName(anchors, allowMissingColumns=True)
-        regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / rows.count(), standardization=False, maxIter=50
+        events, meetings = count_rows(labelled).first()
+        evidence = checkpoint(_learn_evidence(labelled, overall=(meetings + 1) / (events + 2)))
+        # One blank row of each class keeps the fit defined when a class has no examples.
+        blanks = local_frame(described.sparkSession, [(0.0,), (1.0,)], "label double")
+        examples = (
+            _encode(labelled, evidence, _FOLD)
+            .selectExpr("double(is_meeting) AS label", *_FEATURES)
+            .union(blanks.withColumns(dict.fromkeys(_FEATURES, F.lit(0.0))))
         )
-        examples = _with_features(rows).selectExpr("double(is_meeting) AS label", "features")
-        return cls(regression.fit(examples))
+        assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
+        regression = GeneralizedLinearRegression(family="binomial", regParam=10 / (events + 2))
+        model = regression.fit(assembler.transform(examples))
+        weights = dict(zip(_FEATURES, model.coefficients.toArray().tolist()))
+        return cls(evidence, {"intercept": model.intercept, **weights})
 
     def score(self, described: DataFrame) -> DataFrame:
         """Each delivery's ``probability`` of being a meeting, strictly between 0 and 1."""
-        raw = vector_to_array(F.col("probability"))[1]
-        lowest, highest = F.lit(_SMALLEST_PROBABILITY), F.lit(1 - _SMALLEST_PROBABILITY)
-        return self.model.transform(_with_features(described)).select(
-            "globaleventid",
-            "segment_ts",
-            "is_meeting",
-            F.greatest(lowest, F.least(highest, raw)).alias("probability"),
+        terms = (F.col(name) * self.weights[name] for name in _FEATURES)
+        bounded = f"greatest(-{_MAX_LOG_ODDS}, least({_MAX_LOG_ODDS}, log_odds))"
+        return (
+            _encode(described, self.evidence, fold=str(_FOLDS))
+            .withColumn("log_odds", sum(terms, F.lit(self.weights["intercept"])))
+            .withColumn("probability", F.expr(f"1 / (1 + exp(-{bounded}))"))
+            .select("globaleventid", "segment_ts", "is_meeting", "probability")
         )
 
     def save(self, spark: SparkSession, root: str) -> None:
         """Store the model as the newest under ``root``."""
-        with Revisions(spark, root).add("model") as path:
-            self.model.write().session(spark).save(path)
+        weights = local_frame(spark, list(self.weights.items()), "feature string, weight double")
+        Results(spark, root).publish({"evidence": self.evidence, "weights": weights.coalesce(1)})
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> "MeetingClassifier":
         """The newest model saved under ``root``."""
-        saved = Revisions(spark, root).committed()
-        if not saved:
-            raise FileNotFoundError(f"No model has been saved in {root}")
-        return cls(LogisticRegressionModel.read().session(spark).load(saved[-1].path))
+        saved = Results(spark, root)
+        return cls(saved.read("evidence"), dict(saved.read("weights").collect()))
 
 
 def log_loss(scored: DataFrame) -> DataFrame:

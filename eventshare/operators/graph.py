@@ -9,11 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventshare.runtime import broadcast_if_small, checkpoint, stage
-
-EDGES_PER_TASK = 1_000_000
-
-_STEPS_PER_CHECKPOINT = 6
+from eventshare.runtime import stage
 
 
 def meeting_links(feed: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -98,72 +94,3 @@ def connected_groups(links: DataFrame) -> DataFrame:
         .join(partners, "node")
         .select("node", "group_name", "group_size", "partners")
     )
-
-
-def _walk_one_step(edges: DataFrame, ranks: DataFrame, rows: int, damping: float) -> DataFrame:
-    """Pass each node's rank along its edges. ``rows`` bounds the nodes times their shards."""
-    senders = ranks.selectExpr(
-        "id AS source", "rank", "shards", "explode(sequence(0L, shards - 1)) AS shard"
-    )
-    return (
-        edges.join(broadcast_if_small(senders, rows), ["source", "shard"])
-        .groupBy(F.col("target").alias("id"))
-        .agg(
-            F.expr(f"1 - {damping!r}D + {damping!r}D * sum(rank * share) AS next_rank"),
-            F.expr("max(if(source = target, rank, NULL)) AS previous"),
-            F.expr("max(if(source = target, shards, NULL)) AS own_shards"),
-        )
-        .toDF("id", "rank", "previous", "shards")
-    )
-
-
-def page_rank(
-    links: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 0.001,
-    edges_per_task: int = EDGES_PER_TASK,
-) -> DataFrame:
-    """Per node of the directed ``links``: ``incoming``, ``outgoing`` and weighted ``influence``.
-
-    Ranks solve ``x = (1 - damping) + damping * P'x``. Scaled to sum to 1 they are the PageRank in
-    which dead ends jump anywhere, so no step needs a global sum. If the last step's changes all lie
-    within ``tolerance * (1 - damping)`` of each other and of zero, every scaled rank is within the
-    relative ``tolerance`` of its limit. A node with many outgoing edges is split into shards.
-    """
-    if not (0 <= damping < 1 and tolerance > 0):
-        raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    weighted = stage(links.groupBy("source", "target").agg(F.expr("count(*) AS weight")))
-    nodes = stage(
-        weighted.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, got, sent)")
-        .groupBy("node")
-        .agg(
-            F.expr("sum(got) AS incoming"),
-            F.expr("sum(sent) AS outgoing"),
-            F.expr(f"count_if(sent > 0) DIV {edges_per_task:d} + 1 AS shards"),
-        )
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    (shard_count,) = nodes.selectExpr("coalesce(sum(shards), 0)").first()
-    # A weightless edge from each node to itself keeps nodes without incoming edges in the table.
-    edges = stage(
-        weighted.join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
-        .join(nodes.withColumnRenamed("node", "source"), "source")
-        .selectExpr("id", "pmod(xxhash64(target_id), shards)", "target_id", "weight / outgoing")
-        .union(nodes.selectExpr("id", "0L", "id", "0D"))
-        .toDF("source", "shard", "target", "share")
-    )
-
-    ranks = nodes.selectExpr("id", "1D AS rank", "shards")
-    change = float("inf")
-    while change > (1 - damping) * tolerance / (1 + tolerance):
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            ranks = _walk_one_step(edges, ranks, shard_count, damping)
-        ranks = checkpoint(ranks)
-        (change,) = ranks.selectExpr(
-            "greatest(max(rank - previous), 0) - least(min(rank - previous), 0)"
-        ).first()
-
-    influence = F.col("rank") / ranks.agg(F.sum("rank")).scalar()
-    return nodes.join(ranks, "id").select(
-        "node", "incoming", "outgoing", influence.alias("influence")
-    )

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from eventshare.operators import graph
+from eventshare.operators.page_rank import page_rank
 from eventshare.settings import MEETING_CODES
 from eventshare.sources.tables import read_feed
 
@@ -26,4 +27,4 @@ def actor_meeting_influence(
 ) -> DataFrame:
     """Rank actors by their weighted PageRank in the network of reported meetings."""
     links = graph.meeting_links(read_feed(spark, data_dir), codes)
-    return graph.page_rank(links, damping, tolerance).withColumnRenamed("node", "actor")
+    return page_rank(links, damping, tolerance).withColumnRenamed("node", "actor")

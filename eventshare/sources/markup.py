@@ -5,6 +5,7 @@ library, because it is sent to the executors by value.
 """
 
 import re
+from collections import defaultdict
 from html import unescape
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
@@ -41,6 +42,7 @@ class _Scope:
     def __init__(self, is_ranking: bool) -> None:
         self.is_ranking = is_ranking
         self.open_tags: list[str] = []
+        self.open_counts: defaultdict[str, int] = defaultdict(int)
         self.previous_sibling: str | None = None
         self.row: dict | None = None
         self.cell: tuple[str, str, int] | None = None
@@ -68,6 +70,7 @@ class _Page:
             scope.previous_sibling = tag
         elif tag not in _IMPLIED:
             scope.open_tags.append(tag)
+            scope.open_counts[tag] += 1
             scope.previous_sibling = None
 
     def end(self, tag: str) -> None:
@@ -81,9 +84,9 @@ class _Page:
         elif in_table and tag == "table":
             self._close_cell(self.scopes.pop())
             self.scopes[-1].previous_sibling = tag
-        elif tag in scope.open_tags:
-            while scope.open_tags.pop() != tag:
-                pass
+        elif depth := scope.open_counts[tag]:
+            while scope.open_counts[tag] == depth:
+                scope.open_counts[scope.open_tags.pop()] -= 1
             scope.previous_sibling = tag
         elif tag in ("p", "br"):
             # Browsers make an empty element out of these two stray end tags.
@@ -108,6 +111,7 @@ class _Page:
                 table.row["spans"].append(_colspan(attributes) if attributes else None)
         table.cell = table.previous_sibling = None
         table.open_tags.clear()
+        table.open_counts.clear()
 
 
 def ranking_rows(html: str | None) -> list[dict]:

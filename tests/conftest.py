@@ -1,10 +1,17 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from eventshare.sources.files import Files
+
+
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption("--tables", default="sf0.01", help="folder in TEST_DATA_DIR to check jobs on")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -30,3 +37,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_tables(data_root: Path, request: pytest.FixtureRequest) -> str:
+    """The data folder on which jobs are checked, chosen with ``--tables``."""
+    return str(data_root / request.config.getoption("--tables", "sf0.01"))
+
+
+@pytest.fixture
+def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
+    """Arms a single failure between a write's data and its commit, after some that go through."""
+    touch = Files.touch
+
+    def arm(commits_allowed: int = 0) -> None:
+        calls = count()
+
+        def fail_once(files: Files, path: str) -> None:
+            if next(calls) == commits_allowed:
+                raise InterruptedError("stopped by the test")
+            touch(files, path)
+
+        monkeypatch.setattr(Files, "touch", fail_once)
+
+    return arm

@@ -146,9 +146,9 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, data_root, name):
-    data_dir = str(data_root / "sf0.01")
-    assert assert_matches_sql(JOBS[name](spark, data_dir), data_dir, expected_sql(JOBS[name])) > 0
+def test_on_sample_tables(spark, sample_tables, name):
+    result = JOBS[name](spark, sample_tables)
+    assert assert_matches_sql(result, sample_tables, expected_sql(JOBS[name])) > 0
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -159,3 +159,8 @@ def test_on_awkward_tables(spark, awkward_tables, name):
 @pytest.mark.parametrize("name", JOBS)
 def test_on_empty_tables(spark, empty_tables, name):
     assert_matches_sql(JOBS[name](spark, empty_tables), empty_tables, expected_sql(JOBS[name]))
+
+
+@pytest.mark.parametrize("name", sorted(all_jobs().keys() - JOBS.keys() - {"ingest_and_report"}))
+def test_jobs_without_sql_give_no_rows_for_empty_tables(spark, empty_tables, name):
+    assert all_jobs()[name](spark, empty_tables).collect() == []

@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 from dataclasses import fields, is_dataclass
-from datetime import date
+from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
@@ -15,6 +15,11 @@ from eventshare.plans.catalog import Job, all_jobs
 from eventshare.sources.day_files import MissingDaysError
 
 
+def iso_date(text: str) -> date:
+    """A date as ``yyyy-MM-dd``, or ``today`` in UTC."""
+    return datetime.now(UTC).date() if text == "today" else date.fromisoformat(text)
+
+
 def _settings_of(job: Job) -> list[inspect.Parameter]:
     """A job's parameters after the session and the data folder."""
     return list(inspect.signature(job).parameters.values())[2:]
@@ -37,7 +42,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     elif get_origin(kind) is Literal:
         options["choices"] = get_args(kind)
     else:
-        options["type"] = date.fromisoformat if kind is date else kind
+        options["type"] = iso_date if kind is date else kind
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
     parser.add_argument(f"--{flag}", default=default, help=f"default: {shown}", **options)
     if is_optional and default is not None:
@@ -89,7 +94,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("eventshare").setLevel(logging.INFO)
     try:
         settings = job_settings(arguments)
-        spark = SparkSession.builder.appName(f"eventshare {arguments.job.__name__}").getOrCreate()
+        spark = (
+            SparkSession.builder.appName(f"eventshare {arguments.job.__name__}")
+            .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+            .getOrCreate()
+        )
         result = arguments.job(spark, arguments.data_dir, **settings)
     except (ValueError, MissingDaysError) as error:
         parser.exit(2, f"eventshare: {error}\n")

@@ -9,6 +9,11 @@ def article(url: Column) -> Column:
     return F.when(url.startswith("https://") | url.startswith("http://"), url)
 
 
+def origin(url: Column | str) -> Column:
+    """The URL up to its path. It is cheap to cut, and has the same :func:`host` as the whole."""
+    return F.substring_index(url, "/", 3)
+
+
 def host(url: Column | str) -> Column:
     """The lower-cased host of a web address, without its port; null if it has none."""
     return F.nullif(F.lower(F.regexp_extract(url, r"^https?://([^/:?#]+)", 1)), F.lit(""))

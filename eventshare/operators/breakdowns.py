@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventshare.functions.dates import event_time, quarter_hour
 from eventshare.functions.evaluation import once
-from eventshare.functions.urls import article, host
+from eventshare.functions.urls import article, host, origin
 from eventshare.operators.graph import ancestors
 from eventshare.operators.prevalence import (
     count_by_day,
@@ -21,14 +21,29 @@ from eventshare.runtime import checkpoint
 from eventshare.settings import Calendar
 
 
-def with_host(events: DataFrame) -> DataFrame:
-    """Add the ``host`` of each event's article and drop the events that have none."""
-    return events.withColumn("host", once(host("sourceurl"))).where("host IS NOT NULL")
+def _with_host(counts: DataFrame) -> DataFrame:
+    """Read the ``host`` off counts by ``origin``, not off every event, and drop those without."""
+    return counts.withColumn("host", once(host("origin"))).where("host IS NOT NULL")
 
 
 def host_counts(feed: DataFrame, calendar: Calendar, codes: Sequence[str]) -> DataFrame:
     """(event_day, host, events, meetings) within the calendar."""
-    return count_by_day(flag_events(with_host(in_calendar(feed, calendar)), codes), "host")
+    flagged = flag_events(in_calendar(feed, calendar), codes)
+    counts = count_by_day(flagged, origin("sourceurl").alias("origin"))
+    return pool(_with_host(counts), "event_day", "host")
+
+
+def host_code_counts(feed: DataFrame, min_events: int) -> DataFrame:
+    """(host, eventcode, events) for the hosts with at least ``min_events`` coded events."""
+    coded = feed.where("eventcode IS NOT NULL")
+    return (
+        _with_host(coded.groupBy(origin("sourceurl").alias("origin"), "eventcode").count())
+        .groupBy("host", "eventcode")
+        .agg(F.sum("count").alias("events"))
+        .withColumn("host_events", F.sum("events").over(Window.partitionBy("host")))
+        .where(F.col("host_events") >= min_events)
+        .drop("host_events")
+    )
 
 
 def prevalence_cube(flagged: DataFrame) -> DataFrame:
@@ -74,7 +89,8 @@ def code_affinity(flagged: DataFrame) -> DataFrame:
     """
     articles = (
         flagged.where(article(F.col("sourceurl")).isNotNull())
-        .groupBy("sourceurl")
+        # Spark sorts by the leading key here, and hashes compare faster than look-alike URLs.
+        .groupBy(F.xxhash64("sourceurl"), "sourceurl")
         .agg(
             F.expr("bool_or(is_meeting) AS has_meeting"),
             F.expr("collect_set(if(is_meeting, NULL, eventcode)) AS codes"),

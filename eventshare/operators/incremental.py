@@ -17,7 +17,7 @@ _COUNTS_SCHEMA = """
 
 # Event ids rise with time, so runs of ids share a shard and a fresh batch touches few of them.
 _IDS_PER_RUN = 10_000_000
-_EVENT_SHARDS = 1024
+_EVENT_SHARDS = 256
 
 
 def batches(rows: DataFrame, time: str, cuts: Sequence[date]) -> Iterator[DataFrame]:

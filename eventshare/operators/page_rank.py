@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from eventshare.runtime import broadcast_if_small, checkpoint, stage
 
-EDGES_PER_TASK = 1_000_000
+EDGES_PER_SHARD = 50_000
 
 # Steps between two checkpoints. Their ranks are the columns rank_0, rank_1 and so on.
 _STEPS = 8
@@ -22,7 +22,7 @@ _RANKS = [f"rank_{step + 1}" for step in range(_STEPS)]
 _CHANGES = [f"(rank_{step + 1} - rank_{step})" for step in range(_STEPS)]
 
 
-def _number_graph(links: DataFrame, edges_per_task: int) -> tuple[DataFrame, DataFrame]:
+def _number_graph(links: DataFrame, edges_per_shard: int) -> tuple[DataFrame, DataFrame]:
     """Nodes with numeric ids, and edges between those. A hub's outgoing edges span many shards."""
     weighted = stage(links.groupBy("source", "target").agg(F.expr("count(*) AS weight")))
     nodes = stage(
@@ -31,7 +31,7 @@ def _number_graph(links: DataFrame, edges_per_task: int) -> tuple[DataFrame, Dat
         .agg(
             F.expr("sum(got) AS incoming"),
             F.expr("sum(sent) AS outgoing"),
-            F.expr(f"count_if(sent > 0) DIV {edges_per_task:d} + 1 AS shards"),
+            F.expr(f"count_if(sent > 0) DIV {edges_per_shard:d} + 1 AS shards"),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
@@ -95,12 +95,12 @@ def page_rank(
     links: DataFrame,
     damping: float = 0.85,
     tolerance: float = 0.001,
-    edges_per_task: int = EDGES_PER_TASK,
+    edges_per_shard: int = EDGES_PER_SHARD,
 ) -> DataFrame:
     """Per node of the directed ``links``: ``incoming``, ``outgoing`` and its ``influence``."""
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    nodes, edges = _number_graph(links, edges_per_task)
+    nodes, edges = _number_graph(links, edges_per_shard)
     (shard_count,) = nodes.selectExpr("coalesce(sum(shards), 0)").first()
 
     ranks, width = nodes.selectExpr("id", "shards", "1D AS rank_0"), float("inf")

@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from eventshare.functions.dates import delivery_day, event_day, parse_day, quarter_hour
 from eventshare.operators.analysis import ANALYSIS_COLUMNS
+from eventshare.operators.periods import assign_slices, delivered_within
+from eventshare.operators.prevalence import filter_groups, missing_slices, observed_slices
+from eventshare.runtime import checkpoint
+from eventshare.settings import Study
 from eventshare.sources.archive import Archive
 from eventshare.sources.csv_lines import check_lines, read_fields
 from eventshare.sources.tables import require_columns
@@ -14,7 +18,7 @@ SEGMENTS_PER_DAY = 96
 
 def check_feed(feed: DataFrame, code_book: DataFrame) -> DataFrame:
     """Add ``reasons``, the rules that a row fails. It is empty for a clean row."""
-    require_columns(feed, ANALYSIS_COLUMNS, "The feed")
+    require_columns(feed, ["globaleventid", "segment_ts", *ANALYSIS_COLUMNS], "The feed")
     require_columns(code_book, ["event_code"], "The code book")
     known = code_book.selectExpr("event_code AS known_code").distinct()
     rules = {
@@ -92,6 +96,51 @@ def date_disagreement(feed: DataFrame) -> DataFrame:
     )
 
 
+def explain_missing_slices(feed: DataFrame, study: Study) -> DataFrame:
+    """Per missing slice, what was delivered on its days and the ``cause`` that follows from it.
+
+    The cause is ``no_deliveries``, ``no_analysed_country`` or ``misdated``. For the last,
+    ``claimed_day`` is the date that most of the analysed countries' rows carry instead.
+    """
+    counts = checkpoint(
+        feed.where(delivered_within(study.calendar.spans()))
+        .groupBy(
+            delivery_day().alias("file_day"),
+            F.substring("dateadded", 1, 8).alias("day_text"),
+            "actor1countrycode",
+        )
+        .agg(F.expr("count(*) AS events"))
+        .withColumn("event_day", event_day("day_text"))
+    )
+    observed = observed_slices(filter_groups(counts, study.countries), study.calendar)
+    by_delivery = assign_slices(counts, study.calendar, day="file_day")
+    delivered = by_delivery.groupBy("slice_start").agg(F.expr("sum(events) AS delivered_rows"))
+    analysed = (
+        filter_groups(by_delivery, study.countries)
+        .groupBy("slice_start", "event_day")
+        .agg(F.expr("sum(events) AS events"))
+        .groupBy("slice_start")
+        .agg(
+            F.expr("sum(events) AS analysed_rows"),
+            F.expr("max_by(event_day, struct(events, event_day)) AS claimed_day"),
+        )
+    )
+    cause = """
+        CASE
+            WHEN delivered_rows = 0 THEN 'no_deliveries'
+            WHEN analysed_rows = 0 THEN 'no_analysed_country'
+            ELSE 'misdated'
+        END
+    """
+    return (
+        missing_slices(observed, study.calendar)
+        .join(delivered, "slice_start", "left")
+        .join(analysed, "slice_start", "left")
+        .fillna(0, ["delivered_rows", "analysed_rows"])
+        .withColumn("cause", F.expr(cause))
+    )
+
+
 def with_header_status(files: DataFrame) -> DataFrame:
     """Add ``header_status``: missing, unusable for the analysis, usual or different."""
     usual = files.agg(F.mode("header_line", deterministic=True)).scalar()

@@ -9,6 +9,7 @@ from eventshare.functions.dates import delivery_day, event_day, parse_day
 from eventshare.functions.numbers import parse_count
 from eventshare.functions.urls import article
 from eventshare.functions.vectors import cosine_over_rows, cosine_similarity
+from eventshare.operators.analysis import ANALYSIS_COLUMNS
 from eventshare.operators.periods import (
     assign_blocks,
     assign_slices,
@@ -24,6 +25,7 @@ from eventshare.operators.prevalence import (
     filter_groups,
     flag_events,
     pool,
+    study_counts,
     study_rows,
     with_event_day,
 )
@@ -72,6 +74,20 @@ def reported_date_effect(feed: DataFrame, study: Study) -> DataFrame:
     return _variant_means(labelled, study.calendar, ["added", "reported"])
 
 
+def revision_effect(feed: DataFrame, study: Study) -> DataFrame:
+    """Slice means from all ``delivered`` rows, and from each event's ``latest`` version alone."""
+    newest = F.max_by(F.struct("segment_ts", *ANALYSIS_COLUMNS), "segment_ts").alias("newest")
+    variants = {
+        "delivered": feed,
+        "latest": feed.groupBy("globaleventid").agg(newest).select("newest.*"),
+    }
+    delivered, latest = (
+        study_counts(rows, study).withColumn("variant", F.lit(name))
+        for name, rows in variants.items()
+    )
+    return _variant_means(delivered.union(latest), study.calendar, list(variants))
+
+
 def weighted_prevalence(feed: DataFrame, study: Study) -> DataFrame:
     """Per country and block, the meeting share by rows, events, articles and mentions.
 
@@ -86,7 +102,7 @@ def weighted_prevalence(feed: DataFrame, study: Study) -> DataFrame:
     )
     key = ["country", "block_index"]
     units = rows.groupingSets(
-        [[*key, "globaleventid"], [*key, "article"]], *key, "globaleventid", "article"
+        [["globaleventid", *key], ["article", *key]], "globaleventid", "article", *key
     ).agg(
         F.expr("grouping(article) = 1 AS is_event"),
         F.expr("count(*) AS events"),

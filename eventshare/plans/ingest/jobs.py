@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventshare.functions.dates import daily_file_name
+from eventshare.functions.dates import DAY_FILE_PREFIX
 from eventshare.operators import incremental, ingest
 from eventshare.operators.analysis import ANALYSIS_COLUMNS
 from eventshare.operators.periods import covers, with_calendar
@@ -16,7 +16,7 @@ from eventshare.runtime import new_folder
 from eventshare.settings import DEFAULT_CALENDAR, MEETING_CODES, Calendar
 from eventshare.sources.archive import read_archive
 from eventshare.sources.csv_lines import read_fields
-from eventshare.sources.day_files import DayFiles, skipped_lines
+from eventshare.sources.day_files import open_downloads, skipped_lines
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.results import Results
 from eventshare.sources.tables import read_feed
@@ -106,22 +106,22 @@ def scan_events_csv(
     data_dir: str,
     columns: Sequence[str] = _SCANNED_COLUMNS,
     downloads: str | None = None,
+    prefix: str = DAY_FILE_PREFIX,
     output: str | None = None,
 ) -> DataFrame:
-    """Unpack the archive into ``downloads`` and read its CSV files as one all-text table.
+    """Read the CSV files in ``downloads``, or else the unpacked archive, as one all-text table.
 
     Each file is read by its own header. Publishes ``odd_headers``, the files whose header is not
     the usual one, and ``skipped_lines``, the lines that are not well-formed, under ``output``.
     """
-    files = DayFiles(spark, downloads or new_folder(spark, "downloads"))
-    files.unpack(read_archive(spark, data_dir))
+    files = open_downloads(spark, data_dir, downloads, prefix)
     paths = files.paths()
     headers = files.headers(paths)
     checked = files.check(files.lines(paths), headers)
     odd_headers = (
         with_header_status(headers)
         .where("header_status != 'usual'")
-        .select(daily_file_name("file_day").alias("file_name"), "header_status", "header_line")
+        .select("file_name", "header_status", "header_line")
     )
     findings = {"odd_headers": odd_headers, "skipped_lines": skipped_lines(checked)}
     Results(spark, output).publish(findings)
@@ -134,11 +134,11 @@ def scan_selected_days(
     calendar: Calendar = DEFAULT_CALENDAR,
     columns: Sequence[str] = ANALYSIS_COLUMNS,
     downloads: str | None = None,
+    prefix: str = DAY_FILE_PREFIX,
     skip_missing: bool = True,
 ) -> DataFrame:
-    """Unpack the archive into ``downloads`` and read only the files of the calendar's days."""
-    files = DayFiles(spark, downloads or new_folder(spark, "downloads"))
-    files.unpack(read_archive(spark, data_dir))
+    """Read only the calendar's days from ``downloads``, or else from the unpacked archive."""
+    files = open_downloads(spark, data_dir, downloads, prefix)
     return files.read(columns, calendar.days(), skip_missing)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventshare.operators import prevalence, quality, series
-from eventshare.settings import EVERY_COUNTRY, Study
+from eventshare.settings import DEFAULT_STUDY, EVERY_COUNTRY, Study
 from eventshare.sources.archive import read_archive
 from eventshare.sources.results import Results
 from eventshare.sources.tables import read_feed, read_table
@@ -45,6 +45,13 @@ def coverage_gaps(
     return series.coverage_gaps(daily, study.calendar, min_days)
 
 
+def explain_missing_slices(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Say for each missing slice whether an outage, the country list or wrong dates caused it."""
+    return quality.explain_missing_slices(read_feed(spark, data_dir), study)
+
+
 def audit_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find an archive's stray files, drifting headers and damaged lines."""
     return quality.audit_archive(read_archive(spark, data_dir))

@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventshare.functions.dates import parse_day
+from eventshare.functions.dates import DAY_FILE_PREFIX, parse_day
 from eventshare.functions.evaluation import once
 from eventshare.operators import ingest, prevalence, similarity
 from eventshare.operators.analysis import ANALYSIS_COLUMNS, Analysis, analyse, delivered_days
@@ -25,6 +25,7 @@ from eventshare.settings import (
     Study,
 )
 from eventshare.sources.archive import read_archive
+from eventshare.sources.day_files import open_downloads
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.results import Results
 from eventshare.sources.tables import read_feed
@@ -90,6 +91,26 @@ def similarity_report(
     return _publish(analyse(prevalence.study_counts(feed, study), study), unavailable, output)
 
 
+def report_from_day_files(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    downloads: str | None = None,
+    prefix: str = DAY_FILE_PREFIX,
+    skip_missing: bool = True,
+    output: str | None = None,
+) -> DataFrame:
+    """Run the analysis on a folder of daily CSV files as it stands, without feed or store.
+
+    Reads ``downloads``, or else the unpacked archive, and publishes the same tables as
+    :func:`similarity_report`.
+    """
+    files, days = open_downloads(spark, data_dir, downloads, prefix), study.calendar.days()
+    events = files.read(ANALYSIS_COLUMNS, days, skip_missing)
+    analysis = analyse(prevalence.daily_counts(events, study.codes, study.countries), study)
+    return _publish(analysis, sorted(set(days) - set(files.paths())), output)
+
+
 def prevalence_matrix(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:

@@ -50,6 +50,11 @@ def reported_date_effect(
     return sensitivity.reported_date_effect(read_feed(spark, data_dir), study)
 
 
+def revision_effect(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """Compare slice means from every delivery with those from each event's final version."""
+    return sensitivity.revision_effect(read_feed(spark, data_dir), study)
+
+
 def weighted_prevalence(
     spark: SparkSession, data_dir: str, study: Study = EVERY_COUNTRY
 ) -> DataFrame:

@@ -1,9 +1,8 @@
 """Jobs that search for look-alikes. All similarities are exact cosines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from eventshare.operators.breakdowns import with_host
+from eventshare.operators.breakdowns import host_code_counts
 from eventshare.operators.neighbours import nearest_neighbours, overlap_similarities
 from eventshare.operators.prevalence import slice_means, study_counts
 from eventshare.operators.similarity import slice_vectors
@@ -42,12 +41,6 @@ def similar_sources(
     spark: SparkSession, data_dir: str, top: int = 5, min_events: int = 20
 ) -> DataFrame:
     """Find for each news outlet the others with the most similar mix of event codes."""
-    cells = (
-        with_host(read_feed(spark, data_dir).where("eventcode IS NOT NULL"))
-        .groupBy(F.col("host").alias("item"), F.col("eventcode").alias("feature"))
-        .agg(F.expr("count(*) AS weight"))
-        .withColumn("events", F.sum("weight").over(Window.partitionBy("item")))
-        .where(F.col("events") >= min_events)
-    )
-    matches = nearest_neighbours(cells, top)
+    counts = host_code_counts(read_feed(spark, data_dir), min_events)
+    matches = nearest_neighbours(counts.toDF("item", "feature", "weight"), top)
     return matches.selectExpr("item AS host", "other AS other_host", "similarity")

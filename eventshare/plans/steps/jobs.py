@@ -79,12 +79,12 @@ def block_anchors(
     )
 
 
-def format_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_day_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every delivery day the compact key that files and date fields know it by."""
     return _deliveries(spark, data_dir).withColumn("day_key", dates.format_day("file_day"))
 
 
-def daily_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_day_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the file that each delivery day belongs in, and say whether the archive has it."""
     archived = read_table(spark, data_dir, "archive_files").selectExpr("file_name", "true AS saved")
     return (
@@ -95,7 +95,7 @@ def daily_file_name(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shift_days(
+def volume_against_prior_block(
     spark: SparkSession, data_dir: str, days_back: int = DEFAULT_CALENDAR.block_every_days
 ) -> DataFrame:
     """Set each delivery day's volume beside that of the day it is compared with a block earlier."""
@@ -108,14 +108,14 @@ def shift_days(
     )
 
 
-def event_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def added_day_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the day, or null, that each distinct start of ``dateadded`` is read as."""
     starts = read_feed(spark, data_dir).groupBy(F.substring("dateadded", 1, 8).alias("day_text"))
     counts = starts.agg(F.expr("count(*) AS row_count"))
     return counts.withColumn("event_day", dates.event_day("day_text"))
 
 
-def parse_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_day_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the day, or null, that each distinct ``sqldate`` is read as."""
     counts = read_feed(spark, data_dir).groupBy("sqldate").agg(F.expr("count(*) AS row_count"))
     return counts.withColumn("reported_day", dates.parse_day("sqldate"))
@@ -146,7 +146,7 @@ def daily_counts(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUD
     return prevalence.study_counts(read_feed(spark, data_dir), study)
 
 
-def safe_ratio(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def coded_prevalence(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Give daily prevalence among coded events only, 0 on a day when none has a code."""
     rows = prevalence.study_rows(read_feed(spark, data_dir), study)
     return (
@@ -160,7 +160,9 @@ def safe_ratio(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY)
     )
 
 
-def merge_maps(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+def corrected_daily_counts(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
     """Merge each day's on-time counts by country with the corrections delivered on other days."""
     rows = prevalence.study_rows(read_feed(spark, data_dir), study)
     counts = prevalence.count_by_day(rows, "country", dates.delivery_day().alias("file_day"))
@@ -215,7 +217,7 @@ def comparison_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_
     return pair_vectors(spark, data_dir, study).drop("from_vector", "to_vector")
 
 
-def cosine_similarity(
+def slice_by_slice_similarity(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Score every recent slice, not just the newest, against the same slice a block earlier."""
@@ -255,7 +257,7 @@ def assign_sections(
     )
 
 
-def parse_number(
+def score_readings(
     spark: SparkSession, data_dir: str, layout: RankingLayout = DEFAULT_LAYOUT
 ) -> DataFrame:
     """Show the number, or null, that each distinct score text is read as."""

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventshare.functions.dates import DAY_FILE_PREFIX
 from eventshare.runtime import new_folder
 from eventshare.settings import (
     ANALYSED_COUNTRIES,
@@ -18,8 +19,7 @@ from eventshare.settings import (
     RankingLayout,
     Study,
 )
-from eventshare.sources.archive import read_archive
-from eventshare.sources.day_files import DayFiles
+from eventshare.sources.day_files import open_downloads
 from eventshare.sources.tables import stream_feed, stream_pages
 from eventshare.streaming.day_files import DayFilesStream
 from eventshare.streaming.deliveries import DailyStoreStream, DistinctDeliveriesStream
@@ -72,13 +72,13 @@ def stream_day_files(
     codes: Sequence[str] = MEETING_CODES,
     countries: Sequence[str] | None = ANALYSED_COUNTRIES,
     downloads: str | None = None,
+    prefix: str = DAY_FILE_PREFIX,
     store: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Unpack the archive into ``downloads``, and update daily counts as day files land there."""
-    files = DayFiles(spark, downloads or new_folder(spark, "downloads"))
-    files.unpack(read_archive(spark, data_dir))
+    """Update daily counts as day files land in ``downloads``, or else in the unpacked archive."""
+    files = open_downloads(spark, data_dir, downloads, prefix)
     job = DayFilesStream(spark, store or new_folder(spark, "stream"), files, codes, countries)
     return job.run(files.stream_lines(files_per_batch), every)
 

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from eventshare.sources.files import Files
+
 BROADCAST_ROW_LIMIT = 500_000
 
 
@@ -40,7 +42,7 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 def stage(frame: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as a Parquet table.
+    """Like :func:`checkpoint`, but as a Parquet table that lasts until the application ends.
 
     It takes a little longer to start and pays off for large frames and in loops: later steps prune
     its columns and plan their joins by its true size instead of a compounded estimate.
@@ -48,6 +50,7 @@ def stage(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = new_folder(spark, "stage")
     frame.write.parquet(path)
+    Files(spark, path).discard_at_exit(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -23,9 +23,7 @@ _SPLIT_FIELDS = """
             '"'),
         chr(10))
 """
-_UNQUOTE = """
-    if(field LIKE '"%"', replace(substr(field, 2, length(field) - 2), '""', '"'), field)
-"""
+_UNQUOTE = """if({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 _PROBLEM = """
     CASE
         WHEN header_line IS NULL THEN 'no_header'
@@ -40,7 +38,7 @@ _PROBLEM = """
 def with_header_names(files: DataFrame) -> DataFrame:
     """Add ``header_names``, the lower-cased column names in each file's ``header_line``."""
     fields = _SPLIT_FIELDS.format(line="header_line")
-    names = F.expr(f"transform({fields}, field -> lower({_UNQUOTE}))")
+    names = F.expr(f"transform({fields}, field -> lower({_UNQUOTE.format('field')}))")
     return files.withColumn("header_names", names)
 
 
@@ -55,14 +53,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 def read_fields(checked: DataFrame, names: Sequence[str]) -> DataFrame:
     """``file_day`` and the named fields of the well-formed lines; null if empty or absent."""
-    values = f"""
-        transform(
-            transform(wanted, name -> get(fields, int(array_position(header_names, name)) - 1)),
-            field -> if(field IN ('', '""'), NULL, {_UNQUOTE}))
-    """
+    found = [f"field_{number}" for number in range(len(names))]
+    places = (F.array_position("header_names", name.lower()).cast("int") - 1 for name in names)
     return (
         checked.where("problem IS NULL")
-        .withColumn("wanted", F.lit([name.lower() for name in names]).cast("array<string>"))
-        .withColumn("values", F.expr(values))
-        .select("file_day", *(F.get("values", i).alias(name) for i, name in enumerate(names)))
+        .select("file_day", *(F.get("fields", place) for place in places))
+        .toDF("file_day", *found)
+        .selectExpr("file_day", *(f"nullif({_UNQUOTE.format(field)}, '')" for field in found))
+        .toDF("file_day", *names)
     )

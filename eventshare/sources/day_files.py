@@ -1,21 +1,20 @@
 """A download folder with one headed CSV file per day, named ``<prefix>yyyyMMdd.csv``."""
 
 import logging
-import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import suppress
 from datetime import date
 from posixpath import basename
 from typing import TypeVar
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventshare.functions.dates import DAY_FILE_PREFIX, event_day
-from eventshare.functions.evaluation import once
-from eventshare.runtime import local_frame
-from eventshare.sources.archive import Archive
+from eventshare.functions.dates import DAY_FILE_PREFIX, daily_file_name, day_of_file_name
+from eventshare.runtime import local_frame, new_folder
+from eventshare.sources.archive import Archive, read_archive
 from eventshare.sources.csv_lines import check_lines, read_fields, with_header_names
 from eventshare.sources.files import Files
 
@@ -67,6 +66,16 @@ def skipped_lines(checked: DataFrame) -> DataFrame:
     )
 
 
+def _with_file_names(text: DataFrame) -> DataFrame:
+    """Lines with the ``part`` they were read from and the day file that it is or belongs to."""
+    parent = "substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)"
+    return text.selectExpr(
+        "value AS line_text",
+        "_metadata.file_name AS part",
+        f"if(startswith(_metadata.file_name, 'part-'), {parent}, _metadata.file_name) AS file_name",
+    )
+
+
 class DayFiles:
     """The day files in ``folder``; other names are ignored.
 
@@ -74,6 +83,9 @@ class DayFiles:
     """
 
     def __init__(self, spark: SparkSession, folder: str, prefix: str = DAY_FILE_PREFIX) -> None:
+        # Spark reports file names URL-encoded, so other characters would not match the listing.
+        if quote(prefix, safe="") != prefix:
+            raise ValueError(f"A prefix may hold only letters, digits and '_.-~', got {prefix!r}")
         self._spark = spark
         self._folder = folder.rstrip("/")
         self._prefix = prefix
@@ -98,6 +110,7 @@ class DayFiles:
             return
         staging = f"{self._folder}/_unpacking-{uuid.uuid4().hex}"
         Archive(absent.select(archive.files.columns), archive.lines, archive.prefix).unpack(staging)
+        self._files.discard_at_exit(staging)
         for folder in self._files.glob(f"{staging}/file_day=*"):
             digits = folder.rpartition("=")[2].replace("-", "")
             parts = self._files.glob(f"{folder}/part-*")
@@ -105,36 +118,31 @@ class DayFiles:
             self._files.move(source, f"{self._folder}/{self._prefix}{digits}.csv")
 
     def headers(self, paths: Mapping[date, str]) -> DataFrame:
-        """The header of each of the given files."""
-        return read_headers(self._spark, self._files, paths)
-
-    def _label(self, text: DataFrame) -> DataFrame:
-        pattern = rf"/{re.escape(self._prefix)}([0-9]{{8}})\.csv(/[^/]*)?\z"
-        return (
-            text.select(
-                F.col("value").alias("line_text"),
-                F.col("_metadata.file_name").alias("part"),
-                F.regexp_extract("_metadata.file_path", pattern, 1).alias("digits"),
-            )
-            .select("line_text", "part", once(event_day("digits")).alias("file_day"))
-            .where("file_day IS NOT NULL")
-        )
+        """The ``file_name`` and header of each of the given files."""
+        file_name = daily_file_name("file_day", self._prefix)
+        return read_headers(self._spark, self._files, paths).withColumn("file_name", file_name)
+
+    def days_of(self, lines: DataFrame) -> list[date]:
+        """The days of the files that ``lines`` come from."""
+        names = lines.select("file_name").distinct()
+        days = names.select(day_of_file_name("file_name", self._prefix)).collect()
+        return [day for (day,) in days if day is not None]
 
     def lines(self, paths: Mapping[date, str]) -> DataFrame:
         """Every line of the given files, headers included."""
-        return self._label(self._spark.read.text(list(paths.values()), recursiveFileLookup=True))
+        return _with_file_names(self._spark.read.text(list(paths.values()), recursiveFileLookup=True))
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """Every line of every day file, as the files land."""
         reader = self._spark.readStream
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._label(reader.text(self._pattern, recursiveFileLookup=True))
+        return _with_file_names(reader.text(self._pattern, recursiveFileLookup=True))
 
     @staticmethod
     def check(lines: DataFrame, headers: DataFrame) -> DataFrame:
-        """Check each line against the header of its day."""
-        return check_lines(lines.join(headers, "file_day"))
+        """Check each line against the header of its file."""
+        return check_lines(lines.join(headers, "file_name"))
 
     def read(
         self,
@@ -145,3 +153,13 @@ class DayFiles:
         """``file_day`` and the named columns, as text, opening only the requested days' files."""
         paths = self.paths(days, skip_missing)
         return read_fields(self.check(self.lines(paths), self.headers(paths)), columns)
+
+
+def open_downloads(
+    spark: SparkSession, data_dir: str, folder: str | None, prefix: str = DAY_FILE_PREFIX
+) -> DayFiles:
+    """The given download folder as it is, or else a new one with the archive unpacked into it."""
+    files = DayFiles(spark, folder or new_folder(spark, "downloads"), prefix)
+    if not folder:
+        files.unpack(read_archive(spark, data_dir))
+    return files

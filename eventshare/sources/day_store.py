@@ -28,6 +28,8 @@ CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A value may hold a line break, so readers cannot split a file and it has to be small.
+    "maxRecordsPerFile": 400_000,
 }
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True}
 

@@ -33,6 +33,10 @@ class Files:
         """Create an empty file, and fail if it exists."""
         self._system.create(self._path(path), False).close()
 
+    def discard_at_exit(self, path: str) -> None:
+        """Remove a scratch folder that this application made, once the application ends."""
+        self._system.deleteOnExit(self._path(path))
+
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
         if self._system.exists(self._path(target)):

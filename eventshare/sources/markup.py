@@ -9,14 +9,17 @@ from collections import defaultdict
 from html import unescape
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+"""
+# A piece of markup, and the text that follows it.
 _TOKEN = re.compile(
     rf"""
-      (?P<text>[^<]+|<(?![a-z/!?]))
-    | <(?P<opaque>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=opaque)\b[^>]*>|\Z)
-    | <(?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>
-    | <!--(?:-?>|.*?(?:--!?>|\Z))     # comment
-    | </?[a-z].*                      # tag cut off by the end of the page
-    | <[^>]*>?                        # doctype and the like
+    <(?:
+        (?P<opaque>script|style|title|textarea)(?=[\s/>]).*?(?:</(?P=opaque)\b[^>]*>|\Z)
+      | (?P<slash>/?)(?P<tag>[a-z][^\s/>]*+)(?:>|(?P<attributes>{_ATTRIBUTES})>)
+      | !--(?:-?>|.*?(?:--!?>|\Z))     # comment
+      | /?[a-z].*                      # tag cut off by the end of the page
+      | [/!?][^>]*>?                   # doctype and the like
+    )
+    (?P<text>[^<]*+(?:<(?![a-z/!?])[^<]*+)*)
     """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
@@ -110,8 +113,9 @@ class _Page:
                 table.row["cells"].append(" ".join("".join(self.text[first_piece:]).split()))
                 table.row["spans"].append(_colspan(attributes) if attributes else None)
         table.cell = table.previous_sibling = None
-        table.open_tags.clear()
-        table.open_counts.clear()
+        if table.open_tags:
+            table.open_tags.clear()
+            table.open_counts.clear()
 
 
 def ranking_rows(html: str | None) -> list[dict]:
@@ -121,15 +125,15 @@ def ranking_rows(html: str | None) -> list[dict]:
     Text has tags removed, entities decoded and white space collapsed.
     """
     page = _Page()
-    for text, opaque, slash, tag, attributes in _TOKEN.findall(html or ""):
-        if text:
-            page.text.append(unescape(text))
-        elif slash:
+    for opaque, slash, tag, attributes, text in _TOKEN.findall(html or ""):
+        if slash:
             page.end(tag.lower())
         elif tag:
             page.start(tag.lower(), attributes)
         elif opaque:
             page.scopes[-1].previous_sibling = opaque
+        if text:
+            page.text.append(unescape(text))
     while len(page.scopes) > 1:
         page.end("table")
     return page.rows

@@ -43,9 +43,8 @@ class DayFilesStream(BatchwiseJob):
         self.skipped = AppendTable(spark, f"{root}/skipped_lines", _SKIPPED_SCHEMA, month)
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        days = [day for (day,) in batch.select("file_day").distinct().collect()]
-        headers = self._downloads.headers(self._downloads.paths(days))
-        checked = self._downloads.check(batch, headers)
+        files = self._downloads
+        checked = files.check(batch, files.headers(files.paths(files.days_of(batch))))
         rows = filter_groups(read_fields(checked, ANALYSIS_COLUMNS), self._countries)
         counts = count_by_day(flag_events(rows, self._codes), "country", "file_day")
         self.skipped.apply(skipped_lines(checked), label)

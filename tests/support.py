@@ -147,6 +147,11 @@ def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The frame's physical plan; once it has been collected, the plan that actually ran."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def files_under(folder: Path) -> dict[Path, int]:
     """Every file below a folder with the time of its last change."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -7,6 +7,7 @@ import pytest
 
 from eventshare import Calendar, Study
 from eventshare.operators import prevalence, similarity
+from eventshare.plans.quality.jobs import explain_missing_slices
 from eventshare.plans.report import jobs
 from eventshare.plans.studies.jobs import study_reports
 from eventshare.runtime import local_frame
@@ -77,6 +78,19 @@ def test_report_and_side_tables(spark, data, tmp_path, job):
     assert_rows(results.read("unavailable_days"), [(may(17),), (may(25),)])
 
 
+def test_missing_slices_are_explained(spark, tmp_path):
+    rows = [event("2020-05-30", "FRA"), event("2020-05-28", dateadded="20200101000000")]
+    one_block = Study(replace(STUDY.calendar, block_count=1))
+    assert_rows(
+        explain_missing_slices(spark, write_tables(tmp_path, feed_events=rows), one_block),
+        [
+            (may(29), 0, 0, 1, 0, None, "no_analysed_country"),
+            (may(27), 0, 1, 1, 1, date(2020, 1, 1), "misdated"),
+            (may(25), 0, 2, 0, 0, None, "no_deliveries"),
+        ],
+    )
+
+
 def test_doubling_every_row_changes_nothing(spark, data):
     add_rows(data, "feed_events", EVENTS)
     assert_rows(jobs.similarity_report(spark, data, STUDY), REPORT, tolerance=1e-6)

@@ -7,7 +7,7 @@ import pytest
 
 from eventshare import Calendar
 from eventshare.plans.ingest import jobs
-from eventshare.plans.quality.jobs import validate_feed
+from eventshare.plans.quality.jobs import audit_archive_files, validate_feed
 from eventshare.sources.archive import read_archive
 from eventshare.sources.day_files import DayFiles, MissingDaysError
 from eventshare.sources.day_store import DayStore
@@ -159,7 +159,9 @@ def test_downloaded_files_are_read_by_their_own_headers(spark, tmp_path):
 
 
 def test_a_scan_reports_odd_headers_and_skipped_lines(spark, data, tmp_path):
-    downloads, output = tmp_path / "downloads", str(tmp_path / "out")
+    downloads, output = tmp_path / "my downloads", str(tmp_path / "out")
+    for _ in range(2):
+        DayFiles(spark, str(downloads)).unpack(read_archive(spark, data))
     jobs.scan_events_csv(spark, data, downloads=str(downloads), output=output)
     assert (downloads / "events_20200501.csv").read_text().startswith(HEADER)
 
@@ -171,6 +173,12 @@ def test_a_scan_reports_odd_headers_and_skipped_lines(spark, data, tmp_path):
     )
 
 
+def test_of_equally_common_headers_the_smallest_is_usual(spark, tmp_path):
+    saved = {"a": [HEADER.lower()], "b": [HEADER], "c": [f"{HEADER},Extra"]}
+    audit = audit_archive_files(spark, write_tables(tmp_path, **archive_tables(saved)))
+    assert_rows(audit.where("header_status = 'usual'").select("file_name"), [("b",)])
+
+
 def test_converting_again_replaces_the_table(spark, data, tmp_path):
     output = str(tmp_path / "out")
     for _ in range(2):

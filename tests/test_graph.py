@@ -73,7 +73,7 @@ def test_page_rank_of_a_graph_too_large_to_broadcast_splits_its_hubs(spark, monk
     monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 0)
     links = local_frame(spark, _links(), "source string, target string")
     with configured(spark, NO_BROADCASTS):
-        rows = page_rank(links, damping=0.5, edges_per_task=10).collect()
+        rows = page_rank(links, damping=0.5, edges_per_shard=10).collect()
     _assert_page_rank(rows, damping=0.5)
 
 

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement returns what the statement says."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -12,6 +13,7 @@ from tests.support import (
     assert_matches_sql,
     event,
     page,
+    physical_plan,
     ranking_html,
     write_tables,
 )
@@ -149,6 +151,7 @@ def empty_tables(tmp_path_factory):
 def test_on_sample_tables(spark, sample_tables, name):
     result = JOBS[name](spark, sample_tables)
     assert assert_matches_sql(result, sample_tables, expected_sql(JOBS[name])) > 0
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -64,6 +64,15 @@ def expand_slices(rows: DataFrame, calendar: Calendar | None = None) -> DataFram
     )
 
 
+def expand_span(span: DataFrame, name: str) -> DataFrame:
+    """One row for each date from ``first_day`` to ``last_day``, in the column ``name``."""
+    return (
+        span.where("first_day <= last_day")
+        .selectExpr("explode(sequence(unix_date(first_day), unix_date(last_day))) AS day_number")
+        .select(F.date_from_unix_date("day_number").alias(name))
+    )
+
+
 def slice_day_list() -> Column:
     """The days of a row of :func:`expand_slices`, newest first."""
     return F.expr("transform(sequence(slice_days - 1, 0), days -> date_add(slice_start, days))")

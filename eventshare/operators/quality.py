@@ -1,11 +1,11 @@
 """Checks on the feed and on the archive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventshare.functions.dates import delivery_day, event_day, parse_day, quarter_hour
 from eventshare.operators.analysis import ANALYSIS_COLUMNS
-from eventshare.operators.periods import assign_slices, delivered_within
+from eventshare.operators.periods import assign_slices, delivered_within, expand_span
 from eventshare.operators.prevalence import filter_groups, missing_slices, observed_slices
 from eventshare.runtime import checkpoint
 from eventshare.settings import Study
@@ -43,10 +43,13 @@ def feed_completeness(feed: DataFrame) -> DataFrame:
         F.expr("count(*) AS row_count"),
         F.expr("count(DISTINCT globaleventid, segment_ts) AS deliveries"),
     )
-    days = quarters.groupBy("file_day").agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(row_count - deliveries) AS repeated_rows"),
-        F.expr("sort_array(collect_list(quarter)) AS present"),
+    days = checkpoint(
+        quarters.groupBy("file_day").agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(row_count - deliveries) AS repeated_rows"),
+            F.expr("count(*) AS segments"),
+            F.expr("sort_array(collect_list(quarter)) AS present"),
+        )
     )
     longest_gap = f"""
         array_max(zip_with(
@@ -54,18 +57,13 @@ def feed_completeness(feed: DataFrame) -> DataFrame:
             array_append(present, {SEGMENTS_PER_DAY}L),
             (earlier, later) -> later - earlier - 1))
     """
-    # Each of these rows, one per day, also stands in for the silent days that follow it.
-    next_day = F.lead("file_day").over(Window.orderBy("file_day"))
+    span = days.selectExpr("min(file_day) AS first_day", "max(file_day) AS last_day")
     return (
-        days.withColumn("days_to_next", F.datediff(next_day, "file_day"))
-        .selectExpr("*", "explode(sequence(0, coalesce(days_to_next, 1) - 1)) AS days_on")
-        .selectExpr(
-            "date_add(file_day, days_on) AS file_day",
-            "if(days_on = 0, row_count, 0) AS row_count",
-            "if(days_on = 0, repeated_rows, 0) AS repeated_rows",
-            "if(days_on = 0, size(present), 0L) AS segments",
-            f"if(days_on = 0, {longest_gap}, {SEGMENTS_PER_DAY}) AS longest_gap",
-        )
+        expand_span(span, "file_day")
+        .join(days, "file_day", "left")
+        .fillna(0)
+        .withColumn("longest_gap", F.expr(f"coalesce({longest_gap}, {SEGMENTS_PER_DAY})"))
+        .drop("present")
     )
 
 

@@ -70,7 +70,8 @@ def project_cells(cells: str, layout: RankingLayout) -> str:
 
 def _cut_into_sections(parsed: DataFrame, layout: RankingLayout) -> DataFrame:
     span = f"'{layout.heading_span:d}'"
-    starts = f"array_compact(transform(rows, (r, i) -> if(array_contains(r.spans, {span}), i, NULL)))"
+    is_heading = f"array_contains(r.spans, {span})"
+    starts = f"array_compact(transform(rows, (r, i) -> if({is_heading}, i, NULL)))"
     ends = "transform(starts, (start, i) -> coalesce(get(starts, i + 1), size(rows)))"
     sections = f"""
         zip_with(starts, {ends}, (start, stop) -> struct(

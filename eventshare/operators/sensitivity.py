@@ -16,6 +16,7 @@ from eventshare.operators.periods import (
     covers,
     dated_within,
     delivered_within,
+    expand_span,
     with_calendar,
 )
 from eventshare.operators.prevalence import (
@@ -29,7 +30,7 @@ from eventshare.operators.prevalence import (
     study_rows,
     with_event_day,
 )
-from eventshare.operators.similarity import align_countries
+from eventshare.operators.similarity import slice_vectors
 from eventshare.operators.year_on_year import MEAN_SHARE, compare_blocks, paired_slice_means
 from eventshare.settings import Calendar, Study
 
@@ -122,7 +123,7 @@ def weighted_prevalence(feed: DataFrame, study: Study) -> DataFrame:
 def leave_one_out_similarity(daily: DataFrame, calendar: Calendar) -> DataFrame:
     """Each recent slice's similarity to its prior counterpart, with and without each country."""
     return (
-        align_countries(paired_slice_means(daily, calendar), ["recent_mean", "prior_mean"])
+        slice_vectors(paired_slice_means(daily, calendar), ["recent_mean", "prior_mean"])
         .where("array_max(recent_mean) IS NOT NULL AND array_max(prior_mean) IS NOT NULL")
         .withColumn("similarity", cosine_similarity("recent_mean", "prior_mean"))
         .selectExpr("*", "posexplode(countries) AS (omitted, omitted_country)")
@@ -169,15 +170,11 @@ def rolling_anchor_similarity(
             cosine_over_rows("recent_mean", "prior_mean", len(set(countries))).alias("similarity"),
         )
     )
-    anchors = (
-        feed.selectExpr(
-            f"unix_date(date(min(segment_ts))) + {lag_days:d} AS first_day",
-            "unix_date(date(max(segment_ts))) AS last_day",
-        )
-        .where("first_day <= last_day")
-        .selectExpr("explode(sequence(first_day, last_day)) AS day")
-        .selectExpr("date_from_unix_date(day) AS anchor_day")
+    span = feed.selectExpr(
+        f"date_add(date(min(segment_ts)), {lag_days:d}) AS first_day",
+        "date(max(segment_ts)) AS last_day",
     )
+    anchors = expand_span(span, "anchor_day")
     return anchors.join(scores, "anchor_day", "left").fillna(
         0, ["recent_countries", "prior_countries"]
     )

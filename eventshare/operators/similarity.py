@@ -1,98 +1,100 @@
 """From slice means to the similarity report.
 
-Everything here works on one row per slice, so its size is set by the calendar and not by the
-number of events. ``by`` names the columns that tell several analyses apart.
+Pairs are chosen from the sorted list of an analysis's observed slices, which is no longer than its
+calendar, and the vectors are then joined to the pairs. ``by`` names the columns that tell several
+analyses apart.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventshare.functions.vectors import cosine_similarity
-from eventshare.operators.periods import expand_blocks
+from eventshare.operators.periods import with_calendar
 from eventshare.settings import Calendar
 
-# Sorts slices by the distance of their name from a target day; of two as near, the later is first.
-_NEARNESS = "named_struct('days', abs(datediff({start}, {target})), 'age', -unix_date({start}))"
+_OBSERVED_COUNTRIES = """
+    sort_array(array_distinct(flatten(collect_set(sort_array(map_keys(cells))))))
+"""
+
+# Of the array `starts`, the slice whose name is nearest a target day; of two as near, the later.
+_NEAREST = """
+    array_min(transform(
+        starts, start -> struct(abs(datediff(start, {target})), -unix_date(start), start))).start
+"""
+_CONSECUTIVE_PAIRS = """
+    transform(slice(starts, 2, size(starts)), (later, i) -> struct(
+        'consecutive' AS kind, starts[i] AS from_slice, later AS to_slice))
+"""
+_BLOCK_PAIRS = f"""
+    transform(sequence(0, block_count - 1), block -> struct(
+        'block' AS kind,
+        {_NEAREST.format(target="anchor_day")} AS from_slice,
+        {_NEAREST.format(target="date_sub(anchor_day, block * block_every_days)")} AS to_slice))
+"""
+
 
-_SLICE = "struct(slice_start, vector)"
-_PAIR_COLUMNS = (
-    "source.slice_start AS from_slice",
-    "target.slice_start AS to_slice",
-    "source.vector AS from_vector",
-    "target.vector AS to_vector",
-)
+def _by_country(means: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per slice with ``cells``, a map from each of its countries to ``value``."""
+    cells = F.expr(f"map_from_entries(collect_list(struct(country, {value}))) AS cells")
+    return means.groupBy(*by, "slice_start").agg(cells)
 
 
-def align_countries(cells: DataFrame, values: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def slice_vectors(means: DataFrame, values: Sequence[str] = ("mean_prevalence",)) -> DataFrame:
     """Turn rows per slice and country into one row per slice, with each of ``values`` an array.
 
     All arrays follow ``countries``, the sorted countries that occur in any slice, and hold null
     where the slice lacks one.
     """
-    entries = f"collect_list(struct(country, struct({', '.join(values)})))"
-    seen = F.expr("collect_set(sort_array(map_keys(cells)))").over(Window.partitionBy(*by))
-    return (
-        cells.groupBy(*by, "slice_start")
-        .agg(F.expr(f"map_from_entries({entries}) AS cells"))
-        .withColumn("countries", F.sort_array(F.array_distinct(F.flatten(seen))))
-        .selectExpr(
-            *by,
-            "slice_start",
-            "countries",
-            *(f"transform(countries, c -> cells[c].{value}) AS {value}" for value in values),
-        )
+    slices = _by_country(means, f"struct({', '.join(values)})")
+    countries = slices.agg(F.expr(_OBSERVED_COUNTRIES)).scalar()
+    return slices.withColumn("countries", countries).selectExpr(
+        "slice_start",
+        "countries",
+        *(f"transform(countries, c -> cells[c].{value}) AS {value}" for value in values),
     )
 
 
-def slice_vectors(means: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each observed slice with its ``vector`` of mean prevalences."""
-    return align_countries(means.withColumnRenamed("mean_prevalence", "vector"), ["vector"], by)
-
+def comparison_pairs(
+    means: DataFrame, calendar: Calendar | None = None, by: Sequence[str] = ()
+) -> DataFrame:
+    """The pairs to compare, numbered by ``pair_index``, each with the observed ``countries``.
 
-def consecutive_pairs(vectors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Each observed slice with the next one, across missing slices and between blocks."""
-    in_time = Window.partitionBy(*by).orderBy("slice_start")
-    pairs = vectors.select(
-        *by,
-        F.expr(f"{_SLICE} AS source"),
-        F.expr(f"lead({_SLICE})").over(in_time).alias("target"),
+    First come the ``consecutive`` pairs, oldest first, which jump missing slices and the gaps
+    between blocks. Then comes a ``block`` pair for each block: the slice nearest the anchor with
+    the slice nearest the block's anchor.
+    """
+    timelines = (
+        _by_country(means, "mean_prevalence", by)
+        .groupBy(*by)
+        .agg(
+            F.expr("sort_array(collect_list(slice_start)) AS starts"),
+            F.expr(f"{_OBSERVED_COUNTRIES} AS countries"),
+        )
+        .where("size(starts) > 0")
     )
-    return pairs.where("target IS NOT NULL").selectExpr(*by, *_PAIR_COLUMNS)
-
-
-def block_pairs(
-    vectors: DataFrame, calendar: Calendar | None = None, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per block, the slice nearest the anchor with the slice nearest the block's anchor."""
-    nearest = {
-        end: f"min_by({_SLICE}, {_NEARNESS.format(start='slice_start', target=day)})"
-        for end, day in (("source", "anchor_day"), ("target", "block_anchor"))
-    }
+    pairs = f"posexplode(concat({_CONSECUTIVE_PAIRS}, {_BLOCK_PAIRS})) AS (i, pair)"
     return (
-        expand_blocks(vectors, calendar)
-        .groupBy(*by, "block_index")
-        .agg(*(F.expr(f"{choice} AS {end}") for end, choice in nearest.items()))
-        .selectExpr(*by, "block_index", *_PAIR_COLUMNS)
+        with_calendar(timelines, calendar)
+        .selectExpr(*by, "countries", pairs)
+        .selectExpr(*by, "bigint(i) AS pair_index", "pair.*", "countries")
     )
 
 
-def comparison_pairs(
-    vectors: DataFrame, calendar: Calendar | None = None, by: Sequence[str] = ()
+def pair_vectors(
+    means: DataFrame, calendar: Calendar | None = None, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The consecutive pairs, oldest first, then the block pairs, numbered by ``pair_index``."""
-    consecutive = consecutive_pairs(vectors, by).withColumn("kind", F.lit("consecutive"))
-    blocks = block_pairs(vectors, calendar, by).withColumn("kind", F.lit("block"))
-    in_order = Window.partitionBy(*by).orderBy(F.asc_nulls_first("block_index"), "from_slice")
-    return consecutive.unionByName(blocks, allowMissingColumns=True).select(
-        *by,
-        (F.row_number().over(in_order) - 1).cast("bigint").alias("pair_index"),
-        "kind",
-        "from_slice",
-        "to_slice",
-        "from_vector",
-        "to_vector",
+    """The comparison pairs with ``from_vector`` and ``to_vector`` in the order of ``countries``."""
+    pairs, slices = comparison_pairs(means, calendar, by), _by_country(means, "mean_prevalence", by)
+    return (
+        pairs.join(slices.toDF(*by, "from_slice", "from_cells"), [*by, "from_slice"])
+        .join(slices.toDF(*by, "to_slice", "to_cells"), [*by, "to_slice"])
+        .selectExpr(
+            *pairs.columns,
+            "transform(countries, c -> from_cells[c]) AS from_vector",
+            "transform(countries, c -> to_cells[c]) AS to_vector",
+        )
     )
 
 
@@ -101,22 +103,19 @@ def similarity_report(
 ) -> DataFrame:
     """The cosine of every comparison pair; null if a vector is zero or lacks a country."""
     return (
-        comparison_pairs(slice_vectors(means, by), calendar, by)
+        pair_vectors(means, calendar, by)
         .withColumn("similarity", cosine_similarity("from_vector", "to_vector"))
-        .drop("from_vector", "to_vector")
+        .drop("countries", "from_vector", "to_vector")
     )
 
 
 def nearest_slice(targets: DataFrame, slices: DataFrame, day: str = "target_day") -> DataFrame:
     """Add the ``slice_start`` nearest to ``day``, earlier or later, or ``day`` if there is none.
 
-    The slice names travel as one array, as long as the calendar at most, so the targets are
-    neither shuffled nor multiplied.
+    The slice names travel as one array, so the targets are neither shuffled nor multiplied.
     """
-    nearness = _NEARNESS.format(start="start", target=day)
-    nearest = f"array_min(transform(starts, start -> struct({nearness} AS nearness, start))).start"
     return (
         targets.withColumn("starts", slices.agg(F.collect_set("slice_start")).scalar())
-        .withColumn("slice_start", F.expr(f"coalesce({nearest}, {day})"))
+        .withColumn("slice_start", F.expr(f"coalesce({_NEAREST.format(target=day)}, {day})"))
         .drop("starts")
     )

@@ -57,7 +57,7 @@ def join_up_periods(periods: DataFrame, by: Sequence[str], values: Sequence[str]
     group do not overlap. An end and a start that meet cancel out in an aggregation, so only true
     changes have to be put in order.
     """
-    edges = "inline(array(struct(valid_from AS time, 1 AS step), struct(valid_to AS time, -1 AS step)))"
+    edges = "stack(2, valid_from, 1, valid_to, -1) AS (time, step)"
     changes = (
         periods.selectExpr(*by, f"struct({', '.join(values)}) AS state", edges)
         .where("time IS NOT NULL")

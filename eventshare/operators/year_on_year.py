@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventshare.functions.vectors import cosine_over_rows
 from eventshare.operators.periods import assign_blocks
 from eventshare.operators.prevalence import count_by_day
+from eventshare.runtime import checkpoint
 from eventshare.settings import Calendar
 
 BLOCKS = {"recent": 0, "prior": 1}
@@ -136,7 +137,7 @@ def code_family_similarity(rows: DataFrame, calendar: Calendar) -> DataFrame:
         f"{block}_mean": F.try_divide(f"{block}_sum", F.sum(f"{block}_sum").over(country))
         for block in BLOCKS
     }
-    families = (
+    families = checkpoint(
         sums.withColumns(means)
         .groupBy("family")
         .agg(
@@ -146,8 +147,8 @@ def code_family_similarity(rows: DataFrame, calendar: Calendar) -> DataFrame:
             F.expr("count(recent_mean, prior_mean) = count(*) AS complete"),
         )
     )
-    # A country absent from a block spoils every family's vector. There are at most 100 families.
-    all_complete = F.bool_and("complete").over(Window.partitionBy())
+    # A country absent from a block spoils every family's vector.
+    all_complete = families.agg(F.bool_and("complete")).scalar()
     return (
         families.withColumn("similarity", F.when(all_complete, F.col("similarity")))
         .where("family IS NOT NULL")
@@ -156,7 +157,7 @@ def code_family_similarity(rows: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def with_country_pair(events: DataFrame) -> DataFrame:
-    """Keep events between two different countries, adding them in order as ``country_a``, ``_b``."""
+    """Keep events between different countries, sorted into ``country_a`` and ``country_b``."""
     return events.where("actor1countrycode != actor2countrycode").selectExpr(
         "*",
         "least(actor1countrycode, actor2countrycode) AS country_a",

@@ -135,7 +135,8 @@ archived AS (
         actor1countrycode IN ('NZL', 'AUS', 'GBR', 'USA', 'CAN') AS is_analysed
     FROM (
         SELECT file_day, map(names, list_transform(fields, lambda f:
-            nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, ''))) AS field
+            nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '""', '"') ELSE f END, '')
+        )) AS field
         FROM file_lines WHERE is_well_formed AND file_day IS NOT NULL
     )
 ),
@@ -151,16 +152,18 @@ page_markup AS (
 ),
 ranking_rows AS (
     SELECT page_id, url, fetched_at, row_index,
-        list_filter(regexp_split_to_array(regexp_replace(markup, '(?i)<(t[dh])\b', '<<\1', 'g'), '<<'),
+        MAP {'&amp;': '&', '&nbsp;': ' ', '&eacute;': 'é', '&mdash;': '—'} AS entities,
+        list_filter(
+            string_split(regexp_replace(markup, '(?i)<(t[dh])\b', '<<\1', 'g'), '<<'),
             lambda c: c ILIKE 'td%') AS cell_markup,
-        list_transform(cell_markup, lambda c: regexp_replace('<' || c, '<("[^"]*"|[^>"])*>', '', 'g'))
-            AS encoded,
-        list_transform(encoded, lambda c: trim(regexp_replace(
-            coalesce(array_to_string(list_transform(regexp_extract_all(c, '&#?\w+;|[^&]+|&'), lambda e:
+        list_transform(cell_markup, lambda c: regexp_extract_all(
+            regexp_replace('<' || c, '<("[^"]*"|[^>"])*>', '', 'g'), '&#?\w+;|[^&]+|&')) AS pieces,
+        list_transform(pieces, lambda c: trim(regexp_replace(
+            coalesce(array_to_string(list_transform(c, lambda e:
                 CASE
                     WHEN e LIKE '&#x%;' THEN chr(('0' || e[3:-2])::INT)
                     WHEN e LIKE '&#%;' THEN chr(e[3:-2]::INT)
-                    ELSE coalesce(MAP {'&amp;': '&', '&nbsp;': ' ', '&eacute;': 'é', '&mdash;': '—'}[e], e)
+                    ELSE coalesce(entities[e], e)
                 END), ''), ''),
             '[\s\x{a0}]+', ' ', 'g'))) AS cells,
         list_position(list_transform(cell_markup,

@@ -36,7 +36,8 @@ logger = logging.getLogger(__name__)
 def _publish(analysis: Analysis, unavailable: Sequence[date], output: str | None) -> DataFrame:
     spark = analysis.means.sparkSession
     days = local_frame(spark, [(day,) for day in unavailable], "file_day date").coalesce(1)
-    return Results(spark, output).publish({**analysis.tables(), "unavailable_days": days})["report"]
+    published = Results(spark, output).publish({**analysis.tables(), "unavailable_days": days})
+    return published["report"].orderBy("pair_index")
 
 
 def ingest_and_report(

@@ -20,8 +20,8 @@ def most_similar_slices(
     means = slice_means(study_counts(read_feed(spark, data_dir), study), study.calendar)
     cells = (
         slice_vectors(means)
-        .where("forall(vector, mean -> mean IS NOT NULL)")
-        .selectExpr("slice_start AS item", "posexplode(vector) AS (feature, weight)")
+        .where("forall(mean_prevalence, mean -> mean IS NOT NULL)")
+        .selectExpr("slice_start AS item", "posexplode(mean_prevalence) AS (feature, weight)")
     )
     matches = nearest_neighbours(cells, top)
     return matches.toDF("slice_start", "match_rank", "other_slice", "similarity")
@@ -32,8 +32,8 @@ def similar_countries(
 ) -> DataFrame:
     """Compare countries' slice means over the slices they share, never filling gaps with zeros."""
     means = slice_means(study_counts(read_feed(spark, data_dir), study), study.calendar)
-    cells = means.selectExpr("country AS item", "slice_start AS feature", "mean_prevalence AS weight")
-    pairs = overlap_similarities(cells, min_slices)
+    series = means.select("country", "slice_start", "mean_prevalence")
+    pairs = overlap_similarities(series.toDF("item", "feature", "weight"), min_slices)
     return pairs.toDF("country_a", "country_b", "shared_slices", "similarity")
 
 

@@ -1 +1 @@
-SELECT block_index, from_slice, to_slice FROM report_pairs WHERE kind = 'block'
+SELECT pair_index, from_slice, to_slice FROM report_pairs WHERE kind = 'block'

@@ -25,9 +25,8 @@ def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.groupBy(dates.delivery_day().alias("file_day")).agg(F.expr("count(*) AS row_count"))
 
 
-def _slice_vectors(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
-    means = prevalence.slice_means(daily_counts(spark, data_dir, study), study.calendar)
-    return similarity.slice_vectors(means)
+def _slice_means(spark: SparkSession, data_dir: str, study: Study) -> DataFrame:
+    return prevalence.slice_means(daily_counts(spark, data_dir, study), study.calendar)
 
 
 def _entries(spark: SparkSession, data_dir: str, layout: RankingLayout) -> DataFrame:
@@ -192,29 +191,29 @@ def sorted_slices(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STU
     return observed.orderBy("slice_start")
 
 
+def comparison_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
+    """List the pairs of slices that the report scores, numbered in its order."""
+    means = _slice_means(spark, data_dir, study)
+    return similarity.comparison_pairs(means, study.calendar).drop("countries")
+
+
 def consecutive_pairs(
     spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
 ) -> DataFrame:
     """Pair each observed slice with the next, showing where a pair jumps a gap."""
-    return similarity.consecutive_pairs(_slice_vectors(spark, data_dir, study)).selectExpr(
-        "from_slice", "to_slice", "bigint(datediff(to_slice, from_slice)) AS days_apart"
-    )
+    pairs = comparison_pairs(spark, data_dir, study).where("kind = 'consecutive'")
+    days_apart = "bigint(datediff(to_slice, from_slice)) AS days_apart"
+    return pairs.selectExpr("from_slice", "to_slice", days_apart)
 
 
 def block_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
     """Show which observed slices stand in for the anchor and for each block's anchor."""
-    pairs = similarity.block_pairs(_slice_vectors(spark, data_dir, study), study.calendar)
-    return pairs.select("block_index", "from_slice", "to_slice")
+    return comparison_pairs(spark, data_dir, study).where("kind = 'block'").drop("kind")
 
 
 def pair_vectors(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """Show the two vectors behind each line of the report, in the order of the sorted countries."""
-    return similarity.comparison_pairs(_slice_vectors(spark, data_dir, study), study.calendar)
-
-
-def comparison_pairs(spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY) -> DataFrame:
-    """List the pairs of slices that the report scores, in its order."""
-    return pair_vectors(spark, data_dir, study).drop("from_vector", "to_vector")
+    """Show the countries and the two vectors behind each line of the report."""
+    return similarity.pair_vectors(_slice_means(spark, data_dir, study), study.calendar)
 
 
 def slice_by_slice_similarity(
@@ -224,7 +223,7 @@ def slice_by_slice_similarity(
     paired = year_on_year.paired_slice_means(daily_counts(spark, data_dir, study), study.calendar)
     means = ["recent_mean", "prior_mean"]
     cosine = vectors.cosine_similarity(*means).alias("similarity")
-    return similarity.align_countries(paired, means).select("slice_start", cosine)
+    return similarity.slice_vectors(paired, means).select("slice_start", cosine)
 
 
 def heading_rows(

@@ -130,7 +130,8 @@ class DayFiles:
 
     def lines(self, paths: Mapping[date, str]) -> DataFrame:
         """Every line of the given files, headers included."""
-        return _with_file_names(self._spark.read.text(list(paths.values()), recursiveFileLookup=True))
+        text = self._spark.read.text(list(paths.values()), recursiveFileLookup=True)
+        return _with_file_names(text)
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """Every line of every day file, as the files land."""

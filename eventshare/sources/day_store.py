@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from eventshare.functions.dates import delivery_day
 from eventshare.runtime import local_frame
@@ -31,7 +32,7 @@ CSV_WRITE_OPTIONS = {
     # A value may hold a line break, so readers cannot split a file and it has to be small.
     "maxRecordsPerFile": 400_000,
 }
-CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True}
+CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
 _RESTORED = "archive"
 _WRITTEN = "feed"
@@ -137,10 +138,11 @@ class DayStore:
         rows = local_frame(self._spark, [], "file_day date")
         rows = rows.select("file_day", *(absent.alias(name) for name in columns))
         for header, paths in self._paths_by_header(folders).items():
-            names = next(csv.reader([header.lower()]))
-            fields = {name: f"field_{position}" for position, name in enumerate(names)}
-            schema = "".join(f"{field} string, " for field in fields.values()) + "file_day date"
+            names = next(csv.reader([header]))
+            schema = StructType([StructField(name, StringType()) for name in names])
             reader = self._spark.read.options(basePath=self._revisions.root, **CSV_READ_OPTIONS)
-            wanted = (fields.get(name.lower(), absent) for name in columns)
-            rows = rows.union(reader.schema(schema).csv(paths).select("file_day", *wanted))
+            table = reader.schema(schema.add("file_day", DateType())).csv(paths)
+            present = {name.lower() for name in names}
+            wanted = (name if name.lower() in present else absent for name in columns)
+            rows = rows.union(table.select("file_day", *wanted))
         return rows

@@ -24,8 +24,10 @@ class DailyStoreStream(StreamJob):
         return writer.options(path=f"{self.root}/days", **CSV_WRITE_OPTIONS)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(_STORED_SCHEMA).options(**CSV_READ_OPTIONS)
-        return reader.csv(f"{self.root}/days")
+        reader = self.spark.read.schema(FEED_SCHEMA).options(**CSV_READ_OPTIONS)
+        rows = reader.csv(f"{self.root}/days")
+        # The column comes from folder names, of which an empty store has none.
+        return rows if "file_day" in rows.columns else rows.withColumn("file_day", delivery_day())
 
 
 class DistinctDeliveriesStream(BatchwiseJob):

@@ -40,7 +40,7 @@ _event_ids = count(1)
 
 
 def event(delivered: str, country: str | None = "USA", code: str | None = "010", **fields) -> dict:
-    """A feed row with a new id, added at the time of its delivery unless ``fields`` say otherwise."""
+    """A feed row with a new id, added when it was delivered unless ``fields`` say otherwise."""
     time = datetime.fromisoformat(delivered)
     return {
         "globaleventid": next(_event_ids),

@@ -22,7 +22,8 @@ def test_every_job_is_a_command_with_its_own_defaults():
 
 
 def test_options_build_nested_settings():
-    command = "similarity_report data --anchor-day 2021-01-31 --slice-days 7 --codes 010 --any-countries"
+    options = "--anchor-day 2021-01-31 --slice-days 7 --codes 010 --any-countries"
+    command = f"similarity_report data {options}"
     calendar = Calendar(date(2021, 1, 31), slice_days=7)
     assert _settings(command)["study"] == Study(calendar, codes=("010",), countries=None)
 

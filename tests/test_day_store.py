@@ -107,7 +107,12 @@ def test_a_stored_day_is_never_refreshed_by_a_load(spark, data, store):
     DayStore(spark, str(store)).write(read_feed(spark, data).where("day(segment_ts) = 2").limit(1))
     assert_rows(
         jobs.load_missing_days(spark, data, CALENDAR, str(store)),
-        [(may(1), "loaded", 2), (may(2), "kept", 1), (may(3), "unavailable", 0), (may(4), "loaded", 1)],
+        [
+            (may(1), "loaded", 2),
+            (may(2), "kept", 1),
+            (may(3), "unavailable", 0),
+            (may(4), "loaded", 1),
+        ],
     )
 
 

@@ -28,8 +28,8 @@ def _links() -> list[tuple[str, str]]:
 
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
-    ignored = [("a", "a"), ("a", ""), (None, "hub")]
-    rows = [event("2020-05-01", code="036", actor1name=a, actor2name=b) for a, b in _links() + ignored]
+    pairs = [*_links(), ("a", "a"), ("a", ""), (None, "hub")]
+    rows = [event("2020-05-01", code="036", actor1name=a, actor2name=b) for a, b in pairs]
     rows.append(event("2020-05-01", code="010", actor1name="a", actor2name="hub"))
     return write_tables(tmp_path_factory.mktemp("graph"), feed_events=rows)
 

@@ -20,6 +20,12 @@ from tests.support import (
 
 JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
 
+# Cross joins, row-at-a-time Python, and windows that pull their whole input into one task.
+UNSCALABLE_STEPS = (
+    r"Cartesian|NestedLoop|BatchEvalPython"
+    r"|windowspecdefinition\((specifiedwindowframe|[^,]* (ASC|DESC))"
+)
+
 
 def _awkward_feed(rng: random.Random) -> list[dict]:
     """Made-up events that crowd the calendar's edges and clock changes, with corrupted fields."""
@@ -32,9 +38,11 @@ def _awkward_feed(rng: random.Random) -> list[dict]:
     bad_stamps = [None, "", "202005", "20200230120000", "2020-05-26", " 20200526", "２０２００５２６"]
     odd_stamps = ["20200526", "20200526240000", "20200526120060", "20190527x", "20190908003000"]
     countries = ["USA", "USA", "NZL", "NZL", "FRA", "usa", "USA ", "", "É", "𝔸", None]
-    urls = ["http://A.example:80/x", "https://a.example?q", "https://", "HTTP://b.example", "", None]
+    urls = ["http://A.example:80/x", "https://a.example?q", "https://", "HTTP://b.example", None]
+    reported = ["20200527", "2019-05-28", "2019-0528", "20190229", "19200101", None]
     rows = []
     for _ in range(1500):
+        article = f"https://c{rng.randrange(3)}.example/{rng.randrange(99)}"
         row = event(
             rng.choice(times).isoformat(),
             rng.choice(countries),
@@ -43,8 +51,8 @@ def _awkward_feed(rng: random.Random) -> list[dict]:
             actor1name=rng.choice([" padded ", 'a "b", c\\', "two\nlines", "Ünï", "", None]),
             eventrootcode=rng.choice(["01", "03", "3", "--", "03\n", None]),
             nummentions=rng.choice(["0", "7", "999999999", "1000000000", "-1", "4.0", "", None]),
-            sqldate=rng.choice(["20200527", "2019-05-28", "2019-0528", "20190229", "19200101", None]),
-            sourceurl=rng.choice([*urls, f"https://c{rng.randrange(3)}.example/{rng.randrange(99)}"]),
+            sqldate=rng.choice(reported),
+            sourceurl=rng.choice([*urls, "", article]),
         )
         if rng.random() < 0.3:
             late = f"{rng.choice(times):%Y%m%d%H%M%S}"
@@ -151,7 +159,7 @@ def empty_tables(tmp_path_factory):
 def test_on_sample_tables(spark, sample_tables, name):
     result = JOBS[name](spark, sample_tables)
     assert assert_matches_sql(result, sample_tables, expected_sql(JOBS[name])) > 0
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython", physical_plan(result))
+    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -77,7 +77,8 @@ def test_cells_are_read_as_a_browser_would(inside, expected):
 
 
 def test_spans_are_kept_as_written():
-    row = """<td COLSPAN=5><td title="colspan=5"><td colspan='05'><td data-colspan=5 colspan = "4">"""
+    row = """<td COLSPAN=5><td title="colspan=5"><td colspan='05'>"""
+    row += '<td data-colspan=5 colspan = "4">'
     assert ranking_rows(f"{LIST}<table>{row}")[0]["spans"] == ["5", None, "05", "4"]
 
 
@@ -85,7 +86,8 @@ def test_a_failed_fetch_has_no_rows():
     assert cells(None) == []
 
 
-PIECES = "<ul> </ul> <table> </table> <tr> </tr> <td> </td> <th> <b> </b> <!-- --> < > \" = x".split()
+TAGS = ["ul", "table", "tr", "td", "th", "b"]
+PIECES = [f"<{end}{tag}>" for tag in TAGS for end in ("", "/")] + '<!-- --> < > " = x'.split()
 
 
 @given(st.lists(st.sampled_from(PIECES)))

@@ -27,7 +27,8 @@ def test_the_report_scans_four_columns_once_with_its_filters_pushed_down(spark,
     assert len(columns.split(",")) == 4
     for pushed in ("In(actor1countrycode", "LessThan(segment_ts", "LessThan(dateadded"):
         assert pushed in filters
-    assert "Join" not in plan and "Python" not in plan
+    assert sorted(re.findall(r"Join \[(\w+)", plan)) == ["from_slice", "to_slice"]
+    assert "Window" not in plan and "Python" not in plan
 
 
 def test_events_are_counted_before_the_shuffle_and_dates_parsed_after_it(spark, sample_tables):

@@ -118,7 +118,9 @@ def january(day: int) -> datetime:
     return datetime(2020, 1, day)
 
 
-@pytest.mark.parametrize("batches", [[[0, 1, 2, 3], [4, 5, 6], [0, 1, 2, 3]], [[6, 3, 0], [5, 4, 2, 1]]])
+@pytest.mark.parametrize(
+    "batches", [[[0, 1, 2, 3], [4, 5, 6], [0, 1, 2, 3]], [[6, 3, 0], [5, 4, 2, 1]]]
+)
 def test_history_is_the_same_for_any_order_and_repetition_of_pages(spark, tmp_path, batches):
     both = ranking_html(High=[("A", "1"), ("B", "2")], Low=[("A", "9")])
     pages = [

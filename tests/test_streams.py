@@ -99,7 +99,10 @@ def test_a_late_meeting_bridges_two_sessions_while_the_stream_runs(spark, tmp_pa
     last = datetime(2020, 5, 4, second=1)
     assert_rows(
         job.read(),
-        [("NZL", "USA", datetime(2020, 5, 1), datetime(2020, 5, 3), 3), ("NZL", "USA", last, last, 1)],
+        [
+            ("NZL", "USA", datetime(2020, 5, 1), datetime(2020, 5, 3), 3),
+            ("NZL", "USA", last, last, 1),
+        ],
     )
 
 

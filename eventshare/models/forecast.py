@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventshare.functions.dates import delivery_day
-from eventshare.models.levels import country_levels
+from eventshare.models.levels import country_levels, with_reliability
 from eventshare.operators.periods import expand_slices
 from eventshare.operators.prevalence import count_by_day, pool, slice_means
 from eventshare.runtime import checkpoint
@@ -17,15 +17,15 @@ from eventshare.settings import Calendar
 _PERSISTENCE = 0.5
 _SEASONALITY = 0.25
 
-# Meetings over those expected from the countries' levels, less 1; near 0 where rows are few.
-_DEPARTURE = "(sum(meetings) + 100) / (sum(events * level) + 100) - 1"
+# Slice means relative to their countries' levels, less 1; near 0 where they are unreliable.
+_DEPARTURE = "(sum(reliability * mean_prevalence) + 0.5) / (sum(reliability * level) + 0.5) - 1"
 
 
 def _predict(
     history: DataFrame, calendar: Calendar, origin: date, horizon: int, min_slices: int
 ) -> DataFrame:
     levels = checkpoint(country_levels(history))
-    cells = history.join(levels, "country")
+    cells = with_reliability(history).join(levels, "country")
     latest = cells.where(F.col("slice_start") >= origin - timedelta(horizon * calendar.slice_days))
     a_block_on = F.date_add("slice_start", calendar.block_every_days).alias("slice_start")
     seasons = cells.groupBy(a_block_on).agg(F.expr(f"{_DEPARTURE} AS season"))

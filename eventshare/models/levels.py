@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The share of all countries counts for as much as this many of a country's own rows.
+# The level of all countries counts for as much as this many of a country's own rows.
 PRIOR_ROWS = 150
 
 # A slice mean from this many rows is half signal and half sampling noise.
@@ -19,15 +19,15 @@ def country_levels(means: DataFrame) -> DataFrame:
     """Per country, its ``slices`` and its ``level``.
 
     The level is the average of its slice means, weighted by their reliability and drawn towards
-    the share of all countries where rows are few.
+    that of all countries where rows are few. No weight exceeds 1, so a flood of rows in one slice
+    cannot take over.
     """
-    overall = means.agg(F.expr("sum(meetings) / sum(events)")).scalar()
-    own = F.expr("sum(mean_prevalence * reliability) / sum(reliability) AS own")
+    cells = with_reliability(means)
+    average = F.expr("sum(mean_prevalence * reliability) / sum(reliability)")
     trust = F.expr(f"sum(events) / (sum(events) + {PRIOR_ROWS}) AS trust")
     return (
-        with_reliability(means)
-        .groupBy("country")
-        .agg(F.expr("count(*) AS slices"), own, trust)
-        .withColumn("overall", overall)
+        cells.groupBy("country")
+        .agg(F.expr("count(*) AS slices"), average.alias("own"), trust)
+        .withColumn("overall", cells.agg(average).scalar())
         .selectExpr("country", "slices", "trust * own + (1 - trust) * overall AS level")
     )

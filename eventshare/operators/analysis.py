@@ -61,5 +61,5 @@ def analyse(daily: DataFrame, study: Study) -> Analysis:
 
 def delivered_days(feed: DataFrame, days: Sequence[date]) -> set[date]:
     """Those of ``days`` on which the feed delivered at least one row."""
-    delivered = feed.where(delivered_within(day_spans(days))).select(delivery_day()).distinct()
+    delivered = delivered_within(feed, day_spans(days)).select(delivery_day()).distinct()
     return {day for (day,) in delivered.collect()}

@@ -30,7 +30,7 @@ _PARSERS = {
 
 
 def _rows_of(feed: DataFrame, days: Iterable[date]) -> DataFrame:
-    return feed.where(delivered_within(day_spans(days)))
+    return delivered_within(feed, day_spans(days))
 
 
 def load_missing_days(

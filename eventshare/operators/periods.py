@@ -5,14 +5,14 @@ function's ``calendar`` is left out, each row brings its own in the columns ``CA
 that is how many studies share one plan.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventshare.functions.dates import shift_days
-from eventshare.settings import CALENDAR_SIZES, Calendar
+from eventshare.settings import CALENDAR_SIZES, Calendar, Span
 
 CALENDAR_COLUMNS = ("anchor_day", *CALENDAR_SIZES)
 
@@ -113,7 +113,7 @@ def assign_slices(
     return with_calendar(rows, calendar).withColumn("slice_start", F.expr(starts.format(day=day)))
 
 
-def day_spans(days: Iterable[date]) -> list[tuple[date, date]]:
+def day_spans(days: Iterable[date]) -> list[Span]:
     """The first and last day of each unbroken run among ``days``, oldest first."""
     days, step = set(days), timedelta(1)
     firsts = sorted(day for day in days if day - step not in days)
@@ -121,24 +121,28 @@ def day_spans(days: Iterable[date]) -> list[tuple[date, date]]:
     return list(zip(firsts, lasts))
 
 
-def _within(
-    column: str, spans: Iterable[tuple[date, date]], literal: Callable[[date], str]
-) -> Column:
+def _within(column: str, spans: Sequence[Span], literal: Callable[[date], str]) -> str:
     ranges = [
         f"{column} >= {literal(first)} AND {column} < {literal(last + timedelta(1))}"
         for first, last in spans
     ]
-    return F.expr(" OR ".join(ranges) or "false")
+    return " OR ".join(ranges) or "false"
 
 
-def delivered_within(spans: Iterable[tuple[date, date]]) -> Column:
-    """Whether a feed row's file day lies in a span, as ranges that are pushed to the scan."""
-    return _within("segment_ts", spans, lambda day: f"TIMESTAMP_NTZ '{day}'")
+def delivered_within(feed: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """The feed rows whose file day lies in a span.
+
+    If the feed is partitioned by ``file_day``, the folders of other days are not opened.
+    """
+    if "file_day" in feed.columns:
+        feed = feed.where(_within("file_day", spans, lambda day: f"DATE '{day}'"))
+    return feed.where(_within("segment_ts", spans, lambda day: f"TIMESTAMP_NTZ '{day}'"))
 
 
-def dated_within(spans: Iterable[tuple[date, date]]) -> Column:
-    """Whether ``dateadded`` can name a day in a span, as ranges that are pushed to the scan.
+def dated_within(feed: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """The feed rows whose ``dateadded`` can name a day in a span.
 
-    Compact dates sort as text the way they sort in time. Junk may pass too; parsing drops it.
+    Compact dates sort as text the way they sort in time, so this needs no parsing and Parquet can
+    skip row groups by it. Junk may pass too, and is dropped when it is parsed.
     """
-    return _within("dateadded", spans, lambda day: f"'{day.isoformat().replace('-', '')}'")
+    return feed.where(_within("dateadded", spans, lambda day: f"'{day}'".replace("-", "")))

@@ -39,7 +39,7 @@ def flag_events(events: DataFrame, codes: Sequence[str], column: str = "eventcod
 
 def in_calendar(feed: DataFrame, calendar: Calendar) -> DataFrame:
     """Keep the rows that were both delivered and dated within the calendar."""
-    return feed.where(delivered_within(calendar.spans())).where(dated_within(calendar.spans()))
+    return dated_within(delivered_within(feed, calendar.spans()), calendar.spans())
 
 
 def study_rows(feed: DataFrame, study: Study) -> DataFrame:

@@ -101,7 +101,7 @@ def explain_missing_slices(feed: DataFrame, study: Study) -> DataFrame:
     ``claimed_day`` is the date that most of the analysed countries' rows carry instead.
     """
     counts = checkpoint(
-        feed.where(delivered_within(study.calendar.spans()))
+        delivered_within(feed, study.calendar.spans())
         .groupBy(
             delivery_day().alias("file_day"),
             F.substring("dateadded", 1, 8).alias("day_text"),

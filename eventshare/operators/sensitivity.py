@@ -48,7 +48,7 @@ def _variant_means(counts: DataFrame, calendar: Calendar, variants: Sequence[str
 
 def late_row_effect(feed: DataFrame, study: Study) -> DataFrame:
     """Slice means from ``all`` files, the calendar's (``selected``) and ``on_time`` rows alone."""
-    dated = feed.where(dated_within(study.calendar.spans()))
+    dated = dated_within(feed, study.calendar.spans())
     flagged = flag_events(filter_groups(dated, study.countries), study.codes)
     counts = count_by_day(flagged, "country", delivery_day().alias("file_day"))
     variants = {
@@ -63,7 +63,7 @@ def late_row_effect(feed: DataFrame, study: Study) -> DataFrame:
 
 def reported_date_effect(feed: DataFrame, study: Study) -> DataFrame:
     """Slice means with events dated by when they were ``added`` and by their ``reported`` date."""
-    delivered = feed.where(delivered_within(study.calendar.spans()))
+    delivered = delivered_within(feed, study.calendar.spans())
     flagged = flag_events(filter_groups(delivered, study.countries), study.codes)
     day_text = F.substring("dateadded", 1, 8).alias("day_text")
     datings = F.create_map(

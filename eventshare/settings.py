@@ -11,6 +11,9 @@ ANALYSED_COUNTRIES = ("NZL", "AUS", "GBR", "USA", "CAN")
 
 CALENDAR_SIZES = ("slice_days", "slices_per_block", "block_every_days", "block_count")
 
+# A first and a last day, both included.
+Span = tuple[date, date]
+
 
 @dataclass(frozen=True)
 class Calendar:
@@ -36,7 +39,7 @@ class Calendar:
     def block_days(self) -> int:
         return self.slice_days * self.slices_per_block
 
-    def spans(self) -> list[tuple[date, date]]:
+    def spans(self) -> list[Span]:
         """First and last day of each unbroken stretch of the calendar, oldest first."""
         ends = [
             self.anchor_day - timedelta(block * self.block_every_days)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from eventshare.functions.dates import delivery_day
+from eventshare.runtime import local_frame
 from eventshare.sources.batch_tables import AppendTable
 from eventshare.sources.day_store import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, split_by_day
 from eventshare.sources.tables import FEED_SCHEMA
@@ -46,8 +47,9 @@ class DistinctDeliveriesStream(BatchwiseJob):
         return stream.withColumn("file_day", delivery_day())
 
     def _apply(self, batch: DataFrame, label: str) -> None:
-        days = [day for (day,) in batch.select("file_day").distinct().collect()]
-        stored = self.table.read(near=batch).where(F.col("file_day").isin(days))
+        days = batch.select("file_day").distinct().collect()
+        months = self.table.read(near=local_frame(self.spark, days, "file_day date"))
+        stored = months.where(F.col("file_day").isin([row.file_day for row in days]))
         unseen = batch.distinct().join(stored, ["globaleventid", "segment_ts"], "left_anti")
         self.table.apply(unseen, label)
 

@@ -155,6 +155,16 @@ def test_forecasts_do_not_see_rows_dated_or_delivered_later(spark, tmp_path):
     assert_rows(jobs.prevalence_forecast(spark, data).drop("actual"), before)
 
 
+def test_a_flood_of_copies_in_one_country_hardly_moves_the_others(spark, tmp_path):
+    codes = ["036", "010", "010", "010"] * 3
+    days = [_day(back) for back in range(30, 120)]
+    history = [event(day, country, code) for day in days for country in "AB" for code in codes]
+    flood = [event(_day(31), "A", "036")] * len(history)
+    data = write_tables(tmp_path, feed_events=history + flood)
+    others = jobs.prevalence_forecast(spark, data).where("country = 'B'").collect()
+    assert [row.forecast for row in others] == pytest.approx([0.25] * 6, abs=0.02)
+
+
 def test_clusters_are_stable_and_better_than_their_seeds(spark, sample_tables):
     statement = """
         SELECT country, eventrootcode, count(*) FROM feed

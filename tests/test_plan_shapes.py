@@ -8,9 +8,9 @@ from eventshare.operators.similarity import similarity_report
 from eventshare.plans.rankings.jobs import ranked_sections
 from eventshare.plans.studies.jobs import study_slice_prevalence
 from eventshare.settings import DEFAULT_CALENDAR, DEFAULT_STUDY
-from eventshare.sources.day_store import DayStore
+from eventshare.sources.day_store import DayStore, split_by_day
 from eventshare.sources.tables import read_feed
-from tests.support import configured, physical_plan
+from tests.support import assert_rows, configured, event, physical_plan, write_tables
 
 FULL_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 
@@ -38,6 +38,16 @@ def test_events_are_counted_before_the_shuffle_and_dates_parsed_after_it(spark,
     assert "RLIKE" in after_shuffle and "RLIKE" not in before_shuffle
 
 
+def test_a_feed_partitioned_by_day_is_pruned_to_the_calendar(spark, tmp_path):
+    rows = [event("2020-05-30"), event("2020-05-31", dateadded="20200530")]
+    feed = read_feed(spark, write_tables(tmp_path, feed_events=rows))
+    split_by_day(feed).write.partitionBy("file_day").parquet(f"{tmp_path}/feed_events.parquet")
+
+    daily = study_counts(read_feed(spark, str(tmp_path)), DEFAULT_STUDY)
+    assert re.search(r"PartitionFilters: \[\(*file_day", physical_plan(daily))
+    assert_rows(daily, [(date(2020, 5, 30), "USA", 1, 0)])
+
+
 def test_all_studies_share_one_scan_of_the_feed(spark, sample_tables):
     with configured(spark, FULL_TEXT):
         plan = physical_plan(study_slice_prevalence(spark, sample_tables))

@@ -17,6 +17,7 @@ from eventshare.runtime import local_frame, new_folder
 from eventshare.sources.archive import Archive, read_archive
 from eventshare.sources.csv_lines import check_lines, read_fields, with_header_names
 from eventshare.sources.files import Files
+from eventshare.sources.tables import file_stream
 
 logger = logging.getLogger(__name__)
 
@@ -135,9 +136,7 @@ class DayFiles:
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """Every line of every day file, as the files land."""
-        reader = self._spark.readStream
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self._spark, files_per_batch)
         return _with_file_names(reader.text(self._pattern, recursiveFileLookup=True))
 
     @staticmethod

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 FEED_SCHEMA = """
     globaleventid bigint, segment_ts timestamp_ntz, sqldate string,
@@ -30,12 +31,19 @@ def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ranking_pages")
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of files as they land, at most ``files_per_batch`` at a time."""
+    # By default, Spark silently ignores a file whose date is a week older than the newest it saw.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch is None:
+        return reader
+    return reader.option("maxFilesPerTrigger", files_per_batch)
+
+
 def _stream_table(
     spark: SparkSession, data_dir: str, name: str, schema: str, files_per_batch: int | None
 ) -> DataFrame:
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch).schema(schema)
     # A file stream refuses the path of a single file, but takes a glob that matches one.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

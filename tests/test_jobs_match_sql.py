@@ -2,6 +2,7 @@
 
 import random
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -155,21 +156,29 @@ def empty_tables(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, sample_tables, name):
-    result = JOBS[name](spark, sample_tables)
-    assert assert_matches_sql(result, sample_tables, expected_sql(JOBS[name])) > 0
-    assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_tables, awkward_tables, empty_tables):
+    """The selected comparisons, started side by side because one alone leaves most cores idle."""
+    folders = {"sample": sample_tables, "awkward": awkward_tables, "empty": empty_tables}
 
+    def compare(name: str, tables: str) -> None:
+        result = JOBS[name](spark, folders[tables])
+        rows = assert_matches_sql(result, folders[tables], expected_sql(JOBS[name]))
+        if tables == "sample":
+            assert rows > 0
+            assert not re.search(UNSCALABLE_STEPS, physical_plan(result))
 
-@pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(JOBS[name](spark, awkward_tables), awkward_tables, expected_sql(JOBS[name]))
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=6)
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"], ids="{}_tables".format)
 @pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_tables, name):
-    assert_matches_sql(JOBS[name](spark, empty_tables), empty_tables, expected_sql(JOBS[name]))
+def test_job_returns_what_its_sql_says(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", sorted(all_jobs().keys() - JOBS.keys() - {"ingest_and_report"}))

@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut, ordered and interrupted."""
 
+import os
 import random
 from datetime import date, datetime
 
@@ -121,6 +122,8 @@ def test_each_landing_file_is_counted_once(spark, tmp_path, stop_before_commit):
         job.run(downloads.stream_lines())
     second = "EventCode,Actor1CountryCode,DATEADDED\n010,USA,20200501\n"
     (folder / "events_20200502.csv").write_text(second)
+    # Files taken out of an old archive keep the time at which they were saved.
+    os.utime(folder / "events_20200502.csv", (1e9, 1e9))
 
     assert_rows(job.run(downloads.stream_lines()), [(date(2020, 5, 1), "USA", 2, 1, 2)])
     assert_rows(job.skipped.read(), [(date(2020, 5, 1), "wrong_width", "20200501,U", 1)])

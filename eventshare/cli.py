@@ -9,10 +9,10 @@ from datetime import UTC, date, datetime
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from eventshare.plans.catalog import Job, all_jobs
-from eventshare.sources.day_files import MissingDaysError
 
 
 def iso_date(text: str) -> date:
@@ -100,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             .getOrCreate()
         )
         result = arguments.job(spark, arguments.data_dir, **settings)
-    except (ValueError, MissingDaysError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(2, f"eventshare: {error}\n")
     if arguments.save:
         result.write.parquet(arguments.save)

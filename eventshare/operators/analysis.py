@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from eventshare.functions.dates import delivery_day
 from eventshare.operators import prevalence
-from eventshare.operators.periods import day_spans, delivered_within
+from eventshare.operators.periods import delivered_within
 from eventshare.operators.similarity import similarity_report
 from eventshare.runtime import checkpoint
 from eventshare.settings import Study
+from eventshare.spans import day_spans
 
 ANALYSIS_COLUMNS = ("dateadded", "actor1countrycode", "eventcode")
 

@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 from eventshare.functions.dates import delivery_day, event_day, event_time
 from eventshare.functions.numbers import parse_count, parse_plain_decimal
 from eventshare.operators.analysis import delivered_days
-from eventshare.operators.periods import day_spans, delivered_within
+from eventshare.operators.periods import delivered_within
 from eventshare.runtime import checkpoint, local_frame
 from eventshare.sources.archive import Archive
 from eventshare.sources.csv_lines import read_fields
 from eventshare.sources.day_store import DayStore
+from eventshare.spans import day_spans, describe_days
 
 logger = logging.getLogger(__name__)
 
@@ -51,8 +52,8 @@ def load_missing_days(
         store.write(_rows_of(feed, step))
         status.update(dict.fromkeys(step, "loaded"))
         loadable = loadable[len(step) :]
-    if unavailable := [str(day) for day in status if status[day] == "unavailable"]:
-        logger.warning("The feed has no rows for %s", ", ".join(unavailable))
+    if unavailable := [day for day in status if status[day] == "unavailable"]:
+        logger.warning("The feed has no rows for %s", describe_days(unavailable))
     return status
 
 

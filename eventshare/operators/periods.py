@@ -5,14 +5,15 @@ function's ``calendar`` is left out, each row brings its own in the columns ``CA
 that is how many studies share one plan.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventshare.functions.dates import shift_days
-from eventshare.settings import CALENDAR_SIZES, Calendar, Span
+from eventshare.settings import CALENDAR_SIZES, Calendar
+from eventshare.spans import Span
 
 CALENDAR_COLUMNS = ("anchor_day", *CALENDAR_SIZES)
 
@@ -113,14 +114,6 @@ def assign_slices(
     return with_calendar(rows, calendar).withColumn("slice_start", F.expr(starts.format(day=day)))
 
 
-def day_spans(days: Iterable[date]) -> list[Span]:
-    """The first and last day of each unbroken run among ``days``, oldest first."""
-    days, step = set(days), timedelta(1)
-    firsts = sorted(day for day in days if day - step not in days)
-    lasts = sorted(day for day in days if day + step not in days)
-    return list(zip(firsts, lasts))
-
-
 def _within(column: str, spans: Sequence[Span], literal: Callable[[date], str]) -> str:
     ranges = [
         f"{column} >= {literal(first)} AND {column} < {literal(last + timedelta(1))}"

@@ -29,6 +29,7 @@ from eventshare.sources.day_files import open_downloads
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.results import Results
 from eventshare.sources.tables import read_feed
+from eventshare.spans import describe_days
 
 logger = logging.getLogger(__name__)
 
@@ -88,7 +89,7 @@ def similarity_report(
     feed, days = read_feed(spark, data_dir), study.calendar.days()
     unavailable = sorted(set(days) - delivered_days(feed, days))
     if unavailable:
-        logger.warning("Nothing was delivered on %s", ", ".join(map(str, unavailable)))
+        logger.warning("Nothing was delivered on %s", describe_days(unavailable))
     return _publish(analyse(prevalence.study_counts(feed, study), study), unavailable, output)
 
 

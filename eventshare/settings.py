@@ -3,6 +3,8 @@
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+from eventshare.spans import Span
+
 # Event codes that report a meeting.
 MEETING_CODES = ("036", "038", "043", "044")
 
@@ -11,9 +13,6 @@ ANALYSED_COUNTRIES = ("NZL", "AUS", "GBR", "USA", "CAN")
 
 CALENDAR_SIZES = ("slice_days", "slices_per_block", "block_every_days", "block_count")
 
-# A first and a last day, both included.
-Span = tuple[date, date]
-
 
 @dataclass(frozen=True)
 class Calendar:

@@ -18,6 +18,7 @@ from eventshare.sources.archive import Archive, read_archive
 from eventshare.sources.csv_lines import check_lines, read_fields, with_header_names
 from eventshare.sources.files import Files
 from eventshare.sources.tables import file_stream
+from eventshare.spans import describe_days
 
 logger = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ class MissingDaysError(FileNotFoundError):
     """Some requested days have no file."""
 
     def __init__(self, days: Sequence[date]) -> None:
-        super().__init__(f"No file for {len(days)} requested days: {', '.join(map(str, days))}")
+        super().__init__(f"No file for {len(days)} requested days: {describe_days(days)}")
         self.days = list(days)
 
 
@@ -162,4 +163,6 @@ def open_downloads(
     files = DayFiles(spark, folder or new_folder(spark, "downloads"), prefix)
     if not folder:
         files.unpack(read_archive(spark, data_dir))
+    elif not Files(spark, folder).exists(folder):
+        raise FileNotFoundError(f"There is no download folder {folder}")
     return files

@@ -14,6 +14,10 @@ class Files:
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._system = self._path(location).getFileSystem(settings)
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._system.exists(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match ``pattern``, sorted."""
         matches = self._system.globStatus(self._path(pattern)) or []
@@ -39,7 +43,7 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source`` to ``target``, which must not exist."""
-        if self._system.exists(self._path(target)):
+        if self.exists(target):
             raise FileExistsError(target)
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from eventshare.sources.files import Files
+from tests.awkward import write_awkward_tables
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -46,6 +47,18 @@ def sample_tables(data_root: Path, request: pytest.FixtureRequest) -> str:
     return str(data_root / request.config.getoption("--tables", "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def awkward_tables(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A small data folder of odd rows."""
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample_tables", "awkward_tables"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    """The sample tables and the awkward ones in turn."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
     """Arms a single failure between a write's data and its commit, after some that go through."""

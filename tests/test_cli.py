@@ -28,11 +28,19 @@ def test_options_build_nested_settings():
     assert _settings(command)["study"] == Study(calendar, codes=("010",), countries=None)
 
 
-def test_a_bad_calendar_ends_with_a_message(capsys):
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("similarity_report data --block-count 0", "block_count must be at least 1"),
+        ("similarity_report nowhere", "nowhere/feed_events.parquet"),
+        ("report_from_day_files data --downloads nowhere", "no download folder nowhere"),
+    ],
+)
+def test_a_mistake_ends_with_a_message(spark, capsys, command, message):
     with pytest.raises(SystemExit) as stop:
-        cli.main(["similarity_report", "data", "--block-count", "0"])
+        cli.main(command.split())
     assert stop.value.code == 2
-    assert "block_count must be at least 1" in capsys.readouterr().err
+    assert message in capsys.readouterr().err
 
 
 def test_a_result_is_printed_or_saved(spark, tmp_path, capsys):

@@ -17,7 +17,7 @@ def _exact(data: str, statement: str) -> list[tuple]:
     return run_sql(data, with_definitions(statement))[1]
 
 
-def test_small_article_counts_are_exact(spark, sample_tables):
+def test_small_article_counts_are_exact(spark, any_tables):
     statement = """
         SELECT country, 'slice', slice_start, count(DISTINCT article)
         FROM counted WHERE country IS NOT NULL AND article IS NOT NULL GROUP BY ALL
@@ -25,8 +25,8 @@ def test_small_article_counts_are_exact(spark, sample_tables):
         SELECT country, 'block', block_start, count(DISTINCT article)
         FROM counted WHERE country IS NOT NULL AND article IS NOT NULL GROUP BY ALL
     """
-    estimates = jobs.approx_distinct_articles(spark, sample_tables)
-    assert_rows(estimates, _exact(sample_tables, statement))
+    estimates = jobs.approx_distinct_articles(spark, any_tables)
+    assert_rows(estimates, _exact(any_tables, statement))
 
 
 def test_large_article_counts_are_close_and_their_sketches_small(spark):
@@ -44,13 +44,13 @@ def test_large_article_counts_are_close_and_their_sketches_small(spark):
     assert_rows(sketches.distinct_articles(doubled, Calendar()), estimates)
 
 
-def test_delay_quantiles_are_delays_of_the_right_rank(spark, sample_tables):
+def test_delay_quantiles_are_delays_of_the_right_rank(spark, any_tables):
     statement = """
         SELECT date_trunc('month', file_day)::DATE, list(epoch(segment_ts - added_at) / 60)
         FROM feed WHERE added_at < segment_ts GROUP BY ALL
     """
-    exact = {month: np.array(delays) for month, delays in _exact(sample_tables, statement)}
-    rows = jobs.approx_delay_quantiles(spark, sample_tables).collect()
+    exact = {month: np.array(delays) for month, delays in _exact(any_tables, statement)}
+    rows = jobs.approx_delay_quantiles(spark, any_tables).collect()
     assert {row.month_start: row.late_rows for row in rows} == {m: len(d) for m, d in exact.items()}
     for row in rows:
         delays = exact[row.month_start]
@@ -67,14 +67,14 @@ def test_delays_ignore_clock_changes_and_unreadable_or_early_times(spark, tmp_pa
     assert_rows(quantiles, [(date(2019, 9, 1), 1, 2879.5, 2879.5, 2879.5)])
 
 
-def test_frequent_actors_hold_all_common_and_no_rare_names(spark, sample_tables):
+def test_frequent_actors_hold_all_common_and_no_rare_names(spark, any_tables):
     statement = """
         SELECT block_index, actor1name, count(*), sum(count(*)) OVER (PARTITION BY block_index)
         FROM counted WHERE is_meeting AND actor1name != '' GROUP BY 1, 2
     """
-    rows = jobs.frequent_meeting_actors(spark, sample_tables).collect()
+    rows = jobs.frequent_meeting_actors(spark, any_tables).collect()
     found = {(row.block_index, row.actor): row for row in rows}
-    for block, actor, meetings, total in _exact(sample_tables, statement):
+    for block, actor, meetings, total in _exact(any_tables, statement):
         if row := found.pop((block, actor), None):
             assert row.block_meetings == total
             assert meetings >= 0.001 * total >= abs(row.meetings - meetings)

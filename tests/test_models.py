@@ -69,6 +69,13 @@ def test_bootstrap_intervals_agree_with_a_long_run_and_with_themselves(spark, sa
         assert_rows(jobs.bootstrap_change_interval(spark, sample_tables), result)
 
 
+def test_bootstrap_needs_thirty_days_and_has_no_width_for_constant_shares(spark, tmp_path):
+    recent = [event(_day(back), country, "036") for back in range(30) for country in ("", "B")]
+    prior = [event(_day(365 + back), country, None) for back in range(30) for country in ("", "B")]
+    data = write_tables(tmp_path, feed_events=recent * 2 + prior[:-1])
+    assert_rows(jobs.bootstrap_change_interval(spark, data), [("", 1.0, 0.0, 1.0, 1.0)])
+
+
 def test_classifier_beats_rates_by_kind_of_actor_on_held_out_rows(spark, sample_tables, tmp_path):
     statement = """
         WITH rates AS (
@@ -165,15 +172,15 @@ def test_a_flood_of_copies_in_one_country_hardly_moves_the_others(spark, tmp_pat
     assert [row.forecast for row in others] == pytest.approx([0.25] * 6, abs=0.02)
 
 
-def test_clusters_are_stable_and_better_than_their_seeds(spark, sample_tables):
+def test_clusters_are_stable_and_better_than_their_seeds(spark, any_tables):
     statement = """
         SELECT country, eventrootcode, count(*) FROM feed
         WHERE country IS NOT NULL AND regexp_full_match(eventrootcode, '[0-9]{2}') GROUP BY ALL
     """
-    counts = pd.DataFrame(_exact(sample_tables, statement)).pivot(index=0, columns=1, values=2)
+    counts = pd.DataFrame(_exact(any_tables, statement)).pivot(index=0, columns=1, values=2)
     events = counts.sum(axis=1).loc[lambda totals: totals >= 30]
     mixes = counts.loc[events.index].fillna(0).div(events, axis=0)
-    result = jobs.country_clusters(spark, sample_tables).toPandas().set_index("country")
+    result = jobs.country_clusters(spark, any_tables).toPandas().set_index("country")
     assert result["events"].to_dict() == events.to_dict()
     assert set(result["cluster_id"]) <= set(range(6))
 
@@ -194,9 +201,9 @@ def test_fewer_and_identical_countries_still_cluster(spark, tmp_path):
     assert_rows(result, [("", 30, 0, 0.0), ("A", 30, 1, 0.0), ("B", 30, 1, 0.0)])
 
 
-def test_prior_weights_maximise_the_likelihood(spark, sample_tables):
-    result = jobs.smoothed_prevalence(spark, sample_tables).collect()
-    cells = _exact(sample_tables, "SELECT slice_start, country, events, meetings FROM slice_means")
+def test_prior_weights_maximise_the_likelihood(spark, any_tables):
+    result = jobs.smoothed_prevalence(spark, any_tables).collect()
+    cells = _exact(any_tables, "SELECT slice_start, country, events, meetings FROM slice_means")
     assert_rows([row[:4] for row in result], cells)
 
     blocks = defaultdict(list)
@@ -227,17 +234,17 @@ def test_uninformative_blocks_get_the_strongest_prior(spark, tmp_path):
     )
 
 
-def test_filling_keeps_observed_cells_and_marks_the_rest(spark, sample_tables):
+def test_filling_keeps_observed_cells_and_marks_the_rest(spark, any_tables):
     statement = """
         SELECT slice_start, country, mean
         FROM (SELECT DISTINCT slice_start FROM calendar)
         CROSS JOIN (SELECT DISTINCT country FROM slice_means)
         LEFT JOIN slice_means USING (slice_start, country)
     """
-    result = jobs.fill_missing_cells(spark, sample_tables).collect()
+    result = jobs.fill_missing_cells(spark, any_tables).collect()
     assert all(0 <= row.prevalence <= 1 for row in result)
     observed = [(*row[:2], None if row.is_estimate else row.prevalence) for row in result]
-    assert_rows(observed, _exact(sample_tables, statement))
+    assert_rows(observed, _exact(any_tables, statement))
 
 
 def test_hidden_cells_are_estimated_better_than_by_country_averages(spark, data_root):

@@ -8,6 +8,7 @@ from eventshare import Calendar
 from eventshare.operators import periods
 from eventshare.runtime import local_frame
 from eventshare.settings import CALENDAR_SIZES
+from eventshare.spans import day_spans
 from tests.support import assert_rows
 
 calendars = st.builds(
@@ -48,7 +49,7 @@ def test_sizes_below_one_are_rejected(size):
 @given(calendars)
 def test_days_are_listed_once_even_where_blocks_overlap(calendar):
     assert calendar.days() == sorted({row[0] for row in _listed(calendar)})
-    assert periods.day_spans(calendar.days()) == calendar.spans()
+    assert day_spans(calendar.days()) == calendar.spans()
 
 
 @settings(max_examples=15, deadline=None)

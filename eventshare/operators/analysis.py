@@ -17,6 +17,11 @@ from eventshare.spans import day_spans
 ANALYSIS_COLUMNS = ("dateadded", "actor1countrycode", "eventcode")
 
 
+def _oldest_first(slices: DataFrame) -> DataFrame:
+    """Sort a table of one row per slice, which is too small to be worth a range shuffle."""
+    return slices.coalesce(1).sortWithinPartitions("slice_start")
+
+
 @dataclass(frozen=True)
 class Analysis:
     """A study's slice means, and the tables that follow from them."""
@@ -33,11 +38,11 @@ class Analysis:
         countries = self.study.countries
         if countries is None:
             countries = self._observed_countries()
-        return prevalence.prevalence_matrix(self.means, countries)
+        return _oldest_first(prevalence.prevalence_matrix(self.means, countries))
 
     def missing_slices(self) -> DataFrame:
         """The requested slices in which no analysed country has an event."""
-        return prevalence.missing_slices(self.means, self.study.calendar)
+        return _oldest_first(prevalence.missing_slices(self.means, self.study.calendar))
 
     def tables(self) -> dict[str, DataFrame]:
         """All three tables by name."""

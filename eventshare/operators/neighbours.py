@@ -25,14 +25,14 @@ _TIE_MARGIN = 1e-8
 cloudpickle.register_pickle_by_value(tiles)
 
 
-def _vectors(cells: DataFrame) -> DataFrame:
+def _vectors(components: DataFrame) -> DataFrame:
     return (
-        cells.groupBy("item")
+        components.groupBy("item")
         .agg(
-            F.expr("sort_array(collect_list(struct(string(feature) AS feature, weight))) AS cells"),
+            F.expr("sort_array(collect_list(struct(string(feature) AS feature, weight))) AS terms"),
             F.expr("sqrt(sum(double(weight) * weight)) AS norm"),
         )
-        .selectExpr("item", "norm", "cells.feature AS features", "cells.weight AS weights")
+        .selectExpr("item", "norm", "terms.feature AS features", "terms.weight AS weights")
     )
 
 
@@ -57,6 +57,7 @@ def _search(probes: DataFrame, members: DataFrame, tile: list[str], k: int) -> D
 
 
 def _place_in_cells(units: DataFrame, cell_count: int) -> DataFrame:
+    """Take ``cell_count`` of the vectors as pivots, and put each vector in its nearest's cell."""
     pivots = units.orderBy(F.xxhash64("item")).limit(cell_count).toArrow().to_pandas()
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -78,6 +79,7 @@ def _split_cells(rows: DataFrame, part: str, tile_size: int) -> tuple[DataFrame,
 
 
 def _search_cells(placed: DataFrame, k: int, tile_size: int) -> DataFrame:
+    """Each item's best ``k`` from every tile that can hold one of its true best ``k``."""
     members, member_parts = _split_cells(placed, "member_part", tile_size)
     floors = (
         _search(members, members, ["cell", "member_part"], k)
@@ -94,7 +96,7 @@ def _search_cells(placed: DataFrame, k: int, tile_size: int) -> DataFrame:
     return _search(probes.join(member_parts, "cell"), members.join(probe_parts, "cell"), tile, k)
 
 
-def nearest_neighbours(cells: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def nearest_neighbours(components: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each item's ``k`` most similar others by exact cosine: (item, rank, other, similarity).
 
     Items are grouped around pivots. A first search close to home sets a floor under each item's
@@ -105,7 +107,7 @@ def nearest_neighbours(cells: DataFrame, k: int, tile_size: int = TILE_SIZE) ->
     if k < 1:
         raise ValueError("k must be at least 1")
     units = checkpoint(
-        _vectors(cells)
+        _vectors(components)
         .where("norm > 0")
         .selectExpr("item", "features", "transform(weights, weight -> weight / norm) AS weights")
     )
@@ -123,14 +125,14 @@ def nearest_neighbours(cells: DataFrame, k: int, tile_size: int = TILE_SIZE) ->
     )
 
 
-def overlap_similarities(cells: DataFrame, min_shared: int, tile_size: int = 128) -> DataFrame:
+def overlap_similarities(components: DataFrame, min_shared: int, tile_size: int = 128) -> DataFrame:
     """(item, other, shared, similarity) for items with at least ``min_shared`` common features.
 
     The cosine is taken over the common features only. Nearly every pair can qualify, so the result
     itself is quadratic in the items. Each pair is produced once, in its tile, instead of once per
     common feature as a join on the feature would.
     """
-    vectors = checkpoint(_vectors(cells).where(F.size("features") >= min_shared))
+    vectors = checkpoint(_vectors(components).where(F.size("features") >= min_shared))
     bands = max(math.ceil(vectors.count() / tile_size), 1)
     own, every = f"pmod(xxhash64(item), {bands})", f"explode(sequence(0L, {bands - 1}L))"
     return _per_tile(

@@ -179,7 +179,8 @@ def merge_daily_counts(
     """Add batches to a stored table of daily counts, so that late rows correct old days.
 
     The feed is cut into batches at the delivery days ``cuts``, numbered from ``first_batch``. A
-    number that the table already holds is skipped, so new data needs new numbers.
+    number that the table already holds is skipped. To merge later deliveries, add a cut where they
+    begin, or pass a feed of only those with the next free number.
     """
     table = incremental.daily_counts_table(spark, store or new_folder(spark, "daily-counts"))
     batches = incremental.batches(read_feed(spark, data_dir), "segment_ts", cuts)

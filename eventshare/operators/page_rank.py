@@ -4,6 +4,10 @@ Ranks solve ``x = (1 - damping) + damping * P'x``. Scaled to sum to 1 they are t
 dead ends jump anywhere, so no step needs a global sum. If the changes that one step makes all lie
 in an interval around zero of width ``e * (1 - damping)``, every scaled rank is within a relative
 ``e / (1 - e)`` of its limit.
+
+Only relays, the nodes with both incoming and outgoing edges, are iterated. The others either have
+the fixed rank ``1 - damping`` or pass nothing on, so the long tail of names seen once costs a
+single step at the end.
 """
 
 from itertools import combinations_with_replacement
@@ -35,28 +39,53 @@ def _number_graph(links: DataFrame, edges_per_shard: int) -> tuple[DataFrame, Da
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
-    # A weightless edge from each node to itself carries the node's own values from step to step.
+    targets = nodes.selectExpr("node AS target", "id AS target_id", "outgoing > 0 AS to_relay")
     edges = stage(
-        weighted.join(nodes.selectExpr("node AS target", "id AS target_id"), "target")
+        weighted.join(targets, "target")
         .join(nodes.withColumnRenamed("node", "source"), "source")
-        .selectExpr("id", "pmod(xxhash64(target_id), shards)", "target_id", "weight / outgoing")
-        .union(nodes.selectExpr("id", "0L", "id", "0D"))
-        .toDF("source", "shard", "target", "share")
+        .selectExpr(
+            "id AS source",
+            "pmod(xxhash64(target_id), shards) AS shard",
+            "target_id AS target",
+            "weight / outgoing AS share",
+            "incoming > 0 AS from_relay",
+            "to_relay",
+        )
     )
     return nodes, edges
 
 
+def _relay_edges(edges: DataFrame, damping: float) -> DataFrame:
+    """The edges between relays, and a weightless one from each relay to itself.
+
+    That one brings the relay its ``base``, all that it receives from outside the relays, and
+    carries its own values from step to step.
+    """
+    base = (1 - damping) * (1 + damping * F.expr("sum(if(from_relay, 0, share))"))
+    own = (
+        edges.where("to_relay")
+        .groupBy("target")
+        .agg(base.alias("base"))
+        .selectExpr("target AS source", "0L AS shard", "target", "0D AS share", "base")
+    )
+    inner = edges.where("from_relay AND to_relay").withColumn("base", F.lit(0.0))
+    return stage(own.union(inner.select(own.columns)))
+
+
+def _senders(ranks: DataFrame, shard_count: int) -> DataFrame:
+    """Each relay's values once per shard of its outgoing edges, ``shard_count`` rows in all."""
+    shard = "explode(sequence(0L, shards - 1)) AS shard"
+    return broadcast_if_small(ranks.selectExpr("id AS source", shard, "* EXCEPT (id)"), shard_count)
+
+
 def _walk(edges: DataFrame, ranks: DataFrame, shard_count: int, damping: float) -> DataFrame:
     """Take ``_STEPS`` steps from (id, shards, rank_0), keeping the ranks of each."""
     for step in range(_STEPS):
         carried = ["shards", "rank_0", *_RANKS[:step]]
         own = (f"max(if(source = target, {name}, NULL))" for name in carried)
-        received = f"{1 - damping!r}D + {damping!r}D * sum(rank_{step} * share)"
-        senders = ranks.selectExpr(
-            "id AS source", "explode(sequence(0L, shards - 1)) AS shard", *carried
-        )
+        received = f"sum(base + {damping!r}D * rank_{step} * share)"
         ranks = (
-            edges.join(broadcast_if_small(senders, shard_count), ["source", "shard"])
+            edges.join(_senders(ranks, shard_count), ["source", "shard"])
             .groupBy("target")
             .agg(*map(F.expr, [*own, received]))
             .toDF("id", *carried, _RANKS[step])
@@ -101,15 +130,22 @@ def page_rank(
     if not (0 <= damping < 1 and tolerance > 0):
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     nodes, edges = _number_graph(links, edges_per_shard)
-    (shard_count,) = nodes.selectExpr("coalesce(sum(shards), 0)").first()
+    relays, relay_edges = nodes.where("incoming > 0 AND outgoing > 0"), _relay_edges(edges, damping)
+    (shard_count,) = relays.selectExpr("coalesce(sum(shards), 0)").first()
 
-    ranks, width = nodes.selectExpr("id", "shards", "1D AS rank_0"), float("inf")
+    ranks, width = relays.selectExpr("id", "shards", "1D AS rank_0"), float("inf")
     while width > (1 - damping) * tolerance / (1 + tolerance):
-        walk = _walk(edges, ranks, shard_count, damping)
+        walk = _walk(relay_edges, ranks, shard_count, damping)
         best, width = _extrapolate(walk)
         ranks = walk.selectExpr("id", "shards", f"{best} AS rank_0")
 
-    influence = F.col("rank_0") / ranks.agg(F.sum("rank_0")).scalar()
-    return nodes.join(ranks, "id").select(
-        "node", "incoming", "outgoing", influence.alias("influence")
+    sent = F.coalesce("rank_0", F.lit(1 - damping)) * F.col("share")
+    received = (
+        edges.join(_senders(ranks, shard_count), ["source", "shard"], "left")
+        .groupBy(F.col("target").alias("id"))
+        .agg(F.sum(sent).alias("received"))
     )
+    rank = 1 - damping + damping * F.expr("coalesce(received, 0)")
+    ranked = checkpoint(nodes.join(received, "id", "left").withColumn("rank", rank))
+    influence = F.col("rank") / ranked.agg(F.sum("rank")).scalar()
+    return ranked.select("node", "incoming", "outgoing", influence.alias("influence"))

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from eventshare.operators.incremental import daily_counts_table
 from eventshare.plans.catalog import expected_sql
 from eventshare.plans.ingest.jobs import merge_daily_counts, upsert_latest_events
 from tests.support import assert_matches_sql, assert_rows, event, files_under, write_tables
@@ -28,6 +29,11 @@ def test_counts_take_each_batch_once_across_stops_and_reruns(spark, tmp_path, st
     assert_rows(merge_daily_counts(spark, data, store=str(store)), expected)
     assert len(list(store.glob("*/shard=2019-11-01"))) == 1, "an untouched month was rewritten"
 
+    table = daily_counts_table(spark, str(store))
+    superseded = [folder.removeprefix("file:") for folder in table.superseded()]
+    assert len(superseded) == 2
+    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+
     before = files_under(store)
     assert_rows(merge_daily_counts(spark, data, store=str(store)), expected)
     assert files_under(store) == before

@@ -127,3 +127,18 @@ def test_each_landing_file_is_counted_once(spark, tmp_path, stop_before_commit):
 
     assert_rows(job.run(downloads.stream_lines()), [(date(2020, 5, 1), "USA", 2, 1, 2)])
     assert_rows(job.skipped.read(), [(date(2020, 5, 1), "wrong_width", "20200501,U", 1)])
+
+
+def test_a_file_whose_parts_span_batches_counts_as_one(spark, tmp_path):
+    header = "DATEADDED,Actor1CountryCode,EventCode"
+    parts = tmp_path / "downloads" / "events_20200501.csv"
+    parts.mkdir(parents=True)
+    (parts / "part-00000").write_text(f"{header}\n20200501,USA,036\n")
+    (parts / "part-00001").write_text(f"20200501,USA,010\n{header}\n")
+    downloads = DayFiles(spark, str(parts.parent))
+    job = DayFilesStream(spark, str(tmp_path / "store"), downloads)
+
+    counts = job.run(downloads.stream_lines(files_per_batch=1))
+    assert job.counts.has("batch-1")
+    assert_rows(counts, [(date(2020, 5, 1), "USA", 2, 1, 1)])
+    assert_rows(job.skipped.read(), [(date(2020, 5, 1), "header_repeat", header, 1)])

@@ -141,6 +141,28 @@ def leave_one_out_similarity(daily: DataFrame, calendar: Calendar) -> DataFrame:
     )
 
 
+def headline_in_context(report: DataFrame) -> DataFrame:
+    """A report's block pairs of two different slices, measured against its consecutive pairs.
+
+    ``share_less_alike`` is the share of scored consecutive pairs with a lower similarity. Only a
+    value near 0 says that a block apart differs more than a slice apart usually does.
+    """
+    consecutive = report.where("kind = 'consecutive'")
+    lower = "size(filter(usual, other -> round(other, 9) < round(similarity, 9)))"
+    return (
+        report.where("kind = 'block' AND from_slice != to_slice")
+        .withColumn("usual", consecutive.agg(F.collect_list("similarity")).scalar())
+        .selectExpr(
+            "pair_index",
+            "from_slice",
+            "to_slice",
+            "similarity",
+            "bigint(size(usual)) AS consecutive_pairs",
+            f"nvl2(similarity, try_divide({lower}, size(usual)), NULL) AS share_less_alike",
+        )
+    )
+
+
 def rolling_anchor_similarity(
     feed: DataFrame,
     codes: Sequence[str],

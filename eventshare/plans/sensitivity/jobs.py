@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from eventshare.operators import sensitivity
+from eventshare.operators.analysis import analyse
 from eventshare.operators.prevalence import study_counts
 from eventshare.settings import (
     ANALYSED_COUNTRIES,
@@ -17,6 +18,17 @@ from eventshare.settings import (
 from eventshare.sources.tables import read_feed
 
 
+def headline_in_context(
+    spark: SparkSession, data_dir: str, study: Study = DEFAULT_STUDY
+) -> DataFrame:
+    """Rank the year-on-year similarity among those of neighbouring slices.
+
+    Cosines of positive shares are all close to 1, so the figure says little on its own.
+    """
+    analysis = analyse(study_counts(read_feed(spark, data_dir), study), study)
+    return sensitivity.headline_in_context(analysis.report())
+
+
 def rolling_anchor_similarity(
     spark: SparkSession,
     data_dir: str,

@@ -104,12 +104,15 @@ def stream_sliding_prevalence(
     data_dir: str,
     codes: Sequence[str] = MEETING_CODES,
     countries: Sequence[str] | None = ANALYSED_COUNTRIES,
+    length: str = "24 hours",
+    step: str = "6 hours",
     store: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     every: str | None = None,
 ) -> DataFrame:
-    """Monitor each country's meeting share over 24 hours of deliveries, every six hours."""
-    job = SlidingPrevalenceStream(spark, store or new_folder(spark, "stream"), codes, countries)
+    """Monitor each country's meeting share in sliding windows of delivery time."""
+    root = store or new_folder(spark, "stream")
+    job = SlidingPrevalenceStream(spark, root, codes, countries, length, step)
     return job.run(stream_feed(spark, data_dir, files_per_batch), every)
 
 

@@ -4,6 +4,8 @@ An invalid study does not stop the rest: each job publishes it under ``output``
 ``invalid_studies``, with its reasons.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from eventshare.operators import studies
@@ -11,11 +13,21 @@ from eventshare.runtime import checkpoint
 from eventshare.sources.results import Results
 from eventshare.sources.tables import read_feed, read_table
 
+logger = logging.getLogger(__name__)
+
+
+def _publish(requested: DataFrame, output: str | None, **tables: DataFrame) -> dict[str, DataFrame]:
+    tables["invalid_studies"] = studies.invalid_studies(requested)
+    published = Results(requested.sparkSession, output).publish(tables)
+    if invalid := published["invalid_studies"].count():
+        logger.warning("Left out %d studies; invalid_studies gives the reasons", invalid)
+    return published
+
 
 def study_calendars(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Validate each requested analysis and expand its settings into blocks, slices and days."""
     requested = read_table(spark, data_dir, "studies")
-    Results(spark, output).publish({"invalid_studies": studies.invalid_studies(requested)})
+    _publish(requested, output)
     return studies.study_calendars(requested)
 
 
@@ -24,7 +36,7 @@ def study_slice_prevalence(
 ) -> DataFrame:
     """Compute the slice means of all requested analyses in one pass over the feed."""
     requested = read_table(spark, data_dir, "studies")
-    Results(spark, output).publish({"invalid_studies": studies.invalid_studies(requested)})
+    _publish(requested, output)
     return studies.study_slice_means(read_feed(spark, data_dir), requested).select(
         "study_id", "slice_start", "country", "observed_days", "events", "mean_prevalence"
     )
@@ -37,9 +49,5 @@ def study_reports(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     requested = read_table(spark, data_dir, "studies")
     means = checkpoint(studies.study_slice_means(read_feed(spark, data_dir), requested))
-    tables = {
-        "reports": studies.study_reports(means),
-        "missing_slices": studies.study_missing_slices(means, requested),
-        "invalid_studies": studies.invalid_studies(requested),
-    }
-    return Results(spark, output).publish(tables)["reports"]
+    reports, missing = studies.study_reports(means), studies.study_missing_slices(means, requested)
+    return _publish(requested, output, reports=reports, missing_slices=missing)["reports"]

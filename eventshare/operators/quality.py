@@ -146,7 +146,7 @@ def with_header_status(files: DataFrame) -> DataFrame:
     header = F.col("header_line")
     status = (
         F.when(header.isNull(), "missing")
-        .when(F.size(lacking) > 0, "unusable")
+        .when(lacking.isNull() | (F.size(lacking) > 0), "unusable")
         .when(header == usual, "usual")
         .otherwise("different")
     )

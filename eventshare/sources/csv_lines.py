@@ -12,34 +12,39 @@ from pyspark.sql import functions as F
 
 from eventshare.functions.evaluation import once
 
-# Of the pieces between quotes, every other one lies outside them. Its commas separate fields and
-# are turned into line breaks, the one character that a line cannot hold.
-_SPLIT_FIELDS = """
-    split(
+# Of the `pieces` between a line's quotes, every other one is quoted. While the line is split, their
+# commas are hidden as line breaks, which a line cannot hold. An open quote gives null.
+_FIELDS = """
+    CASE WHEN size(pieces) % 2 = 1 THEN split(
         array_join(
-            transform(
-                split({line}, '"'),
-                (piece, i) -> if(i % 2 = 0, replace(piece, ',', chr(10)), piece)),
+            transform(pieces, (piece, i) -> if(i % 2 = 1, replace(piece, ',', chr(10)), piece)),
             '"'),
-        chr(10))
+        ',')
+    END
+"""
+_UNQUOTE = """
+    replace(
+        if({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0}), chr(10), ',')
 """
-_UNQUOTE = """if({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 _PROBLEM = """
     CASE
-        WHEN header_line IS NULL THEN 'no_header'
         WHEN line_text = header_line THEN 'header_repeat'
-        WHEN (octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2 = 1
-            THEN 'open_quote'
+        WHEN header_names IS NULL THEN 'no_header'
+        WHEN fields IS NULL THEN 'open_quote'
         WHEN size(fields) != size(header_names) THEN 'wrong_width'
     END
 """
 
 
+def _with_fields(rows: DataFrame, line: str) -> DataFrame:
+    pieces = rows.withColumn("pieces", F.split(line, '"'))
+    return pieces.withColumn("fields", once(F.expr(_FIELDS))).drop("pieces")
+
+
 def with_header_names(files: DataFrame) -> DataFrame:
-    """Add ``header_names``, the lower-cased column names in each file's ``header_line``."""
-    fields = _SPLIT_FIELDS.format(line="header_line")
-    names = F.expr(f"transform({fields}, field -> lower({_UNQUOTE.format('field')}))")
-    return files.withColumn("header_names", names)
+    """Add ``header_names``, the lower-cased names in ``header_line``; null if it is unreadable."""
+    names = F.expr(f"transform(fields, field -> lower({_UNQUOTE.format('field')}))")
+    return _with_fields(files, "header_line").withColumn("header_names", names).drop("fields")
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
@@ -47,8 +52,7 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` holds ``line_text`` beside its file's ``header_line`` and ``header_names``.
     """
-    fields = once(F.expr(_SPLIT_FIELDS.format(line="line_text")))
-    return lines.withColumn("fields", fields).withColumn("problem", F.expr(_PROBLEM))
+    return _with_fields(lines, "line_text").withColumn("problem", F.expr(_PROBLEM))
 
 
 def read_fields(checked: DataFrame, names: Sequence[str]) -> DataFrame:

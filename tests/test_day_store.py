@@ -184,6 +184,12 @@ def test_of_equally_common_headers_the_smallest_is_usual(spark, tmp_path):
     assert_rows(audit.where("header_status = 'usual'").select("file_name"), [("b",)])
 
 
+def test_a_header_with_an_open_quote_makes_its_file_unusable(spark, tmp_path):
+    saved = {"a": [f'{HEADER},"cut', "20200501,USA,036,x"]}
+    audit = audit_archive_files(spark, write_tables(tmp_path, **archive_tables(saved)))
+    assert_rows(audit, [("a", None, "unusable", 1, 0, 0, 1)])
+
+
 def test_converting_again_replaces_the_table(spark, data, tmp_path):
     output = str(tmp_path / "out")
     for _ in range(2):

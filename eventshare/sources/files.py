@@ -37,6 +37,18 @@ class Files:
         """Create an empty file, and fail if it exists."""
         self._system.create(self._path(path), False).close()
 
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file, and fail if it exists."""
+        stream = self._system.create(self._path(path), False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
+    def discard(self, path: str) -> None:
+        """Remove a file or folder that this application made."""
+        self._system.delete(self._path(path), True)
+
     def discard_at_exit(self, path: str) -> None:
         """Remove a scratch folder that this application made, once the application ends."""
         self._system.deleteOnExit(self._path(path))

@@ -118,7 +118,7 @@ def find_credentials(
     owner, and an owner's null repositories as one repository. Other columns are ignored.
     """
     owner = F.struct(F.col(ownership.owner).cast("string").alias("name"))
-    repository = F.struct(owner.alias("of"), F.col(ownership.repository).cast("string").alias("name"))
+    repository = owner.withField("repository", F.col(ownership.repository).cast("string"))
     texts = spread(texts_of(documents, owner.alias("owner"), repository.alias("repository")))
     every_match = F.concat(*(_matches(each, place) for place, each in enumerate(detectors)))
     matches = texts.select("*", F.posexplode(every_match).alias("number", "match"))
@@ -126,7 +126,8 @@ def find_credentials(
     is_example = (F.col("n_owners") >= ownership.example_owners) & (
         F.col("n_repositories") >= ownership.example_repositories
     )
-    verdict = F.when(is_example, "example").when(F.col("looks_real"), "live").otherwise("placeholder")
+    by_looks = F.expr("if(looks_real, 'live', 'placeholder')")
+    verdict = F.when(is_example, "example").otherwise(by_looks)
     kind = F.lit([detector.kind for detector in detectors])[F.col("priority")]
     is_speculative = F.lit([detector.speculative for detector in detectors])[F.col("priority")]
 
@@ -172,6 +173,8 @@ def redact(documents: DataFrame, findings: DataFrame, marker: str = "[REDACTED]"
         )::array<string>
     """
     text = F.coalesce(F.array_join(F.expr(kept), marker), F.col("row.text"))
-    rows = join_on_document(whole_rows(documents), broadcast_if_small(gaps, findings.count()), "left")
+    rows = join_on_document(
+        whole_rows(documents), broadcast_if_small(gaps, findings.count()), "left"
+    )
     rows = rows.withColumn("bytes", once(F.col("row.text").cast("string").cast("binary")))
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")

@@ -72,7 +72,9 @@ def _features(block: pa.RecordBatch, settings: MachineSettings) -> SparseRows:
     words = Words(block["text"])
     structure = _STRUCTURE_SCALE * structure_features(count_structure(words))
     categories = block["metadata"].flatten().to_numpy().reshape(len(block), len(settings.metadata))
-    fixed_slots = np.hstack([np.tile(np.arange(_DENSE_SLOTS), (len(block), 1)), _DENSE_SLOTS + categories])
+    fixed_slots = np.hstack(
+        [np.tile(np.arange(_DENSE_SLOTS), (len(block), 1)), _DENSE_SLOTS + categories]
+    )
     fixed_values = np.hstack([np.ones((len(block), 1)), structure, np.ones(categories.shape)])
 
     buckets = (words.hashes >> (64 - settings.word_bits)).view(np.int64)
@@ -80,10 +82,11 @@ def _features(block: pa.RecordBatch, settings: MachineSettings) -> SparseRows:
     rows, buckets = np.divmod(entries, 1 << settings.word_bits)
     bounds = np.searchsorted(rows, np.arange(len(block) + 1))
     ahead = np.repeat(bounds[:-1], fixed_slots.shape[1])
+    values = np.insert(np.sqrt(uses / words.counts[rows]), ahead, fixed_values.ravel())
     return SparseRows(
         bounds + fixed_slots.shape[1] * np.arange(len(bounds)),
         np.insert(_DENSE_SLOTS + _METADATA_SLOTS + buckets, ahead, fixed_slots.ravel()),
-        np.insert(np.sqrt(uses / words.counts[rows]), ahead, fixed_values.ravel()).astype(np.float32),
+        values.astype(np.float32),
     )
 
 
@@ -100,14 +103,20 @@ def probabilities(parameters: np.ndarray, rows: SparseRows) -> np.ndarray:
     return _forward(parameters, rows)[0]
 
 
-def _descend(examples: pa.Table, start: np.ndarray, settings: MachineSettings, seed: int) -> pa.Table:
+def _descend(
+    examples: pa.Table, start: np.ndarray, settings: MachineSettings, seed: int
+) -> pa.Table:
     """Lower the log loss on one shard, and return the parameters reached."""
     examples = examples.sort_by([(name, "ascending") for name in KEY])
     slots, values = (examples[name].combine_chunks() for name in ("slots", "values"))
-    rows = SparseRows(slots.offsets.to_numpy(), slots.flatten().to_numpy(), values.flatten().to_numpy())
+    rows = SparseRows(
+        slots.offsets.to_numpy(), slots.flatten().to_numpy(), values.flatten().to_numpy()
+    )
     labels = examples["label"].to_numpy()
     parameters, squared_gradients = start.copy(), np.full_like(start, 1e-3)
-    draws = np.resize(np.random.default_rng(seed).permutation(len(labels)), settings.steps * _BATCH_ROWS)
+    draws = np.resize(
+        np.random.default_rng(seed).permutation(len(labels)), settings.steps * _BATCH_ROWS
+    )
     for chosen in draws.reshape(settings.steps, _BATCH_ROWS):
         batch = rows.take(chosen)
         scores, terms, sums = _forward(parameters, batch)
@@ -119,7 +128,8 @@ def _descend(examples: pa.Table, start: np.ndarray, settings: MachineSettings, s
         gradient = np.column_stack([np.bincount(which, column) for column in slopes.T])
         gradient += settings.decay * parameters[touched]
         squared_gradients[touched] += gradient**2
-        parameters[touched] -= settings.learning_rate * gradient / np.sqrt(squared_gradients[touched])
+        rates = settings.learning_rate / np.sqrt(squared_gradients[touched])
+        parameters[touched] -= rates * gradient
     return pa.table({"parameters": [parameters.tobytes()]})
 
 
@@ -148,7 +158,9 @@ class QualityMachine:
 
         def describe(block: pa.RecordBatch) -> Columns:
             bounds, slots, values = _features(block, settings)
-            features = {"slots": lists(bounds, slots.astype(np.int32)), "values": lists(bounds, values)}
+            features = {
+                "slots": lists(bounds, slots.astype(np.int32)), "values": lists(bounds, values)
+            }
             return {**columns_of(block), **features}
 
         sample = (

@@ -44,15 +44,14 @@ def _flips(bits: int, least: int, most: int) -> np.ndarray:
 class _Layout:
     """Segments of about log2(rows) bits, so that a table has about as many buckets as rows."""
 
-    code_bytes: int
+    bits: int
     rows: int
     slab_rows: int
 
     @cached_property
     def widths(self) -> list[int]:
-        bits = 8 * self.code_bytes
-        segments = math.ceil(bits / max(self.rows.bit_length(), _LEAST_SEGMENT_BITS))
-        return [(bits + place) // segments for place in range(segments)]
+        segments = math.ceil(self.bits / max(self.rows.bit_length(), _LEAST_SEGMENT_BITS))
+        return [(self.bits + place) // segments for place in range(segments)]
 
     @cached_property
     def cell_bits(self) -> int:
@@ -108,10 +107,16 @@ class _Slab:
                 buckets = (tails[some, None] ^ flips).ravel()
                 sizes = self._bounds[buckets + 1] - self._bounds[buckets]
                 asking = np.repeat(np.repeat(some, len(flips)), sizes)
-                yield self._verify(queries, segments, asking, ranges(self._bounds[buckets], sizes), k)
+                rows = ranges(self._bounds[buckets], sizes)
+                yield self._verify(queries, segments, asking, rows, k)
 
     def _verify(
-        self, queries: pa.RecordBatch, segments: np.ndarray, asking: np.ndarray, rows: np.ndarray, k: int
+        self,
+        queries: pa.RecordBatch,
+        segments: np.ndarray,
+        asking: np.ndarray,
+        rows: np.ndarray,
+        k: int,
     ) -> Columns:
         apart = np.bitwise_count(segments.take(asking, axis=1) ^ self._segments.take(rows, axis=1))
         distances = apart.sum(axis=0, dtype=np.int32)
@@ -147,16 +152,20 @@ def _best_per_code(
     codes: DataFrame, rows: DataFrame, layout: _Layout, k: int, scratch: Scratch
 ) -> DataFrame:
     """The ``best`` k rows of each of ``codes``, as sorted (distance, id)."""
-    placed = map_batches(rows, partial(_route, layout=layout, radius=0), "cell long, code binary, id long")
+    placed = map_batches(
+        rows, partial(_route, layout=layout, radius=0), "cell long, code binary, id long"
+    )
     placed = scratch.table(placed)
-    cells = scratch.table(placed.groupBy("cell").agg(F.ceil(F.count("*") / layout.slab_rows).alias("slabs")))
+    cells = scratch.table(
+        placed.groupBy("cell").agg(F.ceil(F.count("*") / layout.slab_rows).alias("slabs"))
+    )
     n_cells = len(layout.widths) << layout.cell_bits
     index = scratch.table(
         placed.join(cells, "cell").withColumn("slab", F.expr("pmod(xxhash64(id, code), slabs)"))
     )
 
     nothing = "cast(array() AS array<struct<distance: int, id: long>>) AS best"
-    open_queries = codes.selectExpr("code", nothing, f"{8 * layout.code_bytes} AS bound")
+    open_queries = codes.selectExpr("code", nothing, f"{layout.bits} AS bound")
     finished = []
     for radius in count():
         route = partial(_route, layout=layout, radius=radius)
@@ -179,8 +188,8 @@ def _best_per_code(
             .withColumn("place", F.row_number().over(nearest_first))
             .where(F.col("place") <= k)
             .groupBy("code")
-            .agg(F.expr("sort_array(collect_list(struct(distance, id)) FILTER (WHERE id IS NOT NULL)) AS best"))
-            .selectExpr("*", f"coalesce(get(best, {k - 1}).distance, {8 * layout.code_bytes}) AS bound")
+            .agg(F.expr("sort_array(collect_list(nvl2(id, struct(distance, id), NULL))) AS best"))
+            .selectExpr("*", f"coalesce(get(best, {k - 1}).distance, {layout.bits}) AS bound")
         )
         is_proven = F.col("bound") <= layout.covered(radius)
         finished.append(state.where(is_proven).withColumn("radius", F.lit(radius)))
@@ -216,8 +225,10 @@ def nearest_codes(
 
         # Equal codes are searched for once, and only their first ids can be among anyone's nearest.
         place = F.row_number().over(Window.partitionBy("code").orderBy("id"))
-        rows = scratch.table(rows.withColumn("place", place).where(f"place <= {k + 1}").drop("place"))
-        layout = _Layout(code_bytes, rows.count(), slab_rows)
+        rows = scratch.table(
+            rows.withColumn("place", place).where(f"place <= {k + 1}").drop("place")
+        )
+        layout = _Layout(8 * code_bytes, rows.count(), slab_rows)
         wanted = max(1, min(k + 1, layout.rows))
         codes = scratch.table(queries.select("code").distinct())
         best = _best_per_code(codes, rows, layout, wanted, scratch)
@@ -226,7 +237,6 @@ def nearest_codes(
         return lasting_table(
             queries.join(best, "code")
             .selectExpr("id", "radius", f"posexplode({others}) AS (place, row)")
-            .selectExpr(
-                "id AS query_id", "place + 1 AS rank", "row.id AS neighbour_id", "row.distance", "radius"
-            )
+            .selectExpr("id", "place + 1", "row.id", "row.distance", "radius")
+            .toDF("query_id", "rank", "neighbour_id", "distance", "radius")
         )

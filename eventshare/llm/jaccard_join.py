@@ -51,7 +51,8 @@ class Similarity:
 
     def least_overlap(self, size: str, other_size: str) -> str:
         """SQL for how many shingles two sets of these sizes must share."""
-        return f"({self.percent} * ({size} + {other_size}) + {self.percent + 99}) DIV {self.percent + 100}"
+        divisor = 100 + self.percent
+        return f"({self.percent} * ({size} + {other_size}) + {divisor - 1}) DIV {divisor}"
 
 
 def _linkable_sets(block: pa.RecordBatch, rule: Similarity) -> Columns:
@@ -85,7 +86,9 @@ def _prefixes(sets: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
         .withColumn("skipped", F.expr("size - size(shared)"))
         .withColumn("prefix", F.expr(f"slice(shared, 1, {length})"))
         .withColumn("scan_cost", F.expr("aggregate(prefix.count, 0L, (sum, n) -> sum + n - 1)"))
-        .selectExpr("node", "size", "typicality", "skipped", "scan_cost", "prefix.shingle AS prefix")
+        .selectExpr(
+            "node", "size", "typicality", "skipped", "scan_cost", "prefix.shingle AS prefix"
+        )
     )
 
 
@@ -110,7 +113,9 @@ def _postings(prefixes: DataFrame, rule: Similarity, boundary: int) -> DataFrame
             slice(prefix, 1, place),
             first -> named_struct('key', xxhash64(first, last), 'place', place, 'worth', 2))))
     """
-    singles = "transform(prefix, (key, place) -> named_struct('key', key, 'place', place, 'worth', 1))"
+    singles = """
+        transform(prefix, (key, place) -> named_struct('key', key, 'place', place, 'worth', 1))
+    """
     smaller_prefix = f"size - {rule.least_overlap('size', 'size')} + {_SUBSET_SIZE}"
     return (
         prefixes.withColumn("is_light", F.expr(f"size(prefix) <= {boundary:d} AND {needs_subset}"))
@@ -127,8 +132,8 @@ def _postings(prefixes: DataFrame, rule: Similarity, boundary: int) -> DataFrame
 def _candidates(postings: DataFrame, rule: Similarity) -> DataFrame:
     """Pairs from different ``label``s that share a subset, where at least one posting ``seeks``."""
     postings = postings.withColumn("traits", F.expr(f"traits + if(seeks, {_SEEKS}, 0)"))
-    partner_traits = f"filter(sequence(0, {_ALL_TRAITS}), other -> (other | traits) = {_ALL_TRAITS})"
-    seekers = postings.where("seeks").withColumn("traits", F.expr(f"explode({partner_traits})"))
+    wanted = f"filter(sequence(0, {_ALL_TRAITS}), other -> (other | traits) = {_ALL_TRAITS})"
+    seekers = postings.where("seeks").withColumn("traits", F.expr(f"explode({wanted})"))
     overlap = rule.least_overlap("a.size", "b.size")
     return (
         seekers.alias("a")
@@ -174,7 +179,9 @@ def _labels(postings: DataFrame, sets: DataFrame, rule: Similarity, scratch: Scr
         .agg(F.count("*").alias("members"), F.max_by("node", "typicality").alias("pivot"))
         .where("members > 1")
     )
-    first_round = postings.join(pivots, "key").selectExpr("*", "node AS label", "node = pivot AS seeks")
+    first_round = postings.join(pivots, "key").selectExpr(
+        "*", "node AS label", "node = pivot AS seeks"
+    )
     labels = merged(sets.selectExpr("node", "node AS label").limit(0), first_round)
 
     labelled = scratch.table(
@@ -187,7 +194,9 @@ def _labels(postings: DataFrame, sets: DataFrame, rule: Similarity, scratch: Scr
         .agg(F.count("*").alias("labels"), F.max_by("label", "count").alias("largest"))
         .where("labels > 1")
     )
-    return merged(labels, labelled.join(unsettled, "key").selectExpr("*", "label != largest AS seeks"))
+    return merged(
+        labels, labelled.join(unsettled, "key").selectExpr("*", "label != largest AS seeks")
+    )
 
 
 def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -216,7 +225,9 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
 
         linked = sets.join(labels, "node").select("set_id", "label")
         group = "coalesce(string(label), hex(set_id), to_json(struct(doc_id, digest))) AS group_id"
-        grouped = scratch.table(members.join(linked, "set_id", "left").selectExpr(*KEY, "size", group))
+        grouped = scratch.table(
+            members.join(linked, "set_id", "left").selectExpr(*KEY, "size", group)
+        )
         rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *KEY)
         leaders = scratch.table(grouped.groupBy("group_id").agg(F.min(rank).alias("leader")))
         return lasting_table(
@@ -232,4 +243,5 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
 def representatives(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """One whole row of ``documents`` for each of their :func:`near_duplicate_groups`."""
     chosen = groups.where("is_representative").select(*KEY)
-    return join_on_document(whole_rows(documents), chosen, "left_semi", distinct=True).select("row.*")
+    kept = join_on_document(whole_rows(documents), chosen, "left_semi", distinct=True)
+    return kept.select("row.*")

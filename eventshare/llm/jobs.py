@@ -42,7 +42,9 @@ def maximal_conversations(
     return collapse_snapshots(read_table(spark, data_dir, "conversations"), chat)
 
 
-def repeat_removal(spark: SparkSession, data_dir: str, rule: RepeatRule = RepeatRule()) -> DataFrame:
+def repeat_removal(
+    spark: SparkSession, data_dir: str, rule: RepeatRule = RepeatRule()
+) -> DataFrame:
     """Remove repeated passages, and give each document's losses and a digest of its kept words."""
     cleaned = remove_repeats(read_table(spark, data_dir, "documents"), rule)
     kept_words = F.trim(F.regexp_replace("text", r"[\x09-\x0D]\s*| \s+", " "))
@@ -138,7 +140,9 @@ def quality_scores(
     labels = read_table(spark, data_dir, "labels").selectExpr("doc_id", "quality AS label")
     scores = QualityMachine.fit(documents, labels.where(~is_held_out), settings).score(documents)
     predicted = (F.col("score") >= threshold).cast("int")
-    return scores.select("doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scores.select(
+        "doc_id", is_held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def source_mix(
@@ -149,6 +153,8 @@ def source_mix(
     return mix_sources(documents, word_vocabulary(tokenizers), mixture).drop("digest")
 
 
-def near_duplicates(spark: SparkSession, data_dir: str, rule: Similarity = Similarity()) -> DataFrame:
+def near_duplicates(
+    spark: SparkSession, data_dir: str, rule: Similarity = Similarity()
+) -> DataFrame:
     """Give every document the smallest id among its near copies, and their near copies in turn."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), rule).drop("digest")

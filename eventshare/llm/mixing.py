@@ -149,7 +149,9 @@ def mix_sources(
         schedule = (
             _tokens_before(readings, ["epoch", "lot", "block"], scratch)
             .where("before < budget")
-            .withColumn("progress", F.expr("(before + least(before + n_tokens, budget)) / 2 / budget"))
+            .withColumn(
+                "progress", F.expr("(before + least(before + n_tokens, budget)) / 2 / budget")
+            )
             .withColumnRenamed("before", "spent")
             .drop("n_tokens")
         )

@@ -210,7 +210,12 @@ def pack_documents(
         for steps in _plan_stream(batches, vocabulary, packing):
             order.shuffle(steps)
             rows = [
-                {"sequence_id": next(sequence_ids), "step_id": step_id, "rank": rank, **_row(member)}
+                {
+                    "sequence_id": next(sequence_ids),
+                    "step_id": step_id,
+                    "rank": rank,
+                    **_row(member),
+                }
                 for step, step_id in zip(steps, step_ids)
                 for rank, member in step
             ]

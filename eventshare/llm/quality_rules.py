@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventshare.llm.documents import KEY, KEY_SCHEMA, texts_of, whole_rows
-from eventshare.llm.robust_scatter import MODEL_WEIGHT, chi_square_quantile, fit_scatter
-from eventshare.llm.robust_scatter import squared_distance
+from eventshare.llm.robust_scatter import (
+    MODEL_WEIGHT,
+    chi_square_quantile,
+    fit_scatter,
+    squared_distance,
+)
 from eventshare.llm.scratch import Scratch, lasting_table
 from eventshare.llm.tasks import Columns, columns_of, lists, map_texts
 from eventshare.llm.text_statistics import COUNTS, N_FEATURES, count_structure, structure_features
@@ -81,7 +85,9 @@ def judge_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
     with Scratch(documents.sparkSession) as scratch:
         measured = map_texts(spread(texts_of(documents, cohort)), _measure, schema)
         measured = scratch.table(
-            measured.withColumns({"base_failed": base_failed, "row_id": F.monotonically_increasing_id()})
+            measured.withColumns(
+                {"base_failed": base_failed, "row_id": F.monotonically_increasing_id()}
+            )
         )
         eligible = measured.where("NOT base_failed")
         models = _models_by_group(eligible, rules.least_group, scratch)

@@ -88,7 +88,8 @@ def _concentrate(meetings: DataFrame, size: int, inflation: float, share: str) -
 
     trial = Window.partitionBy("model", "trial")
     rows = F.col("moments")[0]
-    lacking = F.expr(share) * F.sum(rows).over(trial) - F.sum(rows).over(trial.orderBy("band")) + rows
+    nearer = F.sum(rows).over(trial.orderBy("band")) - rows
+    lacking = F.expr(share) * F.sum(rows).over(trial) - nearer
     return (
         map_batches(meetings, partial(_sum_by_band, size=size, inflation=inflation), schema)
         .withColumn("weight", F.lit(1.0))

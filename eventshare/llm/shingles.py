@@ -8,8 +8,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventshare.llm.tasks import Columns, bounds_of, lists, map_texts, ranges, sorted_distinct
-from eventshare.llm.tasks import starts_run, text_blocks
+from eventshare.llm.tasks import (
+    Columns,
+    bounds_of,
+    lists,
+    map_texts,
+    ranges,
+    sorted_distinct,
+    starts_run,
+    text_blocks,
+)
 from eventshare.llm.words import Words
 
 _DEALING_BLOCK_BYTES = 2 << 20

@@ -79,7 +79,9 @@ def _prefix_hashes(turns: DataFrame, scratch: Scratch) -> DataFrame:
         *(F.bit_xor(h).over(in_order).bitwiseXOR(F.col(h)).alias(f"{h}_before") for h in _HASHES),
     )
     whole = (f"{name} ^ {name}_before AS {name}" for name in _HASHES)
-    return within.join(carried, _PART).selectExpr(*_PART, "part_index", "is_last", "n_turns", *whole)
+    return within.join(carried, _PART).selectExpr(
+        *_PART, "part_index", "is_last", "n_turns", *whole
+    )
 
 
 def _maximal_parts(prefixes: DataFrame) -> DataFrame:
@@ -107,7 +109,7 @@ def _render(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     trained_spans = """
         aggregate(
             pieces,
-            named_struct('end', 0L, 'spans', cast(array() AS array<struct<start: long, end: long>>)),
+            named_struct('end', 0L, 'spans', array()::array<struct<start: long, end: long>>),
             (done, piece) -> named_struct(
                 'end', done.end + length(piece.head) + length(piece.body),
                 'spans', if(NOT piece.is_trained, done.spans, array_append(done.spans, named_struct(

@@ -1,4 +1,4 @@
-"""Counts that describe the structure of a whole text, and their transform into even-tempered ratios."""
+"""Counts that describe the structure of a whole text, and the features made from them."""
 
 import numpy as np
 

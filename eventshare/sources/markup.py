@@ -29,7 +29,15 @@ _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _VOID = frozenset("area base br embed hr img input link meta param source track wbr".split())
 _IMPLIED = frozenset(("html", "head", "body"))
 _CELLS = frozenset(("td", "th"))
-_TABLE_PARTS = _CELLS | {"tr", "thead", "tbody", "tfoot", "caption", "colgroup", "col"}
+_ROW_GROUPS = frozenset(("thead", "tbody", "tfoot"))
+_TABLE_PARTS = _CELLS | _ROW_GROUPS | {"tr", "caption", "colgroup", "col"}
+
+# HTML elements that an inline element's end tag cannot close, and those that format their text.
+_BLOCKS = frozenset(
+    """address article aside blockquote center dd details dir div dl dt fieldset figcaption figure
+    footer form h1 h2 h3 h4 h5 h6 header li main menu nav ol p pre section summary ul""".split()
+)
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 
 
 def _colspan(attributes: str) -> str | None:
@@ -44,11 +52,48 @@ class _Scope:
 
     def __init__(self, is_ranking: bool) -> None:
         self.is_ranking = is_ranking
-        self.open_tags: list[str] = []
-        self.open_counts: defaultdict[str, int] = defaultdict(int)
         self.previous_sibling: str | None = None
+        self.group: str | None = None
         self.row: dict | None = None
         self.cell: tuple[str, str, int] | None = None
+        self._open: list[str | None] = []
+        self._depths: defaultdict[str, list[int]] = defaultdict(list)
+        self._block_depths = [-1]
+
+    def open(self, tag: str) -> None:
+        if tag in _BLOCKS:
+            for implied in ("p", "li") if tag == "li" else ("p",):
+                if self._depth(implied) == self._block_depths[-1] >= 0:
+                    self.close_from(self._depth(implied))
+            self._block_depths.append(len(self._open))
+        self._depths[tag].append(len(self._open))
+        self._open.append(tag)
+        self.previous_sibling = None
+
+    def close(self, tag: str) -> None:
+        depth = self._depth(tag)
+        if depth < 0:
+            # Browsers make an empty element out of these two stray end tags.
+            if tag in ("p", "br"):
+                self.previous_sibling = tag
+        elif tag not in _BLOCKS and depth < self._block_depths[-1]:
+            # Blocks stay open. They move out of a formatting element; any other end tag is ignored.
+            if tag in _FORMATTING:
+                self._open[self._depths[tag].pop()] = None
+        elif tag != "li" or depth > max(self._depth("ul"), self._depth("ol")):
+            self.close_from(depth)
+            self.previous_sibling = tag
+
+    def close_from(self, depth: int) -> None:
+        while len(self._open) > depth:
+            if tag := self._open.pop():
+                self._depths[tag].pop()
+            if tag in _BLOCKS:
+                self._block_depths.pop()
+
+    def _depth(self, tag: str) -> int:
+        depths = self._depths.get(tag)
+        return depths[-1] if depths else -1
 
 
 class _Page:
@@ -65,46 +110,44 @@ class _Page:
             if in_table:
                 self._start_table_part(scope, tag, attributes)
         elif tag == "table":
-            if in_table and scope.cell is None:
+            if in_table and scope.cell is None and scope.group != "caption":
                 self.end("table")
                 scope = self.scopes[-1]
             self.scopes.append(_Scope(scope.is_ranking or scope.previous_sibling == "ul"))
         elif tag in _VOID:
             scope.previous_sibling = tag
         elif tag not in _IMPLIED:
-            scope.open_tags.append(tag)
-            scope.open_counts[tag] += 1
-            scope.previous_sibling = None
+            scope.open(tag)
 
     def end(self, tag: str) -> None:
         scope, in_table = self.scopes[-1], len(self.scopes) > 1
         if tag in _CELLS:
             if scope.cell and scope.cell[0] == tag:
                 self._close_cell(scope)
-        elif in_table and tag in _TABLE_PARTS:
+        elif tag == scope.group or (tag == "tr" and scope.row):
             self._close_cell(scope)
             scope.row = None
+            if tag == scope.group:
+                scope.group = None
         elif in_table and tag == "table":
             self._close_cell(self.scopes.pop())
             self.scopes[-1].previous_sibling = tag
-        elif depth := scope.open_counts[tag]:
-            while scope.open_counts[tag] == depth:
-                scope.open_counts[scope.open_tags.pop()] -= 1
-            scope.previous_sibling = tag
-        elif tag in ("p", "br"):
-            # Browsers make an empty element out of these two stray end tags.
-            scope.previous_sibling = tag
+        else:
+            scope.close(tag)
 
     def _start_table_part(self, table: _Scope, tag: str, attributes: str) -> None:
         self._close_cell(table)
-        if tag == "tr" or (tag in _CELLS and table.row is None):
+        if tag != "tr" and tag not in _CELLS:
+            table.row, table.group = None, tag
+            return
+        if table.group not in _ROW_GROUPS:
+            table.group = "tbody"
+        if tag == "tr" or table.row is None:
             table.row = {"cells": [], "spans": []}
             if table.is_ranking:
                 self.rows.append(table.row)
         if tag in _CELLS:
             table.cell = (tag, attributes, len(self.text))
-        elif tag != "tr":
-            table.row = None
 
     def _close_cell(self, table: _Scope) -> None:
         if table.cell:
@@ -113,26 +156,30 @@ class _Page:
                 table.row["cells"].append(" ".join("".join(self.text[first_piece:]).split()))
                 table.row["spans"].append(_colspan(attributes) if attributes else None)
         table.cell = table.previous_sibling = None
-        if table.open_tags:
-            table.open_tags.clear()
-            table.open_counts.clear()
+        table.close_from(0)
 
 
 def ranking_rows(html: str | None) -> list[dict]:
     """The rows inside tables that directly follow a ``ul``, in document order.
 
     Each row lists the text (``cells``) and the ``colspan`` (``spans``) of its own ``td`` elements.
-    Text has tags removed, entities decoded and white space collapsed.
+    Text has tags removed, entities decoded and white space collapsed. Templates are skipped.
     """
-    page = _Page()
+    page, open_templates = _Page(), 0
     for opaque, slash, tag, attributes, text in _TOKEN.findall(html or ""):
-        if slash:
-            page.end(tag.lower())
+        tag = tag.lower()
+        if tag == "template" and (open_templates or not slash):
+            open_templates += -1 if slash else 1
+            page.scopes[-1].previous_sibling = tag
+        elif open_templates:
+            continue
+        elif slash:
+            page.end(tag)
         elif tag:
-            page.start(tag.lower(), attributes)
+            page.start(tag, attributes)
         elif opaque:
             page.scopes[-1].previous_sibling = opaque
-        if text:
+        if text and not open_templates:
             page.text.append(unescape(text))
     while len(page.scopes) > 1:
         page.end("table")

@@ -27,6 +27,11 @@ def cells(html: str | None) -> list[list[str]]:
         f"{LIST}</span>",
         f"<body>{LIST}</body>",
         f"{LIST}<td>",
+        "<span><ul><li>a</span></ul>",
+        "<b><ul><li>a</b></ul>",
+        "<p><ul><li>a</p></ul>",
+        "<li><ul></li></ul>",
+        f"{LIST}</template>",
     ],
 )
 def test_a_table_after_a_list_is_a_ranking(before):
@@ -48,6 +53,10 @@ def test_a_table_after_a_list_is_a_ranking(before):
         f"{LIST}<div>",
         f"{LIST}<script></script>",
         f"<!-- {LIST} -->",
+        f"<span>{LIST}</span>",
+        f"<template>{LIST}</template>",
+        f"{LIST}<template></template>",
+        f"<template>{LIST}",
         f"<script>'{LIST}'</script>",
     ],
 )
@@ -67,6 +76,12 @@ def test_other_tables_are_decoys(before):
         ("<tr><td>a<script>'<td>'</script><style>b</style>", [["a"]]),
         ("<tr><td>a<table><tr><td>b</table>c<td>d", [["abc", "d"], ["b"]]),
         ("<tr><td>a</div></ul><td>b", [["a", "b"]]),
+        ("<tr><td>1<td>2</thead><td>Name<td>0.9", [["1", "2", "Name", "0.9"]]),
+        ("<tr><td>a</caption>b</colgroup></col></tfoot><td>c", [["ab", "c"]]),
+        ("<tr><td>a</tbody><td>b", [["a"], ["b"]]),
+        ("<thead><tr><td>a</tbody><td>b</thead><td>c</thead><td>d", [["a", "b"], ["c", "d"]]),
+        ("<tr><td>a</tr><template><tr><td>b</template><tr><td>c", [["a"], ["c"]]),
+        ("<tr><td>a<template>b<template><td></template></table></template>c", [["ac"]]),
         ("<tr><td>a</td></tr><table><tr><td>decoy", [["a"]]),
         ('<tr><td>a<td class="cut > off', [["a"]]),
         ("<tr><td>a<!-- <tr><td>never closed", [["a"]]),
@@ -96,7 +111,10 @@ def test_no_tag_soup_raises(pieces):
         assert len(row["cells"]) == len(row["spans"])
 
 
-@pytest.mark.parametrize("piece", ["<a ", '<a b="', "<!--", "<script ", "<b></i>", "<td><table>"])
+@pytest.mark.parametrize(
+    "piece",
+    ["<a ", '<a b="', "<!--", "<script ", "<b></i>", "<td><table>", "<i><ul></i>", "<li><q>"],
+)
 def test_hostile_markup_is_read_in_linear_time(piece):
     start = time.process_time()
     ranking_rows(f"{LIST}<table><td>{piece * 60_000}")

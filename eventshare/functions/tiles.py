@@ -4,8 +4,15 @@ A tile is a pandas frame with the columns ``item``, ``features`` and ``weights``
 sent to the executors by value, so it imports nothing else from the package.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+from pyspark import Accumulator
+
+# How much it counts for a link that two vectors depart from the mean vector in the same direction.
+_DEPARTURE_WEIGHT = 0.5
 
 
 def _features(tile: pd.DataFrame) -> pd.Index:
@@ -28,19 +35,6 @@ def dot_products(left: pd.DataFrame, right: pd.DataFrame) -> np.ndarray:
     return _dense(left, shared) @ _dense(right, shared).T
 
 
-def locate(tile: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
-    """Add each unit vector's ``cell``, that of its nearest pivot, and its ``ceilings``.
-
-    Members of another cell lie beyond the plane halfway between the two pivots, so the angle to
-    that plane gives a ceiling on their cosine with the vector.
-    """
-    to_pivots = dot_products(tile, pivots)
-    cells = to_pivots.argmax(axis=1)
-    pivot_distances = np.sqrt(np.maximum(2 - 2 * dot_products(pivots, pivots), 0)) + 1e-7
-    sines = (to_pivots.max(axis=1, keepdims=True) - to_pivots) / pivot_distances[cells]
-    return tile.assign(cell=cells, ceilings=list(np.sqrt(np.maximum(1 - sines**2, 0))))
-
-
 def best_matches(probes: pd.DataFrame, members: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each probe's ``k`` most similar other members; ties at nine decimals go to the smallest."""
     if probes.empty or members.empty:
@@ -78,3 +72,52 @@ def overlap_cosines(left: pd.DataFrame, right: pd.DataFrame, min_shared: int) ->
             "similarity": (x @ y.T)[i, j] / np.where(norms > 0, norms, np.nan),
         }
     )
+
+
+def _among_best(scores: np.ndarray, allowed: np.ndarray, count: int) -> np.ndarray:
+    order = np.argsort(np.where(allowed, -scores.round(9), np.inf), axis=1, kind="stable")
+    return allowed & (order.argsort(axis=1) < count)
+
+
+def local_joins(
+    batches: Iterator[pa.RecordBatch], k: int, width: int, mean_square: float, scored: Accumulator
+) -> Iterator[pa.RecordBatch]:
+    """Compare the new ``members`` of each row with all its members, and count that in ``scored``.
+
+    Each member passes on its best ``k`` by cosine and its best ``width`` by affinity. Affinity adds
+    the cosine of the departures from the mean, lest all links lead to the few most average vectors.
+    """
+    for batch in batches:
+        items, is_new, pulls, features, weights = batch["members"].flatten().flatten()
+        numbers = items.dictionary_encode().indices.to_numpy()
+        is_new, pulls = is_new.to_numpy(zero_copy_only=False), pulls.to_numpy()
+        lengths = features.value_lengths().to_numpy()
+        term_bounds = np.append(0, np.cumsum(lengths))
+        features, weights = features.flatten().to_numpy(), weights.flatten().to_numpy()
+        bounds = np.append(0, np.cumsum(batch["members"].value_lengths()))
+        found = []
+        for start, end in zip(bounds, bounds[1:]):
+            terms = slice(term_bounds[start], term_bounds[end])
+            columns = np.unique(features[terms], return_inverse=True)[1]
+            vectors = np.zeros((end - start, columns.max() + 1))
+            vectors[np.repeat(np.arange(end - start), lengths[start:end]), columns] = weights[terms]
+            distinct = np.flatnonzero(np.diff(numbers[start:end], prepend=-1))
+            vectors, rows = vectors[distinct], start + distinct
+
+            new, pull = is_new[rows], pulls[rows]
+            cosines = np.zeros((len(rows), len(rows)))
+            cosines[new] = vectors[new] @ vectors.T
+            cosines[:, new] = cosines[new].T
+            compared = (new[:, None] | new) & ~np.eye(len(rows), dtype=bool)
+            scored.add(int(compared.sum()) // 2)
+
+            distances = np.sqrt(np.maximum(1 - 2 * pull + mean_square, 1e-9))
+            alike = (cosines - pull[:, None] - pull + mean_square) / np.outer(distances, distances)
+            affinities = cosines + _DEPARTURE_WEIGHT * alike
+            kept = _among_best(cosines, compared, k) | _among_best(affinities, compared, width)
+            i, j = np.nonzero(kept)
+            found.append((rows[i], rows[j], cosines[i, j], affinities[i, j]))
+        if found:
+            own, other, *scores = map(np.concatenate, zip(*found))
+            names = ["item", "other", "similarity", "affinity"]
+            yield pa.record_batch([items.take(own), items.take(other), *scores], names)

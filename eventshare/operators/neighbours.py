@@ -1,14 +1,13 @@
-"""Similarity search among sparse vectors.
+"""Exact similarity search among sparse vectors, for sets as small as slices or countries.
 
 The input has one row per (item, feature, weight). Spark routes vectors to tiles of bounded size,
 a task multiplies the two sides of a tile as matrices, and only results leave it.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +16,6 @@ from eventshare.functions import tiles
 from eventshare.runtime import checkpoint
 
 TILE_SIZE = 1024
-MAX_CELLS = 1024
-
-# Keeps candidates that tie with the current k-th best once rounded to nine decimals.
-_TIE_MARGIN = 1e-8
 
 cloudpickle.register_pickle_by_value(tiles)
 
@@ -29,10 +24,10 @@ def _vectors(components: DataFrame) -> DataFrame:
     return (
         components.groupBy("item")
         .agg(
-            F.expr("sort_array(collect_list(struct(string(feature) AS feature, weight))) AS terms"),
+            F.expr("sort_array(collect_list(struct(xxhash64(feature) AS key, weight))) AS terms"),
             F.expr("sqrt(sum(double(weight) * weight)) AS norm"),
         )
-        .selectExpr("item", "norm", "terms.feature AS features", "terms.weight AS weights")
+        .selectExpr("item", "norm", "terms.key AS features", "terms.weight AS weights")
     )
 
 
@@ -52,77 +47,63 @@ def _per_tile(
     )
 
 
-def _search(probes: DataFrame, members: DataFrame, tile: list[str], k: int) -> DataFrame:
-    return _per_tile(probes, members, tile, partial(tiles.best_matches, k=k), "similarity double")
+def _in_bands(rows: DataFrame, own: str, every: str, counts: dict[str, int]) -> DataFrame:
+    """Deal rows into the bands of their ``own`` side, and repeat them for ``every`` other band."""
+    return rows.selectExpr(
+        "*",
+        f"pmod(xxhash64(item), {counts[own]}) AS {own}",
+        f"explode(sequence(0L, {counts[every] - 1}L)) AS {every}",
+    )
 
 
-def _place_in_cells(units: DataFrame, cell_count: int) -> DataFrame:
-    """Take ``cell_count`` of the vectors as pivots, and put each vector in its nearest's cell."""
-    pivots = units.orderBy(F.xxhash64("item")).limit(cell_count).toArrow().to_pandas()
+def _all_tiles(
+    left: DataFrame, right: DataFrame, tile_size: int, compare: Callable, measures: str
+) -> DataFrame:
+    sides = {"left_band": left, "right_band": right}
+    counts = {band: max(math.ceil(side.count() / tile_size), 1) for band, side in sides.items()}
+    return _per_tile(
+        _in_bands(left, "left_band", "right_band", counts),
+        _in_bands(right, "right_band", "left_band", counts),
+        list(sides),
+        compare,
+        measures,
+    )
 
-    def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return (tiles.locate(batch, pivots) for batch in batches)
 
-    schema = f"{units.schema.toNullable().toDDL()}, cell int, ceilings array<double>"
-    return checkpoint(units.mapInPandas(locate, schema))
+def unit_vectors(components: DataFrame) -> DataFrame:
+    """One row per item whose vector is not zero, with ``features`` and ``weights`` of length 1."""
+    return checkpoint(
+        _vectors(components)
+        .where("norm > 0")
+        .selectExpr("item", "features", "transform(weights, weight -> weight / norm) AS weights")
+    )
 
 
-def _split_cells(rows: DataFrame, part: str, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Deal each cell's rows into parts of about ``tile_size``; also list each cell's parts."""
-    sizes = rows.groupBy("cell").agg(F.expr(f"ceil(count(*) / {tile_size:d}) AS parts"))
-    # There is one size per cell, so at most MAX_CELLS rows are broadcast.
-    dealt = rows.join(F.broadcast(sizes), "cell").withColumn(
-        part, F.expr("pmod(xxhash64(item, 1), parts)")
-    )
-    parts = sizes.selectExpr("cell", f"explode(sequence(0L, parts - 1)) AS {part}")
-    return dealt.drop("parts"), parts
+def best_per_item(matches: DataFrame, k: int, measure: str = "similarity") -> DataFrame:
+    """Each item's best ``k`` with their ``rank``. Ties at nine decimals go to the smaller other."""
+    best_first = Window.partitionBy("item").orderBy(F.round(measure, 9).desc(), "other")
+    ranked = matches.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+    return ranked.selectExpr("item", "bigint(rank) AS rank", "* EXCEPT (item, rank)")
 
 
-def _search_cells(placed: DataFrame, k: int, tile_size: int) -> DataFrame:
-    """Each item's best ``k`` from every tile that can hold one of its true best ``k``."""
-    members, member_parts = _split_cells(placed, "member_part", tile_size)
-    floors = (
-        _search(members, members, ["cell", "member_part"], k)
-        .groupBy("item")
-        .agg(F.expr(f"if(count(*) = {k:d}, min(similarity), NULL) AS floor"))
-    )
-    visits = (
-        checkpoint(placed.join(floors, "item", "left"))
-        .selectExpr("item", "features", "weights", "floor", "posexplode(ceilings) AS (cell, top)")
-        .where(f"floor IS NULL OR top >= floor - {_TIE_MARGIN}")
-    )
-    probes, probe_parts = _split_cells(visits, "probe_part", tile_size)
-    tile = ["cell", "member_part", "probe_part"]
-    return _search(probes.join(member_parts, "cell"), members.join(probe_parts, "cell"), tile, k)
+def exact_matches(
+    probes: DataFrame, units: DataFrame, k: int, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """For each of some :func:`unit_vectors`, the ``k`` most similar others among all of them."""
+    compare = partial(tiles.best_matches, k=k)
+    return best_per_item(_all_tiles(probes, units, tile_size, compare, "similarity double"), k)
 
 
 def nearest_neighbours(components: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Each item's ``k`` most similar others by exact cosine: (item, rank, other, similarity).
 
-    Items are grouped around pivots. A first search close to home sets a floor under each item's
-    k-th best similarity, and it then visits only the cells that could hold something better (Lu et
-    al., "Efficient processing of k nearest neighbor joins using MapReduce", 2012). Zero vectors
-    take no part, and ties at nine decimals go to the smaller item.
+    Every pair is scored, so this suits items whose number does not grow with the events. Zero
+    vectors take no part.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    units = checkpoint(
-        _vectors(components)
-        .where("norm > 0")
-        .selectExpr("item", "features", "transform(weights, weight -> weight / norm) AS weights")
-    )
-    cell_count = min(math.ceil(units.count() / tile_size), MAX_CELLS)
-    if cell_count > 1:
-        matches = _search_cells(_place_in_cells(units, cell_count), k, tile_size)
-    else:
-        one_tile = units.withColumn("cell", F.lit(0))
-        matches = _search(one_tile, one_tile, ["cell"], k)
-    best_first = Window.partitionBy("item").orderBy(F.round("similarity", 9).desc(), "other")
-    return (
-        matches.withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-        .selectExpr("item", "bigint(rank) AS rank", "other", "similarity")
-    )
+    units = unit_vectors(components)
+    return exact_matches(units, units, k, tile_size)
 
 
 def overlap_similarities(components: DataFrame, min_shared: int, tile_size: int = 128) -> DataFrame:
@@ -133,12 +114,5 @@ def overlap_similarities(components: DataFrame, min_shared: int, tile_size: int
     common feature as a join on the feature would.
     """
     vectors = checkpoint(_vectors(components).where(F.size("features") >= min_shared))
-    bands = max(math.ceil(vectors.count() / tile_size), 1)
-    own, every = f"pmod(xxhash64(item), {bands})", f"explode(sequence(0L, {bands - 1}L))"
-    return _per_tile(
-        vectors.selectExpr("*", f"{own} AS left_band", f"{every} AS right_band"),
-        vectors.selectExpr("*", f"{every} AS left_band", f"{own} AS right_band"),
-        ["left_band", "right_band"],
-        partial(tiles.overlap_cosines, min_shared=min_shared),
-        "shared bigint, similarity double",
-    )
+    compare = partial(tiles.overlap_cosines, min_shared=min_shared)
+    return _all_tiles(vectors, vectors, tile_size, compare, "shared bigint, similarity double")

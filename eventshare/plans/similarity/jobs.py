@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from eventshare.operators.breakdowns import host_code_counts
+from eventshare.operators.neighbour_descent import approximate_neighbours
 from eventshare.operators.neighbours import nearest_neighbours, overlap_similarities
 from eventshare.operators.prevalence import slice_means, study_counts
 from eventshare.operators.similarity import slice_vectors
@@ -38,9 +39,12 @@ def similar_countries(
 
 
 def similar_sources(
-    spark: SparkSession, data_dir: str, top: int = 5, min_events: int = 20
+    spark: SparkSession, data_dir: str, top: int = 5, min_events: int = 20, recall: float = 0.95
 ) -> DataFrame:
-    """Find for each news outlet the others with the most similar mix of event codes."""
+    """Find for each news outlet the others with the most similar mix of event codes.
+
+    About ``recall`` of the outlets offered are among the true ``top``.
+    """
     counts = host_code_counts(read_feed(spark, data_dir), min_events)
-    matches = nearest_neighbours(counts.toDF("item", "feature", "weight"), top)
-    return matches.selectExpr("item AS host", "other AS other_host", "similarity")
+    search = approximate_neighbours(counts.toDF("item", "feature", "weight"), top, recall)
+    return search.matches.selectExpr("item AS host", "other AS other_host", "similarity")

@@ -8,7 +8,7 @@ cosines AS (
     SELECT a.host, b.host AS other_host, sum(a.weight * b.weight) AS cosine
     FROM units a JOIN units b USING (eventcode) GROUP BY 1, 2
 )
-SELECT host, other_host, coalesce(cosine, 0) AS similarity
+SELECT host, other_host, coalesce(cosine, 0) AS similarity,
+    list_min(max(coalesce(cosine, 0), 5) OVER (PARTITION BY host)) AS fifth_highest
 FROM (SELECT a.host, b.host AS other_host FROM hosts a JOIN hosts b ON a.host != b.host)
 LEFT JOIN cosines USING (host, other_host)
-QUALIFY row_number() OVER (PARTITION BY host ORDER BY round(similarity, 9) DESC, other_host) <= 5

@@ -2,13 +2,20 @@
 
 import math
 import random
+from collections import Counter
+from importlib import resources
 from itertools import combinations
 
+import numpy as np
 import pytest
 
+from eventshare.operators.neighbour_descent import approximate_neighbours
 from eventshare.operators.neighbours import nearest_neighbours, overlap_similarities
+from eventshare.plans import similarity
+from eventshare.plans.catalog import with_definitions
+from eventshare.plans.similarity.jobs import similar_sources
 from eventshare.runtime import local_frame
-from tests.support import assert_rows
+from tests.support import assert_rows, run_sql
 
 
 def _vectors() -> dict[str, dict[str, float]]:
@@ -34,7 +41,7 @@ def cells(spark):
 
 
 @pytest.mark.parametrize("tile_size", [6, 30, 1000])
-def test_pruned_search_is_exact(cells, tile_size):
+def test_tiled_search_is_exact(cells, tile_size):
     vectors = {item: vector for item, vector in _vectors().items() if item != "zero"}
     expected = []
     for item, vector in vectors.items():
@@ -52,3 +59,45 @@ def test_each_overlapping_pair_is_scored_once_on_its_shared_features(cells):
             parts = ({key: vectors[item][key] for key in shared} for item in (a, b))
             expected.append((a, b, len(shared), _cosine(*parts)))
     assert_rows(overlap_similarities(cells, min_shared=3, tile_size=25), expected)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "sf0.1", "awkward"])
+def test_nine_in_ten_similar_sources_are_among_the_true_five(
+    spark, data_root, awkward_tables, tables
+):
+    data = awkward_tables if tables == "awkward" else str(data_root / tables)
+    statement = (resources.files(similarity) / "source_cosines.sql").read_text()
+    exact = {
+        (host, other): rest for host, other, *rest in run_sql(data, with_definitions(statement))[1]
+    }
+    hosts = {host for host, _ in exact}
+
+    rows = similar_sources(spark, data).collect()
+    assert len({row[:2] for row in rows}) == len(rows)
+    assert Counter(row.host for row in rows) == dict.fromkeys(hosts, min(5, len(hosts) - 1))
+    assert [row.similarity for row in rows] == pytest.approx([exact[row[:2]][0] for row in rows])
+    assert sum(row.similarity >= exact[row[:2]][1] - 1e-9 for row in rows) >= 0.9 * len(rows)
+
+
+def test_the_descent_copes_with_copies_and_loners(cells):
+    floors = dict(nearest_neighbours(cells, 4).groupBy("item").min("similarity").collect())
+    rows = approximate_neighbours(cells, 4).matches.collect()
+    assert Counter(row.item for row in rows) == dict.fromkeys(floors, 4)
+    assert np.mean([row.similarity >= floors[row.item] - 1e-9 for row in rows]) >= 0.9
+
+
+def test_scored_pairs_grow_far_slower_than_all_pairs(spark):
+    def scored_pairs(items: int) -> int:
+        noise = np.random.default_rng(0)
+        vectors = noise.dirichlet(np.ones(8), items) @ noise.dirichlet(np.full(20, 0.3), 8)
+        rows = [(*place, weight) for place, weight in np.ndenumerate(vectors)]
+        search = approximate_neighbours(
+            local_frame(spark, rows, "item long, feature long, weight double"), 5
+        )
+        units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+        fifth = np.sort(units[:500] @ units.T)[:, -6]
+        matches = search.matches.where("item < 500").collect()
+        assert np.mean([row.similarity >= fifth[row.item] - 1e-9 for row in matches]) >= 0.9
+        return search.scored_pairs
+
+    assert scored_pairs(8_000) < 8**1.3 * scored_pairs(1_000)

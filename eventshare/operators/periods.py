@@ -65,6 +65,12 @@ def expand_slices(rows: DataFrame, calendar: Calendar | None = None) -> DataFram
     )
 
 
+def distinct_slices(slices: DataFrame, *by: str) -> DataFrame:
+    """Each slice of :func:`expand_slices` once, with its place in the newest block that has it."""
+    newest = F.expr("min(struct(block_index, slice_index)) AS place")
+    return slices.groupBy(*by, "slice_start").agg(newest).select(*by, "slice_start", "place.*")
+
+
 def expand_span(span: DataFrame, name: str) -> DataFrame:
     """One row for each date from ``first_day`` to ``last_day``, in the column ``name``."""
     return (
@@ -115,10 +121,12 @@ def assign_slices(
 
 
 def _within(column: str, spans: Sequence[Span], literal: Callable[[date], str]) -> str:
-    ranges = [
-        f"{column} >= {literal(first)} AND {column} < {literal(last + timedelta(1))}"
-        for first, last in spans
-    ]
+    """The least and the greatest date leave their end of a span open."""
+    ranges = []
+    for first, last in spans:
+        begun = "true" if first == date.min else f"{column} >= {literal(first)}"
+        not_ended = "true" if last == date.max else f"{column} < {literal(last + timedelta(1))}"
+        ranges.append(f"{begun} AND {not_ended}")
     return " OR ".join(ranges) or "false"
 
 

@@ -18,6 +18,7 @@ from eventshare.operators.periods import (
     calendar_frame,
     dated_within,
     delivered_within,
+    distinct_slices,
     expand_slices,
 )
 from eventshare.settings import Calendar, Study
@@ -178,8 +179,6 @@ def observed_slices(daily: DataFrame, calendar: Calendar) -> DataFrame:
 
 
 def missing_slices(observed: DataFrame, calendar: Calendar) -> DataFrame:
-    """The calendar's slices whose ``slice_start`` does not occur in ``observed``."""
-    requested = expand_slices(calendar_frame(observed.sparkSession, calendar))
-    return requested.join(observed, "slice_start", "left_anti").select(
-        "slice_start", "block_index", "slice_index"
-    )
+    """The calendar's slices, each once, whose ``slice_start`` does not occur in ``observed``."""
+    requested = distinct_slices(expand_slices(calendar_frame(observed.sparkSession, calendar)))
+    return requested.join(observed, "slice_start", "left_anti")

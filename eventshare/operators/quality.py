@@ -12,6 +12,7 @@ from eventshare.settings import Study
 from eventshare.sources.archive import Archive
 from eventshare.sources.csv_lines import check_lines, read_fields
 from eventshare.sources.tables import require_columns
+from eventshare.spans import day_spans
 
 SEGMENTS_PER_DAY = 96
 
@@ -182,9 +183,10 @@ def reconcile(archive: Archive, feed: DataFrame) -> DataFrame:
         .selectExpr("file_day", "globaleventid AS event_id", "true AS archived")
         .where("event_id IS NOT NULL")
     )
+    days = [row.file_day for row in archive.day_files().select("file_day").distinct().collect()]
     delivered = (
-        feed.withColumn("file_day", delivery_day())
-        .join(archive.day_files(), "file_day", "left_semi")
+        delivered_within(feed, day_spans(days))
+        .withColumn("file_day", delivery_day())
         .selectExpr("file_day", "string(globaleventid) AS event_id", "false AS archived")
     )
     return (

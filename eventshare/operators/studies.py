@@ -1,5 +1,7 @@
 """Many analyses in one pass over the feed, each with its own calendar, codes and countries."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,12 +10,17 @@ from eventshare.operators.periods import (
     CALENDAR_COLUMNS,
     assign_slices,
     covers,
+    dated_within,
+    delivered_within,
+    distinct_slices,
+    expand_blocks,
     expand_slices,
     slice_day_list,
 )
 from eventshare.operators.prevalence import average_days, pool, with_event_day
 from eventshare.operators.similarity import similarity_report
 from eventshare.settings import CALENDAR_SIZES
+from eventshare.spans import Span, covering_spans
 
 STUDY_KEY = ("study_id", *CALENDAR_COLUMNS)
 
@@ -21,11 +28,16 @@ _DAYS_SPANNED = "(block_count - 1D) * block_every_days + double(slice_days) * sl
 _RULES = {
     **{f"{name} is missing": f"{name} IS NULL" for name in ("anchor_day", "codes", "countries")},
     **{f"{name} must be at least 1": f"coalesce({name}, 0) < 1" for name in CALENDAR_SIZES},
-    "the calendar starts before the year 1": (
-        f"{_DAYS_SPANNED} > datediff(anchor_day, DATE '0001-01-01') + 1"
+    # Spark counts days in 32 bits, which is nearly six million years.
+    "the calendar has dates that Spark cannot represent": (
+        f"{_DAYS_SPANNED} + abs(double(unix_date(anchor_day))) >= {2**31}"
     ),
 }
 
+# Longer lists than these are not worth pushing into the scan.
+_MOST_SPANS = 32
+_MOST_COUNTRIES = 1_000
+
 
 def _reasons() -> Column:
     failed = ", ".join(f"if({test}, '{reason}', NULL)" for reason, test in _RULES.items())
@@ -54,6 +66,30 @@ def study_calendars(studies: DataFrame) -> DataFrame:
     )
 
 
+def _wanted_spans(studies: DataFrame) -> list[Span]:
+    """A few stretches of days that hold every block; at most one per month is collected."""
+    block_start = "date_sub(block_anchor, slice_days * slices_per_block - 1)"
+    first, last = (
+        f"least(greatest({day}, DATE '{date.min}'), DATE '{date.max}')"
+        for day in (block_start, "block_anchor")
+    )
+    by_month = expand_blocks(studies).groupBy(F.expr(f"trunc({first}, 'month')"))
+    spans = by_month.agg(F.expr(f"min({first})"), F.expr(f"max({last})")).collect()
+    return covering_spans((span[1:] for span in spans), _MOST_SPANS)
+
+
+def _wanted_rows(feed: DataFrame, studies: DataFrame) -> DataFrame:
+    """The feed, narrowed in its scan to the days and countries that some study asks for."""
+    spans = _wanted_spans(studies)
+    rows = dated_within(delivered_within(feed, spans), spans)
+    rows = rows.withColumnRenamed("actor1countrycode", "country")
+    countries = studies.selectExpr("explode(countries) AS country").dropna().distinct()
+    listed = [row.country for row in countries.take(_MOST_COUNTRIES + 1)]
+    if len(listed) > _MOST_COUNTRIES:
+        return rows.join(countries, "country", "left_semi")
+    return rows.where(F.col("country").isin(listed))
+
+
 def study_slice_means(feed: DataFrame, studies: DataFrame) -> DataFrame:
     """Slice means per valid study, with the study's calendar in the columns ``STUDY_KEY``.
 
@@ -64,8 +100,7 @@ def study_slice_means(feed: DataFrame, studies: DataFrame) -> DataFrame:
         *STUDY_KEY, "codes", "explode(array_distinct(countries)) AS country"
     )
     counts = (
-        feed.withColumnRenamed("actor1countrycode", "country")
-        .join(wanted.select("country").distinct(), "country", "left_semi")
+        _wanted_rows(feed, valid_studies(studies))
         .groupBy(
             "country",
             "eventcode",
@@ -91,8 +126,5 @@ def study_reports(means: DataFrame) -> DataFrame:
 
 def study_missing_slices(means: DataFrame, studies: DataFrame) -> DataFrame:
     """Each valid study's slices that have no mean."""
-    return (
-        study_calendars(studies)
-        .select("study_id", "slice_start", "block_index", "slice_index")
-        .join(means, ["study_id", "slice_start"], "left_anti")
-    )
+    requested = distinct_slices(study_calendars(studies), "study_id")
+    return requested.join(means, ["study_id", "slice_start"], "left_anti")

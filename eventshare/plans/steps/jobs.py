@@ -20,8 +20,10 @@ from eventshare.settings import (
 from eventshare.sources.tables import read_feed, read_pages, read_table
 
 
-def _deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _deliveries(spark: SparkSession, data_dir: str, within: Calendar | None = None) -> DataFrame:
     feed = read_feed(spark, data_dir)
+    if within is not None:
+        feed = periods.delivered_within(feed, within.spans())
     return feed.groupBy(dates.delivery_day().alias("file_day")).agg(F.expr("count(*) AS row_count"))
 
 
@@ -41,7 +43,7 @@ def analysis_calendar(
     return (
         periods.expand_slices(periods.calendar_frame(spark, calendar))
         .withColumn("file_day", F.explode(periods.slice_day_list()))
-        .join(_deliveries(spark, data_dir), "file_day", "left")
+        .join(_deliveries(spark, data_dir, calendar), "file_day", "left")
         .fillna(0, ["row_count"])
         .select(
             "block_index", "block_anchor", "slice_index", "slice_start", "file_day", "row_count"

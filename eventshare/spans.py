@@ -1,7 +1,9 @@
 """Sets of days as unbroken runs, for range filters and for messages."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
+from heapq import nlargest
+from itertools import chain, pairwise
 
 # A first and a last day, both included.
 Span = tuple[date, date]
@@ -9,12 +11,26 @@ Span = tuple[date, date]
 
 def day_spans(days: Iterable[date]) -> list[Span]:
     """The first and last day of each unbroken run among ``days``, oldest first."""
-    days, step = set(days), timedelta(1)
-    firsts = sorted(day for day in days if day - step not in days)
-    lasts = sorted(day for day in days if day + step not in days)
+    numbers = {day.toordinal() for day in days}
+    firsts = sorted(date.fromordinal(number) for number in numbers if number - 1 not in numbers)
+    lasts = sorted(date.fromordinal(number) for number in numbers if number + 1 not in numbers)
     return list(zip(firsts, lasts))
 
 
+def covering_spans(spans: Iterable[Span], most: int) -> list[Span]:
+    """At most ``most`` spans that hold all of ``spans``, found by closing the shortest gaps."""
+    merged: list[Span] = []
+    for first, last in sorted(spans):
+        if merged and (first - merged[-1][1]).days <= 1:
+            merged[-1] = merged[-1][0], max(merged[-1][1], last)
+        else:
+            merged.append((first, last))
+    gaps = [(before[1], after[0]) for before, after in pairwise(merged)]
+    kept = sorted(nlargest(most - 1, gaps, key=lambda gap: gap[1] - gap[0]))
+    edges = [merged[0][0], *chain.from_iterable(kept), merged[-1][1]] if merged else []
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def describe_days(days: Iterable[date]) -> str:
     """Days as text, such as ``2020-01-21..2020-01-27, 2020-04-03``."""
     spans = day_spans(days)

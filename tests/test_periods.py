@@ -8,7 +8,7 @@ from eventshare import Calendar
 from eventshare.operators import periods
 from eventshare.runtime import local_frame
 from eventshare.settings import CALENDAR_SIZES
-from eventshare.spans import day_spans
+from eventshare.spans import covering_spans, day_spans
 from tests.support import assert_rows
 
 calendars = st.builds(
@@ -70,3 +70,13 @@ def test_arithmetic_places_days_where_the_listed_calendar_has_them(spark, calend
         periods.expand_slices(periods.calendar_frame(spark, calendar)).select(*place),
         {row[1:] for row in listed},
     )
+
+
+def test_covering_spans_close_the_shortest_gaps_first():
+    def may(first: int, last: int) -> tuple[date, date]:
+        return date(2020, 5, first), date(2020, 5, last)
+
+    spans = [may(20, 21), may(1, 5), may(2, 3), may(6, 6), may(9, 10)]
+    assert covering_spans(spans, 9) == [may(1, 6), may(9, 10), may(20, 21)]
+    assert covering_spans(spans, 2) == [may(1, 10), may(20, 21)]
+    assert covering_spans([], 2) == []

@@ -3,14 +3,26 @@
 import re
 from datetime import date
 
+import pytest
+
 from eventshare.operators.prevalence import slice_means, study_counts
 from eventshare.operators.similarity import similarity_report
+from eventshare.plans.quality.jobs import reconcile_archive_with_feed
 from eventshare.plans.rankings.jobs import ranked_sections
+from eventshare.plans.steps.jobs import analysis_calendar, block_anchors, slice_summary
 from eventshare.plans.studies.jobs import study_slice_prevalence
 from eventshare.settings import DEFAULT_CALENDAR, DEFAULT_STUDY
 from eventshare.sources.day_store import DayStore, split_by_day
 from eventshare.sources.tables import read_feed
-from tests.support import assert_rows, configured, event, physical_plan, write_tables
+from tests.support import (
+    add_rows,
+    archive_tables,
+    assert_rows,
+    configured,
+    event,
+    physical_plan,
+    write_tables,
+)
 
 FULL_TEXT = {"spark.sql.maxMetadataStringLength": "10000"}
 
@@ -72,3 +84,37 @@ def test_a_busy_day_is_written_by_many_tasks_and_days_are_read_alone(spark, tmp_
     files = store.read(["globaleventid"], [date(2020, 5, 1)]).inputFiles()
     assert len(files) >= 4
     assert all("file_day=2020-05-01" in file for file in files)
+
+
+@pytest.fixture(scope="module")
+def partitioned_feed(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("partitioned")
+    feed = read_feed(
+        spark, write_tables(folder, feed_events=[event("2020-05-30"), event("2021-01-01")])
+    )
+    split_by_day(feed).write.partitionBy("file_day").parquet(f"{folder}/feed_events.parquet")
+    add_rows(folder, "studies", [(1, date(2020, 5, 30), 7, 1, 365, 1, ["036"], ["USA", "NZL"])])
+    for table, rows in archive_tables({"events_20200530.csv": ["GlobalEventId", "1"]}).items():
+        add_rows(folder, table, rows)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        study_slice_prevalence,
+        reconcile_archive_with_feed,
+        analysis_calendar,
+        slice_summary,
+        block_anchors,
+    ],
+)
+def test_only_the_wanted_days_of_the_feed_are_scanned(spark, partitioned_feed, job):
+    with configured(spark, FULL_TEXT):
+        plan = physical_plan(job(spark, partitioned_feed))
+    (scan,) = re.findall("FileScan.*feed_events.*", plan)
+    partitions, pushed = re.search("PartitionFilters: (.*), PushedFilters: (.*)", scan).groups()
+    assert "< 2020-05-31" in partitions and "LessThan(segment_ts,2020-05-31" in pushed
+    if job is study_slice_prevalence:
+        assert "In(actor1countrycode" in pushed
+        assert "GreaterThanOrEqual(dateadded,20200524" in pushed

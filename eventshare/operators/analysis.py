@@ -45,10 +45,14 @@ class Analysis:
         return _oldest_first(prevalence.missing_slices(self.means, self.study.calendar))
 
     def tables(self) -> dict[str, DataFrame]:
-        """All three tables by name."""
+        """All three tables by name.
+
+        Unlisted countries can be any number, so their matrix has a row per slice and country.
+        """
+        cells = self.means.select("slice_start", "country", "mean_prevalence")
         return {
             "report": self.report(),
-            "matrix": self.matrix(),
+            "matrix": cells if self.study.countries is None else self.matrix(),
             "missing_slices": self.missing_slices(),
         }
 
@@ -65,7 +69,6 @@ def analyse(daily: DataFrame, study: Study) -> Analysis:
     return Analysis(study, checkpoint(prevalence.slice_means(daily, study.calendar)))
 
 
-def delivered_days(feed: DataFrame, days: Sequence[date]) -> set[date]:
-    """Those of ``days`` on which the feed delivered at least one row."""
-    delivered = delivered_within(feed, day_spans(days)).select(delivery_day()).distinct()
-    return {day for (day,) in delivered.collect()}
+def delivered_days(feed: DataFrame, days: Sequence[date]) -> dict[date, int]:
+    """Those of ``days`` on which the feed delivered rows, and how many."""
+    return dict(delivered_within(feed, day_spans(days)).groupBy(delivery_day()).count().collect())

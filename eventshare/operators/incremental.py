@@ -1,24 +1,26 @@
 """Tables that are kept current batch by batch, without rereading the events of earlier batches."""
 
+from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import groupby
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventshare.runtime import checkpoint
-from eventshare.sources.batch_tables import MergeTable
+from eventshare.functions.dates import delivery_day
+from eventshare.operators.periods import delivered_within
+from eventshare.operators.prevalence import count_by_day, filter_groups, flag_events
+from eventshare.sources.batch_tables import BatchTable
+from eventshare.spans import day_spans, describe_days
 
+_COUNTS_KEY = ("file_day", "event_day", "country")
 _COUNTS_SCHEMA = """
-    event_day date, country string, events bigint, meetings bigint,
-    first_batch bigint, last_batch bigint
+    file_day date, event_day date, country string, events bigint, meetings bigint, batch bigint
 """
 
-# Event ids rise with time, so runs of ids share a shard and a fresh batch touches few of them.
-_IDS_PER_RUN = 10_000_000
-_EVENT_SHARDS = 256
-
 
 def batches(rows: DataFrame, time: str, cuts: Sequence[date]) -> Iterator[DataFrame]:
     """The rows before the first of ``cuts``, those from each cut to the next, and the rest."""
@@ -29,27 +31,85 @@ def batches(rows: DataFrame, time: str, cuts: Sequence[date]) -> Iterator[DataFr
     yield rows
 
 
-def _add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    counts = stored.unionByName(batch)
-    return counts.groupBy("event_day", "country").agg(
-        F.expr("sum(events) AS events"),
-        F.expr("sum(meetings) AS meetings"),
-        F.expr("min(first_batch) AS first_batch"),
-        F.expr("max(last_batch) AS last_batch"),
-    )
+class _Coverage(NamedTuple):
+    """What the feed holds for one delivery day."""
+
+    first_segment: str
+    rows: int
+
+
+def _coverage(feed: DataFrame) -> dict[date, _Coverage]:
+    days = feed.groupBy(delivery_day()).agg(F.min("segment_ts").cast("string"), F.count("*"))
+    return {day: _Coverage(*held) for day, *held in days.collect() if day is not None}
 
 
-def daily_counts_table(spark: SparkSession, root: str) -> MergeTable:
-    """Daily counts per country, in which a batch rewrites only the months that it has rows for."""
-    return MergeTable(spark, root, _COUNTS_SCHEMA, F.trunc("event_day", "month"), _add_counts)
+def _newest_counts(counts: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct("*"), "revision").alias("newest")
+    return counts.groupBy(*_COUNTS_KEY).agg(newest).select("newest.*")
 
 
-def merge_counts(table: MergeTable, daily: DataFrame, batch_number: int) -> None:
-    """Add one batch's daily counts to :func:`daily_counts_table`, unless it holds them already."""
-    label, number = f"batch-{batch_number}", F.lit(batch_number).cast("bigint")
-    if not table.has(label):
-        numbered = daily.withColumns({"first_batch": number, "last_batch": number})
-        table.apply(checkpoint(numbered), label)
+class DailyCounts:
+    """Counts per day and country, to which every row of a growing feed is added exactly once.
+
+    Each commit records how many rows of which delivery days it has counted. A day that has gained
+    rows since, being still open or getting a segment late or twice, has its share counted anew. No
+    other day's events are read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, codes: Sequence[str]) -> None:
+        self._codes = codes
+        self._table = BatchTable(spark, root, _COUNTS_SCHEMA, _newest_counts)
+
+    def read(self) -> DataFrame:
+        """The counts, with the ``first_batch`` and ``last_batch`` that contributed."""
+        return (
+            self._table.read()
+            .groupBy("event_day", "country")
+            .agg(
+                F.expr("sum(events) AS events"),
+                F.expr("sum(meetings) AS meetings"),
+                F.expr("min(batch) AS first_batch"),
+                F.expr("max(batch) AS last_batch"),
+            )
+        )
+
+    def merge(self, feed: DataFrame, cuts: Sequence[date] = (), first_batch: int = 1) -> None:
+        """Add what is new in ``feed``, in one commit for each stretch of days between ``cuts``.
+
+        The feed may lack days that were merged before, but not just a part of one.
+        """
+        noted = self._table.notes().get("days", {}).items()
+        merged = {date.fromisoformat(day): _Coverage(*held) for day, held in noted}
+        grown = self._grown_days(feed, merged)
+        for place, days in groupby(sorted(grown), lambda day: bisect_right(sorted(cuts), day)):
+            batch = {day: grown[day] for day in days}
+            rows = filter_groups(delivered_within(feed, day_spans(batch)), countries=None)
+            file_day = delivery_day().alias("file_day")
+            counts = count_by_day(flag_events(rows, self._codes), "country", file_day)
+            merged |= batch
+            self._table.apply(
+                counts.withColumn("batch", F.lit(first_batch + place)),
+                days={str(day): held for day, held in merged.items()},
+            )
+
+    @staticmethod
+    def _grown_days(feed: DataFrame, merged: dict[date, _Coverage]) -> dict[date, _Coverage]:
+        first, last = min(merged, default=date.min), max(merged, default=date.min)
+        offered = _coverage(delivered_within(feed, [(first, first), (last, date.max)]))
+        # If both ends are still there, the files' row totals vouch for the days between.
+        has_ends = offered.keys() >= {first, last}
+        total = sum(held.rows for held in (merged | offered).values())
+        if merged and not (has_ends and feed.count() == total):
+            offered = _coverage(feed)
+        grown = {day: held for day, held in offered.items() if held != merged.get(day)}
+        if partial := [
+            day
+            for day in grown.keys() & merged.keys()
+            if grown[day].rows <= merged[day].rows
+            or grown[day].first_segment > merged[day].first_segment
+        ]:
+            raise ValueError(f"The feed lacks rows already merged for {describe_days(partial)}")
+        return grown
 
 
 def event_versions(deliveries: DataFrame) -> DataFrame:
@@ -62,13 +122,12 @@ def event_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def _newest_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
+def _newest_versions(versions: DataFrame) -> DataFrame:
     """One row per event, with the values of its newest delivery, in whatever order they came."""
     times = ("first_segment_ts", "last_segment_ts")
-    values = [name for name in batch.columns if name not in ("globaleventid", *times)]
+    values = versions.drop("globaleventid", *times).columns
     return (
-        stored.unionByName(batch)
-        .groupBy("globaleventid")
+        versions.groupBy("globaleventid")
         .agg(
             F.expr("min(first_segment_ts) AS first_segment_ts"),
             F.expr("max(last_segment_ts) AS last_segment_ts"),
@@ -78,7 +137,6 @@ def _newest_versions(stored: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-def latest_events_table(spark: SparkSession, root: str, schema: StructType) -> MergeTable:
+def latest_events_table(spark: SparkSession, root: str, schema: StructType) -> BatchTable:
     """The newest version of every event. It takes batches of :func:`event_versions`."""
-    shard = F.expr(f"pmod(globaleventid DIV {_IDS_PER_RUN}, {_EVENT_SHARDS})")
-    return MergeTable(spark, root, schema, shard, _newest_versions)
+    return BatchTable(spark, root, schema, _newest_versions)

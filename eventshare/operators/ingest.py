@@ -4,7 +4,7 @@ Decisions are made per day from folder names and daily counts; the rows stay on
 """
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +16,18 @@ from eventshare.operators.analysis import delivered_days
 from eventshare.operators.periods import delivered_within
 from eventshare.runtime import checkpoint, local_frame
 from eventshare.sources.archive import Archive
-from eventshare.sources.csv_lines import read_fields
+from eventshare.sources.csv_lines import parse_lines
 from eventshare.sources.day_store import DayStore
 from eventshare.spans import day_spans, describe_days
 
 logger = logging.getLogger(__name__)
 
+# A load commits after this many days or rows, so that a stop loses no more than that.
+DAYS_PER_WRITE = 100
+_ROWS_PER_WRITE = 50_000_000
+
+QUARANTINE_COLUMNS = ("file_name", "line_id", "problem", "line_text")
+
 _PARSERS = {
     "globaleventid": parse_count,
     "nummentions": parse_count,
@@ -34,24 +40,33 @@ def _rows_of(feed: DataFrame, days: Iterable[date]) -> DataFrame:
     return delivered_within(feed, day_spans(days))
 
 
+def _steps(rows_by_day: Mapping[date, int], days_per_write: int) -> Iterator[list[date]]:
+    step: list[date] = []
+    for day in sorted(rows_by_day):
+        step.append(day)
+        if len(step) == days_per_write or sum(map(rows_by_day.get, step)) >= _ROWS_PER_WRITE:
+            yield step
+            step = []
+    if step:
+        yield step
+
+
 def load_missing_days(
-    store: DayStore, feed: DataFrame, days: Iterable[date], days_per_write: int | None = None
+    store: DayStore, feed: DataFrame, days: Iterable[date], days_per_write: int = DAYS_PER_WRITE
 ) -> dict[date, str]:
     """Write those of ``days`` that the store lacks; a stored day is never refreshed.
 
-    Returns each day's status: ``kept``, ``loaded`` or ``unavailable``. With ``days_per_write``, a
-    long backfill commits in steps, and a restart goes on after the last finished one.
+    Returns each day's status: ``kept``, ``loaded`` or ``unavailable``. The load commits in steps,
+    large days one by one, and a restart goes on after the last finished step.
     """
-    if days_per_write is not None and days_per_write < 1:
+    if days_per_write < 1:
         raise ValueError("days_per_write must be at least 1")
     stored = store.days()
     status = {day: "kept" if day in stored else "unavailable" for day in sorted(days)}
-    loadable = sorted(delivered_days(feed, [day for day in status if day not in stored]))
-    while loadable:
-        step = loadable[:days_per_write]
+    loadable = delivered_days(feed, [day for day in status if day not in stored])
+    for step in _steps(loadable, days_per_write):
         store.write(_rows_of(feed, step))
         status.update(dict.fromkeys(step, "loaded"))
-        loadable = loadable[len(step) :]
     if unavailable := [day for day in status if status[day] == "unavailable"]:
         logger.warning("The feed has no rows for %s", describe_days(unavailable))
     return status
@@ -59,17 +74,17 @@ def load_missing_days(
 
 def restore_and_top_up(
     store: DayStore,
-    archive: Archive,
+    archive: Archive | None,
     feed: DataFrame,
     days: Iterable[date],
-    days_per_write: int | None = None,
+    days_per_write: int = DAYS_PER_WRITE,
 ) -> dict[date, str]:
-    """Restore the archive if there is no store yet, then load the days still lacking.
+    """Restore the archive, if there is one but no store yet, then load the days still lacking.
 
     Returns the status of each requested day and of each day that this call ``restored``.
     """
     restored: dict[date, str] = {}
-    if not store.exists():
+    if archive is not None and not store.exists():
         store.restore(archive)
         restored = dict.fromkeys(store.days(), "restored")
     return load_missing_days(store, feed, days, days_per_write) | restored
@@ -105,16 +120,18 @@ def repair_partial_days(store: DayStore, feed: DataFrame) -> DataFrame:
     )
 
 
-def typed_events(archive: Archive) -> DataFrame:
-    """The archive's well-formed lines with every column of any header, numbers and times typed.
+def typed_lines(archive: Archive) -> DataFrame:
+    """The archive's lines with every column of any header, numbers and times typed.
 
-    A value that does not parse becomes null and keeps its row.
+    A value that does not parse becomes null and keeps its row. A line that is not well-formed has
+    only its ``file_day`` and the ``QUARANTINE_COLUMNS``, which are null for the others.
     """
     headed = archive.day_files().selectExpr("explode(header_names) AS name").distinct()
     names = {"dateadded", "actor1countrycode", "eventcode", *_PARSERS}
     names.update(row.name for row in headed.collect())
-    names -= {"", "file_day", "event_day", "added_at"}
-    return read_fields(archive.checked_lines(), sorted(names)).withColumns(
+    names -= {"", "file_day", "event_day", "added_at", *QUARANTINE_COLUMNS}
+    parsed = parse_lines(archive.checked_lines(), sorted(names), "file_name", "line_id")
+    return parsed.select("file_day", "values.*", "damage.*").withColumns(
         {
             "event_day": event_day("dateadded"),
             "added_at": event_time("dateadded"),

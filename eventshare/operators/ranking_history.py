@@ -1,13 +1,13 @@
 """A history table of each listed name's tier and score per site."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventshare.operators.sections import newest_fetch, snapshots
 from eventshare.operators.timeline import join_up_periods, with_next_time
 from eventshare.runtime import checkpoint, stage
 from eventshare.settings import DEFAULT_LAYOUT, RankingLayout
-from eventshare.sources.batch_tables import AppendTable, MergeTable
+from eventshare.sources.batch_tables import BatchTable
 
 _LISTINGS_SCHEMA = """
     url string, page_id bigint, fetched_at timestamp_ntz, fetch_day date,
@@ -17,7 +17,6 @@ _HISTORY_SCHEMA = """
     url string, name string, valid_from timestamp_ntz, valid_to timestamp_ntz,
     classification string, score_text string
 """
-_URL_SHARDS = 16
 
 _ENTRIES_BY_NAME = """
     sort_array(flatten(transform(sections, (section, i) -> transform(
@@ -36,16 +35,21 @@ _FIRST_OF_EACH_NAME = """
 """
 
 
-def _splice(stored: DataFrame, replayed: DataFrame) -> DataFrame:
-    """Cut each url's stored history off where its replayed periods begin, and attach those."""
-    since = checkpoint(replayed.groupBy("url").agg(F.expr("min(valid_from) AS since")))
-    earlier = (
-        stored.join(since, "url", "left")
-        .where("since IS NULL OR valid_from < since")
-        .withColumn("valid_to", F.least("valid_to", "since"))
-        .drop("since")
+def _splice(replays: DataFrame) -> DataFrame:
+    """Cut each replay of a url off where a later one begins, and join up what is left."""
+    later = Window.partitionBy("url").orderBy(F.desc("revision"))
+    later = later.rowsBetween(Window.unboundedPreceding, -1)
+    cuts = (
+        replays.groupBy("url", "revision")
+        .agg(F.expr("min(valid_from) AS since"))
+        .select("url", "revision", F.min("since").over(later).alias("until"))
+        .where("until IS NOT NULL")
+    )
+    periods = (
+        replays.join(cuts, ["url", "revision"], "left")
+        .where("until IS NULL OR valid_from < until")
+        .withColumn("valid_to", F.least("valid_to", "until"))
     )
-    periods = earlier.unionByName(replayed)
     return join_up_periods(periods, ["url", "name"], ["classification", "score_text"])
 
 
@@ -53,18 +57,18 @@ class RankingHistory:
     """One row per url, name and unbroken run of snapshots that give it the same tier and score.
 
     Beside the history, each snapshot's parsed listing is kept. A merge replays a url's listings
-    from its earliest new fetch on, so pages may come in any order and any number of times.
+    from its earliest new fetch on and appends just those periods, so pages may come in any order
+    and any number of times, and earlier periods are not rewritten.
     """
 
     def __init__(
         self, spark: SparkSession, root: str, layout: RankingLayout = DEFAULT_LAYOUT
     ) -> None:
-        url_shard = F.pmod(F.xxhash64("url"), F.lit(_URL_SHARDS))
         self._layout = layout
-        self._listings = AppendTable(
-            spark, f"{root}/listings", _LISTINGS_SCHEMA, F.year("fetch_day")
+        self._listings = BatchTable(
+            spark, f"{root}/listings", _LISTINGS_SCHEMA, order=["fetch_day"]
         )
-        self._history = MergeTable(spark, f"{root}/history", _HISTORY_SCHEMA, url_shard, _splice)
+        self._history = BatchTable(spark, f"{root}/history", _HISTORY_SCHEMA, _splice)
 
     def read(self) -> DataFrame:
         """The history. ``valid_to`` is null for a version that still holds."""

@@ -10,12 +10,12 @@ from eventshare.functions.dates import DAY_FILE_PREFIX
 from eventshare.operators import incremental, ingest
 from eventshare.operators.analysis import ANALYSIS_COLUMNS
 from eventshare.operators.periods import covers, with_calendar
-from eventshare.operators.prevalence import daily_counts, with_prevalence
+from eventshare.operators.prevalence import with_prevalence
 from eventshare.operators.quality import with_header_status
-from eventshare.runtime import new_folder
+from eventshare.runtime import new_folder, stage
 from eventshare.settings import DEFAULT_CALENDAR, MEETING_CODES, Calendar
-from eventshare.sources.archive import read_archive
-from eventshare.sources.csv_lines import read_fields
+from eventshare.sources.archive import find_archive, read_archive
+from eventshare.sources.csv_lines import sound_rows
 from eventshare.sources.day_files import open_downloads, skipped_lines
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.results import Results
@@ -46,14 +46,16 @@ def restore_and_top_up(
     data_dir: str,
     calendar: Calendar = DEFAULT_CALENDAR,
     store: str | None = None,
-    days_per_write: int | None = None,
+    days_per_write: int = ingest.DAYS_PER_WRITE,
+    prefix: str = DAY_FILE_PREFIX,
 ) -> DataFrame:
     """Restore the archive into a new store, then load every calendar day still lacking.
 
-    Returns each day's status (restored, loaded, unavailable or, on a rerun, kept) and its rows.
+    Returns each day's status (restored, loaded, unavailable or, on a rerun, kept) and its rows. The
+    archive is optional, and the store may be a folder of downloaded files named with ``prefix``.
     """
-    day_store = DayStore(spark, store or new_folder(spark, "store"))
-    archive, feed = read_archive(spark, data_dir), read_feed(spark, data_dir)
+    day_store = DayStore(spark, store or new_folder(spark, "store"), prefix)
+    archive, feed = find_archive(spark, data_dir), read_feed(spark, data_dir)
     status = ingest.restore_and_top_up(day_store, archive, feed, calendar.days(), days_per_write)
     return with_calendar(ingest.load_report(spark, day_store, status), calendar).select(
         "file_day", covers("file_day").alias("in_calendar"), "status", "stored_rows"
@@ -65,13 +67,14 @@ def load_missing_days(
     data_dir: str,
     calendar: Calendar = DEFAULT_CALENDAR,
     store: str | None = None,
-    days_per_write: int | None = None,
+    days_per_write: int = ingest.DAYS_PER_WRITE,
+    prefix: str = DAY_FILE_PREFIX,
 ) -> DataFrame:
     """Load only the calendar days that the store lacks, leaving stored days as they are.
 
     Returns each calendar day's status (kept, loaded or unavailable) and its rows in the store.
     """
-    day_store = DayStore(spark, store or new_folder(spark, "store"))
+    day_store = DayStore(spark, store or new_folder(spark, "store"), prefix)
     feed = read_feed(spark, data_dir)
     status = ingest.load_missing_days(day_store, feed, calendar.days(), days_per_write)
     return ingest.load_report(spark, day_store, status)
@@ -90,14 +93,16 @@ def write_daily_partitions(
     return rows.withColumn("globaleventid", F.col("globaleventid").cast("bigint"))
 
 
-def repair_partial_days(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+def repair_partial_days(
+    spark: SparkSession, data_dir: str, store: str | None = None, prefix: str = DAY_FILE_PREFIX
+) -> DataFrame:
     """Replace stored days that were saved before all their segments had arrived.
 
-    A store that does not exist yet is first restored from the archive.
+    A store that does not exist yet is first restored from the archive, if there is one.
     """
-    day_store = DayStore(spark, store or new_folder(spark, "store"))
-    if not day_store.exists():
-        day_store.restore(read_archive(spark, data_dir))
+    day_store = DayStore(spark, store or new_folder(spark, "store"), prefix)
+    if not day_store.exists() and (archive := find_archive(spark, data_dir)):
+        day_store.restore(archive)
     return ingest.repair_partial_days(day_store, read_feed(spark, data_dir))
 
 
@@ -116,16 +121,15 @@ def scan_events_csv(
     """
     files = open_downloads(spark, data_dir, downloads, prefix)
     paths = files.paths()
-    headers = files.headers(paths)
-    checked = files.check(files.lines(paths), headers)
+    parsed = stage(files.parse(files.lines(paths), columns))
     odd_headers = (
-        with_header_status(headers)
+        with_header_status(files.headers(paths))
         .where("header_status != 'usual'")
         .select("file_name", "header_status", "header_line")
     )
-    findings = {"odd_headers": odd_headers, "skipped_lines": skipped_lines(checked)}
+    findings = {"odd_headers": odd_headers, "skipped_lines": skipped_lines(parsed)}
     Results(spark, output).publish(findings)
-    return read_fields(checked, columns)
+    return sound_rows(parsed)
 
 
 def scan_selected_days(
@@ -138,8 +142,8 @@ def scan_selected_days(
     skip_missing: bool = True,
 ) -> DataFrame:
     """Read only the calendar's days from ``downloads``, or else from the unpacked archive."""
-    files = open_downloads(spark, data_dir, downloads, prefix)
-    return files.read(columns, calendar.days(), skip_missing)
+    folder = open_downloads(spark, data_dir, downloads, prefix).folder
+    return DayStore(spark, folder, prefix).read(columns, calendar.days(), skip_missing)
 
 
 def convert_archive_to_columnar(
@@ -149,14 +153,14 @@ def convert_archive_to_columnar(
 
     Publishes ``events`` and ``quarantine``, the lines that are not well-formed, under ``output``.
     """
-    archive = read_archive(spark, data_dir)
-    damaged = archive.checked_lines().where("problem IS NOT NULL")
-    tables = {
-        "events": ingest.typed_events(archive).hint("rebalance", "event_day"),
-        "quarantine": damaged.select("file_name", "line_id", "problem", "line_text"),
+    lines = ingest.typed_lines(read_archive(spark, data_dir)).hint("rebalance", "event_day")
+    columns = {
+        "events": lines.drop(*ingest.QUARANTINE_COLUMNS).columns,
+        "quarantine": ingest.QUARANTINE_COLUMNS,
     }
-    published = Results(spark, output).publish(tables, split_by={"events": "event_day"})
-    return published["events"].select(
+    results, table_name = Results(spark, output), F.expr("nvl2(problem, 'quarantine', 'events')")
+    results.publish_sorted_out(lines, table_name, columns, split_by=["event_day"])
+    return results.read("events").select(
         "file_day",
         "event_day",
         "added_at",
@@ -178,14 +182,12 @@ def merge_daily_counts(
 ) -> DataFrame:
     """Add batches to a stored table of daily counts, so that late rows correct old days.
 
-    The feed is cut into batches at the delivery days ``cuts``, numbered from ``first_batch``. A
-    number that the table already holds is skipped. To merge later deliveries, add a cut where they
-    begin, or pass a feed of only those with the next free number.
+    The feed is cut into batches at the delivery days ``cuts``, numbered from ``first_batch``. Only
+    what the table has not counted yet is merged, so the job can be run again whenever the feed has
+    grown, with the same cuts or others.
     """
-    table = incremental.daily_counts_table(spark, store or new_folder(spark, "daily-counts"))
-    batches = incremental.batches(read_feed(spark, data_dir), "segment_ts", cuts)
-    for number, batch in enumerate(batches, first_batch):
-        incremental.merge_counts(table, daily_counts(batch, codes, countries=None), number)
+    table = incremental.DailyCounts(spark, store or new_folder(spark, "daily-counts"), codes)
+    table.merge(read_feed(spark, data_dir), cuts, first_batch)
     return with_prevalence(table.read()).select(
         "event_day", "country", "events", "meetings", "prevalence", "first_batch", "last_batch"
     )

@@ -1,6 +1,7 @@
 """Jobs that check the data."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventshare.operators import prevalence, quality, series
 from eventshare.settings import DEFAULT_STUDY, EVERY_COUNTRY, Study
@@ -17,12 +18,11 @@ def validate_feed(spark: SparkSession, data_dir: str, output: str | None = None)
     checked = quality.check_feed(
         read_feed(spark, data_dir), read_table(spark, data_dir, "event_codes")
     )
-    tables = {
-        "clean": checked.where("size(reasons) = 0").drop("reasons"),
-        "quarantine": checked.where("size(reasons) > 0"),
-    }
-    quarantine = Results(spark, output).publish(tables)["quarantine"]
-    return quarantine.select(
+    columns = {"clean": checked.drop("reasons").columns, "quarantine": checked.columns}
+    table_name = F.expr("if(size(reasons) = 0, 'clean', 'quarantine')")
+    results = Results(spark, output)
+    results.publish_sorted_out(checked, table_name, columns)
+    return results.read("quarantine").select(
         "globaleventid", "segment_ts", "dateadded", "actor1countrycode", "eventcode", "reasons"
     )
 

@@ -24,7 +24,7 @@ from eventshare.settings import (
     MEETING_CODES,
     Study,
 )
-from eventshare.sources.archive import read_archive
+from eventshare.sources.archive import find_archive
 from eventshare.sources.day_files import open_downloads
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.results import Results
@@ -48,18 +48,21 @@ def ingest_and_report(
     store: str | None = None,
     output: str | None = None,
     skip_unavailable: bool = False,
+    days_per_write: int = ingest.DAYS_PER_WRITE,
+    prefix: str = DAY_FILE_PREFIX,
 ) -> DataFrame:
     """Run everything: restore the archive, load missing days, read them back and report.
 
-    The archive is restored only into a ``store`` that does not exist yet, and no day is loaded
-    twice, so a rerun only redoes the analysis. A calendar day that neither archive nor feed has
-    raises ``MissingDaysError`` unless ``skip_unavailable`` is set. Publishes the same tables as
+    The archive is optional, and is restored only into a ``store`` that does not exist yet. The
+    store may hold streamed days, and downloaded files named with ``prefix``. No day is loaded
+    twice, so a rerun only redoes the analysis. A calendar day that is nowhere to be had raises
+    ``MissingDaysError`` unless ``skip_unavailable`` is set. Publishes the same tables as
     :func:`similarity_report`.
     """
     days = study.calendar.days()
-    day_store = DayStore(spark, store or new_folder(spark, "store"))
+    day_store = DayStore(spark, store or new_folder(spark, "store"), prefix)
     status = ingest.restore_and_top_up(
-        day_store, read_archive(spark, data_dir), read_feed(spark, data_dir), days
+        day_store, find_archive(spark, data_dir), read_feed(spark, data_dir), days, days_per_write
     )
     events = day_store.read(ANALYSIS_COLUMNS, days, skip_missing=skip_unavailable)
     analysis = analyse(prevalence.daily_counts(events, study.codes, study.countries), study)
@@ -87,7 +90,7 @@ def similarity_report(
     Publishes ``report``, ``matrix``, ``missing_slices`` and ``unavailable_days`` under ``output``.
     """
     feed, days = read_feed(spark, data_dir), study.calendar.days()
-    unavailable = sorted(set(days) - delivered_days(feed, days))
+    unavailable = sorted(set(days) - set(delivered_days(feed, days)))
     if unavailable:
         logger.warning("Nothing was delivered on %s", describe_days(unavailable))
     return _publish(analyse(prevalence.study_counts(feed, study), study), unavailable, output)
@@ -102,15 +105,16 @@ def report_from_day_files(
     skip_missing: bool = True,
     output: str | None = None,
 ) -> DataFrame:
-    """Run the analysis on a folder of daily CSV files as it stands, without feed or store.
+    """Run the analysis on a folder of daily CSV files as it stands, without the feed.
 
     Reads ``downloads``, or else the unpacked archive, and publishes the same tables as
     :func:`similarity_report`.
     """
-    files, days = open_downloads(spark, data_dir, downloads, prefix), study.calendar.days()
+    files = DayStore(spark, open_downloads(spark, data_dir, downloads, prefix).folder, prefix)
+    days = study.calendar.days()
     events = files.read(ANALYSIS_COLUMNS, days, skip_missing)
     analysis = analyse(prevalence.daily_counts(events, study.codes, study.countries), study)
-    return _publish(analysis, sorted(set(days) - set(files.paths())), output)
+    return _publish(analysis, sorted(set(days) - files.days()), output)
 
 
 def prevalence_matrix(

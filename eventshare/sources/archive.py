@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from eventshare.functions.dates import DAY_FILE_PREFIX, day_of_file_name
 from eventshare.functions.evaluation import once
 from eventshare.sources.csv_lines import check_lines, with_header_names
-from eventshare.sources.tables import read_table
+from eventshare.sources.tables import has_table, read_table
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,8 @@ class Archive:
         with a blank line, so that its first row is never mistaken for one.
         """
         files = self.day_files()
-        headers = files.selectExpr("file_day", "coalesce(header_line, '') AS line_text")
+        as_saved = "coalesce(header_line, '') || if(is_crlf, chr(13), '') AS line_text"
+        headers = files.selectExpr("file_day", as_saved)
         lines = self.lines.join(files, "file_name").select("file_day", "line_id", "line_text")
         order = [F.asc("file_day"), F.asc_nulls_first("line_id")]
         (
@@ -58,3 +59,8 @@ def read_archive(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(
         read_table(spark, data_dir, "archive_files"), read_table(spark, data_dir, "archive_lines")
     )
+
+
+def find_archive(spark: SparkSession, data_dir: str) -> Archive | None:
+    """The archive in a data folder, if it has one."""
+    return read_archive(spark, data_dir) if has_table(spark, data_dir, "archive_files") else None

@@ -1,96 +1,105 @@
-"""Parquet tables that take in labelled batches exactly once."""
+"""A Parquet table that takes in batches exactly once, at a cost that follows the batch."""
 
-from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventshare.runtime import local_frame
-from eventshare.sources.revisions import Folder, Revisions
+from eventshare.sources.revisions import Folder, Revisions, due_for_compaction
 
 _SHARD = "shard"
+_LABEL = "batch"
 
 
-class BatchTable(ABC):
-    """A table split into shards, of which a batch reads and writes only those that it touches.
+class BatchTable:
+    """Each batch is appended as a run of files, and small runs are folded into later ones.
 
-    ``shard`` gives each row a non-null date or integer with few distinct values, such as a month
-    or a hash bucket. Rows that must meet when a batch is applied have to share a shard. A large
-    shard is written by several tasks.
+    ``merge`` turns several versions of a row into one. It is applied to every run that is written,
+    and on reading to the shards that have more than one run, so it must give the same result
+    whether it sees runs all at once or a few at a time. Its rows have an extra column ``revision``,
+    which is greater for newer runs. Without ``merge``, rows are simply kept.
+
+    ``shard`` gives each row a non-null date or integer with few distinct values, such as a month.
+    Rows that ``merge`` has to see together must share it. Files are sorted by ``order``, so that
+    filters on those columns can skip most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: StructType | str, shard: Column
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: StructType | str,
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+        shard: Column | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._revisions = Revisions(spark, root)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._shard = shard
-
-    @abstractmethod
-    def _live(self, folders: list[Folder]) -> list[Folder]:
-        """Which of a shard's folders, oldest first, hold its current rows."""
-
-    @abstractmethod
-    def _rows_to_write(self, batch: DataFrame) -> DataFrame:
-        """What the batch adds to the table's folder."""
+        self._merge = merge or (lambda rows: rows)
+        self._shard = F.lit(0) if shard is None else shard
+        self._order = order
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table, or only the shards that the rows of ``near`` fall into."""
-        shards = self._revisions.partitions(_SHARD)
+        shards = self._revisions.current().partitions()
         if shards and near is not None:
             touched = near.select(self._shard.cast("string")).distinct().collect()
             shards = {value: shards[value] for (value,) in touched if value in shards}
-        paths = [folder.path for folders in shards.values() for folder in self._live(folders)]
-        if not paths:
-            return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
-
-    def has(self, label: str) -> bool:
-        """Whether the batch with this label is already in the table."""
-        return self._revisions.has(label)
-
-    def apply(self, batch: DataFrame, label: str | None = None) -> None:
-        """Take in a batch wholly or not at all. A label that was applied before is skipped."""
-        if label is not None and self.has(label):
-            return
-        rows = self._rows_to_write(batch.select(*self._schema.names))
-        with self._revisions.add(label or "unlabelled") as path:
-            sharded = rows.withColumn(_SHARD, self._shard).hint("rebalance", _SHARD)
-            sharded.write.partitionBy(_SHARD).parquet(path)
-
-
-class MergeTable(BatchTable):
-    """A table whose touched shards are rewritten as ``combine(stored rows, batch rows)``."""
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        schema: StructType | str,
-        shard: Column,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-    ) -> None:
-        super().__init__(spark, root, schema, shard)
-        self._combine = combine
-
-    def _live(self, folders: list[Folder]) -> list[Folder]:
-        return folders[-1:]
-
-    def _rows_to_write(self, batch: DataFrame) -> DataFrame:
-        return self._combine(self.read(near=batch), batch)
+        settled = [runs[0] for runs in shards.values() if len(runs) == 1]
+        layered = [run for runs in shards.values() if len(runs) > 1 for run in runs]
+        rows = self._scan(settled).drop("revision")
+        return rows.union(self._merged(self._scan(layered))) if layered else rows
+
+    def notes(self) -> dict:
+        """The notes that were committed with the batches; a newer one replaces its namesake."""
+        return self._revisions.current().notes
+
+    def has(self, number: int) -> bool:
+        """Whether the batch with this number, or a later one, is already in the table."""
+        return number <= self.notes().get("last_batch", -1)
+
+    def apply(self, batch: DataFrame, number: int | None = None, **notes: object) -> None:
+        """Take in a batch and its ``notes`` wholly or not at all, unless its ``number`` is old."""
+        if number is not None:
+            if self.has(number):
+                return
+            notes["last_batch"] = number
+        self._write(batch, due_for_compaction, notes)
+
+    def compact(self) -> None:
+        """Rewrite every shard as one run, after which reading needs no merging."""
+        self._write(self._scan([]), lambda runs: runs if len(runs) > 1 else [], {})
 
     def superseded(self) -> list[str]:
         """The folders that no reader needs any more, for a retention job to remove."""
-        return self._revisions.superseded(_SHARD)
+        return self._revisions.superseded()
 
+    def _scan(self, runs: list[Folder]) -> DataFrame:
+        schema = StructType([*self._schema, StructField("revision", LongType())])
+        if not runs:
+            return local_frame(self._spark, [], schema)
+        return self._spark.read.schema(schema).parquet(*(run.path for run in runs))
 
-class AppendTable(BatchTable):
-    """A table to which every batch adds its rows."""
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._merge(rows).select(*self._schema.names)
 
-    def _live(self, folders: list[Folder]) -> list[Folder]:
-        return folders
-
-    def _rows_to_write(self, batch: DataFrame) -> DataFrame:
-        return batch
+    def _write(
+        self, batch: DataFrame, choose: Callable[[list[Folder]], list[Folder]], notes: dict
+    ) -> None:
+        with self._revisions.add(_LABEL) as (path, commit):
+            folded = [run for runs in commit.partitions().values() for run in choose(runs)]
+            revision = F.lit(commit.number).cast("long")
+            rows = self._scan(folded).union(batch.select(*self._schema.names, revision))
+            (
+                self._merged(rows)
+                .withColumns({"revision": revision, _SHARD: self._shard})
+                .hint("rebalance", _SHARD)
+                .sortWithinPartitions(_SHARD, *self._order)
+                .write.partitionBy(_SHARD)
+                .parquet(path)
+            )
+            commit.replace(folded, self._revisions.written_to(path, _LABEL))
+            commit.notes |= notes

@@ -2,12 +2,14 @@
 
 Spark's CSV reader maps columns by position, pads short lines and forgives open quotes. Saved
 files need the opposite: their headers drift, and a damaged line must be set aside, not guessed at.
-A field may be in double quotes, with inner quotes doubled; backslashes are plain text.
+A field may be in double quotes, with inner quotes doubled; backslashes are plain text. Only a line
+feed ends a line. A carriage return is text too, except before the line feeds of a file whose header
+has one there.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventshare.functions.evaluation import once
@@ -36,13 +38,19 @@ _PROBLEM = """
 """
 
 
+def _without_line_end(line: str) -> Column:
+    ends_in_return = f"is_crlf AND endswith({line}, chr(13))"
+    return F.expr(f"if({ends_in_return}, left({line}, length({line}) - 1), {line})")
+
+
 def _with_fields(rows: DataFrame, line: str) -> DataFrame:
-    pieces = rows.withColumn("pieces", F.split(line, '"'))
+    pieces = rows.withColumn(line, _without_line_end(line)).withColumn("pieces", F.split(line, '"'))
     return pieces.withColumn("fields", once(F.expr(_FIELDS))).drop("pieces")
 
 
 def with_header_names(files: DataFrame) -> DataFrame:
-    """Add ``header_names``, the lower-cased names in ``header_line``; null if it is unreadable."""
+    """Add ``is_crlf`` and the lower-cased ``header_names``, which are null if unreadable."""
+    files = files.withColumn("is_crlf", F.expr("endswith(header_line, chr(13))"))
     names = F.expr(f"transform(fields, field -> lower({_UNQUOTE.format('field')}))")
     return _with_fields(files, "header_line").withColumn("header_names", names).drop("fields")
 
@@ -50,19 +58,37 @@ def with_header_names(files: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``fields`` and its ``problem``, which is null if it is well-formed.
 
-    ``lines`` holds ``line_text`` beside its file's ``header_line`` and ``header_names``.
+    ``lines`` holds ``line_text`` beside the columns of its file's :func:`with_header_names`.
     """
     return _with_fields(lines, "line_text").withColumn("problem", F.expr(_PROBLEM))
 
 
-def read_fields(checked: DataFrame, names: Sequence[str]) -> DataFrame:
-    """``file_day`` and the named fields of the well-formed lines; null if empty or absent."""
+def parse_lines(checked: DataFrame, names: Sequence[str], *origin: Column | str) -> DataFrame:
+    """Per line: its ``file_day``, and either its named ``values`` or else its ``damage``.
+
+    A value is null if its field is empty or absent. The damage is the line's ``problem``, its
+    ``line_text`` and the ``origin`` columns.
+    """
     found = [f"field_{number}" for number in range(len(names))]
     places = (F.array_position("header_names", name.lower()).cast("int") - 1 for name in names)
+    damage = F.when(F.col("problem").isNotNull(), F.struct("problem", "line_text", *origin))
+    values = (
+        F.expr(f"nullif({_UNQUOTE.format(field)}, '')").alias(name)
+        for field, name in zip(found, names)
+    )
     return (
-        checked.where("problem IS NULL")
-        .select("file_day", *(F.get("fields", place) for place in places))
-        .toDF("file_day", *found)
-        .selectExpr("file_day", *(f"nullif({_UNQUOTE.format(field)}, '')" for field in found))
-        .toDF("file_day", *names)
+        checked.select("file_day", damage, *(F.get("fields", place) for place in places))
+        .toDF("file_day", "damage", *found)
+        .select("file_day", "damage", F.when(F.isnull("damage"), F.struct(*values)).alias("values"))
     )
+
+
+def sound_rows(parsed: DataFrame) -> DataFrame:
+    """``file_day`` and the values of the well-formed lines of :func:`parse_lines`."""
+    return parsed.where("damage IS NULL").select("file_day", "values.*")
+
+
+def read_fields(checked: DataFrame, names: Sequence[str]) -> DataFrame:
+    """``file_day`` and the named fields of the well-formed lines; null if empty or absent."""
+    sound = checked.where("problem IS NULL").withColumn("problem", F.lit(None).cast("string"))
+    return sound_rows(parse_lines(sound, names))

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date
 from posixpath import basename
@@ -12,10 +13,10 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventshare.functions.dates import DAY_FILE_PREFIX, daily_file_name, day_of_file_name
+from eventshare.functions.dates import DAY_FILE_PREFIX, daily_file_name
 from eventshare.runtime import local_frame, new_folder
 from eventshare.sources.archive import Archive, read_archive
-from eventshare.sources.csv_lines import check_lines, read_fields, with_header_names
+from eventshare.sources.csv_lines import check_lines, parse_lines, read_fields, with_header_names
 from eventshare.sources.files import Files
 from eventshare.sources.tables import file_stream
 from eventshare.spans import describe_days
@@ -24,6 +25,8 @@ logger = logging.getLogger(__name__)
 
 T = TypeVar("T")
 
+_HEADER_READERS = 16
+
 
 class MissingDaysError(FileNotFoundError):
     """Some requested days have no file."""
@@ -46,24 +49,34 @@ def choose_days(
     return {day: entry for day, entry in available.items() if day in wanted}
 
 
-def read_headers(spark: SparkSession, files: Files, paths: Mapping[date, str]) -> DataFrame:
-    """The header of each day's file, or of the first part of its folder: one line per day."""
-    headers = []
-    for day, path in paths.items():
-        parts = files.glob(f"{path}/part-*") or [path]
+class Headers:
+    """Reads the headers of days' files, several at a time and each once only."""
+
+    def __init__(self, spark: SparkSession, files: Files) -> None:
+        self._spark, self._files = spark, files
+        self._known: dict[str, tuple[str, str | None]] = {}
+
+    def of(self, paths: Mapping[date, str]) -> DataFrame:
+        """The header of each day's file, or of the first part of its folder: one line per day."""
+        unread = list(set(paths.values()) - set(self._known))
+        with ThreadPoolExecutor(_HEADER_READERS) as pool:
+            self._known.update(zip(unread, pool.map(self._read, unread)))
+        headers = [(day, *self._known[path]) for day, path in paths.items()]
+        schema = "file_day date, first_part string, header_line string"
+        return with_header_names(local_frame(self._spark, headers, schema))
+
+    def _read(self, path: str) -> tuple[str, str | None]:
+        parts = self._files.glob(f"{path}/part-*") or [path]
         first = min(parts, key=lambda part: (len(part), part))
-        headers.append((day, basename(first), files.first_line(first) or None))
-    schema = "file_day date, first_part string, header_line string"
-    return with_header_names(local_frame(spark, headers, schema))
+        return basename(first), self._files.first_line(first) or None
 
 
-def skipped_lines(checked: DataFrame) -> DataFrame:
-    """The lines of :meth:`DayFiles.check` that are not well-formed, and how often each occurs."""
-    holds_header = "part = first_part AND line_text = coalesce(header_line, '')"
+def skipped_lines(parsed: DataFrame, copies: str = "1") -> DataFrame:
+    """The damaged lines of :meth:`DayFiles.parse`, each row of which stands for ``copies``."""
     return (
-        checked.where("problem IS NOT NULL")
-        .groupBy("file_day", "problem", "line_text")
-        .agg(F.expr(f"count(*) - max(int({holds_header})) AS copies"))
+        parsed.where("damage IS NOT NULL")
+        .groupBy("file_day", "damage.problem", "damage.line_text")
+        .agg(F.expr(f"sum({copies}) - max(int(damage.may_be_header)) AS copies"))
         .where("copies > 0")
     )
 
@@ -89,10 +102,11 @@ class DayFiles:
         if quote(prefix, safe="") != prefix:
             raise ValueError(f"A prefix may hold only letters, digits and '_.-~', got {prefix!r}")
         self._spark = spark
-        self._folder = folder.rstrip("/")
+        self.folder = folder.rstrip("/")
         self._prefix = prefix
         self._files = Files(spark, folder)
-        self._pattern = f"{self._folder}/{prefix}{'[0-9]' * 8}.csv"
+        self._headers = Headers(spark, self._files)
+        self._pattern = f"{self.folder}/{prefix}{'[0-9]' * 8}.csv"
 
     def paths(
         self, days: Iterable[date] | None = None, skip_missing: bool = False
@@ -110,40 +124,36 @@ class DayFiles:
         absent = archive.day_files().join(present, "file_day", "left_anti")
         if absent.isEmpty():
             return
-        staging = f"{self._folder}/_unpacking-{uuid.uuid4().hex}"
-        Archive(absent.select(archive.files.columns), archive.lines, archive.prefix).unpack(staging)
+        staging = f"{self.folder}/_unpacking-{uuid.uuid4().hex}"
+        wanted = archive.files.join(absent.select("file_name"), "file_name", "left_semi")
+        Archive(wanted, archive.lines, archive.prefix).unpack(staging)
         self._files.discard_at_exit(staging)
         for folder in self._files.glob(f"{staging}/file_day=*"):
             digits = folder.rpartition("=")[2].replace("-", "")
             parts = self._files.glob(f"{folder}/part-*")
             source = parts[0] if len(parts) == 1 else folder
-            self._files.move(source, f"{self._folder}/{self._prefix}{digits}.csv")
+            self._files.move(source, f"{self.folder}/{self._prefix}{digits}.csv")
 
     def headers(self, paths: Mapping[date, str]) -> DataFrame:
         """The ``file_name`` and header of each of the given files."""
         file_name = daily_file_name("file_day", self._prefix)
-        return read_headers(self._spark, self._files, paths).withColumn("file_name", file_name)
-
-    def days_of(self, lines: DataFrame) -> list[date]:
-        """The days of the files that ``lines`` come from."""
-        names = lines.select("file_name").distinct()
-        days = names.select(day_of_file_name("file_name", self._prefix)).collect()
-        return [day for (day,) in days if day is not None]
+        return self._headers.of(paths).withColumn("file_name", file_name)
 
     def lines(self, paths: Mapping[date, str]) -> DataFrame:
         """Every line of the given files, headers included."""
-        text = self._spark.read.text(list(paths.values()), recursiveFileLookup=True)
+        text = self._spark.read.text(list(paths.values()), lineSep="\n", recursiveFileLookup=True)
         return _with_file_names(text)
 
     def stream_lines(self, files_per_batch: int | None = None) -> DataFrame:
         """Every line of every day file, as the files land."""
         reader = file_stream(self._spark, files_per_batch)
-        return _with_file_names(reader.text(self._pattern, recursiveFileLookup=True))
+        return _with_file_names(reader.text(self._pattern, lineSep="\n", recursiveFileLookup=True))
 
-    @staticmethod
-    def check(lines: DataFrame, headers: DataFrame) -> DataFrame:
-        """Check each line against the header of its file."""
-        return check_lines(lines.join(headers, "file_name"))
+    def parse(self, lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Give each of ``lines`` its values under the header of its file, or else its damage."""
+        checked = check_lines(lines.join(self.headers(self.paths()), "file_name"))
+        may_be_header = "part = first_part AND line_text = coalesce(header_line, '')"
+        return parse_lines(checked, columns, F.expr(may_be_header).alias("may_be_header"))
 
     def read(
         self,
@@ -153,7 +163,8 @@ class DayFiles:
     ) -> DataFrame:
         """``file_day`` and the named columns, as text, opening only the requested days' files."""
         paths = self.paths(days, skip_missing)
-        return read_fields(self.check(self.lines(paths), self.headers(paths)), columns)
+        lines = self.lines(paths).join(self.headers(paths), "file_name")
+        return read_fields(check_lines(lines), columns)
 
 
 def open_downloads(

@@ -1,20 +1,25 @@
-"""The store of daily CSV files, in which a day is always wholly present or wholly absent."""
+"""The store of daily CSV files, in which every write counts wholly or not at all."""
 
 import csv
-from collections.abc import Iterable, Mapping, Sequence
+import logging
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
-from functools import reduce
+from functools import cached_property, reduce
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from eventshare.functions.dates import delivery_day
+from eventshare.functions.dates import DAY_FILE_PREFIX, delivery_day
 from eventshare.runtime import local_frame
 from eventshare.sources.archive import Archive
 from eventshare.sources.csv_lines import check_lines, read_fields
-from eventshare.sources.day_files import choose_days, read_headers
-from eventshare.sources.revisions import Folder, Revisions
+from eventshare.sources.day_files import DayFiles, Headers, choose_days
+from eventshare.sources.revisions import Folder, Revisions, due_for_compaction
+from eventshare.spans import describe_days
+
+logger = logging.getLogger(__name__)
 
 # Spark's defaults would trim spaces, treat backslashes as escapes and cut times to milliseconds.
 _CSV_DIALECT = {
@@ -25,17 +30,16 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-CSV_WRITE_OPTIONS = {
+_CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     # A value may hold a line break, so readers cannot split a file and it has to be small.
     "maxRecordsPerFile": 400_000,
 }
-CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
-_RESTORED = "archive"
-_WRITTEN = "feed"
+_DOWNLOADED, _RESTORED, _WRITTEN, _STREAMED = "download", "archive", "feed", "stream"
 
 
 def split_by_day(events: DataFrame) -> DataFrame:
@@ -43,43 +47,65 @@ def split_by_day(events: DataFrame) -> DataFrame:
     return events.withColumn("file_day", delivery_day()).hint("rebalance", "file_day")
 
 
+def _write_csv(events: DataFrame, path: str) -> None:
+    split_by_day(events).write.partitionBy("file_day").options(**_CSV_WRITE_OPTIONS).csv(path)
+
+
 class DayStore:
-    """Days of events under ``root``, each in a folder ``file_day=<day>`` of some revision.
+    """Days of events under ``root``, however they came there.
 
-    Restored days are kept exactly as they were saved, damage included, and are read line by line.
-    Days written from the feed are sound CSV and are read by Spark's CSV reader.
+    A day is one or more folders ``file_day=<day>`` in revisions, or else a downloaded file
+    ``<prefix>yyyyMMdd.csv`` that lies in ``root`` itself. Downloaded and restored days are kept
+    exactly as they were saved, damage included, and are read line by line. Days written from the
+    feed or by a stream are sound CSV and are read by Spark's CSV reader.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = DAY_FILE_PREFIX) -> None:
         self._spark = spark
         self._revisions = Revisions(spark, root)
-
-    def _folders(self) -> dict[date, Folder]:
-        partitions = self._revisions.partitions("file_day")
-        return {date.fromisoformat(day): folders[-1] for day, folders in partitions.items()}
+        self._downloads = DayFiles(spark, root, prefix)
+        self._headers = Headers(spark, self._revisions.files)
 
     def exists(self) -> bool:
-        """Whether any write to the store has finished."""
-        return bool(self._revisions.committed())
+        """Whether any write to the store has finished, or it holds downloaded files."""
+        return self._revisions.current().number > 0 or bool(self._downloaded)
 
     def days(self) -> set[date]:
-        """The stored days, learned from folder names alone."""
+        """The stored days, learned without opening their files."""
         return set(self._folders())
 
     def superseded(self) -> list[str]:
         """The folders of replaced days, for a retention job to remove."""
-        return self._revisions.superseded("file_day")
+        return self._revisions.superseded()
 
     def restore(self, archive: Archive) -> None:
         """Store the archive's day files unchanged."""
-        with self._revisions.add(_RESTORED) as path:
-            archive.unpack(path)
+        self._replace_days(_RESTORED, archive.unpack)
 
     def write(self, events: DataFrame) -> None:
         """Store feed rows under their file day, replacing those days and no others."""
-        with self._revisions.add(_WRITTEN) as path:
-            writer = split_by_day(events).write.partitionBy("file_day")
-            writer.options(**CSV_WRITE_OPTIONS).csv(path)
+        self._replace_days(_WRITTEN, lambda path: _write_csv(events, path))
+
+    def append(self, events: DataFrame, number: int) -> None:
+        """Add a stream's batch of feed rows to their days, unless its ``number`` is old.
+
+        A day that was stored whole may hold these rows already, so it is left alone; a repair
+        brings it up to date. A streamed day's small files are merged as it grows.
+        """
+        if number <= self._revisions.current().notes.get("last_batch", -1):
+            return
+        stored = self._folders()
+        whole = [day for day, folders in stored.items() if folders[0].label != _STREAMED]
+        if whole:
+            logger.info("Not appending to days that were stored whole: %s", describe_days(whole))
+            events = events.where(~delivery_day().isin(whole))
+        folded = [run for day in stored.keys() - whole for run in due_for_compaction(stored[day])]
+        if folded:
+            events = events.union(self._scan_csv(folded, events.schema).drop("file_day"))
+        with self._revisions.add(_STREAMED) as (path, commit):
+            _write_csv(events, path)
+            commit.replace(folded, self._revisions.written_to(path, _STREAMED))
+            commit.notes["last_batch"] = number
 
     def read(
         self,
@@ -92,56 +118,79 @@ class DayStore:
         Only the requested days are opened. One that is not stored raises ``MissingDaysError``,
         or is logged and left out under ``skip_missing``.
         """
-        restored, written = self._locate(days, skip_missing)
-        parts = [self._read_written(written, columns)]
-        if restored:
-            headers = read_headers(self._spark, self._revisions.files, restored)
-            lines = self._read_restored(restored).join(headers, "file_day")
-            parts.append(read_fields(check_lines(lines), columns))
-        return reduce(DataFrame.union, parts)
+        folders = self._locate(days, skip_missing)
+        saved = (read_fields(check_lines(lines), columns) for lines in self._saved_lines(folders))
+        return reduce(DataFrame.union, saved, self._read_written(folders, columns))
 
     def row_counts(self, days: Iterable[date]) -> DataFrame:
         """``stored_rows`` of each given day that is stored: all it holds below its header."""
-        restored, written = self._locate(self.days().intersection(days), skip_missing=False)
-        rows = self._read_written(written, [])
+        folders = self._locate(self.days().intersection(days), skip_missing=False)
+        rows = self._read_written(folders, [])
         counts = rows.groupBy("file_day").agg(F.expr("count(*) AS stored_rows"))
-        if not restored:
-            return counts
-        lines = self._read_restored(restored)
-        return counts.union(lines.groupBy("file_day").agg(F.expr("count(*) - 1")))
-
-    def _locate(
-        self, days: Iterable[date] | None, skip_missing: bool
-    ) -> tuple[dict[date, str], list[Folder]]:
-        chosen = choose_days(self._folders(), days, skip_missing)
-        restored = {day: folder.path for day, folder in chosen.items() if folder.label == _RESTORED}
-        return restored, [folder for folder in chosen.values() if folder.label == _WRITTEN]
+        for lines in self._saved_lines(folders):
+            counts = counts.union(lines.groupBy("file_day").agg(F.expr("count(*) - 1")))
+        return counts
 
-    def _read_restored(self, paths: Mapping[date, str]) -> DataFrame:
-        reader = self._spark.read.option("basePath", self._revisions.root)
-        text = reader.schema("value string, file_day date").text(list(paths.values()))
-        return text.selectExpr("file_day", "value AS line_text")
+    @cached_property
+    def _downloaded(self) -> dict[date, list[Folder]]:
+        paths = self._downloads.paths().items()
+        return {day: [Folder(path, _DOWNLOADED, str(day), size=0)] for day, path in paths}
 
-    def _paths_by_header(self, folders: Iterable[Folder]) -> dict[str, list[str]]:
+    def _folders(self) -> dict[date, list[Folder]]:
+        partitions = self._revisions.current().partitions().items()
+        return self._downloaded | {date.fromisoformat(day): folders for day, folders in partitions}
+
+    def _locate(self, days: Iterable[date] | None, skip_missing: bool) -> list[Folder]:
+        chosen = choose_days(self._folders(), days, skip_missing)
+        return [folder for folders in chosen.values() for folder in folders]
+
+    def _replace_days(self, label: str, write: Callable[[str], None]) -> None:
+        with self._revisions.add(label) as (path, commit):
+            write(path)
+            written = self._revisions.written_to(path, label)
+            days = {folder.partition for folder in written}
+            commit.replace((old for old in commit.folders if old.partition in days), written)
+
+    def _saved_lines(self, folders: list[Folder]) -> Iterator[DataFrame]:
+        """The lines of the downloaded days, and of the restored ones, beside their headers."""
+        downloaded, restored = (
+            {date.fromisoformat(day): path for path, label, day, _ in folders if label == wanted}
+            for wanted in (_DOWNLOADED, _RESTORED)
+        )
+        if downloaded:
+            lines = self._downloads.lines(downloaded)
+            yield lines.join(self._downloads.headers(downloaded), "file_name")
+        if restored:
+            reader = self._spark.read.options(basePath=self._revisions.root, lineSep="\n")
+            text = reader.schema("value string, file_day date").text(list(restored.values()))
+            lines = text.selectExpr("file_day", "value AS line_text")
+            yield lines.join(self._headers.of(restored), "file_day")
+
+    def _by_header(self, folders: Iterable[Folder]) -> dict[str, list[Folder]]:
         """All files of one revision share a header, so one of them is enough to learn it."""
         files = self._revisions.files
-        headers: dict[int, str] = {}
-        paths: dict[str, list[str]] = {}
+        headers: dict[str, str] = {}
+        groups: dict[str, list[Folder]] = {}
         for folder in folders:
-            if folder.revision not in headers:
-                headers[folder.revision] = files.first_line(files.glob(f"{folder.path}/part-*")[0])
-            paths.setdefault(headers[folder.revision], []).append(folder.path)
-        return paths
+            revision = dirname(folder.path)
+            if revision not in headers:
+                headers[revision] = files.first_line(files.glob(f"{folder.path}/part-*")[0])
+            groups.setdefault(headers[revision], []).append(folder)
+        return groups
+
+    def _scan_csv(self, folders: Iterable[Folder], fields: Iterable[StructField]) -> DataFrame:
+        schema = StructType([*fields, StructField("file_day", DateType())])
+        reader = self._spark.read.options(basePath=self._revisions.root, **_CSV_READ_OPTIONS)
+        return reader.schema(schema).csv([folder.path for folder in folders]).drop("revision")
 
     def _read_written(self, folders: Iterable[Folder], columns: Sequence[str]) -> DataFrame:
         absent = F.lit(None).cast("string")
         rows = local_frame(self._spark, [], "file_day date")
         rows = rows.select("file_day", *(absent.alias(name) for name in columns))
-        for header, paths in self._paths_by_header(folders).items():
+        written = (folder for folder in folders if folder.label in (_WRITTEN, _STREAMED))
+        for header, group in self._by_header(written).items():
             names = next(csv.reader([header]))
-            schema = StructType([StructField(name, StringType()) for name in names])
-            reader = self._spark.read.options(basePath=self._revisions.root, **CSV_READ_OPTIONS)
-            table = reader.schema(schema.add("file_day", DateType())).csv(paths)
+            table = self._scan_csv(group, (StructField(name, StringType()) for name in names))
             present = {name.lower() for name in names}
             wanted = (name if name.lower() in present else absent for name in columns)
             rows = rows.union(table.select("file_day", *wanted))

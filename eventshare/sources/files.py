@@ -1,5 +1,7 @@
 """The few file operations that DataFrames don't offer, on any file system that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -24,18 +26,18 @@ class Files:
         return sorted(match.getPath().toString() for match in matches)
 
     def first_line(self, path: str) -> str:
-        """The first line of a UTF-8 file, without a byte order mark; empty for an empty file."""
+        """A UTF-8 file's text before its first line feed, without a byte order mark."""
         line = self._text()
-        reader = self._line_reader(self._system.open(self._path(path)))
+        reader = self._line_reader(self._system.open(self._path(path)), b"\n")
         try:
             reader.readLine(line)
         finally:
             reader.close()
         return line.toString().removeprefix("\N{BYTE ORDER MARK}")
 
-    def touch(self, path: str) -> None:
-        """Create an empty file, and fail if it exists."""
-        self._system.create(self._path(path), False).close()
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files in a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
 
     def write(self, path: str, content: bytes) -> None:
         """Create a small file, and fail if it exists."""
@@ -45,6 +47,12 @@ class Files:
         finally:
             stream.close()
 
+    def publish(self, path: str, content: bytes) -> None:
+        """Like :meth:`write`, but the file appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        self.write(draft, content)
+        self.move(draft, path)
+
     def discard(self, path: str) -> None:
         """Remove a file or folder that this application made."""
         self._system.delete(self._path(path), True)

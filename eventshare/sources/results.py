@@ -1,17 +1,22 @@
 """Named result tables that are published together and replaced together."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from eventshare.runtime import new_folder
+from eventshare.runtime import local_frame, new_folder
 from eventshare.sources.revisions import Revisions
 
 logger = logging.getLogger(__name__)
 
+_LABEL = "results"
+_TABLE = "result_table"
+
 
 class Results:
     """The Parquet tables that a job delivers under ``root``, by default a new shared folder."""
@@ -20,41 +25,55 @@ class Results:
         self._spark = spark
         self._revisions = Revisions(spark, root or new_folder(spark, "results"))
 
-    def publish(
-        self, tables: Mapping[str, DataFrame], split_by: Mapping[str, str] | None = None
-    ) -> dict[str, DataFrame]:
-        """Write all ``tables`` or none, and return them as read back.
-
-        ``split_by`` maps the name of a table to the column that partitions it.
-        """
-        split_by = split_by or {}
-        with self._revisions.add("results") as path:
+    def publish(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write all ``tables`` or none, and return them as read back."""
+        with self._publication(tables) as path:
 
             @inheritable_thread_target(self._spark)
             def write(name: str) -> None:
-                tables[name].write.parquet(f"{path}/{name}", partitionBy=split_by.get(name))
+                tables[name].write.parquet(f"{path}/{name}")
 
             with ThreadPoolExecutor(len(tables)) as pool:
                 list(pool.map(write, tables))
-        logger.info("Published %s in %s", ", ".join(tables), path)
-        return {
-            name: self._spark.read.schema(table.schema)
-            .parquet(f"{path}/{name}")
-            .to(table.schema.toNullable())
-            for name, table in tables.items()
-        }
+        return {name: self.read(name) for name in tables}
+
+    def publish_sorted_out(
+        self,
+        rows: DataFrame,
+        table_name: Column,
+        columns: Mapping[str, Sequence[str]],
+        split_by: Sequence[str] = (),
+    ) -> None:
+        """Compute ``rows`` once, and put each in the table that ``table_name`` gives for it.
+
+        ``columns`` lists each table's columns, and ``split_by`` those that partition the tables.
+        """
+        with self._publication({name: rows.select(*own) for name, own in columns.items()}) as path:
+            rows.withColumn(_TABLE, table_name).write.partitionBy(_TABLE, *split_by).parquet(path)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return bool(self._revisions.committed())
+        return self._revisions.current().number > 0
 
     def read(self, name: str) -> DataFrame:
         """A table of the newest publication."""
-        committed = self._revisions.committed()
-        if not committed:
-            raise FileNotFoundError(f"Nothing has been published in {self._revisions.root}")
-        return self._spark.read.parquet(f"{committed[-1].path}/{name}")
+        commit = self._revisions.current()
+        if name not in commit.notes:
+            raise FileNotFoundError(f"No table {name} is published in {self._revisions.root}")
+        schema = StructType.fromJson(commit.notes[name])
+        if name not in commit.partitions():
+            return local_frame(self._spark, [], schema)
+        (folder,) = commit.partitions()[name]
+        return self._spark.read.schema(schema).parquet(folder.path).to(schema)
 
     def superseded(self) -> list[str]:
-        """The folders of earlier publications, for a retention job to remove."""
-        return [folder.path for folder in self._revisions.committed()[:-1]]
+        """The tables of earlier publications, for a retention job to remove."""
+        return self._revisions.superseded()
+
+    @contextmanager
+    def _publication(self, tables: Mapping[str, DataFrame]) -> Iterator[str]:
+        with self._revisions.add(_LABEL) as (path, commit):
+            yield path
+            commit.folders = self._revisions.written_to(path, _LABEL)
+            commit.notes = {name: tables[name].schema.toNullable().jsonValue() for name in tables}
+        logger.info("Published %s in %s", ", ".join(tables), path)

@@ -2,82 +2,159 @@
 
 Overwriting a folder deletes before it renames, so a stop in between loses data, and a job cannot
 overwrite what it is reading. Every write therefore goes to a new numbered folder, which counts
-only once an empty marker names it::
+only once a commit lists it::
 
     root/revision=000001-archive/file_day=2020-05-01/...
     root/revision=000002-feed/file_day=2020-05-01/...      replaces that one day
-    root/_commits/000001-archive
-    root/_commits/000002-feed
+    root/_commits/000001
+    root/_commits/000002
 
-Nothing is ever deleted here. A root takes one writer at a time and any number of readers.
+Each commit lists all live folders, so only the newest is read and nothing is ever listed in full.
+A root takes one writer at a time and any number of readers.
 """
 
-import re
-from collections.abc import Iterator
+import json
+from collections import deque
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from posixpath import basename
-from typing import NamedTuple
+from dataclasses import dataclass, field
+from itertools import count
+from posixpath import dirname
+from typing import Any, NamedTuple
 
 from pyspark.sql import SparkSession
 
 from eventshare.sources.files import Files
 
+# A replaced folder stays for this many commits, a day of 15-minute batches, for running readers.
+RETAINED_COMMITS = 96
+
+_COMPACTION_RATIO = 3
+
 
 class Folder(NamedTuple):
-    """A revision, or one partition of it."""
+    """One partition of a revision, with its size in bytes."""
 
-    revision: int
-    label: str
     path: str
+    label: str
+    partition: str
+    size: int
 
 
-class Revisions:
-    """The revisions under one root folder, which need not exist yet."""
+@dataclass
+class Commit:
+    """The live ``folders``, oldest first, and the ``notes`` that their writer keeps with them."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.root = root.rstrip("/")
-        self.files = Files(spark, self.root)
+    number: int = 0
+    folders: list[Folder] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+
+    def partitions(self) -> dict[str, list[Folder]]:
+        """Each partition's live folders, oldest first."""
+        found: dict[str, list[Folder]] = {}
+        for folder in self.folders:
+            found.setdefault(folder.partition, []).append(folder)
+        return found
 
-    def _folder(self, name: str) -> Folder:
-        name = name.removeprefix("revision=")
-        number, _, label = name.partition("-")
-        return Folder(int(number), label, f"{self.root}/revision={name}")
+    def replace(self, old: Iterable[Folder], new: Iterable[Folder]) -> None:
+        """Take ``old`` out of the live folders, and add ``new``."""
+        old = set(old)
+        self.folders = [*(folder for folder in self.folders if folder not in old), *new]
 
-    def _list(self, pattern: str) -> list[Folder]:
-        paths = self.files.glob(f"{self.root}/{pattern}")
-        return sorted(self._folder(basename(path)) for path in paths)
 
-    def committed(self) -> list[Folder]:
-        """The finished revisions, oldest first."""
-        return self._list("_commits/[0-9]*")
+def due_for_compaction(folders: list[Folder]) -> list[Folder]:
+    """The newest of a partition's folders, from the oldest that later ones have far outgrown.
 
-    def has(self, label: str) -> bool:
-        """Whether a revision with this label has finished."""
-        return any(folder.label == label for folder in self.committed())
+    Rewriting just these keeps both the number of folders, and the number of times that a row is
+    rewritten, logarithmic in the partition's size.
+    """
+    later = sum(folder.size for folder in folders)
+    for place, folder in enumerate(folders):
+        later -= folder.size
+        if later >= _COMPACTION_RATIO * folder.size:
+            return folders[place:]
+    return []
+
+
+class Revisions:
+    """The revisions under one root folder, which need not exist yet.
+
+    A writer removes the folders that it wrote itself, some time after it has replaced them. Those
+    of earlier runs are only reported, by :meth:`superseded`.
+    """
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.root = root.rstrip("/")
+        self.files = Files(spark, self.root)
+        self._newest_seen = 0
+        self._own: dict[str, set[str]] = {}
+        self._replaced: deque[set[str]] = deque()
+
+    def current(self) -> Commit:
+        """The newest commit, or an empty one with the number 0."""
+        while self.files.exists(self._commit_path(self._newest_seen + 1)):
+            step = 1
+            while self.files.exists(self._commit_path(self._newest_seen + 2 * step)):
+                step *= 2
+            self._newest_seen += step
+        if not self._newest_seen:
+            return Commit()
+        stored = json.loads(self.files.first_line(self._commit_path(self._newest_seen)))
+        folders = [Folder(self.root + path, *rest) for path, *rest in stored["folders"]]
+        return Commit(self._newest_seen, folders, stored["notes"])
 
     @contextmanager
-    def add(self, label: str) -> Iterator[str]:
-        """Yield a new path to write to, and commit it if the block ends without an error."""
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
-            raise ValueError(f"A label may hold only letters, digits, '_', '.' and '-': {label!r}")
-        taken = self.committed() + self._list("revision=*")
-        number = max((folder.revision for folder in taken), default=0) + 1
-        name = f"{number:06d}-{label}"
-        yield self._folder(name).path
-        self.files.touch(f"{self.root}/_commits/{name}")
-
-    def partitions(self, column: str) -> dict[str, list[Folder]]:
-        """For each value of a partition column, its committed folders, oldest first."""
-        committed = set(self.committed())
-        found: dict[str, list[Folder]] = {}
-        for path in self.files.glob(f"{self.root}/revision=*/{column}=*"):
-            revision_name, partition_name = path.split("/")[-2:]
-            revision = self._folder(revision_name)
-            if revision in committed:
-                value = partition_name.partition("=")[2]
-                found.setdefault(value, []).append(revision._replace(path=path))
-        return {value: sorted(folders) for value, folders in found.items()}
-
-    def superseded(self, column: str) -> list[str]:
-        """The partition folders that a later revision replaced, for a retention job to remove."""
-        return [old.path for folders in self.partitions(column).values() for old in folders[:-1]]
+    def add(self, label: str) -> Iterator[tuple[str, Commit]]:
+        """Yield a new path to write to and the next commit, which is made if the block succeeds."""
+        commit = self.current()
+        commit.number += 1
+        before = {folder.path for folder in commit.folders}
+        name = f"{self.root}/revision={commit.number:06d}-{label}"
+        attempts = (f"{name}-retry{attempt}" if attempt else name for attempt in count())
+        path = next(attempt for attempt in attempts if not self.files.exists(attempt))
+        yield path, commit
+
+        folders = [(each.removeprefix(self.root), *rest) for each, *rest in commit.folders]
+        content = json.dumps({"folders": folders, "notes": commit.notes})
+        self.files.publish(self._commit_path(commit.number), content.encode())
+        after = {folder.path for folder in commit.folders}
+        self._retire(path, written=after - before, replaced=before - after)
+
+    def written_to(self, path: str, label: str) -> list[Folder]:
+        """The partition folders, or the tables, that a write has left in ``path``."""
+        names = (found.rpartition("/")[2] for found in self.files.glob(f"{path}/[!_.]*"))
+        return [
+            Folder(f"{path}/{name}", label, name.split("=")[-1], self.files.size(f"{path}/{name}"))
+            for name in names
+        ]
+
+    def superseded(self) -> list[str]:
+        """The folders that were replaced or never committed, for a retention job to remove."""
+        commit = self.current()
+        live = {folder.path for folder in commit.folders}
+        on_disk = self.files.glob(f"{self.root}/revision=*/[!_.]*")
+        names = (found.split("/")[-2:] for found in on_disk)
+        paths = (
+            f"{self.root}/{revision}/{name}"
+            for revision, name in names
+            if int(revision.removeprefix("revision=").partition("-")[0]) <= commit.number
+        )
+        return [path for path in paths if path not in live]
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.root}/_commits/{number:06d}"
+
+    def _retire(self, revision: str, written: set[str], replaced: set[str]) -> None:
+        if written:
+            self._own[revision] = written
+        else:
+            self.files.discard(revision)
+        self._replaced.append({path for path in replaced if dirname(path) in self._own})
+        if len(self._replaced) > RETAINED_COMMITS:
+            for path in self._replaced.popleft():
+                self._own[dirname(path)].remove(path)
+                if self._own[dirname(path)]:
+                    self.files.discard(path)
+                else:
+                    del self._own[dirname(path)]
+                    self.files.discard(dirname(path))

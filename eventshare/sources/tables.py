@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from eventshare.sources.files import Files
+
 FEED_SCHEMA = """
     globaleventid bigint, segment_ts timestamp_ntz, sqldate string,
     actor1name string, actor1countrycode string, actor1type1code string,
@@ -16,6 +18,11 @@ FEED_SCHEMA = """
 PAGE_SCHEMA = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the data folder holds a table of this name."""
+    return Files(spark, data_dir).exists(f"{data_dir}/{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with the columns that its files hold."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")

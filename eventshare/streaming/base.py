@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamJob(ABC):
@@ -13,13 +13,18 @@ class StreamJob(ABC):
     that they were applied to. No job sets a watermark: rows come months late and still count.
     """
 
+    output_mode = "append"
+
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        return stream
+
     @abstractmethod
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The stream, transformed and pointed at its sink."""
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        """Store a batch. After a stop, the last one may be offered again under the same number."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -28,8 +33,14 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a batch at an interval such as ``"15 minutes"``, or else until input runs out."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = self._writer(stream).option("checkpointLocation", f"{self.root}/_checkpoint")
-        return writer.trigger(**trigger).start()
+        return (
+            self._transform(stream)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(self._apply)
+            .option("checkpointLocation", f"{self.root}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
 
     def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
         """Start the stream, wait for it to end, and return the result."""
@@ -39,20 +50,3 @@ class StreamJob(ABC):
         finally:
             query.stop()
         return self.read()
-
-
-class BatchwiseJob(StreamJob):
-    """A job that applies each micro-batch to a stored table under the batch's own label."""
-
-    output_mode = "append"
-
-    def _transform(self, stream: DataFrame) -> DataFrame:
-        return stream
-
-    @abstractmethod
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        """Store a batch. After a stop, the last one may be offered again under the same label."""
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = self._transform(stream).writeStream.outputMode(self.output_mode)
-        return writer.foreachBatch(lambda batch, number: self._apply(batch, f"batch-{number}"))

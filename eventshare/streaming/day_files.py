@@ -6,23 +6,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventshare.operators.analysis import ANALYSIS_COLUMNS
-from eventshare.operators.prevalence import count_by_day, filter_groups, flag_events, pool
+from eventshare.operators.prevalence import (
+    count_rows,
+    filter_groups,
+    flag_events,
+    pool,
+    with_event_day,
+)
 from eventshare.runtime import checkpoint
 from eventshare.settings import ANALYSED_COUNTRIES, MEETING_CODES
-from eventshare.sources.batch_tables import AppendTable, MergeTable
-from eventshare.sources.csv_lines import read_fields
+from eventshare.sources.batch_tables import BatchTable
 from eventshare.sources.day_files import DayFiles, skipped_lines
-from eventshare.streaming.base import BatchwiseJob
+from eventshare.streaming.base import StreamJob
 
 _COUNTS_SCHEMA = "event_day date, country string, file_day date, events bigint, meetings bigint"
 _SKIPPED_SCHEMA = "file_day date, problem string, line_text string, copies bigint"
 
 
-def _add_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return pool(stored.unionByName(batch), "event_day", "country", "file_day")
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return pool(counts, "event_day", "country", "file_day")
 
 
-class DayFilesStream(BatchwiseJob):
+class DayFilesStream(StreamJob):
     """Adds the lines of ``downloads.stream_lines()`` to daily counts, and sets damaged ones aside.
 
     Counts are kept per file, so that a large file whose parts span batches still counts as one.
@@ -38,17 +43,20 @@ class DayFilesStream(BatchwiseJob):
     ) -> None:
         super().__init__(spark, root)
         self._downloads, self._codes, self._countries = downloads, codes, countries
-        month = F.trunc("file_day", "month")
-        self.counts = MergeTable(spark, f"{root}/counts", _COUNTS_SCHEMA, month, _add_counts)
-        self.skipped = AppendTable(spark, f"{root}/skipped_lines", _SKIPPED_SCHEMA, month)
-
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        files = self._downloads
-        checked = files.check(batch, files.headers(files.paths(files.days_of(batch))))
-        rows = filter_groups(read_fields(checked, ANALYSIS_COLUMNS), self._countries)
-        counts = count_by_day(flag_events(rows, self._codes), "country", "file_day")
-        self.skipped.apply(skipped_lines(checked), label)
-        self.counts.apply(checkpoint(counts), label)
+        self.counts = BatchTable(spark, f"{root}/counts", _COUNTS_SCHEMA, _add_counts)
+        self.skipped = BatchTable(spark, f"{root}/skipped_lines", _SKIPPED_SCHEMA)
+
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        # One tally serves both tables, so that every line is read and split once.
+        lines = self._downloads.parse(batch, ANALYSIS_COLUMNS).select("*", "values.*")
+        day_text = F.substring("dateadded", 1, 8).alias("dateadded")
+        tally = checkpoint(
+            count_rows(
+                flag_events(lines, self._codes), "file_day", "damage", day_text, "actor1countrycode"
+            )
+        )
+        self.skipped.apply(skipped_lines(tally, copies="events"), number)
+        self.counts.apply(with_event_day(filter_groups(tally, self._countries)), number)
 
     def read(self) -> DataFrame:
         return (

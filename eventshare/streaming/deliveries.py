@@ -2,56 +2,67 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from eventshare.functions.dates import delivery_day
 from eventshare.runtime import local_frame
-from eventshare.sources.batch_tables import AppendTable
-from eventshare.sources.day_store import CSV_READ_OPTIONS, CSV_WRITE_OPTIONS, split_by_day
+from eventshare.sources.batch_tables import BatchTable
+from eventshare.sources.day_store import DayStore
 from eventshare.sources.tables import FEED_SCHEMA
-from eventshare.streaming.base import BatchwiseJob, StreamJob
+from eventshare.streaming.base import StreamJob
 
 _STORED_SCHEMA = f"{FEED_SCHEMA}, file_day date"
 
 
 class DailyStoreStream(StreamJob):
-    """Appends every row to headed CSV files under ``root/days/file_day=<day>/``.
+    """Appends every row to the :class:`DayStore` at ``root``, which batch jobs can use as well."""
 
-    Spark's file sink logs the files of each finished batch, and readers go by that log.
-    """
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root)
+        self.store = DayStore(spark, root)
+
+    def _transform(self, stream: DataFrame) -> DataFrame:
+        return stream.drop("file_day")
 
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = split_by_day(stream).writeStream.format("csv").partitionBy("file_day")
-        return writer.options(path=f"{self.root}/days", **CSV_WRITE_OPTIONS)
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        self.store.append(batch, number)
 
     def read(self) -> DataFrame:
-        reader = self.spark.read.schema(FEED_SCHEMA).options(**CSV_READ_OPTIONS)
-        rows = reader.csv(f"{self.root}/days")
-        # The column comes from folder names, of which an empty store has none.
-        return rows if "file_day" in rows.columns else rows.withColumn("file_day", delivery_day())
+        fields = StructType.fromDDL(FEED_SCHEMA)
+        typed = (F.col(field.name).try_cast(field.dataType) for field in fields)
+        return self.store.read(fields.names).select(*typed, "file_day")
 
 
-class DistinctDeliveriesStream(BatchwiseJob):
+class DistinctDeliveriesStream(StreamJob):
     """Appends each delivery once, however far apart its copies arrive.
 
     Streaming state would have to hold every key for ever and would send all copies of a delivery
     to one task. Here copies collapse before the shuffle, and the table is the memory: a copy has
-    the same file day as its original, so only the batch's own days are looked up.
+    the same segment as its original, so only the batch's own stretch of time is looked up.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
-        self.table = AppendTable(spark, root, _STORED_SCHEMA, F.trunc("file_day", "month"))
+        month = F.trunc("file_day", "month")
+        self.table = BatchTable(spark, root, _STORED_SCHEMA, shard=month, order=["segment_ts"])
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("file_day", delivery_day())
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        days = batch.select("file_day").distinct().collect()
-        months = self.table.read(near=local_frame(self.spark, days, "file_day date"))
-        stored = months.where(F.col("file_day").isin([row.file_day for row in days]))
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        spans = batch.groupBy("file_day").agg(F.min("segment_ts"), F.max("segment_ts")).collect()
+        if not spans:
+            return
+        days, firsts, lasts = zip(*spans)
+        near = local_frame(self.spark, [(day,) for day in days], "file_day date")
+        stored = (
+            self.table.read(near)
+            .where(F.col("file_day").isin(*days))
+            .where(f"segment_ts >= TIMESTAMP_NTZ '{min(firsts)}'")
+            .where(f"segment_ts <= TIMESTAMP_NTZ '{max(lasts)}'")
+        )
         unseen = batch.distinct().join(stored, ["globaleventid", "segment_ts"], "left_anti")
-        self.table.apply(unseen, label)
+        self.table.apply(unseen, number)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -19,26 +19,30 @@ from eventshare.operators.prevalence import (
 )
 from eventshare.runtime import checkpoint, local_frame
 from eventshare.settings import ANALYSED_COUNTRIES, DEFAULT_STUDY, MEETING_CODES, Study
-from eventshare.sources.batch_tables import MergeTable
+from eventshare.sources.batch_tables import BatchTable
 from eventshare.sources.results import Results
-from eventshare.streaming.base import BatchwiseJob
+from eventshare.streaming.base import StreamJob
 
 _COUNTS = "country string, events bigint, meetings bigint"
 
 
 def _replace_by(*key: str) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    return lambda stored, batch: stored.join(batch, list(key), "left_anti").unionByName(batch)
+    def newest(rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct("*"), "revision").alias("latest")
+        return rows.groupBy(*key).agg(latest).select("latest.*")
 
+    return newest
 
-class _CountsStream(BatchwiseJob):
+
+class _CountsStream(StreamJob):
     """Counts in Spark's state store, and upserts the totals that a batch changed into a table."""
 
     output_mode = "update"
-    table: MergeTable
+    table: BatchTable
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        # Computed exactly once, even for a label already stored, so that the state moves on.
-        self.table.apply(checkpoint(batch), label)
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        # Computed exactly once, even for a batch already stored, so that the state moves on.
+        self.table.apply(checkpoint(batch), number)
 
     def read(self) -> DataFrame:
         return with_prevalence(self.table.read())
@@ -56,13 +60,8 @@ class DailyPrevalenceStream(_CountsStream):
     ) -> None:
         super().__init__(spark, root)
         self._codes, self._countries = codes, countries
-        self.table = MergeTable(
-            spark,
-            root,
-            f"event_day date, {_COUNTS}, late_events bigint",
-            F.trunc("event_day", "month"),
-            _replace_by("event_day", "country"),
-        )
+        schema = f"event_day date, {_COUNTS}, late_events bigint"
+        self.table = BatchTable(spark, root, schema, _replace_by("event_day", "country"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         rows = with_event_day(flag_events(filter_groups(stream, self._countries), self._codes))
@@ -88,13 +87,8 @@ class SlidingPrevalenceStream(_CountsStream):
         super().__init__(spark, root)
         self._codes, self._countries = codes, countries
         self._window = F.window("segment_ts", length, step)
-        self.table = MergeTable(
-            spark,
-            root,
-            f"window_start timestamp_ntz, {_COUNTS}",
-            F.year("window_start"),
-            _replace_by("window_start", "country"),
-        )
+        schema = f"window_start timestamp_ntz, {_COUNTS}"
+        self.table = BatchTable(spark, root, schema, _replace_by("window_start", "country"))
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         rows = flag_events(filter_groups(stream, self._countries), self._codes)
@@ -102,7 +96,7 @@ class SlidingPrevalenceStream(_CountsStream):
         return counts.selectExpr("window.start AS window_start", "* EXCEPT (window)")
 
 
-class SimilarityReportStream(BatchwiseJob):
+class SimilarityReportStream(StreamJob):
     """Publishes the report, matrix and missing slices afresh from the counts after each batch."""
 
     output_mode = "complete"
@@ -115,7 +109,7 @@ class SimilarityReportStream(BatchwiseJob):
     def _transform(self, stream: DataFrame) -> DataFrame:
         return study_counts(stream, self._study)
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
         self.results.publish(analyse(batch, self._study).tables())
 
     def read(self) -> DataFrame:

@@ -1,15 +1,12 @@
 """A stream that keeps each site's current ranking."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventshare.operators.sections import latest_snapshots, newest_fetch, section_entries
-from eventshare.runtime import checkpoint
 from eventshare.settings import DEFAULT_LAYOUT, RankingLayout
-from eventshare.sources.batch_tables import MergeTable
-from eventshare.streaming.base import BatchwiseJob
+from eventshare.sources.batch_tables import BatchTable
+from eventshare.streaming.base import StreamJob
 
-_URL_SHARDS = 16
 _SCHEMA = """
     url string, page_id bigint, fetched_at timestamp_ntz,
     sections array<struct<
@@ -18,11 +15,7 @@ _SCHEMA = """
 """
 
 
-def _keep_newest(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    return newest_fetch(stored.unionByName(batch), "url")
-
-
-class LatestRankingsStream(BatchwiseJob):
+class LatestRankingsStream(StreamJob):
     """Stores each url's newest page with entries, and reads the ``top`` entries of its sections.
 
     A ranking is stored as a whole, so a newer page replaces all of it. Failed fetches and pages
@@ -34,11 +27,10 @@ class LatestRankingsStream(BatchwiseJob):
     ) -> None:
         super().__init__(spark, root)
         self._top, self._layout = top, layout
-        shard = F.pmod(F.xxhash64("url"), F.lit(_URL_SHARDS))
-        self.table = MergeTable(spark, root, _SCHEMA, shard, _keep_newest)
+        self.table = BatchTable(spark, root, _SCHEMA, lambda pages: newest_fetch(pages, "url"))
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
-        self.table.apply(checkpoint(latest_snapshots(batch, self._layout)), label)
+    def _apply(self, batch: DataFrame, number: int) -> None:
+        self.table.apply(latest_snapshots(batch, self._layout), number)
 
     def read(self) -> DataFrame:
         return section_entries(self.table.read(), "top", self._top).select(

@@ -6,26 +6,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventshare.operators.year_on_year import with_country_pair
-from eventshare.runtime import checkpoint
 from eventshare.settings import MEETING_CODES
-from eventshare.sources.batch_tables import MergeTable
-from eventshare.streaming.base import BatchwiseJob
+from eventshare.sources.batch_tables import BatchTable
+from eventshare.streaming.base import StreamJob
 
 _PAIR = ("country_a", "country_b")
-_PAIR_SHARDS = 8
 _SCHEMA = """
     country_a string, country_b string,
     first_ts timestamp_ntz, last_ts timestamp_ntz, meetings bigint
 """
 
 
-class MeetingSessionsStream(BatchwiseJob):
+class MeetingSessionsStream(StreamJob):
     """Sessions per pair of countries, split where meetings are over ``gap_hours`` apart.
 
     Spark's session windows need a watermark, which would drop late rows, and they shuffle all of a
     pair's rows to one task. Here rows first collapse into fixed windows as long as the gap, whose
-    rows always share a session. Those pieces are joined up with the stored sessions, so a late row
-    can still lengthen a session or bridge two.
+    rows always share a session. A batch stores only its own sessions, which are joined up with the
+    others on reading and compaction, so a late row can still lengthen a session or bridge two.
     """
 
     def __init__(
@@ -37,28 +35,26 @@ class MeetingSessionsStream(BatchwiseJob):
     ) -> None:
         super().__init__(spark, root)
         self._codes, self._gap_hours = codes, gap_hours
-        shard = F.pmod(F.xxhash64(*_PAIR), F.lit(_PAIR_SHARDS))
-        self.table = MergeTable(spark, root, _SCHEMA, shard, self._join_up)
+        self.table = BatchTable(spark, root, _SCHEMA, self._join_up)
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         meetings = stream.where(F.col("eventcode").isin(*self._codes))
         return with_country_pair(meetings).select(*_PAIR, "segment_ts")
 
-    def _apply(self, batch: DataFrame, label: str) -> None:
+    def _apply(self, batch: DataFrame, number: int) -> None:
         pieces = batch.groupBy(*_PAIR, F.window("segment_ts", f"{self._gap_hours:d} hours")).agg(
             F.expr("min(segment_ts) AS first_ts"),
             F.expr("max(segment_ts) AS last_ts"),
             F.expr("count(*) AS meetings"),
         )
-        self.table.apply(checkpoint(pieces.drop("window")), label)
+        self.table.apply(pieces, number)
 
-    def _join_up(self, stored: DataFrame, pieces: DataFrame) -> DataFrame:
+    def _join_up(self, pieces: DataFrame) -> DataFrame:
         in_time = Window.partitionBy(*_PAIR).orderBy("first_ts")
         reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
         starts_anew = F.expr(f"first_ts > reached + INTERVAL {self._gap_hours:d} HOURS")
         return (
-            stored.unionByName(pieces)
-            .withColumn("reached", reached)
+            pieces.withColumn("reached", reached)
             .withColumn("session", F.count_if(starts_anew).over(in_time))
             .groupBy(*_PAIR, "session")
             .agg(

@@ -38,6 +38,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at several scales."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,16 +64,16 @@ def any_tables(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]:
     """Arms a single failure between a write's data and its commit, after some that go through."""
-    touch = Files.touch
+    publish = Files.publish
 
     def arm(commits_allowed: int = 0) -> None:
         calls = count()
 
-        def fail_once(files: Files, path: str) -> None:
+        def fail_once(files: Files, path: str, content: bytes) -> None:
             if next(calls) == commits_allowed:
                 raise InterruptedError("stopped by the test")
-            touch(files, path)
+            publish(files, path, content)
 
-        monkeypatch.setattr(Files, "touch", fail_once)
+        monkeypatch.setattr(Files, "publish", fail_once)
 
     return arm

@@ -9,11 +9,19 @@ from eventshare import Calendar, Study
 from eventshare.operators import prevalence, similarity
 from eventshare.plans.quality.jobs import explain_missing_slices
 from eventshare.plans.report import jobs
-from eventshare.plans.studies.jobs import study_reports
+from eventshare.plans.studies.jobs import study_calendars, study_reports
 from eventshare.runtime import local_frame
 from eventshare.sources.day_files import MissingDaysError
 from eventshare.sources.results import Results
-from tests.support import add_rows, archive_tables, assert_rows, event, files_under, write_tables
+from tests.support import (
+    add_rows,
+    archive_tables,
+    assert_rows,
+    configured,
+    event,
+    files_under,
+    write_tables,
+)
 
 STUDY = Study(Calendar(date(2020, 5, 30), 2, 3, 10, 2))
 
@@ -193,6 +201,40 @@ def test_invalid_studies_are_reported_and_the_rest_run(spark, data, tmp_path):
         results.read("invalid_studies"),
         [
             (2, ["anchor_day is missing", "slice_days must be at least 1"]),
-            (3, ["the calendar starts before the year 1"]),
+            (3, ["the calendar has dates that Spark cannot represent"]),
         ],
     )
+
+
+def test_a_study_that_reaches_back_before_the_year_one_still_runs(spark, data):
+    add_rows(data, "studies", [(1, may(30), 2, 3, 10**6, 2, list(STUDY.codes), ["USA", "NZL"])])
+    assert study_calendars(spark, data).count() == 6
+    assert_rows(
+        study_reports(spark, data),
+        [
+            (1, 0, "consecutive", may(25), may(29), 0.780869),
+            (1, 1, "block", may(29), may(29), 1.0),
+            (1, 2, "block", may(29), may(25), 0.780869),
+        ],
+        tolerance=1e-6,
+    )
+
+
+def test_a_report_over_more_countries_than_a_matrix_can_hold_is_published(spark, data, tmp_path):
+    output = str(tmp_path / "out")
+    with configured(spark, {"spark.sql.pivotMaxValues": "2"}):
+        report = jobs.similarity_report(spark, data, replace(STUDY, countries=None), output)
+    assert report.count() == 7
+    matrix = Results(spark, output).read("matrix")
+    assert_rows(
+        matrix.where("slice_start >= '2020-05-27'"),
+        [(may(27), "FRA", 1.0), (may(29), "NZL", 0.5), (may(29), "USA", 0.625)],
+    )
+
+
+def test_a_slice_that_overlapping_blocks_share_is_missing_once(spark, tmp_path):
+    study = Study(Calendar(may(30), 2, 3, 2, 2))
+    assert_rows(
+        jobs.missing_slices(spark, write_tables(tmp_path), study),
+        [(may(29), 0, 0), (may(27), 0, 1), (may(25), 0, 2), (may(23), 1, 2)],
+    )

@@ -5,15 +5,25 @@ from datetime import date, datetime
 
 import pytest
 
-from eventshare import Calendar
+from eventshare import Calendar, Study
 from eventshare.plans.ingest import jobs
 from eventshare.plans.quality.jobs import audit_archive_files, validate_feed
+from eventshare.plans.report.jobs import ingest_and_report, report_from_day_files, similarity_report
+from eventshare.plans.streams.jobs import stream_daily_store, stream_day_files
 from eventshare.sources.archive import read_archive
 from eventshare.sources.day_files import DayFiles, MissingDaysError
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.results import Results
 from eventshare.sources.tables import read_feed
-from tests.support import archive_tables, assert_rows, configured, event, files_under, write_tables
+from tests.support import (
+    add_rows,
+    archive_tables,
+    assert_rows,
+    configured,
+    event,
+    files_under,
+    write_tables,
+)
 
 # Two blocks that overlap, covering 1 to 4 May.
 CALENDAR = Calendar(date(2020, 5, 4), 1, 3, 1, 2)
@@ -200,7 +210,7 @@ def test_converting_again_replaces_the_table(spark, data, tmp_path):
         results.read("quarantine").select("file_name", "line_text"),
         [("events_20200501.csv", "20200501,US"), ("events_20200501.csv", HEADER)],
     )
-    assert len(results.superseded()) == 1
+    assert [path.split("/")[-2] for path in results.superseded()] == ["revision=000001-results"] * 2
 
 
 def test_clean_and_quarantined_rows_together_are_the_input(spark, data_root, tmp_path):
@@ -216,3 +226,66 @@ def test_validation_names_an_absent_column(spark, data, tmp_path):
     spark.sql("SELECT '010' AS event_code").write.parquet(f"{tmp_path}/event_codes.parquet")
     with pytest.raises(ValueError, match="lacks the needed columns: dateadded"):
         validate_feed(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("line_end", ["", "\r"])
+def test_all_readers_agree_on_lines_that_hold_carriage_returns(spark, tmp_path, line_end):
+    codes = ["p\rq", "036", "\r"]
+    lines = [HEADER, *(f"20200501,USA,{code}" for code in codes)]
+    saved = {"events_20200501.csv": [line + line_end for line in lines]}
+    data = write_tables(tmp_path, **archive_tables(saved))
+
+    assert_rows(
+        jobs.scan_events_csv(spark, data, ["eventcode"]), [(may(1), code) for code in codes]
+    )
+    assert audit_archive_files(spark, data).first().good_lines == 3
+    restored = jobs.restore_and_top_up(spark, data, CALENDAR).where("status = 'restored'")
+    assert restored.first().stored_rows == 3
+    assert jobs.repair_partial_days(spark, data).first().rows_before == 3
+    assert_rows(stream_day_files(spark, data), [(may(1), "USA", 3, 1, 1)])
+
+
+def test_a_feed_alone_is_enough_and_a_stopped_load_keeps_its_finished_days(
+    spark, tmp_path, store, stop_before_commit
+):
+    study = Study(Calendar(may(4), 5, 24, 365, 1))
+    add_rows(
+        tmp_path, "feed_events", [event(str(day), code="036") for day in study.calendar.days()]
+    )
+    stop_before_commit(1)
+    with pytest.raises(InterruptedError):
+        ingest_and_report(spark, str(tmp_path), study, str(store))
+    assert len(DayStore(spark, str(store)).days()) == 100
+
+    finished = files_under(store)
+    report = ingest_and_report(spark, str(tmp_path), study, str(store))
+    assert [row.similarity for row in report.collect()] == [1.0] * 24
+    assert finished.items() <= files_under(store).items()
+
+
+def test_downloads_stream_top_up_repair_and_report_share_one_folder(spark, tmp_path, store):
+    store.mkdir()
+    (store / "events_20200501.csv").write_text(f"{HEADER}\n20200501,USA,036\n")
+    segments = [
+        event(
+            f"2020-05-0{day} 0{hour}:00", ("USA", "NZL")[hour % 2], "036" if hour < day else "010"
+        )
+        for day in range(1, 5)
+        for hour in range(6)
+    ]
+    for row in segments[5:12]:
+        add_rows(tmp_path / "live", "feed_events", [row])
+    streamed = stream_daily_store(spark, str(tmp_path / "live"), str(store), files_per_batch=1)
+    assert_rows(streamed.select("file_day", "stored_rows"), [(may(1), 1), (may(2), 6)])
+    assert len(DayStore(spark, str(store)).read([], [may(2)]).inputFiles()) < 6
+
+    data, study = write_tables(tmp_path, feed_events=segments), Study(CALENDAR)
+    assert_rows(
+        jobs.restore_and_top_up(spark, data, CALENDAR, str(store)).drop("in_calendar"),
+        [(may(1), "kept", 1), (may(2), "kept", 6), (may(3), "loaded", 6), (may(4), "loaded", 6)],
+    )
+    repaired = jobs.repair_partial_days(spark, data, str(store)).where("action = 'replaced'")
+    assert_rows(repaired, [(may(1), "replaced", 1, 6)])
+    expected = similarity_report(spark, data, study).collect()
+    assert_rows(ingest_and_report(spark, data, study, str(store)), expected)
+    assert_rows(report_from_day_files(spark, data, study, str(store)), expected)

@@ -1,13 +1,30 @@
 """Tables that are kept current batch by batch."""
 
 from datetime import date
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from eventshare.operators.incremental import daily_counts_table
+from eventshare.operators.incremental import event_versions, latest_events_table
 from eventshare.plans.catalog import expected_sql
 from eventshare.plans.ingest.jobs import merge_daily_counts, upsert_latest_events
-from tests.support import assert_matches_sql, assert_rows, event, files_under, write_tables
+from eventshare.sources import revisions
+from eventshare.sources.batch_tables import BatchTable
+from eventshare.sources.files import Files
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    event,
+    files_under,
+    write_tables,
+)
+
+
+def rows_in(files) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files if file.suffix == ".parquet")
 
 
 def test_counts_take_each_batch_once_across_stops_and_reruns(spark, tmp_path, stop_before_commit):
@@ -27,12 +44,8 @@ def test_counts_take_each_batch_once_across_stops_and_reruns(spark, tmp_path, st
         (date(2019, 12, 31), "USA", 3, 1, 1 / 3, 1, 3),
     ]
     assert_rows(merge_daily_counts(spark, data, store=str(store)), expected)
-    assert len(list(store.glob("*/shard=2019-11-01"))) == 1, "an untouched month was rewritten"
-
-    table = daily_counts_table(spark, str(store))
-    superseded = [folder.removeprefix("file:") for folder in table.superseded()]
-    assert len(superseded) == 2
-    assert not any(folder in file for folder in superseded for file in table.read().inputFiles())
+    # One row per delivery day, and one from the write that was stopped.
+    assert rows_in(files_under(store)) == 4 + 1, "stored counts were rewritten"
 
     before = files_under(store)
     assert_rows(merge_daily_counts(spark, data, store=str(store)), expected)
@@ -52,3 +65,91 @@ def test_an_older_version_never_overwrites_a_newer_one(spark, tmp_path, stop_bef
     for name in ("new", "old", "new", "old"):
         table = upsert_latest_events(spark, data[name], cuts=(), store=store)
     assert assert_matches_sql(table, data["all"], expected_sql(upsert_latest_events)) == 4
+
+
+def test_a_growing_feed_ends_with_whole_counts_whatever_the_cuts(spark, tmp_path):
+    morning = [event("2020-04-02"), event("2020-05-19"), event("2020-05-20 08:00", code="036")]
+    store = tmp_path / "counts"
+    merge_daily_counts(
+        spark, write_tables(tmp_path / "early", feed_events=morning), store=str(store)
+    )
+
+    data = write_tables(tmp_path / "rewritten", feed_events=[*morning, event("2020-05-20 16:00")])
+    statement = expected_sql(merge_daily_counts)
+    before = files_under(store)
+    assert_matches_sql(merge_daily_counts(spark, data, store=str(store)), data, statement)
+    assert rows_in(files_under(store).keys() - before) == 1
+
+    # An old segment lands twice, another lands late, and a new day begins.
+    add_rows(data, "feed_events", [morning[0], event("2020-03-01"), event("2020-05-21")])
+    assert_matches_sql(merge_daily_counts(spark, data, store=str(store)), data, statement)
+    other_cuts = merge_daily_counts(spark, data, cuts=[date(2020, 5, 20)], store=str(store))
+    assert_matches_sql(other_cuts, data, statement)
+
+
+def test_a_feed_may_lack_whole_merged_days_but_not_part_of_one(spark, tmp_path):
+    def merge(name: str, *times: str):
+        data = write_tables(tmp_path / name, feed_events=[event(time) for time in times])
+        return merge_daily_counts(spark, data, store=str(tmp_path / "counts"))
+
+    merge("first", "2020-05-20 08:00")
+    assert [row.events for row in merge("next", "2020-05-21").collect()] == [1, 1]
+    with pytest.raises(ValueError, match="lacks rows already merged for 2020-05-20"):
+        merge("afternoon", "2020-05-20 16:00", "2020-05-20 17:00")
+
+
+def test_a_small_batch_costs_the_same_however_many_came_before(spark, tmp_path, monkeypatch):
+    def deliveries(ids: range, number: int):
+        rows = spark.range(ids.start, ids.stop, ids.step, numPartitions=1).toDF("globaleventid")
+        time = F.expr(f"TIMESTAMP_NTZ '2020-01-01' + INTERVAL {number} HOURS")
+        return event_versions(rows.withColumns({"segment_ts": time, "version": F.lit(number)}))
+
+    listings = []
+    glob = Files.glob
+    monkeypatch.setattr(Files, "glob", lambda *call: listings.append(glob(*call)) or listings[-1])
+    monkeypatch.setattr(revisions, "RETAINED_COMMITS", 2)
+    history = deliveries(range(50_000), 0)
+    table = latest_events_table(spark, str(tmp_path), history.schema)
+    table.apply(history)
+
+    written = []
+    for number in range(1, 41):
+        before = files_under(tmp_path)
+        listings.clear()
+        table.apply(deliveries(range(number, 50_000, 5_000), number))
+        assert [len(listing) for listing in listings] == [1]
+        written.append(rows_in(files_under(tmp_path).keys() - before))
+    assert max(written) <= 400 and sum(written[20:]) <= 2 * sum(written[:20]) <= 8 * 200
+
+    assert len(list(tmp_path.glob("revision=*"))) < 20
+    live = {str(Path(file.removeprefix("file://")).parent) for file in table.read().inputFiles()}
+    assert live | set(table.superseded()) == {str(path) for path in tmp_path.glob("*/shard=*")}
+    assert not live & set(table.superseded())
+    expected = [(0, 50_000 - 400), *((number, 10) for number in range(1, 41))]
+    assert_rows(table.read().groupBy("version").count(), expected)
+    table.compact()
+    assert len(table.read().inputFiles()) == 1
+    assert_rows(table.read().groupBy("version").count(), expected)
+
+
+def test_folders_of_an_earlier_run_are_reported_but_never_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(revisions, "RETAINED_COMMITS", 0)
+    BatchTable(spark, str(tmp_path), "id long").apply(spark.range(3))
+    table = BatchTable(spark, str(tmp_path), "id long")
+    table.apply(spark.range(3, 5))
+    table.compact()
+    assert table.superseded() == [f"{tmp_path}/revision=000001-batch/shard=0"]
+    assert_rows(table.read(), [(n,) for n in range(5)])
+
+
+def test_the_newest_of_many_commits_is_found_in_few_steps(spark, tmp_path, monkeypatch):
+    (tmp_path / "_commits").mkdir()
+    for number in range(1, 5_001):
+        (tmp_path / "_commits" / f"{number:06d}").write_text('{"folders": [], "notes": {}}')
+    probes = []
+    exists = Files.exists
+    monkeypatch.setattr(Files, "exists", lambda *call: probes.append(call) or exists(*call))
+    log = revisions.Revisions(spark, str(tmp_path))
+    assert log.current().number == 5_000 and len(probes) < 60
+    probes.clear()
+    assert log.current().number == 5_000 and len(probes) == 1

@@ -33,6 +33,7 @@ def _shuffled_thirds(data_root, table: str) -> list[list[dict]]:
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (jobs.stream_daily_store, "feed_events"),
         (jobs.stream_daily_prevalence, "feed_events"),
         (jobs.stream_sliding_prevalence, "feed_events"),
         (jobs.stream_similarity_report, "feed_events"),
@@ -139,6 +140,6 @@ def test_a_file_whose_parts_span_batches_counts_as_one(spark, tmp_path):
     job = DayFilesStream(spark, str(tmp_path / "store"), downloads)
 
     counts = job.run(downloads.stream_lines(files_per_batch=1))
-    assert job.counts.has("batch-1")
+    assert job.counts.has(1)
     assert_rows(counts, [(date(2020, 5, 1), "USA", 2, 1, 1)])
     assert_rows(job.skipped.read(), [(date(2020, 5, 1), "header_repeat", header, 1)])

@@ -5,11 +5,12 @@ neither a shuffle nor a window.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import Literal
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
@@ -23,6 +24,7 @@ Mode = Literal["top", "bottom", "all"]
 
 _ROWS_TYPE = "array<struct<cells: array<string>, spans: array<string>>>"
 _HAS_ENTRIES = "exists(sections, section -> size(section.entries) > 0)"
+_FALLBACK_GROWTH = 8
 
 cloudpickle.register_pickle_by_value(markup)
 
@@ -122,19 +124,24 @@ def newest_fetch(pages: DataFrame, *keys: str) -> DataFrame:
 def latest_snapshots(pages: DataFrame, layout: RankingLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each url's newest page that has entries, with its ``sections``.
 
-    Parsing is the costly part, so only the newest fetch of each url is parsed at first. Older
-    fetches are read just for the urls where that one turns out to be empty.
+    Parsing is the costly part, so fetches are chosen on their keys, newest first. A url whose
+    newest turns out to be empty has its next few parsed, and each further try goes back many times
+    as far.
     """
     candidates = pages.select("url", "page_id", "fetched_at", "html").where(_may_have_sections())
-    parsed = _replace_html_by_rows(newest_fetch(candidates, "url"))
-    newest = checkpoint(_cut_into_sections(parsed, layout))
-    failed = newest.where(f"NOT {_HAS_ENTRIES}").select("url")
-    failures = failed.count()
-    if failures == 0:
-        return newest
-    older = candidates.join(broadcast_if_small(failed, failures), "url", "left_semi")
-    fallback = _cut_into_sections(_replace_html_by_rows(older), layout).where(_HAS_ENTRIES)
-    return newest.where(_HAS_ENTRIES).unionByName(newest_fetch(fallback, "url"))
+    untried = checkpoint(candidates.drop("html"))
+    newest_first = Window.partitionBy("url").orderBy(F.desc("fetched_at"), F.desc("page_id"))
+    found, depth = [], 1
+    while (remaining := untried.count()) or not found:
+        chosen = untried.withColumn("age", F.row_number().over(newest_first))
+        chosen = chosen.where(F.col("age") <= depth).select("page_id")
+        tried = candidates.join(broadcast_if_small(chosen, remaining), "page_id", "left_semi")
+        parsed = _cut_into_sections(_replace_html_by_rows(spread(tried)), layout)
+        found.append(checkpoint(newest_fetch(parsed.where(_HAS_ENTRIES), "url")))
+        unsettled = untried.join(found[-1].select("url"), "url", "left_anti")
+        untried = checkpoint(unsettled.join(chosen, "page_id", "left_anti"))
+        depth *= _FALLBACK_GROWTH
+    return reduce(DataFrame.unionByName, found)
 
 
 def section_rows(sectioned: DataFrame) -> DataFrame:

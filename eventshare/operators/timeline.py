@@ -1,4 +1,4 @@
-"""Order in time, worked out hour by hour so that a long timeline never sits in one task."""
+"""Order in time, worked out in stretches so that a long timeline never sits in one task."""
 
 from collections.abc import Sequence
 
@@ -31,22 +31,21 @@ def with_next_time(rows: DataFrame, by: Sequence[str], time: str, name: str) ->
 def version_as_of(rows: DataFrame, time: str, versions: DataFrame) -> DataFrame:
     """Add the greatest ``valid_from`` of ``versions`` that is not after ``time``, or null.
 
-    Each version but the last is listed under the hours that it lasts, which turns the range
-    condition into an equi-join.
+    Rows and versions are sorted together month by month, and the last version is carried forward.
+    Rows ahead of their month's first version look among the last versions of the months that have
+    any, so the time between two versions costs nothing.
     """
-    starts = versions.select("valid_from").distinct()
-    hours = F.sequence(_hour_number("valid_from"), _hour_number("valid_to"))
-    ended = with_next_time(starts, [], "valid_from", "valid_to").withColumn(
-        "hour_number", F.explode(hours)
-    )
-    holds = (_hour_number(time) == F.col("hour_number")) & F.expr(
-        f"valid_from <= {time} AND {time} < valid_to"
-    )
-    last = starts.agg(F.max("valid_from")).scalar()
+    starts = versions.selectExpr(f"valid_from AS {time}", "valid_from").dropna()
+    month = F.trunc(F.to_date(time), "month")
+    closing = starts.groupBy(month).agg(F.max(time).alias("last")).agg(F.collect_list("last"))
+    carried = F.max("valid_from").over(Window.partitionBy(month).orderBy(time))
+    earlier = F.array_max(F.filter("closing", lambda last: last <= F.col(time)))
     return (
-        rows.join(ended, holds, "left")
-        .withColumn("valid_from", F.coalesce("valid_from", F.when(F.col(time) >= last, last)))
-        .drop("hour_number", "valid_to")
+        rows.unionByName(starts, allowMissingColumns=True)
+        .withColumn("carried", carried)
+        .where("valid_from IS NULL")
+        .withColumn("closing", closing.scalar())
+        .select(*rows.columns, F.coalesce("carried", earlier).alias("valid_from"))
     )
 
 

@@ -8,10 +8,11 @@ from eventshare import RankingLayout
 from eventshare.operators import timeline
 from eventshare.operators.country_names import closest_spellings
 from eventshare.operators.ranking_history import RankingHistory
+from eventshare.operators.sections import latest_snapshots
 from eventshare.plans.rankings import jobs
 from eventshare.runtime import local_frame
 from eventshare.sources.tables import PAGE_SCHEMA
-from tests.support import assert_rows, page, ranking_html, write_tables
+from tests.support import assert_rows, page, physical_plan, ranking_html, write_tables
 
 HTML = ranking_html(
     High=[("Alpha", "0.91"), ("Beta &amp; Co", "0.95"), ("Gamma", "n/a")],
@@ -114,12 +115,37 @@ def test_each_time_takes_the_newest_version_not_after_it(spark):
     assert_rows(timeline.version_as_of(rows, "time", versions), expected)
 
 
+def test_versions_thousands_of_years_apart_cost_no_more_than_any_others(spark):
+    starts = [
+        datetime(1000, 1, 1), datetime(2020, 3, 5), datetime(2020, 3, 9), datetime(9999, 1, 1)
+    ]
+    times = [datetime(999, 1, 1), datetime(2020, 3, 4), datetime(2020, 3, 5), datetime(2021, 1, 1)]
+    rows = local_frame(spark, [(time,) for time in times], "time timestamp_ntz")
+    versions = local_frame(spark, [(start,) for start in starts], "valid_from timestamp_ntz")
+    result = timeline.version_as_of(rows, "time", versions)
+    assert_rows(result, zip(times, [None, *starts[:3]]))
+    assert "Generate" not in physical_plan(result)
+
+
+def test_the_fallback_goes_back_through_any_number_of_empty_fetches(spark):
+    empty = ranking_html(High=[])
+    pages = [page(n, "a", f"2020-01-{n:02}", HTML if n < 4 else empty) for n in range(1, 30)]
+    pages += [page(40, "b", "2020-01-01", empty), page(41, "c", "2020-01-01", HTML)]
+    latest = latest_snapshots(local_frame(spark, pages, PAGE_SCHEMA))
+    assert_rows(latest.select("url", "page_id"), [("a", 3), ("c", 41)])
+
+
 def january(day: int) -> datetime:
     return datetime(2020, 1, day)
 
 
 @pytest.mark.parametrize(
-    "batches", [[[0, 1, 2, 3], [4, 5, 6], [0, 1, 2, 3]], [[6, 3, 0], [5, 4, 2, 1]]]
+    "batches",
+    [
+        [[0, 1, 2, 3], [4, 5, 6], [0, 1, 2, 3]],
+        [[6, 3, 0], [5, 4, 2, 1]],
+        [[2], [6], [0, 1], [3], [5], [4], [6]],
+    ],
 )
 def test_history_is_the_same_for_any_order_and_repetition_of_pages(spark, tmp_path, batches):
     both = ranking_html(High=[("A", "1"), ("B", "2")], Low=[("A", "9")])

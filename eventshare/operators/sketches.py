@@ -1,7 +1,5 @@
 """Estimates from mergeable summaries of fixed size, and from samples."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from eventshare.functions.dates import event_time
 from eventshare.functions.evaluation import once
 from eventshare.functions.urls import article
 from eventshare.operators.periods import assign_blocks
-from eventshare.operators.prevalence import count_by_day, with_event_day
+from eventshare.operators.prevalence import with_event_day
 from eventshare.settings import Calendar
 
 # A theta sketch keeps 2 ** 13 hashes: exact up to that many, and about 1.1% off beyond.
@@ -21,6 +19,9 @@ _QUANTILE_ACCURACY = 2_000
 # Counters per task and block. A count is off by less than 3.5 rows in this many.
 _ACTOR_COUNTERS = 20_000
 
+# Copies of one delivery are drawn one by one up to this many, and the rest as one binomial count.
+_SINGLE_DRAWS = 100_000
+
 
 def article_sketches(rows: DataFrame) -> DataFrame:
     """Per day and country, a ``sketch`` of its distinct articles that merges with any other."""
@@ -78,24 +79,44 @@ def frequent_actors(meetings: DataFrame, calendar: Calendar, min_share: float) -
     )
 
 
-def sample_flag(identity: Sequence[str], fraction: float, seed: int) -> Column:
-    """True for about ``fraction`` of the rows, going by a hash of the ``identity`` columns.
+def _drawn_copies(identity: str, fraction: float, seed: int) -> Column:
+    """How many of a row's ``copies`` are sampled, going by hashes of what the row says.
 
-    Unlike ``rand``, it picks the same rows however the input is split and whichever tasks rerun.
+    Unlike ``rand``, this does not depend on files, partitions or which tasks are run again.
     """
-    if not 0 <= fraction <= 1:
-        raise ValueError("fraction must lie between 0 and 1")
-    return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(2**32)) < fraction * 2**32
 
+    def uniform(draw: str) -> str:
+        return f"(pmod(xxhash64({seed:d}, {identity}, {draw}), {2**32}) + 0.5D) / {2**32}"
+
+    single = f"sequence(1L, least(copies, {_SINGLE_DRAWS}))"
+    drawn = f"size(filter({single}, copy -> {uniform('copy')} < {fraction}D))"
+    rest = f"(copies - {_SINGLE_DRAWS})"
+    normal = f"sqrt(-2 * ln({uniform('0L')})) * cos(2 * pi() * {uniform('-1L')})"
+    binomial = f"{rest} * {fraction}D + {normal} * sqrt({rest} * {fraction * (1 - fraction)}D)"
+    bulk = f"greatest(0, least({rest}, bigint(round({binomial}))))"
+    return F.expr(f"{drawn} + if({rest} > 0, {bulk}, 0)")
 
-def sampled_prevalence(rows: DataFrame, calendar: Calendar) -> DataFrame:
-    """Per country and block with rows, the counts of those whose ``is_sampled`` is true."""
+
+def sampled_prevalence(
+    rows: DataFrame, calendar: Calendar, fraction: float, seed: int
+) -> DataFrame:
+    """Per country and block with rows, the counts of a repeatable ``fraction`` of them."""
+    if not 0 <= fraction <= 1:
+        raise ValueError("fraction must lie between 0 and 1")
+    day_text = F.substring("dateadded", 1, 8).alias("day_text")
+    drawn = _drawn_copies("globaleventid, segment_ts, day_text, country", fraction, seed)
+    daily = (
+        rows.groupBy("globaleventid", "segment_ts", day_text, "country", "is_meeting")
+        .agg(F.expr("count(*) AS copies"))
+        .groupBy("day_text", "country", "is_meeting")
+        .agg(F.sum(drawn).alias("drawn"))
+    )
     return (
-        assign_blocks(count_by_day(rows, "country", "is_sampled"), calendar)
+        assign_blocks(with_event_day(daily, "day_text"), calendar)
         .groupBy("country", "block_index")
         .agg(
-            F.expr("sum(if(is_sampled, events, 0)) AS sampled_events"),
-            F.expr("sum(if(is_sampled, meetings, 0)) AS sampled_meetings"),
+            F.expr("sum(drawn) AS sampled_events"),
+            F.expr("sum(if(is_meeting, drawn, 0)) AS sampled_meetings"),
         )
         .withColumn("prevalence", F.try_divide("sampled_meetings", "sampled_events"))
     )

@@ -18,9 +18,6 @@ from eventshare.settings import (
 from eventshare.sources.results import Results
 from eventshare.sources.tables import read_feed
 
-# A row's place in its file tells copies of one delivery apart, so each is drawn on its own.
-_ROW_IDENTITY = ("globaleventid", "segment_ts", "_metadata.file_name", "_metadata.row_index")
-
 
 def approx_distinct_articles(
     spark: SparkSession, data_dir: str, study: Study = EVERY_COUNTRY, output: str | None = None
@@ -59,6 +56,5 @@ def sampled_prevalence(
     seed: int = 0,
 ) -> DataFrame:
     """Preview each country's prevalence per block from a repeatable sample of the rows."""
-    is_sampled = sketches.sample_flag(_ROW_IDENTITY, fraction, seed)
-    feed = read_feed(spark, data_dir).withColumn("is_sampled", is_sampled)
-    return sketches.sampled_prevalence(study_rows(feed, study), study.calendar)
+    rows = study_rows(read_feed(spark, data_dir), study)
+    return sketches.sampled_prevalence(rows, study.calendar, fraction, seed)

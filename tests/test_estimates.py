@@ -10,6 +10,7 @@ from eventshare import Calendar
 from eventshare.operators import sketches
 from eventshare.plans.catalog import with_definitions
 from eventshare.plans.estimates import jobs
+from eventshare.sources.tables import read_feed
 from tests.support import assert_rows, configured, event, run_sql, write_tables
 
 
@@ -108,3 +109,22 @@ def test_a_sample_is_repeatable_and_draws_copies_one_by_one(spark, tmp_path):
         jobs.sampled_prevalence(spark, data, fraction=0.0),
         [("USA", 0, 0, 0, None), ("NZL", 1, 0, 0, None)],
     )
+
+
+def test_a_sample_survives_renaming_and_repartitioning(spark, sample_tables, tmp_path):
+    read_feed(spark, sample_tables).repartition(5).write.parquet(f"{tmp_path}/feed_events.parquet")
+    expected = jobs.sampled_prevalence(spark, sample_tables).collect()
+    assert_rows(jobs.sampled_prevalence(spark, str(tmp_path)), expected)
+
+
+def test_a_flood_of_one_delivery_is_sampled_at_the_same_rate(spark):
+    rows = spark.range(4_000_000).selectExpr(
+        "1L AS globaleventid",
+        "TIMESTAMP_NTZ '2020-05-01' AS segment_ts",
+        "'20200501' AS dateadded",
+        "'USA' AS country",
+        "true AS is_meeting",
+    )
+    drawn = [sketches.sampled_prevalence(rows, Calendar(), 0.1, seed).first() for seed in (0, 1)]
+    assert drawn[0] != drawn[1]
+    assert all(abs(row.sampled_events - 400_000) < 3_000 for row in drawn)

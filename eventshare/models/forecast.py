@@ -1,7 +1,10 @@
 """Forecasts of the newest slices from what was known before they began."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import product
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,30 +15,63 @@ from eventshare.operators.prevalence import count_by_day, pool, slice_means
 from eventshare.runtime import checkpoint
 from eventshare.settings import Calendar
 
-# How much of the latest departure from usual levels is expected to last, and how much of that in
-# the same slice a block earlier to come back. One earlier season is weak evidence.
-_PERSISTENCE = 0.5
-_SEASONALITY = 0.25
+# The shares of a departure that the backtest tries.
+_DAMPINGS = [step / 20 for step in range(21)]
 
-# Slice means relative to their countries' levels, less 1; near 0 where they are unreliable.
-_DEPARTURE = "(sum(reliability * mean_prevalence) + 0.5) / (sum(reliability * level) + 0.5) - 1"
+# Pulls a departure towards 0 where its slices are unreliable.
+_PRIOR_WEIGHT = 0.5
+
+
+class _Departures:
+    """How far all countries' slice means lay from their levels, as a share of those levels."""
+
+    def __init__(self, cells: DataFrame, calendar: Calendar, horizon: int) -> None:
+        sums = cells.groupBy("slice_start").agg(
+            F.expr("sum(reliability * mean_prevalence)"), F.expr("sum(reliability * level)")
+        )
+        self._slices = {start: (seen, usual) for start, seen, usual in sorted(sums.collect())}
+        self._block = timedelta(calendar.block_every_days)
+        self.leads = [timedelta(step * calendar.slice_days) for step in range(horizon)]
+        self._lately = timedelta(horizon * calendar.slice_days)
+
+    def signals(self, origin: date, start: date) -> tuple[float, float]:
+        """The departure in the slices before ``origin``, and that a block before ``start``."""
+        latest = (each for each in self._slices if origin - self._lately <= each < origin)
+        return self._over(latest), self._over(s for s in self._slices if start - s == self._block)
+
+    def backtest(self) -> tuple[float, float]:
+        """The shares of both signals that would have forecast the known slices best.
+
+        Every known slice is forecast from each of the origins that would have had it in view.
+        """
+        cases = [(start - lead, start) for start in self._slices for lead in self.leads]
+        signals = np.array([self.signals(*case) for case in cases]).reshape(-1, 2)
+        outcomes = np.array([self._over([start]) for _, start in cases])
+        weights = np.array([self._slices[start][1] for _, start in cases])
+        pairs = product(_DAMPINGS, repeat=2)
+        return min(pairs, key=lambda pair: round(weights @ (signals @ pair - outcomes) ** 2, 12))
+
+    def _over(self, starts: Iterable[date]) -> float:
+        seen, usual = np.sum([(0, 0), *(self._slices[start] for start in starts)], axis=0)
+        return (seen + _PRIOR_WEIGHT) / (usual + _PRIOR_WEIGHT) - 1
 
 
 def _predict(
     history: DataFrame, calendar: Calendar, origin: date, horizon: int, min_slices: int
 ) -> DataFrame:
     levels = checkpoint(country_levels(history))
-    cells = with_reliability(history).join(levels, "country")
-    latest = cells.where(F.col("slice_start") >= origin - timedelta(horizon * calendar.slice_days))
-    a_block_on = F.date_add("slice_start", calendar.block_every_days).alias("slice_start")
-    seasons = cells.groupBy(a_block_on).agg(F.expr(f"{_DEPARTURE} AS season"))
-    factor = f"1 + {_PERSISTENCE} * nvl(drift, 0) + {_SEASONALITY} * nvl(season, 0)"
+    departures = _Departures(with_reliability(history).join(levels, "country"), calendar, horizon)
+    shares = departures.backtest()
+    factors = [
+        float(1 + np.dot(shares, departures.signals(origin, origin + lead)))
+        for lead in reversed(departures.leads)
+    ]
+    forecast = F.col("level") * F.lit(factors)[F.col("slice_index").cast("int")]
     return (
         expand_slices(levels.where(F.col("slices") >= min_slices), calendar)
         .where(f"block_index = 0 AND slice_index < {horizon:d}")
-        .join(seasons, "slice_start", "left")
-        .withColumn("drift", latest.agg(F.expr(_DEPARTURE)).scalar())
-        .selectExpr("country", "slice_start", f"least(1, level * ({factor})) AS forecast")
+        .withColumn("forecast", F.greatest(F.lit(0.0), F.least(F.lit(1.0), forecast)))
+        .select("country", "slice_start", "forecast")
     )
 
 
@@ -45,8 +81,9 @@ def forecast_slices(
     """Per country, a ``forecast`` of each of the newest ``horizon`` slices beside its ``actual``.
 
     A forecast is the country's long-run level, moved by how all countries have lately departed
-    from theirs and by how they did in the same slice a block earlier. It learns only from rows
-    that were both dated and delivered before the first forecast slice.
+    from theirs and by how they did in the same slice a block earlier. How much of each to expect
+    is found by a backtest. It all learns only from rows that were both dated and delivered before
+    the first forecast slice.
     """
     if not 1 <= horizon <= calendar.slices_per_block:
         raise ValueError("horizon must lie between 1 and the number of slices in a block")

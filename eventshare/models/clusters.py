@@ -58,8 +58,11 @@ def cluster_countries(mixes: DataFrame, clusters: int) -> DataFrame:
     mixes = checkpoint(mixes)
     seeds = mixes.orderBy(F.desc("events"), "country").take(clusters)
     centres = np.array([row.mix for row in seeds])
-    while True:
+    visited = set()
+    while (state := centres.round(9).tobytes()) not in visited:
+        visited.add(state)
         assigned = _assign(mixes, centres)
         centres, previous = _recentre(assigned, centres), centres
         if np.allclose(centres, previous, rtol=0, atol=1e-12):
             return assigned.select("country", "events", "cluster_id", "distance")
+    raise RuntimeError("The clusters keep returning to an earlier state instead of settling")

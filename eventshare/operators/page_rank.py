@@ -20,6 +20,9 @@ from eventshare.runtime import broadcast_if_small, checkpoint, stage
 
 EDGES_PER_SHARD = 50_000
 
+# Walks that may fail to narrow the error bound before rounding is taken to have the upper hand.
+_MOST_STALLS = 3
+
 # Steps between two checkpoints. Their ranks are the columns rank_0, rank_1 and so on.
 _STEPS = 8
 _RANKS = [f"rank_{step + 1}" for step in range(_STEPS)]
@@ -134,9 +137,13 @@ def page_rank(
     (shard_count,) = relays.selectExpr("coalesce(sum(shards), 0)").first()
 
     ranks, width = relays.selectExpr("id", "shards", "1D AS rank_0"), float("inf")
-    while width > (1 - damping) * tolerance / (1 + tolerance):
+    stalls = 0
+    while not width <= (1 - damping) * tolerance / (1 + tolerance):
         walk = _walk(relay_edges, ranks, shard_count, damping)
-        best, width = _extrapolate(walk)
+        previous, (best, width) = width, _extrapolate(walk)
+        stalls += not width < previous
+        if stalls > _MOST_STALLS:
+            raise RuntimeError(f"PageRank stopped improving short of the tolerance {tolerance}")
         ranks = walk.selectExpr("id", "shards", f"{best} AS rank_0")
 
     sent = F.coalesce("rank_0", F.lit(1 - damping)) * F.col("share")

@@ -11,7 +11,7 @@ from eventshare.operators import graph
 from eventshare.operators.page_rank import page_rank
 from eventshare.plans.network import jobs
 from eventshare.runtime import local_frame
-from tests.support import assert_rows, configured, event, write_tables
+from tests.support import assert_rows, configured, event, physical_plan, write_tables
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -82,3 +82,24 @@ def test_ancestors_follow_links_to_any_depth_and_around_cycles(spark):
     tree = local_frame(spark, [*chain, (30, 31), (31, 30)], "node int, parent int")
     expected = [(i, j) for i in range(20) for j in range(i, 20)]
     assert_rows(graph.ancestors(tree), [*expected, (30, 30), (30, 31), (31, 30), (31, 31)])
+
+
+def test_the_join_on_a_giant_group_is_split_among_tasks(spark):
+    links = spark.range(1, 40_000, numPartitions=8).selectExpr("0L AS source", "id AS target")
+    scaled_down = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(spark, NO_BROADCASTS | scaled_down):
+        groups = graph.connected_groups(links)
+        assert {row.group_size for row in groups.collect()} == {40_000}
+    assert "skew=true" in physical_plan(groups)
+
+
+def test_an_unreachable_tolerance_is_an_error_and_not_an_endless_loop(spark, monkeypatch):
+    monkeypatch.setattr("eventshare.operators.page_rank._walk", lambda edges, ranks, *_: ranks)
+    monkeypatch.setattr("eventshare.operators.page_rank._extrapolate", lambda walk: ("rank_0", 0.5))
+    links = local_frame(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    with pytest.raises(RuntimeError, match="stopped improving"):
+        page_rank(links)

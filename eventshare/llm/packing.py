@@ -15,6 +15,7 @@ from typing import NamedTuple, Self
 import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from eventshare.llm.documents import texts_of
 from eventshare.llm.tasks import Batches, Columns, map_batches, text_blocks
@@ -27,7 +28,7 @@ _SEQUENCE_SCHEMA = """
     token_ids binary,
     pieces array<struct<doc_id: long, start: long, length: long, doc_tokens: long, offset: long>>
 """
-_LEAST_DOCUMENTS_PER_TASK = 1_200
+_TEXT_BYTES_PER_TOKEN = 3
 _TASK_ID_SHIFT = 33
 _LENGTH, _ROOM = attrgetter("length"), attrgetter("room")
 
@@ -42,7 +43,7 @@ class Packing:
 
     tiers: tuple[int, ...] = (512, 1024, 2048)
     ranks: int = 8
-    window_tokens: int = 4_000_000
+    window_tokens: int = 2_000_000
     seed: int = 0
 
     def __post_init__(self) -> None:
@@ -222,11 +223,13 @@ def pack_documents(
             if rows:
                 yield {name: [row[name] for row in rows] for name in rows[0]}
 
-    # Each task leaves one sequence short, so nearly empty partitions are merged. Sorting makes a
-    # task that is run again see the same stream, and mixes neighbouring documents.
-    most_tasks = max(1, documents.count() // _LEAST_DOCUMENTS_PER_TASK)
-    texts = spread(texts_of(documents)).coalesce(most_tasks)
-    return map_batches(texts.sortWithinPartitions("digest", "doc_id"), pack, _SEQUENCE_SCHEMA)
+    # Each task leaves one sequence short, so partitions are merged until they fill a window.
+    # Sorting makes a task that is run again see the same stream, and mixes neighbouring documents.
+    texts = texts_of(documents)
+    text_bytes = texts.select(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    most_tasks = max(1, text_bytes // (_TEXT_BYTES_PER_TOKEN * packing.window_tokens))
+    streams = spread(texts).coalesce(most_tasks).sortWithinPartitions("digest", "doc_id")
+    return map_batches(streams, pack, _SEQUENCE_SCHEMA)
 
 
 def pieces_of(sequences: DataFrame) -> DataFrame:

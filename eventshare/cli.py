@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import fields, is_dataclass
 from datetime import UTC, date, datetime
 from types import NoneType, UnionType
@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 
 from eventshare.plans.catalog import Job, all_jobs
 
+_PURPOSE = "Measure how the share of chosen news events changes."
+
 
 def iso_date(text: str) -> date:
     """A date as ``yyyy-MM-dd``, or ``today`` in UTC."""
@@ -59,13 +61,13 @@ def _read_option(arguments: argparse.Namespace, name: str, default: Any) -> Any:
     return tuple(value) if isinstance(value, list) else value
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one command per job."""
-    parser = argparse.ArgumentParser(
-        prog="eventshare", description="Measure how the share of chosen news events changes."
-    )
+def build_parser(
+    jobs: Mapping[str, Job] | None = None, purpose: str = _PURPOSE
+) -> argparse.ArgumentParser:
+    """A parser with one command for each of ``jobs``, by default those of every subject."""
+    parser = argparse.ArgumentParser(prog="eventshare", description=purpose)
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text, allow_abbrev=False)
@@ -86,9 +88,13 @@ def job_settings(arguments: argparse.Namespace) -> dict[str, Any]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(
+    argv: Sequence[str] | None = None,
+    jobs: Mapping[str, Job] | None = None,
+    purpose: str = _PURPOSE,
+) -> None:
     """Run one job, and print or save its result."""
-    parser = build_parser()
+    parser = build_parser(jobs, purpose)
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("eventshare").setLevel(logging.INFO)

@@ -4,6 +4,7 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module, resources
 from pkgutil import iter_modules
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -12,23 +13,20 @@ from eventshare import plans
 Job = Callable[..., DataFrame]
 
 
-def jobs_by_subject() -> dict[str, dict[str, Job]]:
-    """The public functions of each subject's ``jobs`` module, in the order they are written."""
-    subjects = {}
-    for subject in iter_modules(plans.__path__):
-        if subject.ispkg:
-            module = import_module(f"{plans.__name__}.{subject.name}.jobs")
-            subjects[subject.name] = {
-                name: job
-                for name, job in vars(module).items()
-                if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
-            }
-    return subjects
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The public functions of a ``jobs`` module, in the order they are written."""
+    return {
+        name: job
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and name[0] != "_"
+    }
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every job by name."""
-    return {name: job for jobs in jobs_by_subject().values() for name, job in jobs.items()}
+    """Every subject's jobs by name."""
+    subjects = (subject.name for subject in iter_modules(plans.__path__) if subject.ispkg)
+    modules = (import_module(f"{plans.__name__}.{subject}.jobs") for subject in subjects)
+    return {name: job for module in modules for name, job in jobs_of(module).items()}
 
 
 def with_definitions(statement: str) -> str:

@@ -18,11 +18,15 @@ from pyspark.sql import functions as F
 
 from eventshare.llm.documents import KEY, KEY_SCHEMA, join_on_document, texts_of, whole_rows
 from eventshare.llm.scratch import Scratch, lasting_table
-from eventshare.llm.shingles import private_shingles, shingle_sets
+from eventshare.llm.shingles import TEXT_ID, private_shingles, shingle_sets
 from eventshare.llm.tasks import Columns, bounds_of, columns_of, lists, map_texts
 from eventshare.operators.graph import connected_groups
 from eventshare.runtime import spread
 
+# Most texts have too many shingles of their own to link with any other. To prove that, this many
+# percent more of the shingles are counted than a link allows to differ.
+_SCREEN_MARGIN = 10
+
 _SUBSET_SIZE = 2
 # A listed subset is a row in several shuffles, whereas a scanned list entry is one comparison.
 _SUBSET_COST = 8
@@ -57,7 +61,7 @@ class Similarity:
 
 def _linkable_sets(block: pa.RecordBatch, rule: Similarity) -> Columns:
     """Each text's set size, and its set unless too much of it is private for any link."""
-    sets = list(shingle_sets(block, rule.shingle_words))
+    sets = shingle_sets(block["text"], rule.shingle_words)
     sizes = np.array([len(each) for each in sets])
     shared = sizes - block["n_private"].fill_null(0).to_numpy()
     is_linkable = 100 * shared >= rule.percent * sizes
@@ -207,12 +211,11 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
     A null id is never the smallest, unless a group has no other. No documents give no rows, and
     other columns are ignored.
     """
-    texts = spread(texts_of(documents))
-    texts = texts.withColumn("text_id", F.expr("substring(unhex(sha2(text, 256)), 1, 12)"))
+    texts = spread(texts_of(documents)).withColumn("second_digest", F.hash("text"))
     schema = f"{KEY_SCHEMA}, size long, set_id binary, shingles array<long>"
     with Scratch(documents.sparkSession) as scratch:
-        private = scratch.table(private_shingles(texts, rule.shingle_words))
-        screened = texts.join(private, "text_id", "left")
+        private = private_shingles(texts, rule.shingle_words, 100 - rule.percent + _SCREEN_MARGIN)
+        screened = texts.join(scratch.table(private), TEXT_ID, "left")
         members = scratch.table(map_texts(screened, partial(_linkable_sets, rule=rule), schema))
         sets = scratch.table(
             members.where("size(shingles) > 0")

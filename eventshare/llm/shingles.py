@@ -1,113 +1,49 @@
 """Sets of word shingles, and a count of those that no other text has."""
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventshare.llm.tasks import (
-    Columns,
-    bounds_of,
-    lists,
-    map_texts,
-    ranges,
-    sorted_distinct,
-    starts_run,
-    text_blocks,
-)
+from eventshare.llm.tasks import Columns, bounds_of, map_texts, ranges, sorted_distinct
 from eventshare.llm.words import Words
 
-_DEALING_BLOCK_BYTES = 2 << 20
-_TEXT_BYTES_PER_BUCKET = 16 << 20
-_PENDING_BYTES = 16 << 20
-_SEVERAL_TEXTS = b""
+# Two independent hashes of a text, which all its copies share.
+TEXT_ID = ["digest", "second_digest"]
 
 
-def shingle_sets(block: pa.RecordBatch, size: int) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Per text, the sorted 64-bit hashes of its distinct runs of ``size`` words, A to Z folded.
 
     A shorter text has all its words as one shingle, and a text without words has none.
     """
-    for part in text_blocks([block]):
-        words = Words(part["text"], fold_case=True)
-        counts = np.maximum(words.counts - size + 1, np.minimum(words.counts, 1))
-        lengths = np.repeat(np.minimum(words.counts, size), counts)
-        hashes = words.fingerprints(ranges(words.bounds[:-1], counts), lengths)
-        yield from map(sorted_distinct, np.split(hashes, bounds_of(counts)[1:-1]))
-
-
-def _deal(block: pa.RecordBatch, size: int, buckets: int) -> Columns:
-    """One row per bucket with the block's shingles for it, in runs by the text that holds them."""
-    _, distinct = np.unique(block["text_id"].dictionary_encode().indices, return_index=True)
-    block = block.take(distinct)
-    sets = list(shingle_sets(block, size))
-    hashes = np.concatenate(sets)
-    holders = np.repeat(np.arange(len(sets)), [len(each) for each in sets])
-
-    # What several of the block's texts hold is sent once, so that no shingle is a hot key.
-    order = np.argsort(hashes)
-    is_first = starts_run(hashes[order])
-    holders[order[~np.roll(is_first, -1)]] = len(sets)
-    hashes, holders = np.delete(hashes, order[~is_first]), np.delete(holders, order[~is_first])
-
-    cells = ((hashes >> 32) * buckets >> 32).view(np.int64) * (len(sets) + 1) + holders
-    order = np.argsort(cells)
-    run_starts = np.flatnonzero(starts_run(cells[order]))
-    bucket, holder = np.divmod(cells[order[run_starts]], len(sets) + 1)
-    run_bounds = np.append(run_starts, len(cells))
-    rows = np.append(np.flatnonzero(starts_run(bucket)), len(bucket))
-    text_ids = pa.concat_arrays([block["text_id"], pa.array([_SEVERAL_TEXTS])])
-    return {
-        "bucket": bucket[rows[:-1]],
-        "holders": lists(rows, text_ids.take(holder)),
-        "lengths": lists(rows, np.diff(run_bounds).astype(np.int32)),
-        "tails": lists(run_bounds[rows], hashes[order].astype(np.int32)),
-    }
+    words = Words(texts, fold_case=True)
+    counts = np.maximum(words.counts - size + 1, np.minimum(words.counts, 1))
+    lengths = np.repeat(np.minimum(words.counts, size), counts)
+    hashes = words.fingerprints(ranges(words.bounds[:-1], counts), lengths)
+    return [sorted_distinct(each) for each in np.split(hashes, bounds_of(counts)[1:-1])]
 
 
-def _count_private(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text, the shingles of one bucket that it alone holds. Copies fold up as they arrive."""
-    text_ids, entries = pa.array([], pa.binary()), np.zeros(0, np.uint64)
-    pending: list[pa.RecordBatch] = []
-
-    def fold() -> tuple[pa.Array, np.ndarray]:
-        rows = pa.concat_batches(pending)
-        pending.clear()
-        numbered = pa.concat_arrays([text_ids, rows["holders"].flatten()]).dictionary_encode()
-        holders = numbered.indices.to_numpy()[len(text_ids) :].astype(np.uint64)
-        arrived = rows["tails"].flatten().to_numpy().astype(np.uint64) << 32
-        arrived |= np.repeat(holders, rows["lengths"].flatten())
-        return numbered.dictionary, sorted_distinct(np.concatenate([entries, arrived]))
-
-    for batch in batches:
-        if sum(each.nbytes for each in pending) > _PENDING_BYTES:
-            text_ids, entries = fold()
-        pending.append(batch)
-    text_ids, entries = fold()
-
-    is_first = starts_run(entries >> 32)
-    counts = np.bincount(entries[is_first & np.roll(is_first, -1)].astype(np.uint32))
-    holders = np.flatnonzero(counts)
-    yield pa.record_batch({"text_id": text_ids.take(holders), "n_private": counts[holders]})
+def private_shingles(texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Per ``TEXT_ID``, a lower bound ``n_private`` on its shingles that no other text has.
 
+    Only ``percent`` of the range of hashes is looked at, but in all texts, so the bound is certain.
+    """
 
-def private_shingles(texts: DataFrame, size: int) -> DataFrame:
-    """Per ``text_id``, a lower bound ``n_private`` on its shingles that no other text has.
+    def list_shingles(block: pa.RecordBatch) -> Columns:
+        sets = shingle_sets(block["text"], size)
+        hashes = np.concatenate(sets)
+        is_counted = hashes % 100 < percent
+        rows = np.repeat(np.arange(len(sets)), [len(each) for each in sets])[is_counted]
+        holders = {name: block[name].take(rows) for name in TEXT_ID}
+        return {"shingle": hashes[is_counted].view(np.int64), **holders}
 
-    A shingle travels as the 32-bit tail of its hash, to a bucket chosen by the head. There are
-    enough buckets for tails to collide rarely, and a collision can only lower the bound.
-    """
-    text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    deal = partial(_deal, size=size, buckets=max(cores, text_bytes // _TEXT_BYTES_PER_BUCKET))
-    schema = "bucket long, holders array<binary>, lengths array<int>, tails array<int>"
+    has_one_holder = " AND ".join(f"min({name}) = max({name})" for name in TEXT_ID)
     return (
-        map_texts(texts.select("text_id", "text"), deal, schema, _DEALING_BLOCK_BYTES)
-        .groupBy("bucket")
-        .applyInArrow(_count_private, "text_id binary, n_private long")
-        .groupBy("text_id")
-        .agg(F.sum("n_private").alias("n_private"))
+        map_texts(texts, list_shingles, "shingle long, digest long, second_digest int")
+        .groupBy("shingle")
+        .agg(F.expr(has_one_holder).alias("is_private"), *(F.min(n).alias(n) for n in TEXT_ID))
+        .where("is_private")
+        .groupBy(*TEXT_ID)
+        .agg(F.count("*").alias("n_private"))
     )

@@ -15,7 +15,6 @@ from eventshare.llm.scratch import Scratch, lasting_table
 _PART = ["conv_id", "part"]
 _HASHES = ("low", "high")
 _PREFIX = ["n_turns", *_HASHES]
-_LAST_PART = 2**63 - 1
 
 
 @dataclass(frozen=True)
@@ -34,7 +33,7 @@ def _turns(conversations: DataFrame, chat: ChatFormat) -> DataFrame:
     turn = F.col("turn").cast("long")
     turns = conversations.where("conv_id IS NOT NULL").select(
         "conv_id",
-        F.coalesce(F.floor(turn / chat.part_turns), F.lit(_LAST_PART)).alias("part"),
+        F.coalesce(F.floor(turn / chat.part_turns), F.lit(0)).alias("part"),
         turn.alias("turn"),
         F.coalesce(F.col("role").cast("string"), F.lit(chat.unknown_role)).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
@@ -133,10 +132,10 @@ def collapse_snapshots(conversations: DataFrame, chat: ChatFormat = ChatFormat()
     the loss, in code points. ``n_turns`` is the whole conversation's. Of equal conversations the
     smallest ``conv_id`` stays, and ``n_copies`` counts them.
 
-    Turn numbers only give the order, so gaps don't matter. Repeated rows count once, different
-    turns with one number are ordered by a digest, and null numbers come last, in a part of their
-    own. A null text is empty and a null role is ``unknown_role``. Rows with a null ``conv_id``
-    belong to no conversation. No rows give no rows, and other columns are ignored.
+    Conversations are compared by the order of their turns, whatever numbers those have. Repeated
+    rows count once, different turns with one number are ordered by a digest, and a null number
+    comes just before 0. A null text is empty and a null role is ``unknown_role``. Rows with a null
+    ``conv_id`` belong to no conversation. No rows give no rows, and other columns are ignored.
     """
     turns = _turns(conversations, chat)
     with Scratch(conversations.sparkSession) as scratch:

@@ -52,7 +52,7 @@ def test_snapshots_and_branches_match_brute_force_however_turns_are_numbered(spa
 
 def test_odd_rows_have_their_stated_results(spark):
     long = "é" * 300_000
-    rows = [(1, 0, None, None), (1, None, "assistant", "last"), (None, 0, "user", "stray")]
+    rows = [(1, 0, None, None), (1, None, "assistant", "head"), (None, 0, "user", "stray")]
     rows += [(2, 0, "user", long), (2, 1, "assistant", "😀"), (3, 0, "use", "r" + long)]
     rows += [(4, 0, "user", "x"), (4, 0, "user", "y"), (5, 7, "user", "y"), (5, 7, "user", "x")]
     log = spark.createDataFrame(rows, SCHEMA).selectExpr("*", "1 AS part", "2 AS digest")
@@ -62,8 +62,7 @@ def test_odd_rows_have_their_stated_results(spark):
     assert_rows(
         [row for row in result if row is not tied],
         [
-            (1, 0, 2, 1, "<unknown>;", []),
-            (1, 1, 2, 1, "<assistant>last;", [(11, 16)]),
+            (1, 0, 2, 1, "<assistant>head;<unknown>;", [(11, 16)]),
             (2, 0, 2, 1, f"<user>{long};<assistant>😀;", [(300_018, 300_020)]),
             (3, 0, 1, 1, f"<use>r{long};", []),
         ],

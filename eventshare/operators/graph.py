@@ -4,7 +4,7 @@ No step gathers a node's neighbours. Every pass is written to the shared folder,
 short and lets a job carry on after an executor is lost.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -59,36 +59,41 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return _both_ways(edges).groupBy("node").agg(leader)
 
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Per node of the undirected ``links``: ``group_name``, ``group_size`` and ``partners``.
+def group_leaders(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = stage) -> DataFrame:
+    """Per ``node`` of the stored ``edges``, a ``leader`` that all the nodes it reaches share.
 
     Nodes are merged into their leaders until no edge is left. Each fresh random order removes a
     constant share of the nodes, so even a chain takes a logarithmic number of passes (Boegeholz et
     al., "In-database connected component analysis", 2020). An order is kept for two passes, which
     is what a hub needs to absorb all its neighbours.
     """
-    edges = first_edges = stage(_undirected(links))
     passes = []
     while not passes or not edges.isEmpty():
-        leaders = stage(_choose_leaders(edges, seed=len(passes) // 2))
+        leaders = store(_choose_leaders(edges, seed=len(passes) // 2))
         passes.append(leaders)
         for end in ("source", "target"):
             edges = edges.join(leaders.toDF(end, "leader"), end)
             edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = stage(_undirected(edges))
+        edges = store(_undirected(edges))
 
     members = passes.pop()
     for leaders in reversed(passes):
         merged = leaders.join(members.toDF("leader", "final"), "leader", "left")
         members = merged.selectExpr("node", "coalesce(final, leader) AS leader")
-    members = stage(members)
+    return members
+
+
+def connected_groups(links: DataFrame) -> DataFrame:
+    """Per node of the undirected ``links``: ``group_name``, ``group_size`` and ``partners``."""
+    edges = stage(_undirected(links))
+    members = stage(group_leaders(edges))
     # Staged, so that the join below has two plain inputs and Spark can split a giant group.
     groups = stage(
         members.groupBy("leader").agg(
             F.expr("min(node) AS group_name"), F.expr("count(*) AS group_size")
         )
     )
-    partners = _both_ways(first_edges).groupBy("node").agg(F.expr("count(*) AS partners"))
+    partners = _both_ways(edges).groupBy("node").agg(F.expr("count(*) AS partners"))
     return (
         members.join(groups, "leader")
         .join(partners, "node")

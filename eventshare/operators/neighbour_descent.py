@@ -8,6 +8,7 @@ a sample of items, whose true neighbours are known, shows the wanted recall.
 
 import logging
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -87,6 +88,30 @@ def _neighbourhood_tiles(links: DataFrame, width: int, seed: int) -> DataFrame:
     )
 
 
+def _refined(
+    graph: DataFrame | None, members: DataFrame, compare: Callable, k: int, width: int
+) -> DataFrame:
+    """Each item's ``k`` best matches and ``width`` best links, old or found in the given tiles."""
+    kind = dict(members.dtypes)["item"]
+    content = "sort_array(collect_list(struct(item, is_new, pull, features, weights))) AS members"
+    scores = f"item {kind}, other {kind}, similarity double, affinity double"
+    found = (
+        members.groupBy("tile")
+        .agg(F.expr(content))
+        .mapInArrow(partial(compare, k=k, width=width), scores)
+        .withColumn("is_link", F.lit(False))
+    )
+    if graph is not None:
+        found = found.union(graph.select(*found.columns))
+    known = found.groupBy("item", "other").agg(
+        F.expr("max(similarity) AS similarity"),
+        F.expr("max(affinity) AS affinity"),
+        F.expr("count_if(is_link) = 0 AS is_new"),
+    )
+    links = best_per_item(known, width, "affinity").withColumn("is_link", F.lit(True))
+    return checkpoint(links.union(best_per_item(known, k).withColumn("is_link", F.lit(False))))
+
+
 def approximate_neighbours(components: DataFrame, k: int, recall: float = 0.95) -> Search:
     """Each item's ``k`` most similar others, as far as the search finds them, with exact cosines.
 
@@ -105,35 +130,12 @@ def approximate_neighbours(components: DataFrame, k: int, recall: float = 0.95)
 
     units = _with_pull(units, items)
     (mean_square,) = units.select(F.round(F.avg("pull"), 12)).first()
-    kind = dict(units.dtypes)["item"]
-    schema = f"item {kind}, other {kind}, similarity double, affinity double"
-    graph = units.sparkSession.createDataFrame([], f"{schema}, is_link boolean")
     scored = units.sparkSession.sparkContext.accumulator(min(items, _SAMPLED_ITEMS) * items)
-    width, reached = max(_FIRST_LINKS, k), 0.0
+    compare = partial(tiles.local_joins, mean_square=mean_square, scored=scored)
+    width, reached, graph = max(_FIRST_LINKS, k), 0.0, None
     members = _hashed_tiles(units, items, 2 * width, seed=0)
     for step in count(1):
-        content = F.sort_array(
-            F.collect_list(F.struct("item", "is_new", "pull", "features", "weights"))
-        )
-        compare = partial(
-            tiles.local_joins, k=k, width=width, mean_square=mean_square, scored=scored
-        )
-        found = members.join(units, "item").groupBy("tile").agg(content.alias("members"))
-        known = (
-            found.mapInArrow(compare, schema)
-            .unionByName(graph.drop("is_new"), allowMissingColumns=True)
-            .groupBy("item", "other")
-            .agg(
-                F.expr("max(similarity) AS similarity"),
-                F.expr("max(affinity) AS affinity"),
-                F.expr("count_if(is_link) = 0 AS is_new"),
-            )
-        )
-        graph = checkpoint(
-            best_per_item(known, width, "affinity")
-            .withColumn("is_link", F.lit(True))
-            .union(best_per_item(known, k).withColumn("is_link", F.lit(False)))
-        )
+        graph = _refined(graph, members.join(units, "item"), compare, k, width)
         matches = graph.where("NOT is_link").select(*truth.columns)
         hits = matches.join(floors, "item").where("similarity >= floor").count()
         previous, reached = reached, hits / wanted

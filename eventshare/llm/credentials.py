@@ -61,6 +61,13 @@ class Ownership:
     example_repositories: int = 5
 
 
+def _is_varied(value: Column) -> Column:
+    """Whether anything is left of a value after its first few distinct characters are taken out."""
+    removals = F.sequence(F.lit(1), F.lit(_LEAST_DISTINCT_CHARACTERS - 1))
+    rest = F.aggregate(removals, value, lambda left, _: F.replace(left, F.left(left, F.lit(1))))
+    return rest != ""
+
+
 def _matches(detector: Detector, priority: int) -> Column:
     """Every match in ``text``, with how far it ends after the one before it."""
 
@@ -69,7 +76,6 @@ def _matches(detector: Detector, priority: int) -> Column:
         is_candidate = F.length(value) >= detector.min_length
         if detector.speculative:
             is_candidate &= value.rlike("[0-9]") & value.rlike("[a-z]") & value.rlike(".[A-Z]")
-        is_varied = F.size(F.array_distinct(F.split(value, ""))) >= _LEAST_DISTINCT_CHARACTERS
         return F.struct(
             F.lit(priority).alias("priority"),
             F.length(F.concat(gap, match)).alias("advance"),
@@ -77,7 +83,7 @@ def _matches(detector: Detector, priority: int) -> Column:
             F.length(match).alias("length"),
             F.octet_length(match).alias("byte_length"),
             F.when(is_candidate, F.sha2(value, 256)).alias("value_hash"),
-            (is_varied & ~value.rlike(_PLACEHOLDER)).alias("looks_real"),
+            (_is_varied(value) & ~value.rlike(_PLACEHOLDER)).alias("looks_real"),
         )
 
     def locate(found: Column) -> Column:

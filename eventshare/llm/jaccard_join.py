@@ -20,7 +20,7 @@ from eventshare.llm.documents import KEY, KEY_SCHEMA, join_on_document, texts_of
 from eventshare.llm.scratch import Scratch, lasting_table
 from eventshare.llm.shingles import TEXT_ID, private_shingles, shingle_sets
 from eventshare.llm.tasks import Columns, bounds_of, columns_of, lists, map_texts
-from eventshare.operators.graph import connected_groups
+from eventshare.operators.graph import group_leaders
 from eventshare.runtime import spread
 
 # Most texts have too many shingles of their own to link with any other. To prove that, this many
@@ -148,6 +148,8 @@ def _candidates(postings: DataFrame, rule: Similarity) -> DataFrame:
         .groupBy(
             F.least("a.node", "b.node").alias("source"),
             F.greatest("a.node", "b.node").alias("target"),
+            F.least("a.label", "b.label").alias("low_label"),
+            F.greatest("a.label", "b.label").alias("high_label"),
         )
         .agg(F.expr(f"sum(a.worth) >= least({_SUBSET_SIZE}, min({overlap})) AS shares_subset"))
         .where("shares_subset")
@@ -155,52 +157,50 @@ def _candidates(postings: DataFrame, rule: Similarity) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
+    """The two labels, as an edge, of each of the pairs that is similar enough."""
     for end in ("source", "target"):
         pairs = pairs.join(sets.selectExpr(f"node AS {end}", f"shingles AS {end}_set"), end)
     overlap = rule.least_overlap("bigint(size(source_set))", "size(target_set)")
     linked = pairs.where(f"size(array_intersect(source_set, target_set)) >= {overlap}")
-    return linked.select("source", "target")
+    return linked.selectExpr("low_label AS source", "high_label AS target")
+
+
+def _relabelled(rows: DataFrame, leaders: DataFrame) -> DataFrame:
+    joined = rows.join(leaders.toDF("label", "leader"), "label", "left")
+    return joined.withColumn("label", F.coalesce("leader", "label")).drop("leader")
 
 
 def _labels(postings: DataFrame, sets: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
-    """The ``label`` of every linked ``node``, shared by all the nodes that it reaches.
+    """The ``label`` of every ``set_id``, shared by all the sets that it reaches.
 
     First only the most typical set of each list seeks partners, which ties a crowd of near copies
     together in linear time. Then every set outside its list's largest group seeks. What neither
-    round compares are sets already in one group, so no link that matters is lost.
+    pass compares are sets already in one group, so no link that matters is lost.
     """
 
-    def merged(labels: DataFrame, seeking: DataFrame) -> DataFrame:
-        pairs = scratch.table(_candidates(scratch.table(seeking), rule))
-        links = scratch.table(_verified(pairs, sets, rule))
-        if links.isEmpty():
-            return labels
-        groups = connected_groups(links.union(labels))
-        return scratch.table(groups.selectExpr("node", "group_name AS label"))
+    def leaders(labelled: DataFrame, keys: DataFrame, seeks: str) -> DataFrame:
+        seeking = labelled.join(scratch.table(keys), "key").withColumn("seeks", F.expr(seeks))
+        links = scratch.table(_verified(_candidates(seeking, rule), sets, rule))
+        return links if links.isEmpty() else group_leaders(links, scratch.table)
 
-    pivots = scratch.table(
+    apart = postings.withColumn("label", F.col("node"))
+    pivots = (
         postings.groupBy("key")
         .agg(F.count("*").alias("members"), F.max_by("node", "typicality").alias("pivot"))
         .where("members > 1")
     )
-    first_round = postings.join(pivots, "key").selectExpr(
-        "*", "node AS label", "node = pivot AS seeks"
-    )
-    labels = merged(sets.selectExpr("node", "node AS label").limit(0), first_round)
+    first = scratch.table(leaders(apart, pivots, "node = pivot"))
 
-    labelled = scratch.table(
-        postings.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    )
-    unsettled = scratch.table(
-        labelled.groupBy("key", "label")
+    tied = scratch.table(_relabelled(apart, first))
+    unsettled = (
+        tied.groupBy("key", "label")
         .count()
         .groupBy("key")
         .agg(F.count("*").alias("labels"), F.max_by("label", "count").alias("largest"))
         .where("labels > 1")
     )
-    return merged(
-        labels, labelled.join(unsettled, "key").selectExpr("*", "label != largest AS seeks")
-    )
+    second = leaders(tied, unsettled, "label != largest")
+    return _relabelled(_relabelled(sets.selectExpr("set_id", "node AS label"), first), second)
 
 
 def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -226,10 +226,9 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
         boundary = cheapest_boundary(prefixes) if rule.boundary is None else rule.boundary
         labels = _labels(scratch.table(_postings(prefixes, rule, boundary)), sets, rule, scratch)
 
-        linked = sets.join(labels, "node").select("set_id", "label")
         group = "coalesce(string(label), hex(set_id), to_json(struct(doc_id, digest))) AS group_id"
         grouped = scratch.table(
-            members.join(linked, "set_id", "left").selectExpr(*KEY, "size", group)
+            members.join(labels, "set_id", "left").selectExpr(*KEY, "size", group)
         )
         rank = F.struct(F.isnull("doc_id").alias("lacks_id"), *KEY)
         leaders = scratch.table(grouped.groupBy("group_id").agg(F.min(rank).alias("leader")))

@@ -159,13 +159,15 @@ def _split_into_windows(block: pa.RecordBatch, rule: RepeatRule) -> Columns:
 
 def _with_subtree(leaves: DataFrame, rule: RepeatRule, scratch: Scratch) -> DataFrame:
     """Add ``subtree``: the leaf's shortest prefix with few enough leaves, or null if none has."""
-    paths = leaves.select("leaf", "shift", F.explode("prefixes").alias("prefix"))
-    sizes = paths.groupBy("prefix").count()
-    crowded = scratch.table(sizes.where(F.col("count") > rule.subtree_leaves).select("prefix"))
-    depths = paths.join(crowded, "prefix", "left_semi").groupBy("leaf", "shift").count()
-    subtree = F.get("prefixes", F.coalesce("count", F.lit(0)).cast("int"))
-    placed = leaves.join(depths, ["leaf", "shift"], "left").withColumn("subtree", subtree)
-    return placed.drop("prefixes", "count")
+    paths = leaves.selectExpr("*", "posexplode(prefixes) AS (level, subtree)")
+    paths = paths.selectExpr("leaf", "shift", "subtree", "get(prefixes, level - 1) AS parent")
+    sizes = scratch.table(paths.groupBy("subtree", "parent").count())
+    fits = F.col("count") <= rule.subtree_leaves
+    crowded = sizes.where(~fits).selectExpr("subtree AS parent")
+    lengthened = sizes.join(crowded, "parent", "left_semi")
+    roots = sizes.where("parent IS NULL").unionByName(lengthened).where(fits)
+    homes = paths.join(roots, "subtree", "left_semi").drop("parent")
+    return leaves.drop("prefixes").join(homes, ["leaf", "shift"], "left")
 
 
 def _partition(leaves: DataFrame, rule: RepeatRule, scratch: Scratch) -> DataFrame:

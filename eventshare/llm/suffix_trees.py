@@ -2,8 +2,8 @@
 
 The tree's symbols are words. It is sparse: of each window's first words, only the one that starts
 the least fingerprint, its *anchor*, starts a suffix. Equal windows have equal anchors, so no repeat
-is lost (Schleimer et al., "Winnowing", 2003; Khan et al., "A practical algorithm for finding maximal
-exact matches in large sequence datasets using sparse suffix arrays", 2009).
+is lost (Schleimer et al., "Winnowing", 2003; Khan et al., "A practical algorithm for finding
+maximal exact matches in large sequence datasets using sparse suffix arrays", 2009).
 
 1. Prefixes are counted. A suffix with a prefix of its own is a shallow leaf and needs no tree.
 2. The other suffixes are cut off where their last window ends, and take along the words back to
@@ -30,8 +30,16 @@ from pyspark.sql import functions as F
 
 from eventshare.llm.documents import KEY, KEY_SCHEMA, join_on_document, texts_of
 from eventshare.llm.scratch import Scratch, lasting_table
-from eventshare.llm.tasks import Batches, Columns, bounds_of, lists, map_batches, map_texts
-from eventshare.llm.tasks import runs, starts_run
+from eventshare.llm.tasks import (
+    Batches,
+    Columns,
+    bounds_of,
+    lists,
+    map_batches,
+    map_texts,
+    runs,
+    starts_run,
+)
 from eventshare.llm.words import Words
 from eventshare.runtime import spread
 
@@ -210,7 +218,7 @@ class _Tree:
 
 
 def _repeats_in(forest: pa.RecordBatch, rule: RepeatRule) -> Columns:
-    """The words of each leaf that repeated windows cover; they all hold its anchor, so they join."""
+    """The words of each leaf that repeated windows cover; all hold its anchor, so they join."""
     words = Words(forest["text"])
     symbols = words.symbols()
     lead, shift, suffixes = (forest[name].to_numpy() for name in ("lead", "shift", "suffixes"))
@@ -307,4 +315,5 @@ def remove_repeats(documents: DataFrame, rule: RepeatRule = RepeatRule()) -> Dat
         doc_id long, text string, n_words long, n_removed long,
         repeats array<struct<first: long, end: long>>
     """
-    return map_texts(join_on_document(texts, _repeated_spans(texts, rule), "left"), _cut_out, schema)
+    marked = join_on_document(texts, _repeated_spans(texts, rule), "left")
+    return map_texts(marked, _cut_out, schema)

@@ -23,8 +23,9 @@ def iso_date(text: str) -> date:
 
 
 def _settings_of(job: Job) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the data folder."""
-    return list(inspect.signature(job).parameters.values())[2:]
+    """A job's parameters after the session and the data folder, without keyword-only hooks."""
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return [each for each in parameters if each.kind is not each.KEYWORD_ONLY]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
@@ -44,7 +45,7 @@ def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default:
     elif get_origin(kind) is Literal:
         options["choices"] = get_args(kind)
     else:
-        options["type"] = iso_date if kind is date else kind
+        options["type"] = {date: iso_date, datetime: datetime.fromisoformat}.get(kind, kind)
     shown = " ".join(map(str, default)) if isinstance(default, tuple) else default
     parser.add_argument(f"--{flag}", default=default, help=f"default: {shown}", **options)
     if is_optional and default is not None:

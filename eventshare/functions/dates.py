@@ -10,6 +10,7 @@ DAY_FILE_PREFIX = "events_"
 _STARTS_WITH_DAY = r"^(?!0000)[0-9]{8}"
 _WHOLE_DAY = r"^[0-9]{4}(-?)[0-9]{2}\1[0-9]{2}\z"
 _WHOLE_TIME = r"^(?!0000)[0-9]{12}[0-5][0-9]\z"
+_DAY_IN_PATH = r"/([0-9]{4}/[0-9]{2}/[0-9]{2})/"
 
 
 def _iso_day(digits: Column | str) -> Column:
@@ -34,6 +35,11 @@ def parse_day(text: Column | str) -> Column:
     return F.when(F.rlike(text, F.lit(_WHOLE_DAY)), event_day(F.replace(text, F.lit("-"))))
 
 
+def article_day(url: Column | str) -> Column:
+    """The date that the first ``/yyyy/MM/dd/`` in an address spells."""
+    return event_day(F.replace(F.regexp_extract(url, _DAY_IN_PATH, 1), F.lit("/")))
+
+
 def format_day(day: Column | str) -> Column:
     """A date as ``yyyyMMdd``."""
     return F.date_format(day, "yyyyMMdd")

@@ -4,9 +4,12 @@ Decisions are made per day from folder names and daily counts; the rows stay on
 """
 
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import date
+from json import JSONDecodeError
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,16 +17,21 @@ from eventshare.functions.dates import delivery_day, event_day, event_time
 from eventshare.functions.numbers import parse_count, parse_plain_decimal
 from eventshare.operators.analysis import delivered_days
 from eventshare.operators.periods import delivered_within
+from eventshare.operators.prevalence import flag_events, in_groups
 from eventshare.runtime import checkpoint, local_frame
-from eventshare.sources.archive import Archive
+from eventshare.settings import Study
+from eventshare.sources.archive import Archive, find_archive
 from eventshare.sources.csv_lines import parse_lines
 from eventshare.sources.day_store import DayStore
+from eventshare.sources.packed_archive import PackedArchive, contents_by_day
 from eventshare.spans import day_spans, describe_days
 
 logger = logging.getLogger(__name__)
 
+Progress = Callable[[Sequence[date]], None]
+
 # A load commits after this many days or rows, so that a stop loses no more than that.
-DAYS_PER_WRITE = 100
+DAYS_PER_WRITE = 60
 _ROWS_PER_WRITE = 50_000_000
 
 QUARANTINE_COLUMNS = ("file_name", "line_id", "problem", "line_text")
@@ -41,10 +49,13 @@ def _rows_of(feed: DataFrame, days: Iterable[date]) -> DataFrame:
 
 
 def _steps(rows_by_day: Mapping[date, int], days_per_write: int) -> Iterator[list[date]]:
+    """The days, newest first, in runs of ``days_per_write`` that are cut further where large."""
+    if days_per_write < 1:
+        raise ValueError("days_per_write must be at least 1")
     step: list[date] = []
-    for day in sorted(rows_by_day):
+    for number, day in enumerate(sorted(rows_by_day, reverse=True), start=1):
         step.append(day)
-        if len(step) == days_per_write or sum(map(rows_by_day.get, step)) >= _ROWS_PER_WRITE:
+        if number % days_per_write == 0 or sum(map(rows_by_day.get, step)) >= _ROWS_PER_WRITE:
             yield step
             step = []
     if step:
@@ -52,47 +63,103 @@ def _steps(rows_by_day: Mapping[date, int], days_per_write: int) -> Iterator[lis
 
 
 def load_missing_days(
-    store: DayStore, feed: DataFrame, days: Iterable[date], days_per_write: int = DAYS_PER_WRITE
+    store: DayStore,
+    feed: DataFrame,
+    days: Iterable[date],
+    days_per_write: int = DAYS_PER_WRITE,
+    on_progress: Progress | None = None,
 ) -> dict[date, str]:
-    """Write those of ``days`` that the store lacks; a stored day is never refreshed.
+    """Write those of ``days`` that the store lacks, newest first; a stored day is never refreshed.
 
     Returns each day's status: ``kept``, ``loaded`` or ``unavailable``. The load commits in steps,
-    large days one by one, and a restart goes on after the last finished step.
+    large days one by one, and a restart goes on after the last finished step. ``on_progress`` is
+    told the days of each finished step, and may raise to stop the load there.
     """
-    if days_per_write < 1:
-        raise ValueError("days_per_write must be at least 1")
     stored = store.days()
     status = {day: "kept" if day in stored else "unavailable" for day in sorted(days)}
-    loadable = delivered_days(feed, [day for day in status if day not in stored])
-    for step in _steps(loadable, days_per_write):
-        store.write(_rows_of(feed, step))
-        status.update(dict.fromkeys(step, "loaded"))
+    lacking = [day for day in status if day not in stored]
+    delivered = delivered_days(feed, lacking)
+    for step in _steps({day: delivered.get(day, 0) for day in lacking}, days_per_write):
+        if loadable := [day for day in step if day in delivered]:
+            store.write(_rows_of(feed, loadable))
+            status.update(dict.fromkeys(loadable, "loaded"))
+        if on_progress:
+            on_progress(step)
     if unavailable := [day for day in status if status[day] == "unavailable"]:
         logger.warning("The feed has no rows for %s", describe_days(unavailable))
     return status
 
 
+def restore_new_store(spark: SparkSession, store: DayStore, location: str) -> set[date]:
+    """Start a store that does not exist yet from an archive, and return the days restored.
+
+    ``location`` holds either the two archive tables or a :class:`PackedArchive`, and is not opened
+    if the store exists. An archive only saves work, so one that is absent or cannot be read is
+    logged and leaves the store as it was.
+    """
+    if store.exists():
+        return set()
+    try:
+        if saved := find_archive(spark, location):
+            store.restore(saved)
+        elif (packed := PackedArchive(spark, location)).contents():
+            store.write(packed.read())
+        else:
+            logger.warning("There is no archive at %s; going on without one", location)
+    except (Py4JJavaError, PySparkException, JSONDecodeError) as error:
+        logger.warning("Cannot restore the archive at %s; going on without it: %s", location, error)
+    return store.days()
+
+
 def restore_and_top_up(
     store: DayStore,
-    archive: Archive | None,
+    archive: str,
     feed: DataFrame,
     days: Iterable[date],
     days_per_write: int = DAYS_PER_WRITE,
+    on_progress: Progress | None = None,
 ) -> dict[date, str]:
-    """Restore the archive, if there is one but no store yet, then load the days still lacking.
+    """Restore the archive at ``archive`` if there is no store yet, then load the days lacking.
 
     Returns the status of each requested day and of each day that this call ``restored``.
     """
-    restored: dict[date, str] = {}
-    if archive is not None and not store.exists():
-        store.restore(archive)
-        restored = dict.fromkeys(store.days(), "restored")
-    return load_missing_days(store, feed, days, days_per_write) | restored
+    restored = dict.fromkeys(restore_new_store(feed.sparkSession, store, archive), "restored")
+    return load_missing_days(store, feed, days, days_per_write, on_progress) | restored
+
+
+def pack_days(
+    archive: PackedArchive,
+    feed: DataFrame,
+    days: Iterable[date],
+    days_per_write: int = DAYS_PER_WRITE,
+) -> None:
+    """Pack, in steps, those of ``days`` whose rows the archive does not hold exactly."""
+    packed, delivered = archive.contents(), contents_by_day(_rows_of(feed, days))
+    due = {day: contents.rows for day, contents in delivered.items() - packed.items()}
+    for step in _steps(due, days_per_write):
+        archive.pack(_rows_of(feed, step), {day: delivered[day] for day in step})
+
+
+def store_summary(store: DayStore, study: Study) -> DataFrame:
+    """Each stored day's origin and well-formed rows, and the study's events and meetings in it."""
+    rows = flag_events(store.read(["actor1countrycode", "eventcode"]), study.codes)
+    is_analysed = in_groups("actor1countrycode", study.countries)
+    counts = rows.groupBy("file_day").agg(
+        F.count("*").alias("stored_rows"),
+        F.count_if(is_analysed).alias("events"),
+        F.count_if(is_analysed & F.col("is_meeting")).alias("meetings"),
+    )
+    return store.origins().join(counts, "file_day", "left").fillna(0)
+
+
+def day_status(spark: SparkSession, status: Mapping[date, str]) -> DataFrame:
+    """What a load did with each day, as a table."""
+    return local_frame(spark, sorted(status.items()), "file_day date, status string")
 
 
 def load_report(spark: SparkSession, store: DayStore, status: Mapping[date, str]) -> DataFrame:
     """Each day's ``status`` beside the ``stored_rows`` counted in the store."""
-    days = local_frame(spark, sorted(status.items()), "file_day date, status string")
+    days = day_status(spark, status)
     return days.join(store.row_counts(status), "file_day", "left").fillna(0, ["stored_rows"])
 
 

@@ -24,13 +24,16 @@ from eventshare.operators.periods import (
 from eventshare.settings import Calendar, Study
 
 
+def in_groups(column: str, countries: Sequence[str] | None) -> Column:
+    """Whether a row is of a listed group, or of any if there is no list."""
+    return F.col(column).isNotNull() if countries is None else F.col(column).isin(*countries)
+
+
 def filter_groups(
     events: DataFrame, countries: Sequence[str] | None, column: str = "actor1countrycode"
 ) -> DataFrame:
     """Keep the listed groups, or all non-null ones, exactly as written. Adds ``country``."""
-    group = F.col(column)
-    wanted = group.isNotNull() if countries is None else group.isin(*countries)
-    return events.where(wanted).withColumn("country", group)
+    return events.where(in_groups(column, countries)).withColumn("country", F.col(column))
 
 
 def flag_events(events: DataFrame, codes: Sequence[str], column: str = "eventcode") -> DataFrame:

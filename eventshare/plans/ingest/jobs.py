@@ -1,25 +1,30 @@
 """Jobs that write. All are safe to stop and rerun; a location left out is a new shared folder."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventshare.functions.dates import DAY_FILE_PREFIX
-from eventshare.operators import incremental, ingest
+from eventshare.operators import dating, incremental, ingest
 from eventshare.operators.analysis import ANALYSIS_COLUMNS
 from eventshare.operators.periods import covers, with_calendar
 from eventshare.operators.prevalence import with_prevalence
 from eventshare.operators.quality import with_header_status
+from eventshare.plans.report.jobs import report_from_day_files
+from eventshare.plans.streams.jobs import FILES_PER_BATCH
 from eventshare.runtime import new_folder, stage
-from eventshare.settings import DEFAULT_CALENDAR, MEETING_CODES, Calendar
-from eventshare.sources.archive import find_archive, read_archive
+from eventshare.settings import DEFAULT_CALENDAR, DEFAULT_STUDY, MEETING_CODES, Calendar, Study
+from eventshare.sources.archive import read_archive
 from eventshare.sources.csv_lines import sound_rows
 from eventshare.sources.day_files import open_downloads, skipped_lines
 from eventshare.sources.day_store import DayStore
+from eventshare.sources.files import Files
+from eventshare.sources.packed_archive import PackedArchive
 from eventshare.sources.results import Results
-from eventshare.sources.tables import read_feed
+from eventshare.sources.tables import read_feed, stream_feed
+from eventshare.streaming.deliveries import DailyStoreStream
 
 _SCANNED_COLUMNS = (
     "globaleventid",
@@ -48,14 +53,16 @@ def restore_and_top_up(
     store: str | None = None,
     days_per_write: int = ingest.DAYS_PER_WRITE,
     prefix: str = DAY_FILE_PREFIX,
+    archive: str | None = None,
 ) -> DataFrame:
     """Restore the archive into a new store, then load every calendar day still lacking.
 
     Returns each day's status (restored, loaded, unavailable or, on a rerun, kept) and its rows. The
-    archive is optional, and the store may be a folder of downloaded files named with ``prefix``.
+    ``archive``, by default that of the data folder, may be absent or come from
+    :func:`publish_archive`. The store may be a folder of downloaded files named with ``prefix``.
     """
     day_store = DayStore(spark, store or new_folder(spark, "store"), prefix)
-    archive, feed = find_archive(spark, data_dir), read_feed(spark, data_dir)
+    archive, feed = archive or data_dir, read_feed(spark, data_dir)
     status = ingest.restore_and_top_up(day_store, archive, feed, calendar.days(), days_per_write)
     return with_calendar(ingest.load_report(spark, day_store, status), calendar).select(
         "file_day", covers("file_day").alias("in_calendar"), "status", "stored_rows"
@@ -101,11 +108,67 @@ def repair_partial_days(
     A store that does not exist yet is first restored from the archive, if there is one.
     """
     day_store = DayStore(spark, store or new_folder(spark, "store"), prefix)
-    if not day_store.exists() and (archive := find_archive(spark, data_dir)):
-        day_store.restore(archive)
+    ingest.restore_new_store(spark, day_store, data_dir)
     return ingest.repair_partial_days(day_store, read_feed(spark, data_dir))
 
 
+def maintain_day_folder(
+    spark: SparkSession,
+    data_dir: str,
+    study: Study = DEFAULT_STUDY,
+    store: str | None = None,
+    stream_from: datetime | None = None,
+    prefix: str = DAY_FILE_PREFIX,
+    output: str | None = None,
+) -> DataFrame:
+    """Stream into a download folder, top it up, repair it and report from it, in that order.
+
+    The stream takes the segments from ``stream_from`` on, by default all. Each step learns from the
+    folder ``store`` what the others left there, and no downloaded file is changed. Publishes the
+    report's tables under ``output``, and returns each stored day's origin and counts.
+    """
+    folder, feed = store or new_folder(spark, "store"), read_feed(spark, data_dir)
+    Files(spark, folder).make_folder(folder)
+    arrivals = stream_feed(spark, data_dir, FILES_PER_BATCH)
+    if stream_from:
+        arrivals = arrivals.where(f"segment_ts >= TIMESTAMP_NTZ '{stream_from}'")
+    stream = DailyStoreStream(spark, folder, prefix)
+    stream.run(arrivals)
+    ingest.load_missing_days(stream.store, feed, study.calendar.days())
+    ingest.repair_partial_days(stream.store, feed)
+    report_from_day_files(spark, data_dir, study, folder, prefix, output=output)
+    return ingest.store_summary(stream.store, study)
+
+
+def publish_archive(
+    spark: SparkSession,
+    data_dir: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    archive: str | None = None,
+    days_per_write: int = ingest.DAYS_PER_WRITE,
+) -> DataFrame:
+    """Pack the calendar's days into a compressed archive, and publish the index of its days.
+
+    A day counts once it has been unpacked again and found to equal the feed's rows. A rerun packs
+    only new and changed days. The index, a row per run of days within a month, is returned and is
+    published as the table ``days`` under ``<archive>/index``.
+    """
+    root = archive or new_folder(spark, "archive")
+    packed = PackedArchive(spark, root)
+    ingest.pack_days(packed, read_feed(spark, data_dir), calendar.days(), days_per_write)
+    return Results(spark, f"{root}/index").publish({"days": packed.index()})["days"]
+
+
+def recover_event_days(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Give events with a wrong or unreadable date the day that most of their dates agree on.
+
+    Publishes the whole feed with ``event_day`` and ``votes`` as the table ``events`` under
+    ``output``, and returns the rows whose day is not the one in ``dateadded``.
+    """
+    dated = dating.vote_on_days(read_feed(spark, data_dir))
+    return dating.redated_rows(Results(spark, output).publish({"events": dated})["events"])
+
+
 def scan_events_csv(
     spark: SparkSession,
     data_dir: str,

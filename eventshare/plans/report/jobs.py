@@ -24,7 +24,6 @@ from eventshare.settings import (
     MEETING_CODES,
     Study,
 )
-from eventshare.sources.archive import find_archive
 from eventshare.sources.day_files import open_downloads
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.results import Results
@@ -34,11 +33,13 @@ from eventshare.spans import describe_days
 logger = logging.getLogger(__name__)
 
 
-def _publish(analysis: Analysis, unavailable: Sequence[date], output: str | None) -> DataFrame:
+def _publish(
+    analysis: Analysis, unavailable: Sequence[date], output: str | None, **more: DataFrame
+) -> DataFrame:
     spark = analysis.means.sparkSession
     days = local_frame(spark, [(day,) for day in unavailable], "file_day date").coalesce(1)
-    published = Results(spark, output).publish({**analysis.tables(), "unavailable_days": days})
-    return published["report"].orderBy("pair_index")
+    tables = {**analysis.tables(), "unavailable_days": days, **more}
+    return Results(spark, output).publish(tables)["report"].orderBy("pair_index")
 
 
 def ingest_and_report(
@@ -50,23 +51,29 @@ def ingest_and_report(
     skip_unavailable: bool = False,
     days_per_write: int = ingest.DAYS_PER_WRITE,
     prefix: str = DAY_FILE_PREFIX,
+    archive: str | None = None,
+    *,
+    on_progress: ingest.Progress | None = None,
 ) -> DataFrame:
     """Run everything: restore the archive, load missing days, read them back and report.
 
-    The archive is optional, and is restored only into a ``store`` that does not exist yet. The
-    store may hold streamed days, and downloaded files named with ``prefix``. No day is loaded
-    twice, so a rerun only redoes the analysis. A calendar day that is nowhere to be had raises
-    ``MissingDaysError`` unless ``skip_unavailable`` is set. Publishes the same tables as
-    :func:`similarity_report`.
+    The ``archive``, by default that of the data folder, is opened only if the ``store`` does not
+    exist yet, and the run goes on if it is absent or unreadable. The store may hold streamed days,
+    and downloaded files named with ``prefix``. Days are loaded newest first and never twice, so a
+    rerun goes on where a stopped one left off; ``on_progress`` is told of each finished step. A
+    calendar day that is nowhere to be had raises ``MissingDaysError`` unless ``skip_unavailable``
+    is set. Publishes ``day_status`` and the same tables as :func:`similarity_report`.
     """
-    days = study.calendar.days()
+    feed, days = read_feed(spark, data_dir), study.calendar.days()
     day_store = DayStore(spark, store or new_folder(spark, "store"), prefix)
     status = ingest.restore_and_top_up(
-        day_store, find_archive(spark, data_dir), read_feed(spark, data_dir), days, days_per_write
+        day_store, archive or data_dir, feed, days, days_per_write, on_progress
     )
     events = day_store.read(ANALYSIS_COLUMNS, days, skip_missing=skip_unavailable)
     analysis = analyse(prevalence.daily_counts(events, study.codes, study.countries), study)
-    return _publish(analysis, [day for day in days if status[day] == "unavailable"], output)
+    unavailable = [day for day in days if status[day] == "unavailable"]
+    day_status = ingest.day_status(spark, status).coalesce(1)
+    return _publish(analysis, unavailable, output, day_status=day_status)
 
 
 def ingest_and_report_available_days(

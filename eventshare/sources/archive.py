@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from eventshare.functions.dates import DAY_FILE_PREFIX, day_of_file_name
 from eventshare.functions.evaluation import once
 from eventshare.sources.csv_lines import check_lines, with_header_names
+from eventshare.sources.files import Files
 from eventshare.sources.tables import has_table, read_table
 
 
@@ -37,9 +38,12 @@ class Archive:
 
         Lines are cut into ranges of equal size, so a large file is written by many tasks. Its
         parts, joined in the order of their names, are the file. A file without a header starts
-        with a blank line, so that its first row is never mistaken for one.
+        with a blank line, so that its first row is never mistaken for one, or is empty if it has
+        no lines either.
         """
-        files = self.day_files()
+        headless = self.day_files().where("header_line IS NULL")
+        empty = [row.file_day for row in self._without_lines(headless).collect()]
+        files = self.day_files().where(~F.col("file_day").isin(empty))
         as_saved = "coalesce(header_line, '') || if(is_crlf, chr(13), '') AS line_text"
         headers = files.selectExpr("file_day", as_saved)
         lines = self.lines.join(files, "file_name").select("file_day", "line_id", "line_text")
@@ -52,6 +56,12 @@ class Archive:
             .write.partitionBy("file_day")
             .text(path)
         )
+        for day in empty:
+            Files(files.sparkSession, path).write(f"{path}/file_day={day}/part-00000.txt", b"")
+
+    def _without_lines(self, files: DataFrame) -> DataFrame:
+        filled = self.lines.join(files, "file_name", "left_semi").select("file_name").distinct()
+        return files.join(filled, "file_name", "left_anti")
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> Archive:

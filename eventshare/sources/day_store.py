@@ -30,16 +30,22 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_CSV_WRITE_OPTIONS = {
+CSV_WRITE_OPTIONS = {
     **_CSV_DIALECT,
     "emptyValue": "",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
     # A value may hold a line break, so readers cannot split a file and it has to be small.
     "maxRecordsPerFile": 400_000,
 }
-_CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
+CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
 _DOWNLOADED, _RESTORED, _WRITTEN, _STREAMED = "download", "archive", "feed", "stream"
+_ORIGINS = {
+    _DOWNLOADED: "downloaded",
+    _RESTORED: "restored",
+    _WRITTEN: "loaded",
+    _STREAMED: "streamed",
+}
 
 
 def split_by_day(events: DataFrame) -> DataFrame:
@@ -48,7 +54,7 @@ def split_by_day(events: DataFrame) -> DataFrame:
 
 
 def _write_csv(events: DataFrame, path: str) -> None:
-    split_by_day(events).write.partitionBy("file_day").options(**_CSV_WRITE_OPTIONS).csv(path)
+    split_by_day(events).write.partitionBy("file_day").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 class DayStore:
@@ -74,6 +80,15 @@ class DayStore:
         """The stored days, learned without opening their files."""
         return set(self._folders())
 
+    def origins(self) -> DataFrame:
+        """Each stored day's first ``origin``, and whether it has been ``repaired`` since."""
+        first = self._revisions.current().notes.get("first_labels", {})
+        days = [
+            (day, _ORIGINS[first.get(str(day), folders[0].label)], str(day) in first)
+            for day, folders in self._folders().items()
+        ]
+        return local_frame(self._spark, days, "file_day date, origin string, repaired boolean")
+
     def superseded(self) -> list[str]:
         """The folders of replaced days, for a retention job to remove."""
         return self._revisions.superseded()
@@ -149,6 +164,10 @@ class DayStore:
             write(path)
             written = self._revisions.written_to(path, label)
             days = {folder.partition for folder in written}
+            first_labels = commit.notes.setdefault("first_labels", {})
+            for stored, *_ in self._folders().values():
+                if stored.partition in days:
+                    first_labels.setdefault(stored.partition, stored.label)
             commit.replace((old for old in commit.folders if old.partition in days), written)
 
     def _saved_lines(self, folders: list[Folder]) -> Iterator[DataFrame]:
@@ -180,7 +199,7 @@ class DayStore:
 
     def _scan_csv(self, folders: Iterable[Folder], fields: Iterable[StructField]) -> DataFrame:
         schema = StructType([*fields, StructField("file_day", DateType())])
-        reader = self._spark.read.options(basePath=self._revisions.root, **_CSV_READ_OPTIONS)
+        reader = self._spark.read.options(basePath=self._revisions.root, **CSV_READ_OPTIONS)
         return reader.schema(schema).csv([folder.path for folder in folders]).drop("revision")
 
     def _read_written(self, folders: Iterable[Folder], columns: Sequence[str]) -> DataFrame:

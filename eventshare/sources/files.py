@@ -39,6 +39,10 @@ class Files:
         """The bytes of a file, or of all files in a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
+    def make_folder(self, path: str) -> None:
+        """Create a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(path))
+
     def write(self, path: str, content: bytes) -> None:
         """Create a small file, and fail if it exists."""
         stream = self._system.create(self._path(path), False)

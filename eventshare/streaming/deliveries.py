@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from eventshare.functions.dates import delivery_day
+from eventshare.functions.dates import DAY_FILE_PREFIX, delivery_day
 from eventshare.runtime import local_frame
 from eventshare.sources.batch_tables import BatchTable
 from eventshare.sources.day_store import DayStore
@@ -17,9 +17,9 @@ _STORED_SCHEMA = f"{FEED_SCHEMA}, file_day date"
 class DailyStoreStream(StreamJob):
     """Appends every row to the :class:`DayStore` at ``root``, which batch jobs can use as well."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, prefix: str = DAY_FILE_PREFIX) -> None:
         super().__init__(spark, root)
-        self.store = DayStore(spark, root)
+        self.store = DayStore(spark, root, prefix)
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         return stream.drop("file_day")

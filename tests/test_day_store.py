@@ -255,7 +255,7 @@ def test_a_feed_alone_is_enough_and_a_stopped_load_keeps_its_finished_days(
     stop_before_commit(1)
     with pytest.raises(InterruptedError):
         ingest_and_report(spark, str(tmp_path), study, str(store))
-    assert len(DayStore(spark, str(store)).days()) == 100
+    assert DayStore(spark, str(store)).days() == set(study.calendar.days()[-60:])
 
     finished = files_under(store)
     report = ingest_and_report(spark, str(tmp_path), study, str(store))
@@ -289,3 +289,29 @@ def test_downloads_stream_top_up_repair_and_report_share_one_folder(spark, tmp_p
     expected = similarity_report(spark, data, study).collect()
     assert_rows(ingest_and_report(spark, data, study, str(store)), expected)
     assert_rows(report_from_day_files(spark, data, study, str(store)), expected)
+
+
+def test_upkeep_of_a_download_folder_remembers_origins_and_can_be_repeated(spark, tmp_path, store):
+    store.mkdir()
+    (store / "events_20200501.csv").write_text(f"{HEADER}\n20200501,USA,036\n")
+    (store / "events_20200401.csv").write_text("")
+    (store / "notes.txt").write_text("not a day file")
+    downloaded = files_under(store)
+    times = ["1 06", "1 18", "2 06", "4 06", "4 18", "5 06"]
+    feed = [event(f"2020-05-0{time}:00", code="036") for time in times]
+    data = write_tables(tmp_path, feed_events=[*feed, event("2020-05-05 07:00", "FRA", "036")])
+    settings = (Study(CALENDAR), str(store), datetime(2020, 5, 4, 12))
+
+    for _ in range(2):
+        assert_rows(
+            jobs.maintain_day_folder(spark, data, *settings, output=str(tmp_path / "out")),
+            [
+                (date(2020, 4, 1), "downloaded", False, 0, 0, 0),
+                (may(1), "downloaded", True, 2, 2, 2),
+                (may(2), "loaded", False, 1, 1, 1),
+                (may(4), "streamed", True, 2, 2, 2),
+                (may(5), "streamed", False, 2, 1, 1),
+            ],
+        )
+    assert downloaded.items() <= files_under(store).items()
+    assert_rows(Results(spark, str(tmp_path / "out")).read("unavailable_days"), [(may(3),)])

@@ -23,9 +23,8 @@ def iso_date(text: str) -> date:
 
 
 def _settings_of(job: Job) -> list[inspect.Parameter]:
-    """A job's parameters after the session and the data folder, without keyword-only hooks."""
-    parameters = list(inspect.signature(job).parameters.values())[2:]
-    return [each for each in parameters if each.kind is not each.KEYWORD_ONLY]
+    """A job's parameters after the session and the data folder; keyword-only ones are hooks."""
+    return list(inspect.signature(job).parameters.values())[2:]
 
 
 def _add_option(parser: argparse.ArgumentParser, name: str, kind: Any, default: Any) -> None:
@@ -77,7 +76,10 @@ def build_parser(
         command.add_argument("--save", metavar="PATH", help="write the result to new Parquet files")
         command.add_argument("--show", metavar="ROWS", type=int, default=100, help="default: 100")
         for setting in _settings_of(job):
-            _add_option(command, setting.name, setting.annotation, setting.default)
+            if setting.kind is setting.KEYWORD_ONLY:
+                command.set_defaults(**{setting.name: setting.default})
+            else:
+                _add_option(command, setting.name, setting.annotation, setting.default)
     return parser
 
 

@@ -50,3 +50,8 @@ def test_a_result_is_printed_or_saved(spark, tmp_path, capsys):
     assert "2020-05-30|FRA" in capsys.readouterr().out
     cli.main([*command, "--save", f"{tmp_path}/out"])
     assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(date(2020, 5, 30), "FRA", 1, 1, 1.0)])
+
+
+def test_a_time_is_read_in_iso_format():
+    settings = _settings("maintain_day_folder data --stream-from 2020-05-29T12:00")
+    assert str(settings["stream_from"]) == "2020-05-29 12:00:00"

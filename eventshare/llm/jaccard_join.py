@@ -109,7 +109,8 @@ def cheapest_boundary(prefixes: DataFrame) -> int:
 def _postings(prefixes: DataFrame, rule: Similarity, boundary: int) -> DataFrame:
     """Every set's entries in the inverted lists, and light sets' entries under their subsets.
 
-    ``place`` is that of the entry's last shingle in the set, and ``worth`` its number of shingles.
+    ``worth`` is an entry's number of shingles, and ``room`` the most that its set can share with
+    another if the entry is among the first shingles that they have in common.
     """
     needs_subset = f"{rule.percent} * size > 100 * {_SUBSET_SIZE - 1}"
     subsets = f"""
@@ -126,7 +127,8 @@ def _postings(prefixes: DataFrame, rule: Similarity, boundary: int) -> DataFrame
         .selectExpr("*", f"inline(concat({singles}, if(is_light, {subsets}, array())))")
         .withColumn("place", F.expr("skipped + place"))
         .selectExpr(
-            *("key", "node", "size", "typicality", "place", "worth"),
+            *("key", "node", "size", "typicality", "worth"),
+            f"least(size, size - place + {_SUBSET_SIZE - 1}) AS room",
             f"if(is_light AND worth = 1, 0, {_SCANS})"
             f" + if(place < {smaller_prefix}, {_CAN_BE_SMALLER}, 0) AS traits",
         )
@@ -143,8 +145,7 @@ def _candidates(postings: DataFrame, rule: Similarity) -> DataFrame:
         seekers.alias("a")
         .join(postings.alias("b"), ["key", "traits"])
         .where("a.label != b.label AND (NOT b.seeks OR a.node < b.node)")
-        .where(f"least(a.size, b.size) >= {overlap}")
-        .where(f"least(a.size - a.place, b.size - b.place) + {_SUBSET_SIZE} > {overlap}")
+        .where(f"least(a.room, b.room) >= {overlap}")
         .groupBy(
             F.least("a.node", "b.node").alias("source"),
             F.greatest("a.node", "b.node").alias("target"),
@@ -170,36 +171,61 @@ def _relabelled(rows: DataFrame, leaders: DataFrame) -> DataFrame:
     return joined.withColumn("label", F.coalesce("leader", "label")).drop("leader")
 
 
+def _pivots(postings: DataFrame) -> DataFrame:
+    """Per list of several sets: the most typical as ``pivot``, and what it can ``offer``."""
+    pivot = F.max_by(F.struct("node", "size", "room", "traits"), "typicality")
+    return (
+        postings.groupBy("key")
+        .agg(F.count("*").alias("members"), pivot.alias("offer"))
+        .where("members > 1")
+        .selectExpr("key", "offer.node AS pivot", "offer")
+    )
+
+
+def _outsiders(labelled: DataFrame, scratch: Scratch) -> DataFrame:
+    """Per list of several groups: the ``largest``, and the best that the others can ``offer``."""
+    folds = {"size": F.min, "room": F.max, "traits": F.bit_or}
+    best = [fold(name).alias(name) for name, fold in folds.items()]
+    groups = scratch.table(labelled.groupBy("key", "label").agg(F.count("*").alias("sets"), *best))
+    unsettled = scratch.table(
+        groups.groupBy("key")
+        .agg(F.count("*").alias("labels"), F.max_by("label", "sets").alias("largest"))
+        .where("labels > 1")
+    )
+    return (
+        groups.join(unsettled, "key")
+        .where("label != largest")
+        .groupBy("key", "largest")
+        .agg(F.struct(*best).alias("offer"))
+    )
+
+
 def _labels(postings: DataFrame, sets: DataFrame, rule: Similarity, scratch: Scratch) -> DataFrame:
     """The ``label`` of every ``set_id``, shared by all the sets that it reaches.
 
     First only the most typical set of each list seeks partners, which ties a crowd of near copies
     together in linear time. Then every set outside its list's largest group seeks. What neither
-    pass compares are sets already in one group, so no link that matters is lost.
+    pass compares are sets already in one group, so no link that matters is lost. A posting that
+    could not link even with the best offer of its list's seekers stays out of the pass.
+    """
+    could_link = f"""
+        (traits | offer.traits | {_SEEKS}) = {_ALL_TRAITS}
+        AND least(room, offer.room) >= {rule.least_overlap("size", "offer.size")}
     """
 
     def leaders(labelled: DataFrame, keys: DataFrame, seeks: str) -> DataFrame:
-        seeking = labelled.join(scratch.table(keys), "key").withColumn("seeks", F.expr(seeks))
+        seeking = (
+            labelled.join(scratch.table(keys), "key")
+            .withColumn("seeks", F.expr(seeks))
+            .where(f"seeks OR ({could_link})")
+        )
         links = scratch.table(_verified(_candidates(seeking, rule), sets, rule))
         return links if links.isEmpty() else group_leaders(links, scratch.table)
 
     apart = postings.withColumn("label", F.col("node"))
-    pivots = (
-        postings.groupBy("key")
-        .agg(F.count("*").alias("members"), F.max_by("node", "typicality").alias("pivot"))
-        .where("members > 1")
-    )
-    first = scratch.table(leaders(apart, pivots, "node = pivot"))
-
+    first = scratch.table(leaders(apart, _pivots(postings), "node = pivot"))
     tied = scratch.table(_relabelled(apart, first))
-    unsettled = (
-        tied.groupBy("key", "label")
-        .count()
-        .groupBy("key")
-        .agg(F.count("*").alias("labels"), F.max_by("label", "count").alias("largest"))
-        .where("labels > 1")
-    )
-    second = leaders(tied, unsettled, "label != largest")
+    second = leaders(tied, _outsiders(tied, scratch), "label != largest")
     return _relabelled(_relabelled(sets.selectExpr("set_id", "node AS label"), first), second)
 
 

@@ -42,12 +42,13 @@ class _Departures:
     def backtest(self) -> tuple[float, float]:
         """The shares of both signals that would have forecast the known slices best.
 
-        Every known slice is forecast from each of the origins that would have had it in view.
+        Every known slice is forecast from each of the origins that would have had it in view. Its
+        outcome is taken as observed, since pulling it towards 0 would understate the shares.
         """
         cases = [(start - lead, start) for start in self._slices for lead in self.leads]
         signals = np.array([self.signals(*case) for case in cases]).reshape(-1, 2)
-        outcomes = np.array([self._over([start]) for _, start in cases])
-        weights = np.array([self._slices[start][1] for _, start in cases])
+        seen, weights = np.array([self._slices[start] for _, start in cases]).reshape(-1, 2).T
+        outcomes = np.divide(seen, weights, out=np.ones(len(cases)), where=weights > 0) - 1
         pairs = product(_DAMPINGS, repeat=2)
         return min(pairs, key=lambda pair: round(weights @ (signals @ pair - outcomes) ** 2, 12))
 

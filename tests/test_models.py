@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventshare.models import classifier, imputation
+from eventshare.models import classifier, clusters, imputation
 from eventshare.operators.prevalence import slice_means, study_counts
 from eventshare.plans.catalog import with_definitions
 from eventshare.plans.models import jobs
@@ -172,6 +172,29 @@ def test_a_flood_of_copies_in_one_country_hardly_moves_the_others(spark, tmp_pat
     assert [row.forecast for row in others] == pytest.approx([0.25] * 6, abs=0.02)
 
 
+@pytest.mark.parametrize(("spell_days", "expected"), [(300, 0.647), (10, 0.5)])
+def test_the_backtest_carries_on_only_departures_that_used_to_last(
+    spark, tmp_path, spell_days, expected
+):
+    # The share swings between 0.25 and 0.75, and is high in the last spell. Carried on in full,
+    # the long spell lifts the level of 0.477 by 35.5%, which is all that so few rows vouch for.
+    history = [
+        event(_day(back), code="036" if row < (12, 4)[(back - 30) // spell_days % 2] else "010")
+        for back in range(30, 545)
+        for row in range(16)
+    ]
+    result = jobs.prevalence_forecast(spark, write_tables(tmp_path, feed_events=history))
+    assert [row.forecast for row in result.collect()] == pytest.approx([expected] * 6, abs=0.02)
+
+
+def test_clusters_that_never_settle_are_an_error(spark, monkeypatch):
+    rows = [("A", 2, [1.0, 0.0]), ("B", 1, [0.0, 1.0])]
+    mixes = spark.createDataFrame(rows, "country string, events long, mix array<double>")
+    monkeypatch.setattr(clusters, "_recentre", lambda _, centres: centres[::-1])
+    with pytest.raises(RuntimeError, match="instead of settling"):
+        clusters.cluster_countries(mixes, 2)
+
+
 def test_clusters_are_stable_and_better_than_their_seeds(spark, any_tables):
     statement = """
         SELECT country, eventrootcode, count(*) FROM feed

@@ -18,8 +18,12 @@ ANALYSIS_COLUMNS = ("dateadded", "actor1countrycode", "eventcode")
 
 
 def _oldest_first(slices: DataFrame) -> DataFrame:
-    """Sort a table of one row per slice, which is too small to be worth a range shuffle."""
-    return slices.coalesce(1).sortWithinPartitions("slice_start")
+    """Sort a table of one row per slice, which is too small to be worth a range shuffle.
+
+    Only finished rows go to the one task. Coalescing would give it the join before them as well,
+    with sort buffers for every shuffle partition.
+    """
+    return slices.repartition(1).sortWithinPartitions("slice_start")
 
 
 @dataclass(frozen=True)

@@ -4,10 +4,11 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from eventshare.sources.files import Files
 from tests.awkward import write_awkward_tables
+from tests.support import Write, physical_plan
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
@@ -77,3 +78,21 @@ def stop_before_commit(monkeypatch: pytest.MonkeyPatch) -> Callable[[int], None]
         monkeypatch.setattr(Files, "publish", fail_once)
 
     return arm
+
+
+@pytest.fixture
+def writes(monkeypatch: pytest.MonkeyPatch) -> list[Write]:
+    """Fills with the Parquet and CSV writes that a test makes."""
+    seen = []
+
+    def recording(write: Callable) -> Callable:
+        def record(writer: DataFrameWriter, path: str, **options: object) -> None:
+            most = writer._df.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+            seen.append(Write(path, physical_plan(writer._df), int(most)))
+            write(writer, path, **options)
+
+        return record
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return seen

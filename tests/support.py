@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from datetime import datetime
 from itertools import count
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
@@ -39,6 +40,14 @@ SCHEMAS = {
 _event_ids = count(1)
 
 
+class Write(NamedTuple):
+    """Where rows were written, their physical plan, and how many files a task could keep open."""
+
+    path: str
+    plan: str
+    open_files: int
+
+
 def event(delivered: str, country: str | None = "USA", code: str | None = "010", **fields) -> dict:
     """A feed row with a new id, added when it was delivered unless ``fields`` say otherwise."""
     time = datetime.fromisoformat(delivered)

@@ -143,3 +143,13 @@ def test_a_file_whose_parts_span_batches_counts_as_one(spark, tmp_path):
     assert job.counts.has(1)
     assert_rows(counts, [(date(2020, 5, 1), "USA", 2, 1, 1)])
     assert_rows(job.skipped.read(), [(date(2020, 5, 1), "header_repeat", header, 1)])
+
+
+def test_only_the_finished_rows_of_a_streamed_report_meet_in_one_task(spark, tmp_path, writes):
+    data = write_tables(tmp_path, feed_events=[event("2020-05-30", code="036")])
+    assert jobs.stream_similarity_report(spark, data).count() == 2
+
+    (missing,) = (write for write in writes if write.path.endswith("missing_slices"))
+    assert "Join" not in missing.plan.partition("Exchange SinglePartition")[0]
+    starts = pq.read_table(missing.path)["slice_start"].to_pylist()
+    assert len(starts) == 71 and starts == sorted(starts)

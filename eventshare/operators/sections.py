@@ -25,19 +25,27 @@ Mode = Literal["top", "bottom", "all"]
 _ROWS_TYPE = "array<struct<cells: array<string>, spans: array<string>>>"
 _HAS_ENTRIES = "exists(sections, section -> size(section.entries) > 0)"
 _FALLBACK_GROWTH = 8
+_BYTES_PER_PARSED_BATCH = 1 << 20
 
 cloudpickle.register_pickle_by_value(markup)
 
 
 def _replace_html_by_rows(pages: DataFrame) -> DataFrame:
+    """Pages are packed one by one, as Python objects take many times the room of their HTML."""
     ranking_rows = markup.ranking_rows
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = pa.list_(pa.string())
         rows_type = pa.list_(pa.struct([("cells", texts), ("spans", texts)]))
         for batch in batches:
-            rows = pa.array([ranking_rows(html.as_py()) for html in batch["html"]], rows_type)
-            yield batch.drop_columns("html").append_column("rows", rows)
+            others, parsed, size = batch.drop_columns("html"), [], 0
+            for done, html in enumerate(batch["html"], start=1):
+                parsed.append(pa.array([ranking_rows(html.as_py())], rows_type))
+                size += parsed[-1].nbytes
+                if size >= _BYTES_PER_PARSED_BATCH or done == len(batch):
+                    piece = others.slice(done - len(parsed), len(parsed))
+                    yield piece.append_column("rows", pa.concat_arrays(parsed))
+                    parsed, size = [], 0
 
     rows_field = StructField("rows", DataType.fromDDL(_ROWS_TYPE))
     return pages.mapInArrow(parse, StructType([*pages.drop("html").schema, rows_field]))

@@ -37,6 +37,7 @@ def test_rows_stay_with_their_page_wherever_a_batch_is_cut(spark, data, monkeypa
         ("ranked_sections", 1),
         ("ranking_history", 1),
         ("section_lists", 1),
+        ("html_table_rows", 2),
     ],
 )
 def test_parsed_pages_do_not_pile_up_in_python(spark, data, monkeypatch, job, rows_per_page):

@@ -123,20 +123,18 @@ def event_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
-    """One row per event, with the values of its newest delivery, in whatever order they came."""
-    times = ("first_segment_ts", "last_segment_ts")
-    values = versions.drop("globaleventid", *times).columns
-    return (
-        versions.groupBy("globaleventid")
-        .agg(
-            F.expr("min(first_segment_ts) AS first_segment_ts"),
-            F.expr("max(last_segment_ts) AS last_segment_ts"),
-            F.max_by(F.struct(*values), "last_segment_ts").alias("newest"),
-        )
-        .select("globaleventid", *times, "newest.*")
+    """One row per event, with the values of its newest delivery, in whatever order they came.
+
+    Each column has an aggregate of its own, so that readers move only the columns they select.
+    """
+    values = versions.drop("globaleventid", "first_segment_ts", "last_segment_ts").columns
+    return versions.groupBy("globaleventid").agg(
+        F.expr("min(first_segment_ts) AS first_segment_ts"),
+        F.expr("max(last_segment_ts) AS last_segment_ts"),
+        *(F.max_by(name, "last_segment_ts").alias(name) for name in values),
     )
 
 
 def latest_events_table(spark: SparkSession, root: str, schema: StructType) -> BatchTable:
     """The newest version of every event. It takes batches of :func:`event_versions`."""
-    return BatchTable(spark, root, schema, _newest_versions)
+    return BatchTable(spark, root, schema, _newest_versions, key=["globaleventid"], rebalance=False)

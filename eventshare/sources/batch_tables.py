@@ -1,6 +1,7 @@
 """A Parquet table that takes in batches exactly once, at a cost that follows the batch."""
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,32 @@ from eventshare.sources.revisions import Folder, Revisions, due_for_compaction
 _SHARD = "shard"
 _LABEL = "batch"
 
+MOST_ROWS_PER_TASK = 500_000
+FEWEST_ROWS_PER_TASK = 50_000
+_KEY_BUCKETS = 4096
+_CROWDED_RATIO = 8
+
+
+def merge_by_key(
+    rows: DataFrame, key: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Apply ``merge`` to wide rows whose ``key`` seldom repeats, moving each row only once.
+
+    An aggregation by itself would first buffer and spill every input partition, only to find next
+    to nothing to combine. Here keys are counted by hash bucket, and the rows go straight to as many
+    tasks as they need. Only crowded buckets are also merged before the shuffle, so that a
+    much-repeated key does not gather anywhere; ``merge`` must keep the columns for that.
+    """
+    bucket = F.pmod(F.xxhash64(*key), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    total = sum(sizes.values())
+    usual = max(FEWEST_ROWS_PER_TASK, _CROWDED_RATIO * total / _KEY_BUCKETS)
+    if crowded := [number for number, size in sizes.items() if size > usual]:
+        is_crowded = bucket.isin(crowded)
+        rows = rows.where(~is_crowded).unionByName(merge(rows.where(is_crowded)))
+    cores = min(rows.sparkSession.sparkContext.defaultParallelism, total // FEWEST_ROWS_PER_TASK)
+    return merge(rows.repartition(max(1, cores, ceil(total / MOST_ROWS_PER_TASK)), *key))
+
 
 class BatchTable:
     """Each batch is appended as a run of files, and small runs are folded into later ones.
@@ -24,6 +51,10 @@ class BatchTable:
     ``shard`` gives each row a non-null date or integer with few distinct values, such as a month.
     Rows that ``merge`` has to see together must share it. Files are sorted by ``order``, so that
     filters on those columns can skip most of them.
+
+    A large table should name the ``key`` that its ``merge`` groups by, if that needs no
+    ``revision``, to be written through :func:`merge_by_key`. Rows that are evenly spread in this or
+    another way need no further shuffle to ``rebalance`` their files.
     """
 
     def __init__(
@@ -34,6 +65,8 @@ class BatchTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
         shard: Column | None = None,
         order: Sequence[str] = (),
+        key: Sequence[str] = (),
+        rebalance: bool = True,
     ) -> None:
         self._spark = spark
         self._revisions = Revisions(spark, root)
@@ -41,6 +74,8 @@ class BatchTable:
         self._merge = merge or (lambda rows: rows)
         self._shard = F.lit(0) if shard is None else shard
         self._order = order
+        self._key = key
+        self._rebalance = rebalance
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table, or only the shards that the rows of ``near`` fall into."""
@@ -51,7 +86,11 @@ class BatchTable:
         settled = [runs[0] for runs in shards.values() if len(runs) == 1]
         layered = [run for runs in shards.values() if len(runs) > 1 for run in runs]
         rows = self._scan(settled).drop("revision")
-        return rows.union(self._merged(self._scan(layered))) if layered else rows
+        if not layered:
+            return rows
+        versions = self._scan(layered)
+        # A run holds each key once, so there is nothing to combine before the shuffle.
+        return rows.union(self._merged(versions.repartition(*self._key) if self._key else versions))
 
     def notes(self) -> dict:
         """The notes that were committed with the batches; a newer one replaces its namesake."""
@@ -93,13 +132,13 @@ class BatchTable:
             folded = [run for runs in commit.partitions().values() for run in choose(runs)]
             revision = F.lit(commit.number).cast("long")
             rows = self._scan(folded).union(batch.select(*self._schema.names, revision))
-            (
-                self._merged(rows)
-                .withColumns({"revision": revision, _SHARD: self._shard})
-                .hint("rebalance", _SHARD)
-                .sortWithinPartitions(_SHARD, *self._order)
-                .write.partitionBy(_SHARD)
-                .parquet(path)
-            )
+            if self._key:
+                run = merge_by_key(rows.drop("revision"), self._key, self._merged)
+            else:
+                run = self._merged(rows)
+            run = run.withColumns({"revision": revision, _SHARD: self._shard})
+            if self._rebalance:
+                run = run.hint("rebalance", _SHARD)
+            run.sortWithinPartitions(_SHARD, *self._order).write.partitionBy(_SHARD).parquet(path)
             commit.replace(folded, self._revisions.written_to(path, _LABEL))
             commit.notes |= notes

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from eventshare.operators.incremental import event_versions, latest_events_table
 from eventshare.plans.catalog import expected_sql
 from eventshare.plans.ingest.jobs import merge_daily_counts, upsert_latest_events
-from eventshare.sources import revisions
+from eventshare.sources import batch_tables, revisions
 from eventshare.sources.batch_tables import BatchTable
 from eventshare.sources.files import Files
 from tests.support import (
@@ -19,6 +19,7 @@ from tests.support import (
     assert_rows,
     event,
     files_under,
+    physical_plan,
     write_tables,
 )
 
@@ -153,3 +154,27 @@ def test_the_newest_of_many_commits_is_found_in_few_steps(spark, tmp_path, monke
     assert log.current().number == 5_000 and len(probes) < 60
     probes.clear()
     assert log.current().number == 5_000 and len(probes) == 1
+
+
+def test_an_upsert_moves_whole_rows_once_and_a_read_only_its_columns(spark, tmp_path, writes):
+    rows = [
+        event("2020-02-01", globaleventid=1, nummentions="3"),
+        event("2020-04-01", country=None, globaleventid=1),
+    ]
+    latest = upsert_latest_events(spark, write_tables(tmp_path, feed_events=rows))
+
+    assert [write.plan.count("Exchange") for write in writes] == [1, 1]
+    assert not any("Sort" in write.plan.partition("Exchange")[2] for write in writes)
+    assert "actor1name" not in physical_plan(latest)
+    values = latest.select("dateadded", "actor1countrycode", "nummentions")
+    assert_rows(values, [("20200401000000", None, None)])
+
+
+def test_a_much_repeated_key_is_merged_before_it_is_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(batch_tables, "FEWEST_ROWS_PER_TASK", 100)
+    rows = spark.range(3_000).selectExpr("if(id < 1000, NULL, id) AS key", "1L AS copies")
+    merged = batch_tables.merge_by_key(
+        rows, ["key"], lambda some: some.groupBy("key").agg(F.expr("sum(copies) AS copies"))
+    )
+    assert "partial_sum" in physical_plan(merged).rpartition("Exchange")[2]
+    assert_rows(merged, [(None, 1_000), *((key, 1) for key in range(1_000, 3_000))])

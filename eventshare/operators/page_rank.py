@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventshare.runtime import broadcast_if_small, checkpoint, stage
+from eventshare.runtime import checkpoint, stage
 
 EDGES_PER_SHARD = 50_000
 
@@ -75,20 +75,23 @@ def _relay_edges(edges: DataFrame, damping: float) -> DataFrame:
     return stage(own.union(inner.select(own.columns)))
 
 
-def _senders(ranks: DataFrame, shard_count: int) -> DataFrame:
-    """Each relay's values once per shard of its outgoing edges, ``shard_count`` rows in all."""
+def _senders(ranks: DataFrame) -> DataFrame:
+    """Each relay's values once per shard of its outgoing edges.
+
+    They are joined by a shuffle: a broadcast would collect all ranks in one place at every step.
+    """
     shard = "explode(sequence(0L, shards - 1)) AS shard"
-    return broadcast_if_small(ranks.selectExpr("id AS source", shard, "* EXCEPT (id)"), shard_count)
+    return ranks.selectExpr("id AS source", shard, "* EXCEPT (id)").hint("shuffle_hash")
 
 
-def _walk(edges: DataFrame, ranks: DataFrame, shard_count: int, damping: float) -> DataFrame:
+def _walk(edges: DataFrame, ranks: DataFrame, damping: float) -> DataFrame:
     """Take ``_STEPS`` steps from (id, shards, rank_0), keeping the ranks of each."""
     for step in range(_STEPS):
         carried = ["shards", "rank_0", *_RANKS[:step]]
         own = (f"max(if(source = target, {name}, NULL))" for name in carried)
         received = f"sum(base + {damping!r}D * rank_{step} * share)"
         ranks = (
-            edges.join(_senders(ranks, shard_count), ["source", "shard"])
+            edges.join(_senders(ranks), ["source", "shard"])
             .groupBy("target")
             .agg(*map(F.expr, [*own, received]))
             .toDF("id", *carried, _RANKS[step])
@@ -134,12 +137,11 @@ def page_rank(
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     nodes, edges = _number_graph(links, edges_per_shard)
     relays, relay_edges = nodes.where("incoming > 0 AND outgoing > 0"), _relay_edges(edges, damping)
-    (shard_count,) = relays.selectExpr("coalesce(sum(shards), 0)").first()
 
     ranks, width = relays.selectExpr("id", "shards", "1D AS rank_0"), float("inf")
     stalls = 0
     while not width <= (1 - damping) * tolerance / (1 + tolerance):
-        walk = _walk(relay_edges, ranks, shard_count, damping)
+        walk = _walk(relay_edges, ranks, damping)
         previous, (best, width) = width, _extrapolate(walk)
         stalls += not width < previous
         if stalls > _MOST_STALLS:
@@ -148,7 +150,7 @@ def page_rank(
 
     sent = F.coalesce("rank_0", F.lit(1 - damping)) * F.col("share")
     received = (
-        edges.join(_senders(ranks, shard_count), ["source", "shard"], "left")
+        edges.join(_senders(ranks), ["source", "shard"], "left")
         .groupBy(F.col("target").alias("id"))
         .agg(F.sum(sent).alias("received"))
     )

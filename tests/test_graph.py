@@ -103,3 +103,15 @@ def test_an_unreachable_tolerance_is_an_error_and_not_an_endless_loop(spark, mon
     links = local_frame(spark, [("a", "b"), ("b", "a")], "source string, target string")
     with pytest.raises(RuntimeError, match="stopped improving"):
         page_rank(links)
+
+
+def test_ranks_are_never_broadcast(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(
+        "eventshare.operators.page_rank.checkpoint",
+        lambda ranks: plans.append(physical_plan(ranks)) or runtime.checkpoint(ranks),
+    )
+    links = local_frame(spark, [("a", "b"), ("b", "a")], "source string, target string")
+    with configured(spark, NO_BROADCASTS):
+        assert_rows(page_rank(links), [("a", 1, 1, 0.5), ("b", 1, 1, 0.5)])
+    assert plans and not any("Broadcast" in plan for plan in plans)

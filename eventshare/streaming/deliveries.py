@@ -6,12 +6,13 @@ from pyspark.sql.types import StructType
 
 from eventshare.functions.dates import DAY_FILE_PREFIX, delivery_day
 from eventshare.runtime import local_frame
-from eventshare.sources.batch_tables import BatchTable
+from eventshare.sources.batch_tables import BatchTable, merge_by_key
 from eventshare.sources.day_store import DayStore
 from eventshare.sources.tables import FEED_SCHEMA
 from eventshare.streaming.base import StreamJob
 
 _STORED_SCHEMA = f"{FEED_SCHEMA}, file_day date"
+_DELIVERY_KEY = ["globaleventid", "segment_ts"]
 
 
 class DailyStoreStream(StreamJob):
@@ -37,14 +38,17 @@ class DistinctDeliveriesStream(StreamJob):
     """Appends each delivery once, however far apart its copies arrive.
 
     Streaming state would have to hold every key for ever and would send all copies of a delivery
-    to one task. Here copies collapse before the shuffle, and the table is the memory: a copy has
-    the same segment as its original, so only the batch's own stretch of time is looked up.
+    to one task. Here masses of copies collapse before the shuffle, and the table is the memory: a
+    copy has the same segment as its original, so only the batch's own stretch of time is looked up.
+    One shuffle by delivery serves the removal of copies, the lookup and the write.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, root)
         month = F.trunc("file_day", "month")
-        self.table = BatchTable(spark, root, _STORED_SCHEMA, shard=month, order=["segment_ts"])
+        self.table = BatchTable(
+            spark, root, _STORED_SCHEMA, shard=month, order=["segment_ts"], rebalance=False
+        )
 
     def _transform(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("file_day", delivery_day())
@@ -61,8 +65,8 @@ class DistinctDeliveriesStream(StreamJob):
             .where(f"segment_ts >= TIMESTAMP_NTZ '{min(firsts)}'")
             .where(f"segment_ts <= TIMESTAMP_NTZ '{max(lasts)}'")
         )
-        unseen = batch.distinct().join(stored, ["globaleventid", "segment_ts"], "left_anti")
-        self.table.apply(unseen, number)
+        deliveries = merge_by_key(batch, _DELIVERY_KEY, lambda rows: rows.distinct())
+        self.table.apply(deliveries.join(stored, _DELIVERY_KEY, "left_anti"), number)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from eventshare.sources.files import Files
 
 BROADCAST_ROW_LIMIT = 500_000
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -67,6 +70,21 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+@contextmanager
+def open_files(spark: SparkSession, most: int) -> Iterator[None]:
+    """Let each task of a partitioned write keep up to ``most`` files open.
+
+    Otherwise it sorts all its rows by partition first, which spills a large input to disk.
+    """
+    before = spark.conf.get(_OPEN_FILES)
+    # Spark goes back to sorting as soon as the limit is reached.
+    spark.conf.set(_OPEN_FILES, most + 1)
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
     """A few rows of metadata as a relation whose exact size the optimizer knows."""
     if isinstance(schema, str):

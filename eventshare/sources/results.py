@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from eventshare.runtime import local_frame, new_folder
+from eventshare.runtime import local_frame, new_folder, open_files
 from eventshare.sources.revisions import Revisions
 
 logger = logging.getLogger(__name__)
@@ -49,7 +49,10 @@ class Results:
         ``columns`` lists each table's columns, and ``split_by`` those that partition the tables.
         """
         with self._publication({name: rows.select(*own) for name, own in columns.items()}) as path:
-            rows.withColumn(_TABLE, table_name).write.partitionBy(_TABLE, *split_by).parquet(path)
+            writer = rows.withColumn(_TABLE, table_name).write.partitionBy(_TABLE, *split_by)
+            # Open Parquet files have large buffers, so rows for many partitions are sorted instead.
+            with nullcontext() if split_by else open_files(self._spark, len(columns)):
+                writer.parquet(path)
 
     def exists(self) -> bool:
         """Whether anything has been published."""

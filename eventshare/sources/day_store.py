@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from eventshare.functions.dates import DAY_FILE_PREFIX, delivery_day
-from eventshare.runtime import local_frame
+from eventshare.runtime import local_frame, open_files
 from eventshare.sources.archive import Archive
 from eventshare.sources.csv_lines import check_lines, read_fields
 from eventshare.sources.day_files import DayFiles, Headers, choose_days
@@ -39,6 +39,9 @@ CSV_WRITE_OPTIONS = {
 }
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
+FEWEST_ROWS_PER_FILE = 2_000
+MOST_OPEN_DAYS = 1_000
+
 _DOWNLOADED, _RESTORED, _WRITTEN, _STREAMED = "download", "archive", "feed", "stream"
 _ORIGINS = {
     _DOWNLOADED: "downloaded",
@@ -53,8 +56,23 @@ def split_by_day(events: DataFrame) -> DataFrame:
     return events.withColumn("file_day", delivery_day()).hint("rebalance", "file_day")
 
 
+def _is_scattered(events: DataFrame) -> bool:
+    """Whether writing the rows where they lie would give tiny files, or too many open at once."""
+    tasks = events.groupBy(F.spark_partition_id()).agg(
+        F.count("*").alias("events"), F.count_distinct(delivery_day()).alias("days")
+    )
+    rows, files, most_days = tasks.selectExpr("sum(events)", "sum(days)", "max(days)").first()
+    return not files or rows < FEWEST_ROWS_PER_FILE * files or most_days > MOST_OPEN_DAYS
+
+
 def _write_csv(events: DataFrame, path: str) -> None:
-    split_by_day(events).write.partitionBy("file_day").options(**CSV_WRITE_OPTIONS).csv(path)
+    """Each task writes the rows that it has read; only scattered days are gathered first."""
+    if _is_scattered(events):
+        split_by_day(events).write.partitionBy("file_day").options(**CSV_WRITE_OPTIONS).csv(path)
+        return
+    dated = events.withColumn("file_day", delivery_day())
+    with open_files(events.sparkSession, MOST_OPEN_DAYS):
+        dated.write.partitionBy("file_day").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 class DayStore:

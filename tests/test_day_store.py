@@ -315,3 +315,19 @@ def test_upkeep_of_a_download_folder_remembers_origins_and_can_be_repeated(spark
         )
     assert downloaded.items() <= files_under(store).items()
     assert_rows(Results(spark, str(tmp_path / "out")).read("unavailable_days"), [(may(3),)])
+
+
+@pytest.mark.parametrize(("rows", "shuffles", "files"), [(18_000, 0, 6), (600, 1, 3)])
+def test_only_thinly_scattered_days_are_shuffled(spark, tmp_path, writes, rows, shuffles, files):
+    events = spark.range(rows, numPartitions=2).selectExpr(
+        "id AS globaleventid", "make_timestamp_ntz(2020, 5, 1 + id % 3, 0, 0, 0) AS segment_ts"
+    )
+    days = DayStore(spark, str(tmp_path / "days"))
+    days.write(events)
+
+    (write,) = writes
+    assert write.plan.count("Exchange") == shuffles
+    assert shuffles or write.open_files > 3
+    stored = days.read(["globaleventid"])
+    assert len(stored.inputFiles()) == files
+    assert_rows(stored, [(may(1 + n % 3), str(n)) for n in range(rows)])

@@ -42,6 +42,7 @@ def test_rows_stay_with_their_page_wherever_a_batch_is_cut(spark, data, monkeypa
         ("suggest_country_matches", 1),
         ("score_readings", 1),
         ("project_cells", 1),
+        ("ranked_country_codes", 1),
     ],
 )
 def test_parsed_pages_do_not_pile_up_in_python(spark, data, monkeypatch, job, rows_per_page):

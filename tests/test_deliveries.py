@@ -15,3 +15,12 @@ def test_distinct_deliveries_are_shuffled_once(spark, tmp_path, writes):
     assert writes[0].plan.count("Exchange") == 1
     assert "Aggregate" not in writes[0].plan.partition("Exchange")[2]
     assert_rows(stored.select("segment_ts"), [(row["segment_ts"],) for row in (first, revised)])
+
+
+def test_a_large_batch_reaches_the_daily_store_without_a_shuffle(spark, tmp_path, writes):
+    rows = [event(f"2020-05-0{1 + n % 2}") for n in range(5_000)]
+    days = jobs.stream_daily_store(spark, write_tables(tmp_path, feed_events=rows))
+
+    (write,) = writes
+    assert "Exchange" not in write.plan and write.open_files > 2
+    assert_rows(days.select("stored_rows", "distinct_events"), [(2_500, 2_500)] * 2)

@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from eventshare.functions.evaluation import once
 from eventshare.functions.numbers import parse_number
-from eventshare.runtime import broadcast_if_small, checkpoint, spread
+from eventshare.runtime import broadcast_if_small, checkpoint, limit_arrow_batches, spread
 from eventshare.settings import DEFAULT_LAYOUT, RankingLayout
 from eventshare.sources import markup
 
@@ -25,13 +25,18 @@ Mode = Literal["top", "bottom", "all"]
 _ROWS_TYPE = "array<struct<cells: array<string>, spans: array<string>>>"
 _HAS_ENTRIES = "exists(sections, section -> size(section.entries) > 0)"
 _FALLBACK_GROWTH = 8
+_BYTES_PER_HTML_BATCH = 1 << 20
 _BYTES_PER_PARSED_BATCH = 1 << 20
 
 cloudpickle.register_pickle_by_value(markup)
 
 
 def _replace_html_by_rows(pages: DataFrame) -> DataFrame:
-    """Pages are packed one by one, as Python objects take many times the room of their HTML."""
+    """Pages are packed one by one, as Python objects take many times the room of their HTML.
+
+    They also arrive in small batches: by default, Spark would send thousands of pages at once.
+    """
+    limit_arrow_batches(pages.sparkSession, _BYTES_PER_HTML_BATCH)
     ranking_rows = markup.ranking_rows
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -15,6 +15,7 @@ from eventshare.sources.files import Files
 BROADCAST_ROW_LIMIT = 500_000
 
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -70,6 +71,15 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def limit_arrow_batches(spark: SparkSession, size: int) -> None:
+    """Send Python workers about ``size`` bytes at a time, unless the session has its own limit.
+
+    Spark reads the limit only when a frame is computed, so it stays set for the session.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, size)
+
+
 @contextmanager
 def open_files(spark: SparkSession, most: int) -> Iterator[None]:
     """Let each task of a partitioned write keep up to ``most`` files open.

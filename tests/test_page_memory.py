@@ -60,3 +60,38 @@ def test_parsed_pages_do_not_pile_up_in_python(spark, data, monkeypatch, job, ro
 
     monkeypatch.setattr(markup, "ranking_rows", watched)
     assert len(all_jobs()[job](spark, data).collect()) == PAGES * rows_per_page
+
+
+@pytest.fixture(scope="module")
+def long_pages(spark, tmp_path_factory):
+    """A data folder with about 4 MB of made-up HTML per core, and its number of pages."""
+    prose = f"<p>{'filler ' * 30_000}</p>"
+    pages = [
+        page(n, f"site {n}", "2020-02-01", prose + ranking_html(High=[(f"Land {n}", str(n))]))
+        for n in range(20 * spark.sparkContext.defaultParallelism)
+    ]
+    return write_tables(tmp_path_factory.mktemp("long_pages"), ranking_pages=pages), len(pages)
+
+
+@pytest.mark.parametrize(
+    ("job", "rows_per_page"),
+    [
+        ("ranked_sections", 1),
+    ],
+)
+def test_html_reaches_python_in_small_batches(spark, long_pages, monkeypatch, job, rows_per_page):
+    folder, pages = long_pages
+    frame_type = type(spark.range(0))
+    map_in_arrow = frame_type.mapInArrow
+
+    def checked(batch):
+        if batch.nbytes > 2 << 20:
+            raise RuntimeError(f"a worker was sent {batch.nbytes} bytes at once")
+        return batch
+
+    def watched(frame, function, schema):
+        return map_in_arrow(frame, lambda batches: function(map(checked, batches)), schema)
+
+    monkeypatch.setattr(frame_type, "mapInArrow", watched)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert len(all_jobs()[job](spark, folder).collect()) == pages * rows_per_page

@@ -22,3 +22,13 @@ def test_only_small_frames_are_broadcast(spark):
     frame = spark.range(3)
     assert runtime.broadcast_if_small(frame, runtime.BROADCAST_ROW_LIMIT + 1) is frame
     assert runtime.broadcast_if_small(frame, runtime.BROADCAST_ROW_LIMIT) is not frame
+
+
+def test_a_session_keeps_its_own_limit_on_arrow_batches(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.set(setting, "256k")
+    try:
+        runtime.limit_arrow_batches(spark, 1 << 20)
+        assert spark.conf.get(setting) == "256k"
+    finally:
+        spark.conf.unset(setting)

@@ -7,7 +7,7 @@ from datetime import date
 from functools import cached_property, reduce
 from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
 
@@ -40,6 +40,7 @@ CSV_WRITE_OPTIONS = {
 CSV_READ_OPTIONS = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False}
 
 FEWEST_ROWS_PER_FILE = 2_000
+AMPLE_ROWS_PER_FILE = 20_000
 MOST_OPEN_DAYS = 1_000
 
 _DOWNLOADED, _RESTORED, _WRITTEN, _STREAMED = "download", "archive", "feed", "stream"
@@ -56,21 +57,38 @@ def split_by_day(events: DataFrame) -> DataFrame:
     return events.withColumn("file_day", delivery_day()).hint("rebalance", "file_day")
 
 
-def _is_scattered(events: DataFrame) -> bool:
-    """Whether writing the rows where they lie would give tiny files, or too many open at once."""
-    tasks = events.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("events"), F.count_distinct(delivery_day()).alias("days")
+def _without_shuffle(events: DataFrame) -> DataFrame | None:
+    """The rows in tasks that can write what they read, if the days allow that.
+
+    A task writes a file for each of its days. Where those would be tiny, fewer tasks read more
+    input each. That is no way out if it leaves cores idle, or a task with too many open files.
+    """
+    task, day = F.spark_partition_id().alias("task"), delivery_day().alias("day")
+    rows, files, days, most_days = (
+        events.groupBy(task, day)
+        .agg(F.count("*").alias("events"))
+        .withColumn("days", F.count("day").over(Window.partitionBy("task")))
+        .selectExpr("sum(events)", "count(day)", "count(DISTINCT day)", "max(days)")
+        .first()
     )
-    rows, files, most_days = tasks.selectExpr("sum(events)", "sum(days)", "max(days)").first()
-    return not files or rows < FEWEST_ROWS_PER_FILE * files or most_days > MOST_OPEN_DAYS
+    if not files or most_days > MOST_OPEN_DAYS:
+        return None
+    if rows >= FEWEST_ROWS_PER_FILE * files:
+        return events
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = rows // (cores * days)
+    if rows_per_file < FEWEST_ROWS_PER_FILE or days > MOST_OPEN_DAYS:
+        return None
+    return events.coalesce(cores * max(1, rows_per_file // AMPLE_ROWS_PER_FILE))
 
 
 def _write_csv(events: DataFrame, path: str) -> None:
-    """Each task writes the rows that it has read; only scattered days are gathered first."""
-    if _is_scattered(events):
+    """Each task writes the rows that it has read; only thinly scattered days are gathered first."""
+    in_place = _without_shuffle(events)
+    if in_place is None:
         split_by_day(events).write.partitionBy("file_day").options(**CSV_WRITE_OPTIONS).csv(path)
         return
-    dated = events.withColumn("file_day", delivery_day())
+    dated = in_place.withColumn("file_day", delivery_day())
     with open_files(events.sparkSession, MOST_OPEN_DAYS):
         dated.write.partitionBy("file_day").options(**CSV_WRITE_OPTIONS).csv(path)
 

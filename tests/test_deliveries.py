@@ -24,3 +24,17 @@ def test_a_large_batch_reaches_the_daily_store_without_a_shuffle(spark, tmp_path
     (write,) = writes
     assert "Exchange" not in write.plan and write.open_files > 2
     assert_rows(days.select("stored_rows", "distinct_events"), [(2_500, 2_500)] * 2)
+
+
+def test_a_large_batch_in_no_order_of_time_is_stored_without_a_shuffle(spark, tmp_path, writes):
+    cores = spark.sparkContext.defaultParallelism
+    data, store = write_tables(tmp_path), tmp_path / "store"
+    for _ in range(4 * cores):
+        add_rows(data, "feed_events", [event(f"2020-05-0{1 + n % 2}") for n in range(1_000)])
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "1m"}):
+        days = jobs.stream_daily_store(spark, data, str(store))
+
+    (write,) = writes
+    assert "Exchange" not in write.plan and write.open_files > 2
+    assert len(list(store.rglob("part-*.csv"))) == 2 * cores
+    assert_rows(days.select("stored_rows", "distinct_events"), [(2_000 * cores,) * 2] * 2)

@@ -1,6 +1,7 @@
 """Shared storage, lineage cuts and size-checked broadcasts, in forms that survive executor loss."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -17,6 +18,10 @@ BROADCAST_ROW_LIMIT = 500_000
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
+# Per session: its own limit on open files, and what each of its running writes asked for.
+_running_writes: dict[SparkSession, tuple[str, list[int]]] = {}
+_running_writes_lock = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -84,15 +89,22 @@ def limit_arrow_batches(spark: SparkSession, size: int) -> None:
 def open_files(spark: SparkSession, most: int) -> Iterator[None]:
     """Let each task of a partitioned write keep up to ``most`` files open.
 
-    Otherwise it sorts all its rows by partition first, which spills a large input to disk.
+    Otherwise it sorts all its rows by partition first, which spills a large input to disk. Writes
+    that overlap in a session share the highest limit, and the last to end restores the setting.
     """
-    before = spark.conf.get(_OPEN_FILES)
-    # Spark goes back to sorting as soon as the limit is reached.
-    spark.conf.set(_OPEN_FILES, most + 1)
+    with _running_writes_lock:
+        before, limits = _running_writes.setdefault(spark, (spark.conf.get(_OPEN_FILES), []))
+        # Spark goes back to sorting as soon as the limit is reached.
+        limits.append(most + 1)
+        spark.conf.set(_OPEN_FILES, max(limits))
     try:
         yield
     finally:
-        spark.conf.set(_OPEN_FILES, before)
+        with _running_writes_lock:
+            limits.remove(most + 1)
+            if not limits:
+                del _running_writes[spark]
+            spark.conf.set(_OPEN_FILES, max(limits, default=before))
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:

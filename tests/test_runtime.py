@@ -1,3 +1,4 @@
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -32,3 +33,16 @@ def test_a_session_keeps_its_own_limit_on_arrow_batches(spark):
         assert spark.conf.get(setting) == "256k"
     finally:
         spark.conf.unset(setting)
+
+
+@pytest.mark.parametrize(("earlier", "later"), [(2, 10), (10, 2)])
+def test_overlapping_writes_keep_their_open_files_and_restore_the_session(spark, earlier, later):
+    setting, session = "spark.sql.maxConcurrentOutputFileWriters", spark.newSession()
+    session.conf.set(setting, "7")
+    with ExitStack() as first_write:
+        first_write.enter_context(runtime.open_files(session, earlier))
+        with runtime.open_files(session, later):
+            together = session.conf.get(setting)
+            first_write.close()
+            alone = session.conf.get(setting)
+    assert (together, alone, session.conf.get(setting)) == ("11", str(later + 1), "7")
